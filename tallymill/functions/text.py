@@ -25,9 +25,22 @@ def trim(text: Column) -> Column:
     return F.when(needs_nothing, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def split_and_trim(line: Column) -> Column:
+    """The comma-separated parts of a text, each without Unicode white space at its ends.
+
+    A line with no white space but a blank after its commas takes a plain split, which is faster.
+    """
+    space = WHITE_SPACE_PATTERN
+    tight = F.replace(trim(line), F.lit(", "), F.lit(","))
+    # The look-behind keeps the search linear on long runs of white space.
+    padded_comma = f"(?:(?<!{space}){space}++)?,{space}*+"
+    is_plain = tight.rlike(r"\A[!-~]*+\z")
+    return F.when(is_plain, F.split(tight, ",")).otherwise(F.split(tight, padded_comma))
+
+
 def has_content(text: Column) -> Column:
     """True if the text holds more than white space; false for null."""
-    return text.isNotNull() & (trim(text) != "")
+    return text.isNotNull() & text.rlike(f"[^{WHITE_SPACE_PATTERN}]")
 
 
 def null_if_any(text: Column, tokens: Sequence[str]) -> Column:

@@ -19,7 +19,7 @@ from tallymill.operators.profile import for_every_column, most_frequent_value, v
 from tallymill.operators.ranking import with_position
 from tallymill.operators.reshape import stack_labelled
 from tallymill.session import run_together
-from tallymill.sources.scratch import checkpoint, materialize
+from tallymill.sources.scratch import materialize
 
 _BY_COLUMN = ["column_name"]
 
@@ -83,25 +83,18 @@ def learn_features(
 ) -> FeatureSpace:
     """Learn the feature space. Fails if a field has no value in any training row."""
     require_columns(training, [*numeric, *categorical])
-    level_counts = checkpoint(value_counts(training, categorical).where(F.isnotnull("value")))
-    modes = level_counts.groupBy("column_name").agg(most_frequent_value(), F.count("*"))
-    learnt = run_together(
-        training.sparkSession,
-        {
-            "scalings": lambda: _scalings(checkpoint(value_counts(training, numeric))).collect(),
-            "modes": modes.collect,
-            "levels": lambda: materialize(_slots(level_counts, categorical, len(numeric))),
-        },
-    )
-    scalings = {name: Scaling(*figures) for name, *figures in learnt["scalings"]}
-    fills = {name: mode for name, mode, _ in learnt["modes"]}
+    steps = {
+        "numeric": lambda: _learn_scalings(training, numeric),
+        "categorical": lambda: _learn_levels(training, categorical, first_slot=len(numeric)),
+    }
+    scalings, (fills, levels, level_count) = run_together(training.sparkSession, steps).values()
     if empty := sorted({*numeric, *categorical} - {*scalings, *fills}):
         raise InsufficientData(f"no training row has a value for: {', '.join(empty)}")
     return FeatureSpace(
         scalings={name: scalings[name] for name in numeric},
         category_fills={name: fills[name] for name in categorical},
-        levels=learnt["levels"],
-        size=len(numeric) + sum(level_count for _, _, level_count in learnt["modes"]),
+        levels=levels,
+        size=len(numeric) + level_count,
     )
 
 
@@ -109,8 +102,8 @@ def feature_statistics(
     training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
     """What ``learn_features`` would learn, as one row per ``feature`` for people to inspect."""
-    numbers = checkpoint(value_counts(training, numeric))
-    texts = checkpoint(value_counts(training, categorical))
+    numbers = materialize(value_counts(training, numeric))
+    texts = materialize(value_counts(training, categorical))
     levels = (
         texts.where(F.isnotnull("value"))
         .groupBy("column_name")
@@ -138,22 +131,45 @@ def _missing_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _scalings(counts: DataFrame) -> DataFrame:
-    """``(column_name, fill_number, mean, scale)`` from value counts that include the nulls."""
-    medians = quantiles(counts.where(F.isnotnull("value")), _BY_COLUMN, {"fill_number": 0.5})
-    filled = join_parent(counts, checkpoint(medians), _BY_COLUMN).withColumn(
-        "value", F.coalesce(F.col("value").cast("double"), "fill_number")
+    """``(column_name, fill_number, mean, scale)`` from value counts that include the nulls.
+
+    The filled nulls are a second group without variance, so the moments after filling follow from
+    those before it.
+    """
+    present = counts.where(F.isnotnull("value"))
+    figures = (
+        moments(present, _BY_COLUMN)
+        .join(quantiles(present, _BY_COLUMN, {"fill_number": 0.5}), _BY_COLUMN)
+        .join(counts.where(F.isnull("value")), _BY_COLUMN, "left")
     )
-    deviation = F.sqrt(F.col("squared_deviations") / F.col("value_count"))
-    scale = F.when(deviation > 0, deviation).otherwise(1.0)
-    return moments(filled, ["column_name", "fill_number"]).select(
-        "column_name", "fill_number", "mean", scale.alias("scale")
+    given, filled = F.col("value_count"), F.zeroifnull("row_count")
+    filled_share, gap = filled / (given + filled), F.col("fill_number") - F.col("mean")
+    squares = F.col("squared_deviations") + given * filled_share * gap * gap
+    scale = F.when(F.col("squared_deviations") > 0, F.sqrt(squares / (given + filled)))
+    return figures.select(
+        "column_name",
+        "fill_number",
+        (F.col("mean") + filled_share * gap).alias("mean"),
+        scale.otherwise(1.0).alias("scale"),
     )
 
 
-def _slots(level_counts: DataFrame, fields: Sequence[str], first_slot: int) -> DataFrame:
+def _learn_scalings(training: DataFrame, fields: Sequence[str]) -> dict[str, Scaling]:
+    per_field = _scalings(materialize(value_counts(training, fields))).collect()
+    return {name: Scaling(*figures) for name, *figures in per_field}
+
+
+def _learn_levels(
+    training: DataFrame, fields: Sequence[str], first_slot: int
+) -> tuple[dict[str, str], DataFrame, int]:
+    """Each field's most frequent level, the table of all levels, and its number of rows."""
+    counts = materialize(value_counts(training, fields).where(F.isnotnull("value")))
+    per_field = counts.groupBy("column_name").agg(most_frequent_value(), F.count("*")).collect()
     field_order = F.array_position(F.lit(list(fields)), F.col("column_name"))
-    return with_position(level_counts, [], [field_order, "value"]).select(
+    levels = with_position(counts, [], [field_order, "value"]).select(
         F.col("column_name").alias("field"),
         F.col("value").alias("level"),
         (F.col("position") + (first_slot - 1)).cast("int").alias("slot"),
     )
+    fills = {name: mode for name, mode, _ in per_field}
+    return fills, materialize(levels), sum(level_count for _, _, level_count in per_field)

@@ -19,6 +19,7 @@ from tallymill.operators.constraints import (
 from tallymill.operators.guards import require_none
 from tallymill.operators.joins import join_parent
 from tallymill.operators.reshape import stack_labelled
+from tallymill.operators.sizing import measured
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
@@ -40,8 +41,8 @@ def load_tables(
         rejected = judged.where(F.isnotnull("reason"))
         if strict:
             require_none(rejected, f"a row of {table.name} breaks a rule", table.columns)
-        output.replace(table.name, judged.where(F.isnull("reason")).select(table.stored_columns()))
-        output.replace(f"{table.name}_rejected", rejected)
+        loaded = judged.where(F.isnull("reason")).select(table.stored_columns())
+        output.replace_all({table.name: loaded, f"{table.name}_rejected": rejected})
         return judged.select("copies", "reason")
 
     verdicts = {}
@@ -56,11 +57,11 @@ def judge_extract(extract: DataFrame, table: TableRules, parents: Tables) -> Dat
     Where different rows share a unique key, the lowest ``id`` keeps it. In a table without ids
     nothing says which row is right, so all of them fail.
     """
-    rows = distinct_rows(extract, table)
-    judged, faults = rows, table.row_faults()
+    judged, faults = distinct_rows(extract, table), table.row_faults()
     for at, key in enumerate(table.unique):
         holder = f"_holder_{at}"
-        judged = join_parent(judged, _contested_keys(rows, table, key, holder), key, "left")
+        contested = measured(_contested_keys(extract, table, key, holder))
+        judged = join_parent(judged, contested, key, "left", skewed_like=extract)
         loses = F.col(holder) != F.col(IDENTITY) if table.has_identity else F.isnotnull(holder)
         faults[unique_label(key)] = loses
     for field in table.foreign_keys:
@@ -68,18 +69,18 @@ def judge_extract(extract: DataFrame, table: TableRules, parents: Tables) -> Dat
         ids = parents[field.parent].select(
             F.col(IDENTITY).alias(field.name), F.lit(True).alias(found)
         )
-        judged = join_parent(judged, ids, [field.name], "left")
+        judged = join_parent(judged, ids, [field.name], "left", skewed_like=extract)
         faults[f"parent({field.name})"] = F.isnotnull(field.name) & F.isnull(found)
     return judged.select(*table.columns, "copies", joined_labels(faults).alias("reason"))
 
 
 def _contested_keys(
-    rows: DataFrame, table: TableRules, key: Sequence[str], holder: str
+    extract: DataFrame, table: TableRules, key: Sequence[str], holder: str
 ) -> DataFrame:
-    """The key values that several rows hold; ``holder`` is their lowest id, or just a mark."""
+    """The key values that different rows hold; ``holder`` is their lowest id, or just a mark."""
     first = F.min(IDENTITY) if table.has_identity else F.lit(True)
     return (
-        rows.where(none_null(key))
+        distinct_rows(extract.where(none_null(key)), table)
         .groupBy(*key)
         .agg(first.alias(holder), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.logic import all_labels, any_of, first_label
-from tallymill.functions.text import WHITE_SPACE_PATTERN, null_if_any, parse_integer, trim
+from tallymill.functions.text import WHITE_SPACE_PATTERN, null_if_any, parse_integer, split_and_trim
 from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.sizing import spread
 
@@ -59,26 +59,20 @@ def with_line_counts(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``field_count`` and one untrimmed text column per field of the layout."""
-    cells = {name: F.get("_cells", at) for at, name in enumerate(layout.fields)}
-    return (
-        lines.withColumn("_cells", F.split("line", ","))
-        .withColumns({"field_count": F.array_size("_cells"), **cells})
-        .drop("_cells")
-    )
-
+    """The non-blank lines with their ``field_count`` and a text column per field of the layout.
 
-def normalise_fields(cells: DataFrame, layout: Layout) -> DataFrame:
-    """Trim every field, then make it null if it is empty or the null token."""
-    trimmed = cells.withColumns({name: trim(F.col(name)) for name in layout.fields})
+    Each field is trimmed, and then null if it is empty or the null token.
+    """
     tokens = ("", layout.null_token)
-    return trimmed.withColumns({name: null_if_any(F.col(name), tokens) for name in layout.fields})
+    texts = {name: null_if_any(F.get("_cells", at), tokens) for at, name in enumerate(layout.fields)}
+    filled = lines.where(~layout.is_blank(F.col("line")))
+    cells = with_columns_once(filled, {"_cells": split_and_trim(F.col("line"))})
+    return cells.withColumns({"field_count": F.array_size("_cells"), **texts}).drop("_cells")
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Type the non-blank lines. Pass the result to ``well_formed`` and to ``malformed``."""
-    filled = lines.where(~layout.is_blank(F.col("line")))
-    texts = normalise_fields(split_fields(filled, layout), layout)
+    texts = split_fields(lines, layout)
     numbers = {name: F.col(f"_parsed_{name}") for name in layout.integers}
     unreadable = {name: F.isnotnull(name) & number.isNull() for name, number in numbers.items()}
     reason = first_label(

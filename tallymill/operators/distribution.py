@@ -14,7 +14,7 @@ from tallymill.functions.numbers import ratio, report_figure
 from tallymill.operators.joins import join_parent
 from tallymill.operators.profile import for_every_column, value_counts
 from tallymill.operators.ranking import with_running_total
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -24,7 +24,7 @@ WHISKER_REACH = 1.5
 
 def distribution_of(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``counts`` of numeric columns, computed once so that several steps can read them."""
-    return checkpoint(value_counts(table, columns, by).where(F.isnotnull("value")))
+    return materialize(value_counts(table, columns, by).where(F.isnotnull("value")))
 
 
 def moments(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

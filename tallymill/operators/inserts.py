@@ -124,7 +124,8 @@ def resolve(rows: DataFrame, lookups: Sequence[Lookup], tables: Tables) -> DataF
                 matches.alias(lookup.matches_column),
             )
         )
-        rows = join_parent(rows, index, keys, "left")
+        origin = sent if sent_keys == keys else rows
+        rows = join_parent(rows, index, keys, "left", skewed_like=origin)
     return rows
 
 

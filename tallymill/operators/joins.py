@@ -16,16 +16,24 @@ _MAX_HOT_KEYS = 1000
 
 
 def join_parent(
-    rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    parent: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a ``parent`` that has at most one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If a side is small, Spark's own
     size check picks the plan. Otherwise the rows of hot keys, the null key included, are spread
-    over all shuffle partitions and only those keys' parent rows are replicated. The sample that
-    finds the hot keys affects the balance of the join, never its result.
+    over all shuffle partitions and only those keys' parent rows are replicated.
+
+    The hot keys come from a sample, which affects the join's balance but never its result. If
+    ``rows`` is costly to compute, pass the table that it stems from as ``skewed_like``.
     """
-    hot_hashes = [] if is_small(parent) or is_small(rows) else _hot_key_hashes(rows, keys)
+    if is_small(parent) or is_small(rows):
+        return rows.join(parent, list(keys), how)
+    hot_hashes = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
     if not hot_hashes:
         return rows.join(parent, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ Reading JSON with a typed schema cannot validate it: the number 7 silently becom
 "7", and an absent key looks like a null. Spark's variant type keeps these apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,30 +15,29 @@ from tallymill.operators.reshape import with_columns_once
 
 @dataclass(frozen=True)
 class Member:
-    """Expressions over one top-level key of the object that ``extract_members`` parses."""
+    """One top-level key of the objects that ``with_members`` has parsed."""
 
     key: str
 
     @property
     def is_absent(self) -> Column:
         """True if there is no such key. A key that holds null is present."""
-        return self._type.isNull()
+        return self._part("type").isNull()
 
     @property
     def is_null(self) -> Column:
         """True if the key is present and holds null."""
-        return self._type.eqNullSafe("VOID")
+        return self._part("type").eqNullSafe("VOID")
 
     @property
     def text(self) -> Column:
         """The decoded string; null for any other JSON type."""
-        return F.when(self._type == "STRING", self._value.cast("string"))
+        return self._part("text")
 
     @property
     def number(self) -> Column:
         """The number as a double; null for any other JSON type, booleans and "12" included."""
-        is_number = self._type.isin("BIGINT", "DOUBLE") | self._type.startswith("DECIMAL")
-        return F.when(is_number, self._value.try_cast("double"))
+        return self._part("number")
 
     @property
     def whole_number(self) -> Column:
@@ -56,19 +55,18 @@ class Member:
     def _value(self) -> Column:
         return F.col("_members").getField(self.key)
 
-    @property
-    def _type(self) -> Column:
-        return F.col(f"_type_of_{self.key}")
+    def _part(self, part: str) -> Column:
+        return F.col(f"_{part}_of_{self.key}")
 
 
-def is_invalid_json() -> Column:
-    """Within ``extract_members``: the text is null or not exactly one JSON value."""
-    return F.isnull("_document")
+def is_json() -> Column:
+    """After ``with_members``: the text is exactly one valid JSON value."""
+    return F.col("_is_json")
 
 
-def is_not_object() -> Column:
-    """Within ``extract_members``: the text is anything but a valid JSON object."""
-    return F.isnull("_members")
+def is_object() -> Column:
+    """After ``with_members``: the text is a valid JSON object."""
+    return F.col("_is_object")
 
 
 def with_document(table: DataFrame, text: str, name: str) -> DataFrame:
@@ -90,15 +88,19 @@ def with_document(table: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def extract_members(
-    table: DataFrame, text: str, keys: Sequence[str], columns: Mapping[str, Column]
-) -> DataFrame:
-    """Parse column ``text`` once per row and add ``columns``, which are built from ``Member``s."""
+def with_members(table: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Parse column ``text`` once per row, adding the working columns that ``Member`` reads."""
     layout = ", ".join(f"`{key}`: variant" for key in keys)
-    types = {f"_type_of_{key}": F.schema_of_variant(F.col("_members")[key]) for key in keys}
-    parsed = (
-        with_document(table, text, "_document")
-        .withColumn("_members", F.try_variant_get("_document", "$", f"struct<{layout}>"))
-        .withColumns(types)
+    types = {}
+    decoded = {"_is_json": F.isnotnull("_document"), "_is_object": F.isnotnull("_members")}
+    for key in keys:
+        value, kind = F.col("_members").getField(key), F.col(f"_type_of_{key}")
+        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+        types[f"_type_of_{key}"] = F.schema_of_variant(value)
+        decoded[f"_type_of_{key}"] = kind
+        decoded[f"_text_of_{key}"] = F.when(kind == "STRING", value.cast("string"))
+        decoded[f"_number_of_{key}"] = F.when(is_number, value.try_cast("double"))
+    parsed = with_document(table, text, "_document").withColumn(
+        "_members", F.try_variant_get("_document", "$", f"struct<{layout}>")
     )
-    return with_columns_once(parsed, columns).drop("_document", "_members", *types)
+    return with_columns_once(parsed.withColumns(types), decoded).drop("_document")

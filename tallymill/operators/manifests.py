@@ -9,43 +9,41 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import all_labels, any_of, first_label
 from tallymill.operators.delimited import Layout, with_line_counts
-from tallymill.operators.json_objects import (
-    Member,
-    extract_members,
-    is_invalid_json,
-    is_not_object,
-)
+from tallymill.operators.json_objects import Member, is_json, is_object, with_members
 from tallymill.operators.reshape import with_columns_once
 
 # The keys that every manifest must have.
 REQUIRED_KEYS = ("expected_columns", "expected_rows", "sha256", "size_bytes")
 OK = "ok"
 
+_COLUMNS, _ROWS, _SHA256, _SIZE = map(Member, REQUIRED_KEYS)
+
 
 def read_manifests(files: DataFrame) -> DataFrame:
     """Per file: its manifest's ``status``, the ``missing_keys``, and the values of a sound one."""
-    absent = {key: ~is_not_object() & Member(key).is_absent for key in REQUIRED_KEYS}
+    absent = {key: is_object() & Member(key).is_absent for key in REQUIRED_KEYS}
     status = first_label(
         {
             "missing": F.isnull("manifest"),
-            "bad_json": is_invalid_json(),
-            "not_object": is_not_object(),
+            "bad_json": ~is_json(),
+            "not_object": ~is_object(),
             "missing_keys": any_of(absent.values()),
         },
         otherwise=OK,
     )
     values = {
-        "size_bytes": Member("size_bytes").whole_number,
-        "sha256": F.lower(Member("sha256").text),
-        "expected_rows": Member("expected_rows").whole_number,
-        "expected_columns": Member("expected_columns").whole_number,
-    }
-    columns = {
-        "status": status,
-        "missing_keys": all_labels(absent),
-        **{name: F.when(status == OK, value) for name, value in values.items()},
+        "size_bytes": _SIZE.whole_number,
+        "sha256": F.lower(_SHA256.text),
+        "expected_rows": _ROWS.whole_number,
+        "expected_columns": _COLUMNS.whole_number,
     }
-    return extract_members(files, "manifest", REQUIRED_KEYS, columns).select("file_name", *columns)
+    judged = _with_claims(files).withColumn("status", status)
+    return judged.select(
+        "file_name",
+        "status",
+        all_labels(absent).alias("missing_keys"),
+        *(F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()),
+    )
 
 
 def check_integrity(files: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def check_integrity(files: DataFrame) -> DataFrame:
 
 def check_shape(files: DataFrame, layout: Layout) -> DataFrame:
     """Per file: its ``actual_rows`` and ``ragged_rows``, and the first way its shape disagrees."""
-    unchecked = any_of(F.isnull(name) for name in ("content", "stated_rows", "stated_columns"))
+    unchecked = F.isnull("content") | _ROWS.number.isNull() | _COLUMNS.number.isNull()
     status = first_label({"unchecked": unchecked, **_shape_faults(layout)}, otherwise=OK)
     return with_line_counts(_with_claims(files), layout).select(
         "file_name", status.alias("status"), "actual_rows", "ragged_rows"
@@ -75,14 +73,7 @@ def verify_files(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _with_claims(files: DataFrame) -> DataFrame:
-    claims = {
-        "lacks_keys": any_of(Member(key).is_absent for key in REQUIRED_KEYS),
-        "stated_size": Member("size_bytes").number,
-        "stated_sha256": F.lower(Member("sha256").text),
-        "stated_rows": Member("expected_rows").number,
-        "stated_columns": Member("expected_columns").number,
-    }
-    return extract_members(files, "manifest", REQUIRED_KEYS, claims)
+    return with_members(files, "manifest", REQUIRED_KEYS)
 
 
 def _with_digest(files: DataFrame) -> DataFrame:
@@ -94,21 +85,17 @@ def _with_digest(files: DataFrame) -> DataFrame:
     )
 
 
-def _differs(stated: str, actual: Column | int) -> Column:
-    return ~F.col(stated).eqNullSafe(actual)
-
-
 def _integrity_faults() -> dict[str, Column]:
     return {
         "missing": F.isnull("content"),
-        "bad_manifest": F.col("lacks_keys"),
-        "size_mismatch": _differs("stated_size", F.col("actual_size")),
-        "hash_mismatch": _differs("stated_sha256", F.col("actual_sha256")),
+        "bad_manifest": any_of(Member(key).is_absent for key in REQUIRED_KEYS),
+        "size_mismatch": ~_SIZE.number.eqNullSafe(F.col("actual_size")),
+        "hash_mismatch": ~F.lower(_SHA256.text).eqNullSafe(F.col("actual_sha256")),
     }
 
 
 def _shape_faults(layout: Layout) -> dict[str, Column]:
     return {
-        "row_mismatch": _differs("stated_rows", F.col("actual_rows")),
-        "column_mismatch": _differs("stated_columns", len(layout.fields)),
+        "row_mismatch": ~_ROWS.number.eqNullSafe(F.col("actual_rows")),
+        "column_mismatch": ~_COLUMNS.number.eqNullSafe(len(layout.fields)),
     }

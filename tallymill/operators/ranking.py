@@ -31,22 +31,13 @@ def with_running_total(
     ranged = checkpoint(
         rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     )
-    range_count = max(ranged.rdd.getNumPartitions(), 1)
-    # Structs are equal where their nulls are, so one equality join serves all groups.
-    ranged = ranged.withColumn("_group", F.struct(*groups))
-    # Only a range's first and last group can continue in another: two rows per range at most.
-    carried = F.broadcast(_carried_sums(ranged, weight))
-    joined = ranged.repartitionById(range_count, "_range").join(
-        carried, ["_range", "_group"], "left"
-    )
-
     part = Window.partitionBy("_range", *groups).orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(weight).over(so_far) + F.zeroifnull("_before")}
     if total is not None:
         whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums[total] = F.sum(weight).over(whole) + F.zeroifnull("_elsewhere")
-    return joined.withColumns(sums).select(*rows.columns, *sums)
+    return _with_carried_sums(ranged, groups, weight).withColumns(sums).select(*rows.columns, *sums)
 
 
 def with_position(
@@ -66,14 +57,23 @@ def top(rows: DataFrame, count: int, order: Order) -> DataFrame:
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def _carried_sums(ranged: DataFrame, weight: Column) -> DataFrame:
-    """For groups that span ranges: their weight in earlier ranges, and in all other ranges."""
-    parts = ranged.groupBy("_group", "_range").agg(F.sum(weight).alias("_own"))
+def _with_carried_sums(ranged: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
+    """Add the weight of each row's group in earlier ranges, and in all other ranges."""
+    range_count = ranged.rdd.getNumPartitions()
+    if range_count <= 1:
+        return ranged.withColumns({"_before": F.lit(0), "_elsewhere": F.lit(0)})
+
+    # Structs are equal where their nulls are, so one equality join serves all groups.
+    keyed = ranged.withColumn("_group", F.struct(*groups))
+    parts = keyed.groupBy("_group", "_range").agg(F.sum(weight).alias("_own"))
     group = Window.partitionBy("_group")
-    return parts.select(
+    sums = parts.select(
         "_range",
         "_group",
         (F.sum("_own").over(group.orderBy("_range")) - F.col("_own")).alias("_before"),
         (F.sum("_own").over(group) - F.col("_own")).alias("_elsewhere"),
         F.count("*").over(group).alias("_ranges"),
-    ).where(F.col("_ranges") > 1)
+    )
+    # Only a range's first and last group can continue in another: two rows per range at most.
+    spanning = F.broadcast(sums.where(F.col("_ranges") > 1))
+    return keyed.repartitionById(range_count, "_range").join(spanning, ["_range", "_group"], "left")

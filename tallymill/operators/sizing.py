@@ -1,31 +1,51 @@
-"""Decisions that depend on how much data lies behind a frame, made without running a job."""
+"""Decisions that depend on how much data lies behind a frame."""
 
 from pyspark.sql import DataFrame
 
-# Spark gives every file split at least this much, so a smaller input leaves cores idle.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+from tallymill.sources.scratch import materialize
 
 
-def source_bytes(frame: DataFrame) -> int:
-    """The size of all the tables that a frame is computed from, as Spark knows it."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(
-        int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size())
-    )
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is within the session's ``autoBroadcastJoinThreshold``. Runs no job.
 
+    Spark sizes a join as the product of its sides, so a frame also counts as small if all the
+    tables that it is computed from are small together.
+    """
+    limit = _settings(frame).autoBroadcastJoinThreshold()
+    if _source_bytes(frame) <= limit:
+        return True
+    return _bytes_of(frame._jdf.queryExecution().optimizedPlan()) <= limit
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame's sources are within the session's ``autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+def measured(frame: DataFrame) -> DataFrame:
+    """A frame that is likely far smaller than its sources, written so that its size is known.
+
+    A join can then broadcast it, if it really is small, before the other side has been shuffled.
+    """
+    return frame if is_small(frame) else materialize(frame)
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
-    """Share an input of few file splits among all cores, ahead of costly work on each row.
+    """Share a modest input evenly among all cores, ahead of costly work on each row.
 
-    An input that has a split for every core is returned as it is, and so is a stream.
+    With under one full split per core, a single large file or row group would keep one task busy
+    while the others idle. A larger input, or a stream, is returned as it is and not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or source_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
+    one_wave = cores * _settings(frame).filesMaxPartitionBytes()
+    if frame.isStreaming or _source_bytes(frame) >= one_wave:
         return frame
     return frame.repartition(cores, *unique_key)
+
+
+def _settings(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _source_bytes(frame: DataFrame) -> int:
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes_of(sources.apply(at)) for at in range(sources.size()))

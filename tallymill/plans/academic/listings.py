@@ -111,14 +111,10 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def offering_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered class list of every offering: its enrolled and completed students, once each."""
     campus = Campus(spark, data_dir)
-    seats = (
-        campus.enrollments()
-        .where(F.col("status").isin("ENROLLED", "COMPLETED"))
-        .select("offering_id", "student_id")
-        .distinct()
-    )
-    seats = join_parent(seats, campus.offerings(), ["offering_id"], "left_semi")
-    seats = join_parent(seats, campus.students(*_STUDENT), ["student_id"])
+    active = campus.enrollments().where(F.col("status").isin("ENROLLED", "COMPLETED"))
+    seats = active.select("offering_id", "student_id").distinct()
+    seats = join_parent(seats, campus.offerings(), ["offering_id"], "left_semi", skewed_like=active)
+    seats = join_parent(seats, campus.students(*_STUDENT), ["student_id"], skewed_like=active)
     numbered = with_position(seats, ["offering_id"], ["student_id"], size="roster_size")
     return numbered.select("offering_id", "student_id", *_STUDENT, "position", "roster_size")
 
@@ -133,7 +129,7 @@ def enrollment_details(spark: SparkSession, data_dir: str) -> DataFrame:
     offerings = _staffed_offerings(campus, "inner").select("offering_id", *shown)
     enrollments = campus.enrollments()
     details = join_parent(enrollments, campus.students(*_STUDENT), ["student_id"])
-    details = join_parent(details, offerings, ["offering_id"])
+    details = join_parent(details, offerings, ["offering_id"], skewed_like=enrollments)
     return details.select(*enrollments.columns, *_STUDENT, *shown)
 
 
@@ -151,9 +147,9 @@ def _advisees(campus: Campus) -> DataFrame:
 
 def _history_entries(campus: Campus) -> DataFrame:
     """The distinct enrollments whose student, offering and course exist."""
-    entries = campus.enrollments().distinct()
-    entries = join_parent(entries, campus.offerings_with_course(), ["offering_id"])
-    entries = join_parent(entries, campus.students(), ["student_id"], "left_semi")
+    source = campus.enrollments()
+    known = join_parent(source, campus.students(), ["student_id"], "left_semi").distinct()
+    entries = join_parent(known, campus.offerings_with_course(), ["offering_id"], skewed_like=source)
     return entries.select("student_id", *_HISTORY_ENTRY)
 
 

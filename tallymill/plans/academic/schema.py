@@ -1,9 +1,12 @@
 """The eight academic tables, their rules, and how later inserts find their way into them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.constraints import Field, TableRules
 from tallymill.operators.inserts import Lookup, Target
+from tallymill.session import run_together
 from tallymill.sources.tables import read_table
 
 _ID = Field("id", "bigint", required=True)
@@ -196,7 +199,8 @@ def read_tables(
     spark: SparkSession, data_dir: str, tables: list[TableRules], verify: bool = False
 ) -> dict[str, DataFrame]:
     """Several academic tables by name."""
-    return {table.name: read(spark, data_dir, table, verify) for table in tables}
+    reads = {table.name: partial(read, spark, data_dir, table, verify) for table in tables}
+    return run_together(spark, reads)
 
 
 def parents_of(target: Target) -> list[TableRules]:

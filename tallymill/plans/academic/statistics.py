@@ -38,7 +38,7 @@ def course_grade_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     campus = Campus(spark, data_dir)
     # Totals per offering first: the join then sees at most nine rows of even the largest one.
     per_offering = (
-        _results(campus)
+        _results(campus.enrollments())
         .groupBy("offering_id", _grade().alias("grade"))
         .agg(F.count("*").alias("results"), F.sum(_hundredths()).alias("hundredths"))
     )
@@ -67,7 +67,8 @@ def student_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_credits": F.sum(weight),
         "weighted_mean_score": _mean_score(F.sum(_hundredths() * weight), F.sum(weight)),
     }
-    results = join_parent(_results(campus), credited, ["offering_id"])
+    source = campus.enrollments()
+    results = join_parent(_results(source), credited, ["offering_id"], skewed_like=source)
     totals = results.groupBy("student_id").agg(*_named(figures))
     summary = campus.students("student_no").join(totals, "student_id", "left")
     return summary.fillna(0, ["result_count", "total_credits"])
@@ -144,8 +145,8 @@ def _is_result() -> Column:
     return (F.col("status") == "COMPLETED") & F.col("score").between(0, TOP_SCORE)
 
 
-def _results(campus: Campus) -> DataFrame:
-    return campus.enrollments().where(_is_result()).distinct()
+def _results(enrollments: DataFrame) -> DataFrame:
+    return enrollments.where(_is_result()).distinct()
 
 
 def _hundredths() -> Column:

@@ -16,11 +16,11 @@ from tallymill.operators.delimited import LINE_KEY
 from tallymill.operators.guards import require_none
 from tallymill.operators.sizing import spread
 from tallymill.plans.census import cleaning, figures, training
-from tallymill.plans.census.files import write_lines
 from tallymill.plans.census.schema import HIGH_INCOME, LAYOUT, LOW_INCOME, RULES, read_files
 from tallymill.session import run_together
 from tallymill.sources.deliveries import read_files_with_manifests, read_lines
 from tallymill.sources.outputs import Output
+from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import record_table
 
 Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -104,7 +104,7 @@ def analyse_verified_files(files: DataFrame, output: Output, strict: bool = Fals
     verdicts = output.replace("file_status", verified.drop("content"))
     if strict:
         require_none(verdicts.where(~is_used), "a file contradicts its manifest", ["file_name"])
-    loaded = write_lines(delimited.split_lines(verified.where(is_used)), output)
+    loaded = _load(delimited.split_lines(verified.where(is_used)), output)
     if strict:
         require_none(output.read("malformed_lines"), "a line is malformed", LINE_KEY)
     clean = cleaning.write_clean(loaded, LINE_KEY, output, strict)
@@ -134,7 +134,7 @@ def analyse_lines(lines: DataFrame, output: Output) -> DataFrame:
 
     Repeats are removed before nulls are filled. ``hours_t`` is low income minus high income.
     """
-    loaded = write_lines(lines, output)
+    loaded = _load(lines, output)
     deduplicated = cleaning.write_clean_dedupe_first(loaded, LINE_KEY, output, strict=False)
     clean = with_flag(deduplicated, RULES)
     evaluation = _write_reports_and_model(clean, BASIC_REPORTS, output)
@@ -156,6 +156,13 @@ def analyse_lines(lines: DataFrame, output: Output) -> DataFrame:
     return _publish_summary(findings, evaluation, _BASIC_SUMMARY, output)
 
 
+def _load(lines: DataFrame, output: Output) -> DataFrame:
+    """Parse the lines once, quarantine the malformed ones, and return the typed rows."""
+    parsed = materialize(delimited.parse_lines(lines, LAYOUT))
+    output.replace("malformed_lines", delimited.malformed(parsed, LAYOUT))
+    return delimited.well_formed(parsed, LAYOUT)
+
+
 def _write_reports_and_model(
     clean: DataFrame, reports: Reports, output: Output, notes: Mapping[str, str] | None = None
 ) -> dict[str, object]:

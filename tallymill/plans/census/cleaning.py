@@ -64,13 +64,13 @@ def write_clean(raw: DataFrame, key: Sequence[str], output: Output, strict: bool
     rejected = cleaning.rejected_rows(raw, RULES)
     if strict:
         guards.require_none(rejected, "a census row cannot be cleaned", key)
-    tables = {"clean": lambda: cleaning.clean(raw, RULES, key), "rejected_rows": lambda: rejected}
+    tables = {"clean": cleaning.clean(raw, RULES, key), "rejected_rows": rejected}
     table = output.replace_all(tables)["clean"]
     guards.require_exact_columns(table, [*key, *FIELDS, LABEL], "the clean table")
     reports = {
-        "missing_values": lambda: _missing_values(raw, table),
-        "row_counts": lambda: _row_counts(raw, output),
-        "readiness": lambda: cleaning.readiness_checks(table, RULES),
+        "missing_values": _missing_values(raw, table),
+        "row_counts": _row_counts(raw, output),
+        "readiness": cleaning.readiness_checks(table, RULES),
     }
     _require_ready(output.replace_all(reports)["readiness"])
     return table
@@ -88,8 +88,8 @@ def write_clean_dedupe_first(
     distinct = materialize(cleaning.keep_first(cleaning.trim_texts(raw, FIELDS), FIELDS, key))
     written = output.replace_all(
         {
-            "clean": lambda: cleaning.fill_distinct(distinct, RULES),
-            "rejected_rows": lambda: cleaning.rejected_rows(distinct, RULES),
+            "clean": cleaning.fill_distinct(distinct, RULES),
+            "rejected_rows": cleaning.rejected_rows(distinct, RULES),
         }
     )
     table = written["clean"]
@@ -99,9 +99,7 @@ def write_clean_dedupe_first(
         guards.require_none(twins, "rows are equal after filling", key)
     remaining = profile.duplicate_summary(twins, FIELDS).select("surplus_rows").scalar()
     counts = _row_counts(raw, output).withColumn("remaining_duplicates", remaining)
-    output.replace_all(
-        {"missing_values": lambda: _missing_values(raw, table), "row_counts": lambda: counts}
-    )
+    output.replace_all({"missing_values": _missing_values(raw, table), "row_counts": counts})
     return table
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import null_if_any, trim
+from tallymill.functions.text import split_and_trim
 from tallymill.operators import delimited, manifests
 from tallymill.operators.reconcile import reconcile
+from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.sizing import spread
 from tallymill.plans.census.schema import FIELDS, LAYOUT, read_files
 from tallymill.sources.deliveries import read_files_with_manifests, read_lines
 from tallymill.sources.outputs import Output
-from tallymill.sources.scratch import materialize
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +50,6 @@ def load_csv_folder(spark: SparkSession, folder: str, output_dir: str | None = N
     return _publish_lines(read_lines(spark, folder), Output(spark, output_dir))
 
 
-def write_lines(lines: DataFrame, output: Output) -> DataFrame:
-    """Parse lines once into the tables ``loaded`` and ``malformed_lines``; return the first."""
-    parsed = materialize(delimited.parse_lines(lines, LAYOUT))
-    tables = {
-        "loaded": lambda: delimited.well_formed(parsed, LAYOUT),
-        "malformed_lines": lambda: delimited.malformed(parsed, LAYOUT),
-    }
-    return output.replace_all(tables)["loaded"]
-
-
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far two common readings of the same files disagree in nulls, rows and repeats.
 
@@ -68,17 +58,27 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     an age. They part ways on files that have no blank after their commas.
     """
     lines = delimited.split_lines(read_files(spark, data_dir), line_end="\r?\n")
-    cells = delimited.split_fields(lines, LAYOUT).where(F.col("field_count") == len(FIELDS))
+    lines = lines.where(F.array_size(F.split("line", ",")) == len(FIELDS))
+    trimming_first = delimited.split_fields(lines, LAYOUT).select(FIELDS)
+    return reconcile(trimming_first, _load_trimming_last(lines))
 
-    trimmed_first = delimited.normalise_fields(cells.where(~LAYOUT.is_blank(F.col("line"))), LAYOUT)
-    padded_tokens = ("", f" {LAYOUT.null_token}")
-    trimmed_last = cells.where(~F.col("age").isin(*padded_tokens)).withColumns(
-        {name: trim(null_if_any(F.col(name), padded_tokens)) for name in FIELDS}
-    )
-    return reconcile(trimmed_first.select(FIELDS), trimmed_last.select(FIELDS))
+
+def _load_trimming_last(lines: DataFrame) -> DataFrame:
+    line, tokens = F.col("line"), ("", f" {LAYOUT.null_token}")
+    cells = with_columns_once(lines, {"sent": F.split(line, ","), "trimmed": split_and_trim(line)})
+    fields = [
+        F.when(~F.get("sent", at).isin(*tokens), F.get("trimmed", at)).alias(name)
+        for at, name in enumerate(FIELDS)
+    ]
+    return cells.select(fields).where(F.isnotnull("age"))
 
 
 def _publish_lines(lines: DataFrame, output: Output) -> DataFrame:
-    loaded = write_lines(lines, output)
+    parsed = delimited.parse_lines(lines, LAYOUT)
+    tables = {
+        "loaded": delimited.well_formed(parsed, LAYOUT),
+        "malformed_lines": delimited.malformed(parsed, LAYOUT),
+    }
+    loaded = output.replace_all(tables)["loaded"]
     output.publish()
     return loaded

@@ -7,7 +7,7 @@ from tallymill.operators.joins import join_parent
 from tallymill.operators.ranking import top, with_position
 from tallymill.operators.reshape import nest
 from tallymill.plans.sales.records import HIGH_VALUE, SALE
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import materialize
 
 TOP_COUNT = 3
 
@@ -40,7 +40,7 @@ def region_ranking(sales: DataFrame) -> DataFrame:
 
 def month_category_totals(sales: DataFrame) -> DataFrame:
     """``totals`` per month and category, with the month's place among all months."""
-    sums = checkpoint(totals(sales, "month", "category"))
+    sums = materialize(totals(sales, "month", "category"))
     months = with_position(sums.select("month").distinct(), [], ["month"], "month_position")
     return join_parent(sums, months, ["month"]).select(
         "month", "category", "month_position", "sale_count", "total_amount"

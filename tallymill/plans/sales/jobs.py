@@ -12,6 +12,7 @@ from tallymill.operators.guards import require_none
 from tallymill.operators.joins import join_parent
 from tallymill.operators.reconcile import mismatches
 from tallymill.operators.reshape import aggregate_to_rows, stack_labelled
+from tallymill.operators.sizing import measured
 from tallymill.plans.sales import figures, records
 from tallymill.plans.sales.reports import all_sales
 from tallymill.session import run_together
@@ -145,7 +146,7 @@ def validate_and_export(
     )
     rejected = records.rejections(validated).toDF("row", "error")
     counts = validated.agg(
-        F.count_if(F.isnull("errors")).alias("valid"), F.count("errors").alias("rejected")
+        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("rejected")
     )
     steps = {
         "csv": lambda: write_csv(valid, output.export_path("valid_sales")),
@@ -198,7 +199,7 @@ def _file_status(checked: DataFrame) -> DataFrame:
     statuses = {name: F.isnotnull(name) for name in ("bad_json", "bad_record")}
     up_to_culprit = F.count_if(record_no <= F.coalesce(*statuses))
     return (
-        join_parent(checked, culprits, ["source_file"], "left")
+        join_parent(checked, measured(culprits), ["source_file"], "left")
         .groupBy("source_file", first_label(statuses, otherwise="ok").alias("status"))
         .agg(F.count("*").alias("records"), F.nullifzero(up_to_culprit).alias("first_bad_position"))
         .select("source_file", "records", "status", "first_bad_position")

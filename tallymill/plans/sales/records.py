@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import all_labels, any_of, first_label
 from tallymill.functions.text import has_content
-from tallymill.operators.json_objects import (
-    Member,
-    extract_members,
-    is_invalid_json,
-    is_not_object,
-)
+from tallymill.operators.json_objects import Member, is_json, is_object, with_members
 from tallymill.operators.ranking import with_position
 from tallymill.operators.sizing import spread
 from tallymill.sources.tables import read_table
@@ -48,25 +43,21 @@ def check_structure(records: DataFrame) -> DataFrame:
         {member.key: ~has_content(member.text) for member in (_REGION, _CATEGORY, _MONTH)}
     )
     faults = {
-        "bad_json": is_invalid_json(),
-        "not_object": is_not_object(),
+        "bad_json": ~is_json(),
+        "not_object": ~is_object(),
         "missing_keys": any_of(absent.values()),
         "bad_text": bad_text.isNotNull(),
         "bad_amount": _AMOUNT.number.isNull(),
     }
-    verdict = {
-        "error": first_label(faults),
-        "_bad_text": bad_text,
-        **{f"_lacks_{key}": is_absent for key, is_absent in absent.items()},
-    }
     error = F.col("error")
     fields = (
-        F.when(error == "missing_keys", all_labels({key: F.col(f"_lacks_{key}") for key in KEYS}))
-        .when(error == "bad_text", F.array("_bad_text"))
+        F.when(error == "missing_keys", all_labels(absent))
+        .when(error == "bad_text", F.array(bad_text))
         .when(error == "bad_amount", F.array(F.lit(_AMOUNT.key)))
         .otherwise(F.array())
     )
-    return _decode(records, verdict).select(*records.columns, *KEYS, error, fields.alias("fields"))
+    judged = _decode(records).withColumn("error", first_label(faults))
+    return judged.select(*records.columns, *KEYS, error, fields.alias("fields"))
 
 
 def countable_sales(checked: DataFrame) -> DataFrame:
@@ -82,10 +73,10 @@ def structure_faults(checked: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Each record's four decoded values, and ``errors``: null if the record is valid.
+    """Each record's four decoded values, whether it ``is_valid``, and if not its ``errors``.
 
-    Otherwise ``errors`` has a ``(field, code, input_value)`` for each field that fails, and nulls
-    in the places of those that pass; ``rejections`` tidies it.
+    ``errors`` has a ``(field, code, input_value)`` for each field that fails, and nulls in the
+    places of those that pass; ``rejections`` tidies it.
     """
     codes = {
         "month": _first_code(
@@ -102,29 +93,29 @@ def validate(records: DataFrame) -> DataFrame:
             {"string_type": _CATEGORY.text.isNull() & ~_CATEGORY.is_absent & ~_CATEGORY.is_null}
         ),
     }
-    body_code = first_label({"json_invalid": is_invalid_json()}, otherwise="model_type")
-    field_errors = [_error(key, code, Member(key).json) for key, code in codes.items()]
-    errors = F.when(is_not_object(), F.array(_error("body", body_code, F.col("body")))).when(
-        F.coalesce(*codes.values()).isNotNull(), F.array(*field_errors)
-    )
-    return _decode(records, {"errors": errors}).select(*SALE, "errors")
+    is_valid = F.coalesce(*codes.values()).isNull()
+    body_code = first_label({"model_type": is_json()}, otherwise="json_invalid")
+    body_errors = F.array(_error("body", body_code, F.col("body")))
+    field_errors = F.array(*(_error(key, code, Member(key).json) for key, code in codes.items()))
+    errors = F.when(~is_object(), body_errors).when(~is_valid, field_errors)
+    return _decode(records).select(*SALE, is_valid.alias("is_valid"), errors.alias("errors"))
 
 
 def valid_sales(validated: DataFrame) -> DataFrame:
     """The records of ``validate`` that passed."""
-    return validated.where(F.isnull("errors")).select(*SALE)
+    return validated.where("is_valid").select(*SALE)
 
 
 def rejections(validated: DataFrame) -> DataFrame:
     """``(record_no, errors)`` for the records of ``validate`` that failed."""
-    failed = validated.where(F.isnotnull("errors"))
+    failed = validated.where(~F.col("is_valid"))
     return failed.select("record_no", F.array_compact("errors").alias("errors"))
 
 
-def _decode(records: DataFrame, verdict: dict[str, Column]) -> DataFrame:
-    values = {member.key: member.text for member in (_REGION, _CATEGORY, _MONTH)}
-    columns = {**values, _AMOUNT.key: _AMOUNT.number, **verdict}
-    return extract_members(spread(records, "record_no"), "body", KEYS, columns)
+def _decode(records: DataFrame) -> DataFrame:
+    texts = {member.key: member.text for member in (_REGION, _CATEGORY, _MONTH)}
+    parsed = with_members(spread(records, "record_no"), "body", KEYS)
+    return parsed.withColumns({**texts, _AMOUNT.key: _AMOUNT.number})
 
 
 def _first_code(required: Member, faults: dict[str, Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -39,7 +41,7 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) ->
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     return {name: future.result() for name, future in futures.items()}

@@ -1,6 +1,8 @@
 """Small files and folders on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +26,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they are there."""
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that goes when the application ends."""
     folder = f"{parent}/{label}-{uuid.uuid4().hex}"
@@ -39,6 +35,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a new, uniquely named folder in ``parent`` that goes when the block ends."""
+    folder = make_temporary_folder(spark, parent, label)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

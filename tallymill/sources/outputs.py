@@ -68,11 +68,17 @@ class Output:
         self._schemas.pop(name, None)
         return self.append(name, rows)
 
-    def replace_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and write several independent tables side by side; return them as written."""
+    def replace_all(
+        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """Replace several tables side by side, and return them as written.
+
+        A table that takes jobs of its own to build is best given as the function that builds it.
+        """
 
         def write(name: str) -> DataFrame:
-            return self.replace(name, tables[name]())
+            rows = tables[name]
+            return self.replace(name, rows if isinstance(rows, DataFrame) else rows())
 
         return run_together(self.spark, {name: partial(write, name) for name in tables})
 

@@ -1,6 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,8 @@ from tallymill.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder that ``spark.checkpoint.dir`` names.
@@ -28,6 +34,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within the block when it ends.
+
+    An application that runs for months, as a stream does, would otherwise keep them all.
+    """
+    with filesystem.temporary_folder(spark, shared_folder(spark), "block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a reliable checkpoint that keeps its partitions as they are."""
     shared_folder(frame.sparkSession)
@@ -41,6 +61,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     and Spark knows the table's true size when it plans a join.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    folder = _block_folder.get() or scratch_folder(spark, "table")
+    path = f"{folder}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.logic import all_of
 from tallymill.sources.outputs import Output
-from tallymill.sources.scratch import scratch_folder
+from tallymill.sources.scratch import scratch_folder, short_lived_tables
 
 REPLAY_DELIVERIES = 3
 
@@ -39,7 +39,8 @@ def publish_batches(
             # A stateful query must still read the batch to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        write_batch(batch, output)
+        with short_lived_tables(output.spark):
+            write_batch(batch, output)
         output.publish(batch=number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

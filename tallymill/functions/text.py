@@ -55,5 +55,5 @@ def parse_integer(text: Column) -> Column:
 
 def significant_digits(number: Column, digits: int = 6) -> Column:
     """A double with so many significant digits and no trailing zeros: ``0.25``, ``1.5e-07``."""
-    padded = F.format_string(f"%.{digits}g", number)
+    padded = F.when(number.isNotNull(), F.format_string(f"%.{digits}g", number))
     return F.regexp_replace(padded, r"(?:(\.[0-9]*[1-9])|\.)0*(?=e|\z)", "$1")

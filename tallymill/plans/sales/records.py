@@ -96,7 +96,9 @@ def validate(records: DataFrame) -> DataFrame:
     is_valid = F.coalesce(*codes.values()).isNull()
     body_code = first_label({"model_type": is_json()}, otherwise="json_invalid")
     body_errors = F.array(_error("body", body_code, F.col("body")))
-    field_errors = F.array(*(_error(key, code, Member(key).json) for key, code in codes.items()))
+    # Where a key is missing, the offending input is the record that lacks it.
+    shown = {key: F.coalesce(Member(key).json, "body") for key in codes}
+    field_errors = F.array(*(_error(key, code, shown[key]) for key, code in codes.items()))
     errors = F.when(~is_object(), body_errors).when(~is_valid, field_errors)
     return _decode(records).select(*SALE, is_valid.alias("is_valid"), errors.alias("errors"))
 

@@ -23,8 +23,8 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
     lines = materialize(
-        text.where(~_is_manifest()).select(
-            _file_name().alias("file_name"),
+        text.where(~F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX)).select(
+            _file_name("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line"),
@@ -45,15 +45,12 @@ def read_files_with_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
     Whichever of the two is absent is null. A file is one value, which Spark limits to 2 GB.
     """
-    everything = spark.read.format("binaryFile").load(folder)
-    text = F.col("content").cast("string")
-    contents = everything.where(~_is_manifest()).select(
-        _file_name().alias("file_name"), text.alias("content")
-    )
-    described = F.left(_file_name(), F.length(_file_name()) - len(MANIFEST_SUFFIX))
+    name = F.col("file_name")
+    contents = _read_whole_files(spark, folder, "*").where(~name.endswith(MANIFEST_SUFFIX))
     manifests = materialize(
-        everything.where(_is_manifest()).select(
-            described.alias("file_name"), text.alias("manifest")
+        _read_whole_files(spark, folder, f"*{MANIFEST_SUFFIX}").select(
+            F.left(name, F.length(name) - len(MANIFEST_SUFFIX)).alias("file_name"),
+            F.col("content").alias("manifest"),
         )
     )
     # Unlike a full outer join, these two leave the contents where they are read.
@@ -71,10 +68,8 @@ def read_json_arrays(
     ``problem``: ``undecodable`` (not UTF-8), ``bad_json``, ``not_array``, or ``missing`` for one of
     the ``expected_files``. An array cannot be split, so very large deliveries should be JSON lines.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    texts = files.select(
-        _file_name().alias("source_file"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
+    texts = _read_whole_files(spark, folder, "*.json").select(
+        F.col("file_name").alias("source_file"), F.try_validate_utf8("content").alias("text")
     )
     parsed = with_document(texts, "text", "document").withColumn(
         "values", F.try_variant_get("document", "$", "array<variant>")
@@ -95,10 +90,19 @@ def read_json_arrays(
     )
 
 
-def _file_name() -> Column:
-    # Spark reports names as in a URI, where a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(file_name, content)``, where ``content`` keeps the file's bytes even if they are no UTF-8.
+
+    Spark lists files of zero bytes but gives them no row, so they are added from its listing.
+    """
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    filled = files.select(_file_name("_metadata.file_path"), F.col("content").cast("string"))
+    listed = literal_table(spark, [(path,) for path in files.inputFiles()], "path string")
+    empty = listed.select(_file_name("path")).join(filled.select("file_name"), "file_name", "anti")
+    return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 
-def _is_manifest() -> Column:
-    return F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX)
+def _file_name(uri: str) -> Column:
+    # In a URI, unlike in the forms that ``url_decode`` is made for, a plus sign stands for itself.
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

@@ -5,16 +5,22 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 
+from tallymill.sources.outputs import Output
 from tallymill.sources.tables import literal_table
 from tallymill.specs import spec_sql
 
 
-def write_table(spark, folder, name, schema, records):
-    """Write dicts as an input table; a column that a dict lacks is null."""
+def table_of_records(spark, schema, records):
+    """Dicts as a table; a column that a dict lacks is null."""
     names = literal_table(spark, [], schema).columns
-    rows = [[record.get(column) for column in names] for record in records]
-    literal_table(spark, rows, schema).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+    return literal_table(spark, [[row.get(name) for name in names] for row in records], schema)
+
+
+def write_table(spark, folder, name, schema, records):
+    """Write dicts as an input table, and return the folder."""
+    table_of_records(spark, schema, records).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -71,6 +77,22 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_on_write(table):
+    """Expect the job in the block to die right after it has written the given table."""
+    append = Output.append
+
+    def append_and_crash(output, name, rows):
+        written = append(output, name, rows)
+        if name == table:
+            raise RuntimeError("simulated crash")
+        return written
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Output, "append", append_and_crash)
+        yield
+
+
 def _is_same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

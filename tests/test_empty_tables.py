@@ -1,0 +1,39 @@
+"""With no rows at all, a job gives its fixed rows or refuses with a clear error."""
+
+import pytest
+
+from tallymill.errors import InsufficientData
+from tests.messy_tables import SCHEMAS
+from tests.support import write_table
+from tests.test_specs import SPECIFIED, check
+
+REFUSED = {
+    "full_analysis_figures",
+    "basic_analysis_figures",
+    "clean_records",
+    "hours_t_statistic",
+    "effect_sizes",
+    "class_weights",
+    "feature_vectors",
+}
+# These list every column or pair even without data, while their SQL lists those it meets.
+FIXED_ROWS = {"numeric_summary": 7, "correlation_matrix": 49, "correlation_ranking": 6, "pairwise_correlation": 15, "feature_auc": 6}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        write_table(spark, folder, name, schema, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("spec", SPECIFIED)
+def test_on_empty_tables(spark, empty_dir, spec):
+    if spec in REFUSED:
+        with pytest.raises(InsufficientData):
+            SPECIFIED[spec](spark, empty_dir)
+    elif spec in FIXED_ROWS:
+        assert len(SPECIFIED[spec](spark, empty_dir).collect()) == FIXED_ROWS[spec]
+    else:
+        check(spark, spec, empty_dir)

@@ -101,7 +101,7 @@ def _add_command(choices, command: Callable) -> None:
             flag = "--" + parameter.name.replace("_", "-")
             parser.add_argument(flag, default=parameter.default, **ARGUMENTS[parameter.name])
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
-    parser.add_argument("--save", metavar="FOLDER", help="publish the returned table in this folder")
+    parser.add_argument("--save", metavar="FOLDER", help="publish the returned table there")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 

@@ -58,7 +58,8 @@ def stratified_split(
     """
     sizes = class_sizes(rows, label)
     drawn = rows.withColumn("_ticket", F.struct(row_hash(key, seed).alias("draw"), *key))
-    last_tickets = _nth_tickets(drawn, label, held_out_sizes(sizes, test_share), max(sizes.values()))
+    quotas = held_out_sizes(sizes, test_share)
+    last_tickets = _nth_tickets(drawn, label, quotas, largest_class=max(sizes.values()))
     # One row per class.
     marked = drawn.join(F.broadcast(materialize(last_tickets)), label, "left")
     split = F.when(F.col("_ticket") <= F.col("_last_ticket"), TEST).otherwise(TRAIN)
@@ -72,7 +73,8 @@ def _nth_tickets(drawn: DataFrame, label: str, ranks: ClassSizes, largest_class:
     rows. Counting finds the bucket that holds the rank, and only that bucket is sorted.
     """
     bits = max(largest_class.bit_length() // 2, 1)
-    tickets = drawn.select(label, "_ticket", F.shiftright("_ticket.draw", 64 - bits).alias("bucket"))
+    bucket = F.shiftright("_ticket.draw", 64 - bits)
+    tickets = drawn.select(label, "_ticket", bucket.alias("bucket"))
     buckets = tickets.groupBy(label, "bucket").count()
     before = F.sum("count").over(Window.partitionBy(label).orderBy("bucket")) - F.col("count")
     deciding = buckets.withColumn("wanted", per_class(label, ranks) - before).where(

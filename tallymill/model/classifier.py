@@ -52,7 +52,7 @@ class Classifier:
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def coefficients(self) -> DataFrame:
-        """``(feature, coefficient)``: ``numeric__FIELD``, ``categorical__FIELD_LEVEL``, intercept."""
+        """One row per ``numeric__FIELD`` and ``categorical__FIELD_LEVEL``, and the intercept."""
         levels = self.space.levels
         named = [(f"numeric__{name}", slope) for name, slope in self.slopes.items()]
         fixed = literal_table(

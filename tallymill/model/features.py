@@ -65,9 +65,8 @@ class FeatureSpace:
         ``level_attribute`` picks another column of ``levels`` to add in place of the slot.
         """
         require_columns(rows, [*self.scalings, *self.category_fills])
-        encoded = rows.withColumns(
-            {f"z_{name}": scaling.standardise(F.col(name)) for name, scaling in self.scalings.items()}
-        )
+        numbers = [scaling.standardise(F.col(name)) for name, scaling in self.scalings.items()]
+        encoded = rows.withColumns(dict(zip(self.z_columns, numbers, strict=True)))
         for name, fill in self.category_fills.items():
             known = self.levels.where(F.col("field") == name).select(
                 F.col("level").alias("_level"),

@@ -32,7 +32,8 @@ class CleaningRules:
 
     def faults(self) -> dict[str, Column]:
         """Why a row cannot be cleaned. The answer is the same before and after trim and fill."""
-        faults = {f"required({name})": F.isnull(name) for name in self.fields if name not in self.fills}
+        required = [name for name in self.fields if name not in self.fills]
+        faults = {f"required({name})": F.isnull(name) for name in required}
         label = F.col(self.label)
         faults[f"check({self.label})"] = label.isNotNull() & ~trim(label).isin(*self.classes)
         return faults

@@ -37,6 +37,12 @@ class Layout:
         empty_field = f"{space}(?:{re.escape(self.null_token)})?+{space}"
         return line.rlike(rf"\A{empty_field}(?:,{empty_field})*+\z")
 
+    def is_plainly_sound(self, line: Column) -> Column:
+        """A quick test that nearly every well-formed line passes, and no malformed one."""
+        integer = f" ?(?:[0-9]{{1,18}}+|{re.escape(self.null_token)})"
+        cells = (integer if name in self.integers else "[^,]*+" for name in self.fields)
+        return line.rlike(rf"\A{','.join(cells)}\z")
+
 
 def split_lines(files: DataFrame, line_end: str = "\n") -> DataFrame:
     """Turn ``(file_name, content)`` into ``(file_name, line_no, line)``, numbered from 1."""
@@ -63,8 +69,10 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Each field is trimmed, and then null if it is empty or the null token.
     """
-    tokens = ("", layout.null_token)
-    texts = {name: null_if_any(F.get("_cells", at), tokens) for at, name in enumerate(layout.fields)}
+    texts = {
+        name: null_if_any(F.get("_cells", at), ["", layout.null_token])
+        for at, name in enumerate(layout.fields)
+    }
     filled = lines.where(~layout.is_blank(F.col("line")))
     cells = with_columns_once(filled, {"_cells": split_and_trim(F.col("line"))})
     return cells.withColumns({"field_count": F.array_size("_cells"), **texts}).drop("_cells")
@@ -111,3 +119,9 @@ def malformed(parsed: DataFrame, layout: Layout) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(
         *LINE_KEY, "field_count", "reason", bad_fields.alias("bad_fields"), "line"
     )
+
+
+def find_malformed(lines: DataFrame, layout: Layout) -> DataFrame:
+    """``malformed`` for lines that are not parsed yet; only the doubtful ones need to be."""
+    doubtful = lines.where(~layout.is_plainly_sound(F.col("line")))
+    return malformed(parse_lines(doubtful, layout), layout)

@@ -31,7 +31,7 @@ def join_parent(
     The hot keys come from a sample, which affects the join's balance but never its result. If
     ``rows`` is costly to compute, pass the table that it stems from as ``skewed_like``.
     """
-    if is_small(parent) or is_small(rows):
+    if rows.isStreaming or is_small(parent) or is_small(rows):
         return rows.join(parent, list(keys), how)
     hot_hashes = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
     if not hot_hashes:

@@ -4,9 +4,11 @@ Reading JSON with a typed schema cannot validate it: the number 7 silently becom
 "7", and an absent key looks like a null. Spark's variant type keeps these apart.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,26 @@ def is_object() -> Column:
     return F.col("_is_object")
 
 
+def syntax_error(text: Column) -> Column:
+    """Where a broken JSON text first goes wrong, by line and column, which Spark does not tell.
+
+    This runs in Python, so it should be given null for every text that is known to be sound.
+    """
+
+    def describe(broken: str) -> str | None:
+        try:
+            json.loads(broken)
+        except (ValueError, RecursionError) as error:
+            return str(error)
+        return None
+
+    @F.pandas_udf("string")
+    def describe_all(texts: pd.Series) -> pd.Series:
+        return texts.map(describe, na_action="ignore")
+
+    return describe_all(text)
+
+
 def with_document(table: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant that column ``text`` spells; null unless it is exactly one JSON value.
 

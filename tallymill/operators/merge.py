@@ -12,17 +12,20 @@ from tallymill.operators.guards import require_none
 from tallymill.operators.inserts import INSERTED, REJECTED, Target, judge_inserts
 from tallymill.operators.joins import absent_from
 from tallymill.operators.ranking import with_position
-from tallymill.operators.reshape import stack_labelled
+from tallymill.operators.reshape import stack_labelled, union_all
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
 
 QUARANTINE = "rejected_inserts"
 
+# No counter gets this far, and stepping over a larger dangling id could overflow a bigint.
+_REACHABLE_ID = 2**62
+
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did: the rows ``added`` per table, as written, and every insert's verdict.
+    """What a merge did: the rows ``added`` per addressed table, and every insert's verdict.
 
     ``verdicts`` has the columns ``table_name``, ``seq``, ``outcome`` and ``reason``.
     """
@@ -63,8 +66,17 @@ def merge_inserts(
     """
     by_name = {target.name: target for target in targets}
     awaited = list(by_name) if hold_orphans else []
+    addressed = _addressed_tables(inserts, list(by_name))
     current, added, verdicts = dict(tables), {}, {}
 
+    def named_ids(parent: Target) -> list[DataFrame]:
+        return [
+            tables[child.name].select(F.col(key.name).alias(IDENTITY))
+            for child in targets
+            for key in child.table.foreign_keys
+            if key.parent == parent.name
+        ]
+
     def merge(target: Target) -> None:
         judged = materialize(judge_inserts(inserts, target, current, awaited))
         if strict:
@@ -72,14 +84,14 @@ def merge_inserts(
             require_none(rejected, f"an insert into {target.name} breaks a rule", ["seq"])
         new_rows = judged.where(F.col("outcome") == INSERTED)
         if target.table.has_identity:
-            new_rows = with_new_ids(new_rows, current[target.name])
+            new_rows = with_new_ids(new_rows, current[target.name], named_ids(target))
         added[target.name] = output.append(
             target.name, new_rows.select(target.table.stored_columns())
         )
         verdicts[target.name] = judged.select("seq", "outcome", "reason")
 
     for wave in parents_first(target.table for target in targets):
-        names = [table.name for table in wave]
+        names = [table.name for table in wave if table.name in addressed]
         run_together(output.spark, {name: partial(merge, by_name[name]) for name in names})
         current |= {name: output.read(name) for name in names}
 
@@ -88,11 +100,22 @@ def merge_inserts(
     return merged
 
 
-def with_new_ids(new_rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Give rows consecutive positive ids above all of the table's, in the order of ``seq``."""
-    highest = max(table.agg(F.max(IDENTITY)).first()[0] or 0, 0)
+def with_new_ids(
+    new_rows: DataFrame, table: DataFrame, named_ids: Sequence[DataFrame]
+) -> DataFrame:
+    """Give rows consecutive positive ids above all of the table's, in the order of ``seq``.
+
+    ``named_ids`` are the foreign keys that point to the table. If a dangling one lies among the
+    next ids, the numbering starts above them all, so that no new row adopts a stranger's children.
+    """
+    last_taken = max(table.agg(F.max(IDENTITY)).first()[0] or 0, 0)
+    if named_ids:
+        ahead = union_all(named_ids).where(F.col(IDENTITY).between(last_taken + 1, _REACHABLE_ID))
+        nearest, farthest = ahead.agg(F.min(IDENTITY), F.max(IDENTITY)).first()
+        if nearest is not None and nearest <= last_taken + new_rows.count():
+            last_taken = farthest
     numbered = with_position(new_rows, [], ["seq"], IDENTITY)
-    return numbered.withColumn(IDENTITY, F.col(IDENTITY) + highest)
+    return numbered.withColumn(IDENTITY, F.col(IDENTITY) + last_taken)
 
 
 def count_outcomes(verdicts: DataFrame, outcomes: Iterable[str]) -> DataFrame:
@@ -113,6 +136,14 @@ def merge_audit(before: Mapping[str, DataFrame], counts: DataFrame, output: Outp
     )
 
 
+def _addressed_tables(inserts: DataFrame, names: list[str]) -> list[str]:
+    """Those of the tables that have inserts; at least one, so that the results have a schema."""
+    if len(names) == 1:
+        return names
+    found = inserts.select("target").where(F.col("target").isin(names)).distinct().collect()
+    return [row.target for row in found] or names[:1]
+
+
 def _quarantine_once(rejected: DataFrame, output: Output) -> None:
     if QUARANTINE in output:
         rejected = absent_from(rejected, output.read(QUARANTINE), ["seq"])

@@ -156,8 +156,8 @@ def approximate_quantiles(
             for name in columns
         ),
     )
-    per_fraction = sketches.select("*", F.posexplode(F.lit(list(fractions))).alias("at", "fraction"))
-    return per_fraction.select(
+    each_fraction = F.posexplode(F.lit(list(fractions))).alias("at", "fraction")
+    return sketches.select("*", each_fraction).select(
         "column_name", "fraction", "value_count", F.get("values", "at").alias("value")
     )
 

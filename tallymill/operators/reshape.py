@@ -35,10 +35,11 @@ def with_columns_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFr
     """Like ``withColumns``, for costly expressions that must be evaluated once per row.
 
     Spark copies a derived column's expression into every filter on it. It does not do so with
-    the output of a generator, so the new columns are produced by a generator of one row.
+    the output of a generator, so the new columns are passed through a generator of one row.
     """
     kept = [name for name in table.columns if name not in columns]
-    return table.select(*kept, as_rows([columns]))
+    passed_through = as_rows([{name: F.col(name) for name in columns}])
+    return table.withColumns(dict(columns)).select(*kept, passed_through)
 
 
 def nest(table: DataFrame, groups: Sequence[str], key: str, value: str, name: str) -> DataFrame:

@@ -147,9 +147,9 @@ def _advisees(campus: Campus) -> DataFrame:
 
 def _history_entries(campus: Campus) -> DataFrame:
     """The distinct enrollments whose student, offering and course exist."""
-    source = campus.enrollments()
+    source, offerings = campus.enrollments(), campus.offerings_with_course()
     known = join_parent(source, campus.students(), ["student_id"], "left_semi").distinct()
-    entries = join_parent(known, campus.offerings_with_course(), ["offering_id"], skewed_like=source)
+    entries = join_parent(known, offerings, ["offering_id"], skewed_like=source)
     return entries.select("student_id", *_HISTORY_ENTRY)
 
 

@@ -1,7 +1,8 @@
 -- What a merge of all seven targets does to each table. A new row stands under the id 'new <seq>'.
 -- uses: table_row_counts, filled_inserts, sole_departments, student_outcomes
 WITH sound_professors AS (
-    SELECT seq, professor_no, email FROM filled_inserts JOIN sole_departments USING (department_code)
+    SELECT seq, professor_no, email
+    FROM filled_inserts JOIN sole_departments USING (department_code)
     WHERE target = 'professors' AND length(professor_no) <= 20 AND length(name) <= 100
         AND length(email) <= 200 AND coalesce(length(phone), 0) <= 20 AND hire_date IS NOT NULL
 ), first_professors AS (

@@ -83,6 +83,12 @@ def correlation_matrix(clean: DataFrame) -> DataFrame:
     return correlation.correlation_matrix(clean, [*NUMERIC, LABEL])
 
 
+def correlation_table(clean: DataFrame) -> DataFrame:
+    """The correlation matrix as it is printed: a row and a column for each variable."""
+    rows = correlation_matrix(clean).groupBy(F.col("var_x").alias("variable"))
+    return rows.pivot("var_y", [*NUMERIC, LABEL]).max("correlation")
+
+
 def correlation_ranking(clean: DataFrame) -> DataFrame:
     """The numeric fields by the strength of their correlation with high income."""
     return correlation.rank_by_correlation(clean, NUMERIC, LABEL)

@@ -35,8 +35,7 @@ def shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be loaded, with the reason and the fields at fault."""
-    lines = delimited.split_lines(read_files(spark, data_dir))
-    return delimited.malformed(delimited.parse_lines(lines, LAYOUT), LAYOUT)
+    return delimited.find_malformed(delimited.split_lines(read_files(spark, data_dir)), LAYOUT)
 
 
 def load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,10 +73,9 @@ def _load_trimming_last(lines: DataFrame) -> DataFrame:
 
 
 def _publish_lines(lines: DataFrame, output: Output) -> DataFrame:
-    parsed = delimited.parse_lines(lines, LAYOUT)
     tables = {
-        "loaded": delimited.well_formed(parsed, LAYOUT),
-        "malformed_lines": delimited.malformed(parsed, LAYOUT),
+        "loaded": delimited.well_formed(delimited.parse_lines(lines, LAYOUT), LAYOUT),
+        "malformed_lines": delimited.find_malformed(lines, LAYOUT),
     }
     loaded = output.replace_all(tables)["loaded"]
     output.publish()

@@ -21,8 +21,6 @@ from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import record_table
 
-TOP_COEFFICIENTS = 10
-
 _TRAINING_RESULT = """
     train_rows bigint, test_rows bigint, accuracy double, precision double, recall double,
     f1 double, roc_auc double, reload_verified boolean
@@ -66,7 +64,7 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that most raise, and the ten that most lower, the chance of high income."""
-    return _fit_to_all(spark, data_dir).extreme_coefficients(TOP_COEFFICIENTS)
+    return _fit_to_all(spark, data_dir).extreme_coefficients(training.TOP_COEFFICIENTS)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

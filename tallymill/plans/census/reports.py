@@ -56,6 +56,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.correlation_matrix(read_clean(spark, data_dir))
 
 
+def correlation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Pearson matrix of the numeric fields and the income label, as a square table."""
+    return figures.correlation_table(read_clean(spark, data_dir))
+
+
 def correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric fields by the strength of their correlation with high income."""
     return figures.correlation_ranking(read_clean(spark, data_dir))

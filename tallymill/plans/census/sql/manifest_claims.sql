@@ -14,6 +14,6 @@ SELECT file_name, content, manifest, json_type(doc) AS kind,
        if(json_type(doc, '$.sha256') = 'VARCHAR', lower(doc ->> '$.sha256'), NULL) AS stated_sha256,
        if(json_type(doc, '$.expected_rows') IN numbers, doc ->> '$.expected_rows', NULL)::DOUBLE
            AS stated_rows,
-       if(json_type(doc, '$.expected_columns') IN numbers, doc ->> '$.expected_columns', NULL)::DOUBLE
-           AS stated_columns
+       if(json_type(doc, '$.expected_columns') IN numbers,
+          doc ->> '$.expected_columns', NULL)::DOUBLE AS stated_columns
 FROM documents

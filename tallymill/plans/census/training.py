@@ -14,7 +14,7 @@ from tallymill.model import classes, evaluation
 from tallymill.model.classifier import MODEL_TYPE, Classifier, train_classifier
 from tallymill.operators.guards import require_none
 from tallymill.operators.profile import fingerprint
-from tallymill.plans.census.schema import CATEGORIES, FIELDS, LABEL, NUMERIC
+from tallymill.plans.census.schema import CATEGORIES, FIELDS, LABEL, NUMERIC, RULES
 from tallymill.session import run_together
 from tallymill.sources import filesystem
 from tallymill.sources.outputs import Output
@@ -22,6 +22,7 @@ from tallymill.sources.scratch import materialize
 
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
+TOP_COEFFICIENTS = 10
 MODEL = "model"
 
 
@@ -63,15 +64,22 @@ def write_model(
     """Train, evaluate and save the model with its ``metadata.json``; return the key figures.
 
     The saved model is loaded again and must give every held-out row exactly the same probability.
+    Beside it go the tables ``confusion_matrix``, ``class_report`` and ``top_coefficients``.
     ``notes`` are added to the metadata.
     """
     spark, folder = output.spark, output.export_path(MODEL)
     experiment = run_experiment(clean, key)
     experiment.model.save(folder)
     scored = materialize(experiment.predictions())
+    reports = {
+        "confusion_matrix": evaluation.confusion_matrix(scored, LABEL, RULES.classes),
+        "class_report": evaluation.class_report(scored, LABEL, RULES.classes),
+        "top_coefficients": experiment.model.extreme_coefficients(TOP_COEFFICIENTS),
+    }
     found = run_together(
         spark,
         {
+            "reports": lambda: output.replace_all(reports),
             "reload": lambda: _require_same_scores(scored, Classifier.load(spark, folder), key),
             "metrics": lambda: evaluation.headline_metrics(scored, LABEL).first().asDict(),
             "data_hash": lambda: fingerprint(clean, FIELDS),

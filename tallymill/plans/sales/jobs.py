@@ -48,6 +48,7 @@ def load_folder(
     """
     output = Output(spark, output_dir)
     arrays = materialize(read_json_arrays(spark, folder, expected_files))
+    _write_unreadable(arrays, output)
     _load_whole_files(records.records_of_arrays(arrays), output)
     without_records = arrays.where(F.zeroifnull(F.array_size("elements")) == 0).select(
         "source_file",
@@ -92,10 +93,9 @@ def summarise_folder(
     """Write every summary of a folder of JSON array files; unreadable ones are quarantined."""
     output = Output(spark, output_dir)
     arrays = materialize(read_json_arrays(spark, folder))
-    refused = arrays.where(F.isnotnull("problem")).select("source_file", "problem")
+    refused = _write_unreadable(arrays, output)
     if strict:
         require_none(refused, "a sales file cannot be read", ["source_file"])
-    output.replace("refused_files", refused)
     return summarise_records(records.records_of_arrays(arrays), output, strict, expected)
 
 
@@ -173,6 +173,10 @@ def read_valid_sales(output: Output) -> DataFrame:
         return literal_table(output.spark, [], VALID_CSV_SCHEMA)
 
 
+def _write_unreadable(arrays: DataFrame, output: Output) -> DataFrame:
+    return output.replace("unreadable_files", arrays.where(F.isnotnull("problem")).drop("elements"))
+
+
 def _load_whole_files(raw: DataFrame, output: Output) -> None:
     kept = [*records.SALE, "source_file", "error"]
     checked = materialize(records.check_structure(raw).select(kept))

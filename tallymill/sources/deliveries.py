@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import first_label
 from tallymill.operators.joins import join_parent
-from tallymill.operators.json_objects import with_document
+from tallymill.operators.json_objects import syntax_error, with_document
 from tallymill.operators.reshape import with_columns_once
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
@@ -62,11 +62,12 @@ def read_files_with_manifests(spark: SparkSession, folder: str) -> DataFrame:
 def read_json_arrays(
     spark: SparkSession, folder: str, expected_files: Sequence[str] = ()
 ) -> DataFrame:
-    """``(source_file, problem, elements)`` for the ``*.json`` files of a folder.
+    """``(source_file, problem, detail, elements)`` for the ``*.json`` files of a folder.
 
     ``elements`` holds the JSON text of each element of the file's array. It is null if there is a
-    ``problem``: ``undecodable`` (not UTF-8), ``bad_json``, ``not_array``, or ``missing`` for one of
-    the ``expected_files``. An array cannot be split, so very large deliveries should be JSON lines.
+    ``problem``: ``undecodable`` (not UTF-8), ``bad_json`` (``detail`` says where), ``not_array``,
+    or ``missing`` for one of the ``expected_files``. An array is parsed as one value, which Spark
+    limits to 128 MB, so large deliveries should come as many files.
     """
     texts = _read_whole_files(spark, folder, "*.json").select(
         F.col("file_name").alias("source_file"), F.try_validate_utf8("content").alias("text")
@@ -85,7 +86,8 @@ def read_json_arrays(
     arrived = with_columns_once(parsed, {"problem": problem, "elements": elements})
     expected = literal_table(spark, [(name,) for name in expected_files], "source_file string")
     missing = expected.join(texts.select("source_file"), "source_file", "left_anti")
-    return arrived.select("source_file", "problem", "elements").unionByName(
+    detail = syntax_error(F.when(F.col("problem") == "bad_json", F.col("text")))
+    return arrived.select("source_file", "problem", detail.alias("detail"), "elements").unionByName(
         missing.withColumn("problem", F.lit("missing")), allowMissingColumns=True
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.operators.inserts import HELD, INSERTED, REJECTED, SKIPPED
 from tallymill.operators.merge import count_outcomes, merge_audit, merge_inserts, working_copies
 from tallymill.plans.academic import schema
+from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
 from tallymill.streaming.runner import publish_batches, read_inbox, replay
@@ -53,10 +54,11 @@ def start_load(
     """
 
     def merge(batch: DataFrame, output: Output) -> None:
-        extracts = schema.read_tables(output.spark, data_dir, schema.TABLES)
-        working_copies(output, extracts, extracts)
         if HELD_INSERTS in output:
             batch = batch.unionByName(output.read(HELD_INSERTS).drop("reason"))
+        else:
+            extracts = schema.read_tables(output.spark, data_dir, schema.TABLES, verify=True)
+            working_copies(output, extracts, extracts)
         _merge_all(materialize(batch), output, hold_orphans=True)
 
     arrivals = read_inbox(spark, inbox, schema.INSERTS_SCHEMA)
@@ -82,22 +84,31 @@ def replay_enrollment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored inserts by ``seq``; return each table's audit with the rows still held."""
+    """Stream the stored inserts by ``seq``, then release the held rows; return each table's audit.
+
+    ``held_to_the_end`` says how many of the counted rows were still waiting when the input ran out.
+    """
     start = partial(start_load, data_dir=data_dir)
-    output = replay(schema.read_inserts(spark, data_dir), "seq", start)
-    waiting = output.read(HELD_INSERTS)
-    held = waiting.select(F.col("target").alias("table_name"), F.lit(1).alias(HELD))
+    streamed = replay(schema.read_inserts(spark, data_dir), "seq", start)
+    held = streamed.read(HELD_INSERTS).select(
+        F.col("target").alias("table_name"), F.lit(1).alias("held_to_the_end")
+    )
+    release_held(spark, streamed.root)
+    settled = Output(spark, streamed.root)
     counts = (
-        output.read(BATCH_COUNTS)
+        settled.read(BATCH_COUNTS)
         .unionByName(held, allowMissingColumns=True)
         .groupBy("table_name")
-        .agg(*(F.sum(name).alias(name) for name in [*_SETTLED, HELD]))
+        .agg(*(F.sum(name).alias(name) for name in [*_SETTLED, "held_to_the_end"]))
     )
-    return merge_audit(schema.read_tables(spark, data_dir, schema.TABLES), counts, output)
+    return merge_audit(schema.read_tables(spark, data_dir, schema.TABLES), counts, settled)
 
 
 def _merge_all(inserts: DataFrame, output: Output, hold_orphans: bool) -> None:
     tables = {table.name: output.read(table.name) for table in schema.TABLES}
     merged = merge_inserts(inserts, schema.TARGETS, tables, output, hold_orphans=hold_orphans)
-    output.replace(HELD_INSERTS, merged.with_outcome(inserts, HELD))
-    output.append(BATCH_COUNTS, count_outcomes(merged.verdicts, _SETTLED))
+    steps = {
+        "held": lambda: output.replace(HELD_INSERTS, merged.with_outcome(inserts, HELD)),
+        "counts": lambda: output.append(BATCH_COUNTS, count_outcomes(merged.verdicts, _SETTLED)),
+    }
+    run_together(output.spark, steps)

@@ -10,7 +10,16 @@ from tallymill.operators import constraints
 from tallymill.plans.academic import loads, schema
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import literal_table
-from tests.campus import NOW, classroom, course, enrollment, offering, professor, student, write_campus
+from tests.campus import (
+    NOW,
+    classroom,
+    course,
+    enrollment,
+    offering,
+    professor,
+    student,
+    write_campus,
+)
 from tests.support import by_key, crash_on_write, rows_of
 
 NAMES = [table.name for table in schema.TABLES]
@@ -26,7 +35,11 @@ def assert_keeps_every_rule(output):
     assert constraints.null_violations(tables, schema.TABLES).where("NOT passed").isEmpty()
     assert constraints.identity_audit(tables, schema.TABLES).where("NOT passed").isEmpty()
     assert constraints.length_violations(tables, schema.TABLES).where("too_long_rows > 0").isEmpty()
-    for audit in (constraints.check_violations, constraints.duplicate_keys, constraints.orphan_keys):
+    for audit in (
+        constraints.check_violations,
+        constraints.duplicate_keys,
+        constraints.orphan_keys,
+    ):
         assert audit(tables, schema.TABLES).isEmpty()
 
 
@@ -73,7 +86,9 @@ def test_quarantine_names_every_broken_rule(spark, tmp_path):
         (2, "required(name); unique(student_no)"),
         (3, "parent(department_id)"),
     ]
-    assert rows_of(output.read("advisors_rejected"), "copies", "reason") == [(2, "parent(student_id)")]
+    assert rows_of(output.read("advisors_rejected"), "copies", "reason") == [
+        (2, "parent(student_id)")
+    ]
 
 
 def test_strict_loads_publish_sound_rows_and_nothing_else(spark, tmp_path):
@@ -100,13 +115,24 @@ def test_children_find_parents_sent_after_them(spark, tmp_path):
         professor("P2"),
         student("S2"),
     ]
-    loads.incremental_load(spark, write_campus(spark, tmp_path / "in", inserts), str(tmp_path / "out"))
+    data_dir = write_campus(spark, tmp_path / "in", inserts)
+    loads.incremental_load(spark, data_dir, str(tmp_path / "out"))
     tables = published(spark, tmp_path / "out")
     assert tables["enrollments"] == [(2, 2, NOW.date(), "ENROLLED", None)]
     assert tables["course_offerings"][1] == (2, 2, 2, 2, 2026, 2, 1, 30, None)
     assert [row[-1] for row in tables["students"]] == [datetime(2026, 3, 1), NOW]
 
 
+def test_a_new_row_never_adopts_dangling_children(spark, tmp_path):
+    orphans = [{"student_id": named, "offering_id": 1} for named in (2, 5, 2**63 - 1)]
+    inserts = [student("S2"), enrollment("S2")]
+    data_dir = write_campus(spark, tmp_path / "in", inserts, enrollments=orphans)
+    loads.incremental_load(spark, data_dir, str(tmp_path / "out"))
+    output = Output(spark, str(tmp_path / "out"))
+    assert rows_of(output.read("students"), "id", "student_no") == [(1, "S1"), (6, "S2")]
+    assert output.read("enrollments").where("student_id = 6").count() == 1
+
+
 def test_a_stopped_load_changes_nothing_and_a_rerun_adds_nothing(spark, messy_dir, tmp_path):
     straight, interrupted = str(tmp_path / "straight"), str(tmp_path / "interrupted")
     loads.incremental_load(spark, messy_dir, straight)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.errors import InsufficientData, RuleViolation, SchemaMismatch, VerificationFailed
+from tallymill.errors import RuleViolation, SchemaMismatch, VerificationFailed
 from tallymill.operators.cleaning import clean
 from tallymill.plans.census import analysis, cleaning, files, schema
 from tallymill.sources.outputs import Output
@@ -37,9 +37,9 @@ def messy_folder(spark, messy_dir, tmp_path_factory):
     """The messy deliveries as real files."""
     folder = tmp_path_factory.mktemp("deliveries")
     for name, _, content, manifest in schema.read_files(spark, messy_dir).collect():
-        for path, text in {folder / name: content, folder / f"{name}.manifest.json": manifest}.items():
+        for file_name, text in {name: content, f"{name}.manifest.json": manifest}.items():
             if text is not None:
-                path.write_bytes(text.encode())
+                (folder / file_name).write_bytes(text.encode())
     return str(folder)
 
 
@@ -59,7 +59,9 @@ class TestCleaning:
             cleaning.clean(spark, data_dir, str(tmp_path), strict=True)
         cleaning.clean(spark, data_dir, str(tmp_path))
         output = Output(spark, str(tmp_path))
-        assert rows_of(output.read("rejected_rows"), "reason") == [("required(age); check(income)",)]
+        assert rows_of(output.read("rejected_rows"), "reason") == [
+            ("required(age); check(income)",)
+        ]
         assert rows_of(output.read("row_counts")) == [(3, 1, 0, 2)]
         missing = rows_of(output.read("missing_values"), "stage", "column_name", "missing_count")
         assert missing == [("clean", "*", 0), ("raw", "*", 1), ("raw", "age", 1)]
@@ -90,7 +92,9 @@ class TestFolders:
 
     def test_full_analysis_writes_every_table(self, spark, messy_dir, messy_folder, tmp_path):
         summary = analysis.full_analysis_of_folder(spark, messy_folder, str(tmp_path))
-        assert_matches_spec(summary.drop("accuracy", "f1", "roc_auc"), "full_analysis_figures", messy_dir)
+        assert_matches_spec(
+            summary.drop("accuracy", "f1", "roc_auc"), "full_analysis_figures", messy_dir
+        )
         output = Output(spark, str(tmp_path))
         for name in [*analysis.FULL_REPORTS, "file_status", "malformed_lines", "rejected_rows"]:
             assert not output.read(name).isEmpty()
@@ -104,7 +108,8 @@ class TestFolders:
         output = Output(spark, str(tmp_path))
         for name in [*analysis.BASIC_REPORTS, "malformed_lines", "rejected_rows"]:
             assert not output.read(name).isEmpty()
-        assert len(by_key(output.read("clean"), "file_name", "line_no")) == summary.first().clean_rows
+        clean_lines = by_key(output.read("clean"), "file_name", "line_no")
+        assert len(clean_lines) == summary.first().clean_rows
 
     def test_strict_analysis_stops_at_a_refused_file(self, spark, messy_folder, tmp_path):
         with pytest.raises(RuleViolation, match="manifest"):

@@ -11,8 +11,11 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_optional_parameters_become_flags():
-    options = build_parser().parse_args(["academic", "enrolled-students-of-year", "in", "--year-level", "2"])
-    assert (options.command, options.data_dir, options.year_level) == (listings.enrolled_students_of_year, "in", 2)
+    options = build_parser().parse_args(
+        ["academic", "enrolled-students-of-year", "in", "--year-level", "2"]
+    )
+    assert options.command is listings.enrolled_students_of_year
+    assert (options.data_dir, options.year_level) == ("in", 2)
 
 
 def test_a_report_is_printed_and_saved(spark, tiny_dir, tmp_path, capsys):

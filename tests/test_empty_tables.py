@@ -17,7 +17,14 @@ REFUSED = {
     "feature_vectors",
 }
 # These list every column or pair even without data, while their SQL lists those it meets.
-FIXED_ROWS = {"numeric_summary": 7, "correlation_matrix": 49, "correlation_ranking": 6, "pairwise_correlation": 15, "feature_auc": 6}
+FIXED_ROWS = {
+    "numeric_summary": 7,
+    "correlation_matrix": 49,
+    "correlation_table": 7,
+    "correlation_ranking": 6,
+    "pairwise_correlation": 15,
+    "feature_auc": 6,
+}
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,8 @@ def test_both_definitions_of_white_space_name_the_same_characters(spark):
 
 
 def test_trim_strips_white_space_from_the_ends_only(spark):
-    values = ["a", "", " a b ", f"\t가{WIDE_SPACE}", text.WHITE_SPACE, f"{ZERO_WIDTH}a", "a\r\n", "\x1fa"]
+    values = ["a", "", " a b ", f"\t가{WIDE_SPACE}", text.WHITE_SPACE]
+    values += [f"{ZERO_WIDTH}a", "a\r\n", "\x1fa"]
     assert apply(spark, text.trim, [*values, None]) == [
         *(value.strip(text.WHITE_SPACE) for value in values),
         None,
@@ -58,12 +59,21 @@ def test_report_figures_take_halves_to_the_even_digit(spark):
 
 
 def test_row_hash_sees_where_the_nulls_are(spark):
-    rows = literal_table(spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string")
+    rows = literal_table(
+        spark, [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string"
+    )
     assert rows.select(logic.row_hash(["x", "y"])).distinct().count() == 4
 
 
 def test_effect_size_labels_include_their_lower_bounds(spark):
-    sizes = {0.1: "very small", 0.2: "small", -0.3: "small", 0.5: "medium", -0.8: "large", None: None}
+    sizes = {
+        0.1: "very small",
+        0.2: "small",
+        -0.3: "small",
+        0.5: "medium",
+        -0.8: "large",
+        None: None,
+    }
     assert apply(spark, inference.effect_size_label, sizes, "double") == list(sizes.values())
 
 
@@ -94,4 +104,5 @@ def test_a_vanishing_p_value_is_shown_as_a_bound(spark):
     def shown(t):
         return inference.p_value_text(inference.student_t_p_value(t, F.lit(1e6)))
 
-    assert apply(spark, shown, [45.0, 37.2, 0.0, None], "double") == ["< 1e-300", "< 1e-300", "1", None]
+    texts = apply(spark, shown, [45.0, 37.2, 0.0, None], "double")
+    assert texts == ["< 1e-300", "< 1e-300", "1", None]

@@ -14,6 +14,7 @@ TEXTS = [
     *['{"a": 1.25e3}', '{"a": -0.1}', '{"a": 1e400}', '{"a": ' + "9" * 50 + "}", '{"a": [1]}'],
     *['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]', '{"a": 1},0]', "1,2", "1 2", "", " "],
     *["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": 1 /* */}'],
+    *['{"a": 0.001}', '{"a": 1E+2}', '{"a": 0.' + "0" * 45 + "1}", '{"a": 1200.00}'],
     *["null", "7", '"a"', '[{"a": 1}]', json.dumps({"a": "가\N{GRINNING FACE}\0"})],
 ]
 

@@ -53,7 +53,8 @@ class TestSplit:
         marked = classes.stratified_split(table, "y", ["id"], Fraction(1, 5), seed=42)
         expected = classes.held_out_sizes(classes.class_sizes(table, "y"), Fraction(1, 5))
         assert marked.count() == rows
-        assert dict(rows_of(marked.groupBy("y").agg(F.count_if(marked.split == "test")))) == expected
+        tested = marked.groupBy("y").agg(F.count_if(marked.split == "test"))
+        assert dict(rows_of(tested)) == expected
 
     def test_the_choice_is_random_and_depends_on_the_seed_alone(self, spark):
         table = spark.range(20_000).withColumn("y", (F.col("id") % 2).cast("int"))
@@ -87,7 +88,8 @@ class TestFit:
     def test_top_coefficients_are_the_extremes(self, spark, tiny_dir):
         exact = DenseModel(table_of("clean_records", tiny_dir)).coefficients.drop("intercept")
         found = by_key(income.top_coefficients(spark, tiny_dir), "side", "position")
-        for side, expected in {"largest": exact.nlargest(10), "smallest": exact.nsmallest(10)}.items():
+        extremes = {"largest": exact.nlargest(10), "smallest": exact.nsmallest(10)}
+        for side, expected in extremes.items():
             assert [found[side, at].feature for at in range(1, 11)] == list(expected.index)
 
     def test_the_solver_for_wide_models_finds_the_same_minimum(self, tiny_clean, monkeypatch):
@@ -113,7 +115,9 @@ class TestFit:
 class TestHeldOutRows:
     def test_predictions(self, spark, sample_dir, held_out):
         found = income.holdout_predictions(spark, sample_dir).toPandas().set_index("row_no")
-        assert found.probability.to_dict() == pytest.approx(held_out.probability.to_dict(), abs=1e-6)
+        assert found.probability.to_dict() == pytest.approx(
+            held_out.probability.to_dict(), abs=1e-6
+        )
         assert (found.prediction == (found.probability > 0.5)).all()
 
     def test_confusion_matrix(self, spark, sample_dir, held_out):
@@ -127,7 +131,8 @@ class TestHeldOutRows:
         report = by_key(income.class_report(spark, sample_dir), "label")
         is_right = (held_out.probability > 0.5) == held_out[LABEL]
         for name, hits in is_right.groupby(held_out.income):
-            assert (report[name].recall, report[name].support) == (pytest.approx(hits.mean()), len(hits))
+            assert report[name].support == len(hits)
+            assert report[name].recall == pytest.approx(hits.mean())
             assert report[name].recall > 0.7
         assert report["weighted avg"].recall == pytest.approx(is_right.mean())
 
@@ -137,9 +142,13 @@ class TestHeldOutRows:
         assert result.roc_auc == pytest.approx((np.sign(highs[:, None] - lows).mean() + 1) / 2)
         assert result.roc_auc > 0.8 and result.reload_verified and result.test_rows == len(held_out)
 
-        (folder,) = Output(spark, str(tmp_path)).paths("model")
+        output = Output(spark, str(tmp_path))
+        sizes = {"confusion_matrix": 4, "class_report": 4, "top_coefficients": 20}
+        assert {name: output.read(name).count() for name in sizes} == sizes
+        (folder,) = output.paths("model")
         metadata = json.loads(Path(folder, "metadata.json").read_text())
-        assert metadata["metrics"]["f1"] == result.f1 and metadata["train_rows"] == result.train_rows
+        assert metadata["metrics"]["f1"] == result.f1
+        assert metadata["train_rows"] == result.train_rows
         assert metadata["seed"] == 42 and metadata["fit"]["converged"]
         assert len(metadata["data_hash"]) == 64
 
@@ -172,7 +181,9 @@ class TestScoring:
         income.score_unlabelled(spark, messy_dir, str(tmp_path))
         monkeypatch.delattr(training, "train")
         again = income.score_unlabelled(spark, messy_dir, str(tmp_path))
-        assert dict(rows_of(again, "row_no", "probability")) == pytest.approx(expected.to_dict(), abs=1e-6)
+        assert dict(rows_of(again, "row_no", "probability")) == pytest.approx(
+            expected.to_dict(), abs=1e-6
+        )
 
         model = training.load_model(spark, str(tmp_path))
         with pytest.raises(SchemaMismatch, match="age, sex$"):

@@ -34,17 +34,25 @@ def exported_lines(output, name):
 def test_validation_exports_csv_and_json_and_a_rerun_replaces_both(spark, tmp_path):
     folder = str(tmp_path / "out")
     jobs.validate_and_export(spark, write_sales(spark, tmp_path / "old", [sale(1), None]), folder)
-    valid = [sale(), sale(800, "부산", "의류"), sale(1200, month="2024-02"), sale(950, "대구", None)]
-    data_dir = write_sales(spark, tmp_path / "new", [*valid, sale(month=" "), sale(region=""), sale(0)])
+    valid = [
+        sale(),
+        sale(800, "부산", "의류"),
+        sale(1200, month="2024-02"),
+        sale(950, "대구", None),
+    ]
+    data_dir = write_sales(
+        spark, tmp_path / "new", [*valid, sale(month=" "), sale(region=""), sale(0)]
+    )
     assert rows_of(jobs.validate_and_export(spark, data_dir, folder)) == sorted(
         tuple(row.values()) for row in valid
     )
 
     output = Output(spark, folder)
     assert rows_of(output.read("validation_counts")) == [(4, 3)]
-    assert {"month,region,amount,category", "2024-01,대구,950.0,"} < set(exported_lines(output, "valid_sales"))
-    errors = {row["row"]: row["error"] for row in map(json.loads, exported_lines(output, "validation_errors"))}
-    assert errors == {
+    csv_lines = set(exported_lines(output, "valid_sales"))
+    assert csv_lines > {"month,region,amount,category", "2024-01,대구,950.0,"}
+    rejected = map(json.loads, exported_lines(output, "validation_errors"))
+    assert {record["row"]: record["error"] for record in rejected} == {
         5: [{"field": "month", "code": "value_error", "input_value": '" "'}],
         6: [{"field": "region", "code": "string_too_short", "input_value": '""'}],
         7: [{"field": "amount", "code": "greater_than", "input_value": "0"}],
@@ -102,7 +110,9 @@ class TestSummary:
     @pytest.mark.parametrize("totals", [{"서울": 1999.0, "부산": 2000.0}, {"서울": 1000.0}])
     def test_unexpected_figures_are_not_published(self, spark, data_dir, tmp_path, totals):
         with pytest.raises(VerificationFailed):
-            jobs.summarise(spark, data_dir, str(tmp_path), expected=self.region_totals(spark, totals))
+            jobs.summarise(
+                spark, data_dir, str(tmp_path), expected=self.region_totals(spark, totals)
+            )
         assert "region_totals" not in Output(spark, str(tmp_path))
 
 
@@ -128,6 +138,7 @@ class TestFolders:
     def test_summary_counts_every_sound_record(self, spark, folder, tmp_path):
         summary = jobs.summarise_folder(spark, folder, str(tmp_path))
         assert rows_of(summary.where("month = '2024-01'"), "name", "value") == [("전자", 7.0)]
-        assert rows_of(Output(spark, str(tmp_path)).read("refused_files")) == [("d.json", "not_array")]
+        unreadable = Output(spark, str(tmp_path)).read("unreadable_files")
+        assert rows_of(unreadable) == [("d.json", "not_array", None)]
         with pytest.raises(RuleViolation, match="d.json"):
             jobs.summarise_folder(spark, folder, strict=True)

@@ -45,12 +45,16 @@ class TestLargeInputs:
     @pytest.mark.parametrize("groups", [[], ["key"]])
     def test_positions_equal_those_of_a_window(self, skewed, groups):
         group, order = Window.partitionBy(*groups), [F.desc(F.col("id") % 7), "id"]
-        expected = skewed.select("*", F.row_number().over(group.orderBy(order)), F.count("*").over(group))
+        expected = skewed.select(
+            "*", F.row_number().over(group.orderBy(order)), F.count("*").over(group)
+        )
         assert rows_of(with_position(skewed, groups, order, size="size")) == rows_of(expected)
 
     def test_running_totals_equal_those_of_a_window(self, skewed):
         group, weight = Window.partitionBy("key"), F.col("id") % 5 - 2
-        expected = skewed.select("*", F.sum(weight).over(group.orderBy("id")), F.sum(weight).over(group))
+        expected = skewed.select(
+            "*", F.sum(weight).over(group.orderBy("id")), F.sum(weight).over(group)
+        )
         found = with_running_total(skewed, ["key"], ["id"], weight, "so_far", "total")
         assert rows_of(found) == rows_of(expected)
 

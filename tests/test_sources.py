@@ -63,7 +63,9 @@ def test_one_bad_json_file_stops_no_other(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    arrays = by_key(read_json_arrays(spark, str(tmp_path), ["good.json", "lost.json"]), "source_file")
+    arrays = by_key(
+        read_json_arrays(spark, str(tmp_path), ["good.json", "lost.json"]), "source_file"
+    )
     assert {name: row.problem for name, row in arrays.items()} == {
         "good.json": None,
         "none.json": None,
@@ -74,12 +76,14 @@ def test_one_bad_json_file_stops_no_other(spark, tmp_path):
         "korean.json": "undecodable",
         "lost.json": "missing",
     }
+    assert "line 1 column 11" in arrays["cut.json"].detail
     assert [json.loads(body) for body in arrays["good.json"].elements] == [{"a": "가"}, None, 1.5]
 
 
 def test_every_text_survives_csv(spark, tmp_path):
     texts = ["a,b", '"', '""', "\\", '\\"', "a\nb", "a\rb", "a\r\nb", "\r", "\n", " ", "\ta ", "#a"]
-    texts += ["\0", "a\0b", "\N{BYTE ORDER MARK}a", "가", "null", "first", '"a"', "a\\", "x" * 100_000]
+    texts += ["\0", "a\0b", "\N{BYTE ORDER MARK}a", "가", "null", "first"]
+    texts += ['"a"', "a\\", "x" * 100_000]
     schema = "first string, amount double, last string"
     rows = [(text, at / 3, text) for at, text in enumerate(texts)] + [("a", float("inf"), None)]
     table = literal_table(spark, rows, schema)

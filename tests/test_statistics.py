@@ -58,7 +58,10 @@ class TestDistributions:
 
     def test_histogram_edges_are_exact_over_the_whole_bigint_range(self, spark):
         table = grouped(spark, a=[-(2**63) + 1, -1, 0, 2**63 - 1, 2**63 - 1])
-        assert rows_of(charts.histogram(counts_of(table), "g", 2), "bin", "row_count") == [(0, 2), (1, 3)]
+        assert rows_of(charts.histogram(counts_of(table), "g", 2), "bin", "row_count") == [
+            (0, 2),
+            (1, 3),
+        ]
 
     def test_histogram_of_a_constant_is_one_unit_wide(self, spark):
         bins = charts.histogram(counts_of(grouped(spark, a=[5, 5])), "g", 2)
@@ -116,7 +119,9 @@ class TestComparisons:
     @pytest.mark.parametrize("high", [[], [3]])
     def test_a_group_needs_two_values(self, spark, high):
         with pytest.raises(InsufficientData, match="under two"):
-            two_samples.effect_sizes(grouped(spark, low=[1, 2], high=high), ["x"], "g", "low", "high")
+            two_samples.effect_sizes(
+                grouped(spark, low=[1, 2], high=high), ["x"], "g", "low", "high"
+            )
 
     def test_constant_groups_have_no_test_and_no_effect_size(self, spark):
         table = grouped(spark, "double", low=[0.1] * 49, high=[0.7] * 49)

@@ -18,6 +18,7 @@ from tallymill.streaming.runner import replay
 from tests.campus import classroom, course, enrollment, numbered, offering, student, write_campus
 from tests.dense_model import DenseModel
 from tests.support import (
+    assert_matches_spec,
     assert_same_table,
     by_key,
     crash_on_write,
@@ -109,7 +110,9 @@ def test_rows_wait_for_their_parents(spark, tmp_path):
     output = run_with_mishaps(spark, start, deliveries, "held_inserts", tmp_path)
     assert rows_of(output.read("students"), "id", "student_no") == [(1, "S1"), (2, "S4"), (3, "S2")]
     assert rows_of(output.read("course_offerings"), "id", "classroom_id") == [(1, None), (2, 2)]
-    assert rows_of(output.read("enrollments"), "student_id", "offering_id", "status") == [(3, 2, "ENROLLED")]
+    assert rows_of(output.read("enrollments"), "student_id", "offering_id", "status") == [
+        (3, 2, "ENROLLED")
+    ]
     assert rows_of(output.read("rejected_inserts"), "seq") == [(5,), (6,)]
     held = rows_of(output.read("held_inserts"), "seq", "reason")
     assert held == [(3, "awaits(classroom_id)"), (4, "awaits(student_id)")]
@@ -121,21 +124,21 @@ def test_rows_wait_for_their_parents(spark, tmp_path):
     assert rows_of(settled.read("rejected_inserts"), "seq") == [(4,), (5,), (6,)]
 
 
-def test_the_streamed_load_accounts_for_every_insert(spark, tiny_dir):
-    streamed = by_key(academic_streams.replay_load(spark, tiny_dir), "table_name")
-    for batch in run_sql(spec_sql("incremental_load_audit"), tiny_dir).to_pylist():
-        row = streamed[batch["table_name"]]
-        sent = batch["inserted"] + batch["skipped"] + batch["rejected"]
-        assert row.inserted + row.skipped + row.rejected + row.held == sent
-        assert row.rows_after == batch["rows_before"] + row.inserted
-        assert row.inserted <= batch["inserted"] <= row.inserted + row.held
+def test_the_streamed_load_ends_where_the_batch_load_does(spark, sample_dir):
+    audit = academic_streams.replay_load(spark, sample_dir)
+    assert_matches_spec(audit.drop("held_to_the_end"), "incremental_load_audit", sample_dir)
+    waiting = rows_of(audit.where("held_to_the_end > 0"), "table_name")
+    assert waiting == [("advisors",), ("course_offerings",), ("enrollments",)]
 
 
 def test_streamed_scores_are_those_of_the_exact_model(spark, tiny_dir):
-    lines = run_sql(spec_sql("loaded_lines"), tiny_dir).to_pandas().set_index(["file_name", "line_no"])
-    expected = DenseModel(run_sql(spec_sql("clean_records"), tiny_dir).to_pandas()).probabilities(lines)
+    lines = run_sql(spec_sql("loaded_lines"), tiny_dir).to_pandas()
+    model = DenseModel(run_sql(spec_sql("clean_records"), tiny_dir).to_pandas())
+    expected = model.probabilities(lines.set_index(["file_name", "line_no"]))
     found = by_key(census_streams.replay_scoring(spark, tiny_dir), "file_name", "line_no")
-    assert {key: row.probability for key, row in found.items()} == pytest.approx(expected.to_dict(), abs=1e-6)
+    assert {key: row.probability for key, row in found.items()} == pytest.approx(
+        expected.to_dict(), abs=1e-6
+    )
 
 
 def test_scoring_resumes_with_the_model_it_began_with(spark, messy_dir, tmp_path):
@@ -148,7 +151,9 @@ def test_scoring_resumes_with_the_model_it_began_with(spark, messy_dir, tmp_path
 
     deliveries = halves(stored, F.dayofmonth("received_at") > 10)
     troubled = run_with_mishaps(spark, start, deliveries, "predictions", tmp_path)
-    calm = replay(stored, "received_at", partial(census_streams.start_scoring, model_dir=models.root))
+    calm = replay(
+        stored, "received_at", partial(census_streams.start_scoring, model_dir=models.root)
+    )
     assert rows_of(troubled.read("predictions")) == rows_of(calm.read("predictions"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import sum_of
 from tallymill.model.classes import balanced_weights, class_sizes, per_class
-from tallymill.model.features import FeatureSpace, Scaling, learn_features
+from tallymill.model.features import LEVELS_SCHEMA, FeatureSpace, Scaling, learn_features
 from tallymill.model.logistic import MAX_ITERATIONS, FitReport, fit_logistic
 from tallymill.operators.guards import require_columns
 from tallymill.operators.ranking import top
@@ -23,7 +23,7 @@ from tallymill.sources.tables import literal_table
 MODEL_TYPE = "LogisticRegression"
 INTERCEPT = "intercept"
 
-_LEVELS_SCHEMA = "field string, level string, slot int, coefficient double"
+_SAVED_LEVELS = f"{LEVELS_SCHEMA}, coefficient double"
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class Classifier:
     def extreme_coefficients(self, count: int) -> DataFrame:
         """The ``largest`` and the ``smallest`` signed coefficients, the intercept left out."""
         features = self.coefficients().where(F.col("feature") != INTERCEPT)
-        orders = {"largest": F.desc("coefficient"), "smallest": F.asc("coefficient")}
+        orders = {"largest": -F.col("coefficient"), "smallest": F.col("coefficient")}
         sides = {side: top(features, count, [order, "feature"]) for side, order in orders.items()}
         return stack_labelled(sides, "side").select("side", "position", "feature", "coefficient")
 
@@ -92,7 +92,7 @@ class Classifier:
         space = FeatureSpace(
             scalings={name: Scaling(**figures) for name, figures in saved["scalings"].items()},
             category_fills=saved["category_fills"],
-            levels=spark.read.schema(_LEVELS_SCHEMA).parquet(f"{folder}/levels"),
+            levels=spark.read.schema(_SAVED_LEVELS).parquet(f"{folder}/levels"),
             size=saved["vector_size"],
         )
         return cls(space, saved["slopes"], saved["intercept"], FitReport(**saved["fit"]))

@@ -20,6 +20,9 @@ from tallymill.operators.ranking import with_position
 from tallymill.operators.reshape import stack_labelled
 from tallymill.session import run_together
 from tallymill.sources.scratch import materialize
+from tallymill.sources.tables import literal_table
+
+LEVELS_SCHEMA = "field string, level string, slot int"
 
 _BY_COLUMN = ["column_name"]
 
@@ -154,6 +157,8 @@ def _scalings(counts: DataFrame) -> DataFrame:
 
 
 def _learn_scalings(training: DataFrame, fields: Sequence[str]) -> dict[str, Scaling]:
+    if not fields:
+        return {}
     per_field = _scalings(materialize(value_counts(training, fields))).collect()
     return {name: Scaling(*figures) for name, *figures in per_field}
 
@@ -162,6 +167,8 @@ def _learn_levels(
     training: DataFrame, fields: Sequence[str], first_slot: int
 ) -> tuple[dict[str, str], DataFrame, int]:
     """Each field's most frequent level, the table of all levels, and its number of rows."""
+    if not fields:
+        return {}, literal_table(training.sparkSession, [], LEVELS_SCHEMA), 0
     counts = materialize(value_counts(training, fields).where(F.isnotnull("value")))
     per_field = counts.groupBy("column_name").agg(most_frequent_value(), F.count("*")).collect()
     field_order = F.array_position(F.lit(list(fields)), F.col("column_name"))

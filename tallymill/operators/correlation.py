@@ -60,7 +60,8 @@ def rank_by_correlation(table: DataFrame, features: Sequence[str], target: str)
     measured = correlate(table, [(name, target) for name in features]).select(
         F.col("var_x").alias("feature"), "correlation"
     )
-    ranked = top(measured, len(features), [F.abs("correlation").desc_nulls_last(), "feature"])
+    strongest_first = [F.isnull("correlation"), -F.abs("correlation"), "feature"]
+    ranked = top(measured, len(features), strongest_first)
     return ranked.withColumn("is_strongest", (F.col("position") == 1) & F.isnotnull("correlation"))
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizing import is_small
+from tallymill.operators.sizing import fits_broadcast, is_small
+from tallymill.sources.scratch import materialize
 
 # A key is hot if it has about this many rows, judged from a sample of the given share.
 HOT_KEY_ROWS = 50_000
@@ -31,9 +32,13 @@ def join_parent(
     The hot keys come from a sample, which affects the join's balance but never its result. If
     ``rows`` is costly to compute, pass the table that it stems from as ``skewed_like``.
     """
-    if rows.isStreaming or is_small(parent) or is_small(rows):
+    if rows.isStreaming or is_small(rows):
         return rows.join(parent, list(keys), how)
-    hot_hashes = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
+    if is_small(parent) and not fits_broadcast(parent):
+        # A join of small tables: once it is written, Spark knows whether it can be broadcast.
+        parent = materialize(parent)
+    origin = rows if skewed_like is None else skewed_like
+    hot_hashes = [] if fits_broadcast(parent) else _hot_key_hashes(origin, keys)
     if not hot_hashes:
         return rows.join(parent, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,7 +55,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     This lets a small increment meet a huge table by scanning it instead of shuffling it. If the
     batch is too large to broadcast, the table is returned whole.
     """
-    if is_small(table) or not is_small(batch):
+    if is_small(table) or not fits_broadcast(batch.select(*keys)):
         return table
     return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 

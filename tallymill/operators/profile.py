@@ -87,7 +87,7 @@ def missing_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         ({"column_name": name, "missing_count": nulls[name], "of": cells[name]} for name in cells),
     )
     is_total, missing = F.col("column_name") == ALL_COLUMNS, F.col("missing_count")
-    order = [is_total.desc(), missing.desc(), "column_name"]
+    order = [~is_total, -missing, "column_name"]
     return top(counts.where(is_total | (missing > 0)), len(cells), order).select(
         "column_name",
         (F.col("position") - 1).alias("position"),
@@ -131,7 +131,7 @@ def categorical_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     complete = for_every_column(summary, columns).fillna(0)
-    ranked = top(complete, len(columns), [F.desc("distinct_count"), "column_name"])
+    ranked = top(complete, len(columns), [-F.col("distinct_count"), "column_name"])
     return ranked.select("column_name", "position", *summary.columns[1:])
 
 

@@ -6,11 +6,13 @@ how much of its group lies in the ranges before it.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.sources.scratch import checkpoint
+from tallymill.sources.tables import literal_table
 
 Order = Sequence[str | Column]
 
@@ -25,13 +27,13 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` over a row and all before it in its group, as column ``name``.
 
-    ``order`` must leave no ties within a group, and ``weight`` must not be null. If ``total`` is
-    given, a column of that name gets the sum over the whole group. Null is a group like any other.
+    ``order`` must leave no ties within a group, and ``weight`` must be a whole number. ``total``
+    names a column for the sum over the whole group. Null is a group like any other.
     """
     ranged = checkpoint(
         rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     )
-    part = Window.partitionBy("_range", *groups).orderBy(*order)
+    part = Window.partitionBy(*groups, "_range").orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(weight).over(so_far) + F.zeroifnull("_before")}
     if total is not None:
@@ -51,10 +53,15 @@ def with_position(
     return with_running_total(rows, groups, order, F.lit(1), name, size)
 
 
-def top(rows: DataFrame, count: int, order: Order) -> DataFrame:
-    """The first ``count`` rows, with an int ``position``. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(count)
-    return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+def top(rows: DataFrame, count: int, keys: Order) -> DataFrame:
+    """The ``count`` rows with the lowest ``keys``, and their int ``position``.
+
+    Negate a number to prefer large ones. Each task passes on only its own best rows.
+    """
+    best = rows.orderBy(*keys).limit(count)
+    entry = F.struct(F.struct(*keys).alias("keys"), F.struct(*rows.columns).alias("row"))
+    listed = best.select(F.posexplode(F.sort_array(F.collect_list(entry))))
+    return listed.select("col.row.*", (F.col("pos") + 1).alias("position"))
 
 
 def _with_carried_sums(ranged: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
@@ -62,18 +69,30 @@ def _with_carried_sums(ranged: DataFrame, groups: Sequence[str], weight: Column)
     range_count = ranged.rdd.getNumPartitions()
     if range_count <= 1:
         return ranged.withColumns({"_before": F.lit(0), "_elsewhere": F.lit(0)})
+    if groups:
+        # Structs are equal where their nulls are, so one equality join serves all groups.
+        ranged = ranged.withColumn("_group", F.struct(*groups))
+        carried, keys = _sums_of_spanning_groups(ranged, weight), ["_range", "_group"]
+    else:
+        carried, keys = _sums_of_ranges(ranged, weight), ["_range"]
+    # Only a range's first and last group can continue in another: two rows per range at most.
+    return ranged.repartitionById(range_count, "_range").join(F.broadcast(carried), keys, "left")
+
 
-    # Structs are equal where their nulls are, so one equality join serves all groups.
-    keyed = ranged.withColumn("_group", F.struct(*groups))
-    parts = keyed.groupBy("_group", "_range").agg(F.sum(weight).alias("_own"))
+def _sums_of_spanning_groups(ranged: DataFrame, weight: Column) -> DataFrame:
+    parts = ranged.groupBy("_group", "_range").agg(F.sum(weight).alias("_own"))
     group = Window.partitionBy("_group")
-    sums = parts.select(
+    return parts.select(
         "_range",
         "_group",
         (F.sum("_own").over(group.orderBy("_range")) - F.col("_own")).alias("_before"),
         (F.sum("_own").over(group) - F.col("_own")).alias("_elsewhere"),
         F.count("*").over(group).alias("_ranges"),
-    )
-    # Only a range's first and last group can continue in another: two rows per range at most.
-    spanning = F.broadcast(sums.where(F.col("_ranges") > 1))
-    return keyed.repartitionById(range_count, "_range").join(spanning, ["_range", "_group"], "left")
+    ).where(F.col("_ranges") > 1)
+
+
+def _sums_of_ranges(ranged: DataFrame, weight: Column) -> DataFrame:
+    own = dict(sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect()))
+    *earlier, total = accumulate(own.values(), initial=0)
+    rows = [(at, before, total - own[at]) for at, before in zip(own, earlier, strict=True)]
+    return literal_table(ranged.sparkSession, rows, "_range int, _before bigint, _elsewhere bigint")

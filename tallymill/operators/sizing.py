@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame
 from tallymill.sources.scratch import materialize
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's ``autoBroadcastJoinThreshold``."""
+    estimate = _bytes_of(frame._jdf.queryExecution().optimizedPlan())
+    return estimate <= _settings(frame).autoBroadcastJoinThreshold()
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame is within the session's ``autoBroadcastJoinThreshold``. Runs no job.
+    """Whether a frame ``fits_broadcast``, or all the tables that it is computed from together do.
 
-    Spark sizes a join as the product of its sides, so a frame also counts as small if all the
-    tables that it is computed from are small together.
+    The two differ for a join, which Spark estimates as the product of its sides.
     """
     limit = _settings(frame).autoBroadcastJoinThreshold()
-    if _source_bytes(frame) <= limit:
-        return True
-    return _bytes_of(frame._jdf.queryExecution().optimizedPlan()) <= limit
+    return _source_bytes(frame) <= limit or fits_broadcast(frame)
 
 
 def measured(frame: DataFrame) -> DataFrame:

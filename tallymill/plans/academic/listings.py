@@ -135,7 +135,8 @@ def enrollment_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staffed_offerings(campus: Campus, professor_join: str) -> DataFrame:
     """Offerings with their course, professor and classroom. The classroom is always optional."""
-    offerings, professors = campus.offerings_with_course(), campus.professors("professor_name")
+    offerings = campus.offerings_with_course(*_COURSE)
+    professors = campus.professors("professor_name")
     staffed = join_parent(offerings, professors, ["professor_id"], professor_join)
     return join_parent(staffed, campus.classrooms(), ["classroom_id"], "left")
 
@@ -147,7 +148,7 @@ def _advisees(campus: Campus) -> DataFrame:
 
 def _history_entries(campus: Campus) -> DataFrame:
     """The distinct enrollments whose student, offering and course exist."""
-    source, offerings = campus.enrollments(), campus.offerings_with_course()
+    source, offerings = campus.enrollments(), campus.offerings_with_course("course_code")
     known = join_parent(source, campus.students(), ["student_id"], "left_semi").distinct()
     entries = join_parent(known, offerings, ["offering_id"], skewed_like=source)
     return entries.select("student_id", *_HISTORY_ENTRY)

@@ -43,7 +43,7 @@ def course_grade_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("results"), F.sum(_hundredths()).alias("hundredths"))
     )
     per_course = (
-        join_parent(per_offering, campus.offerings_with_course(), ["offering_id"])
+        join_parent(per_offering, campus.offerings_with_course("course_code"), ["offering_id"])
         .groupBy("course_id", "grade", "course_code")
         .agg(F.sum("results").alias("result_count"), F.sum("hundredths").alias("hundredths"))
     )
@@ -61,7 +61,7 @@ def student_grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student: results in courses of valid credits, those credits, and the weighted mean."""
     campus = Campus(spark, data_dir)
     weight = F.col("credits")
-    credited = campus.offerings_with_course().where(weight.between(1, 6))
+    credited = campus.offerings_with_course("credits").where(weight.between(1, 6))
     figures = {
         "result_count": F.count("*"),
         "total_credits": F.sum(weight),

@@ -39,9 +39,10 @@ class Campus:
         """Keyed by ``offering_id``."""
         return self._prefixed(schema.COURSE_OFFERINGS, "offering")
 
-    def offerings_with_course(self) -> DataFrame:
-        """The offerings whose course exists, with that course's columns."""
-        return join_parent(self.offerings(), self.courses(), ["course_id"])
+    def offerings_with_course(self, *columns: str) -> DataFrame:
+        """The offerings whose course exists, with the given columns of that course."""
+        courses = self.courses().select("course_id", *columns)
+        return join_parent(self.offerings(), courses, ["course_id"])
 
     def advisors(self) -> DataFrame:
         """Every assignment, repeats included."""

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallymill.errors import VerificationFailed
 from tallymill.operators import cleaning, guards, profile
 from tallymill.operators.reshape import stack_labelled
-from tallymill.plans.census.schema import FIELDS, LABEL, ROW_KEY, RULES, read_records
+from tallymill.plans.census.schema import FIELDS, LABEL, RECORDS, ROW_KEY, RULES, read_records
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
+from tallymill.sources.tables import read_as_stored
 
 
 def clean(
@@ -41,12 +42,13 @@ def clean_dedupe_first(
 def readiness(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The checks that analysis relies on, for the ``raw`` and the ``clean`` stage.
 
-    With ``strict`` a check that still fails after cleaning raises.
+    The stored table must have exactly the expected columns. With ``strict`` a check that still
+    fails after cleaning raises.
     """
-    raw = read_records(spark, data_dir, verify=True)
-    cleaned = cleaning.clean(raw, RULES, ROW_KEY)
-    guards.require_exact_columns(cleaned, [*ROW_KEY, *FIELDS, LABEL], "the clean table")
-    after = cleaning.readiness_checks(cleaned, RULES)
+    stored = read_as_stored(spark, data_dir, RECORDS)
+    guards.require_exact_columns(stored, [*ROW_KEY, *FIELDS], RECORDS)
+    raw = read_records(spark, data_dir)
+    after = cleaning.readiness_checks(cleaning.clean(raw, RULES, ROW_KEY), RULES)
     if strict:
         after = materialize(after)
         _require_ready(after)

@@ -41,13 +41,14 @@ RULES = cleaning.CleaningRules(
 LABEL = RULES.flag_column
 ROW_KEY = ["row_no"]
 
+RECORDS = "census_records"
 RECORDS_SCHEMA = ", ".join(["row_no bigint", *(f"{name} {FIELD_TYPES[name]}" for name in FIELDS)])
 FILES_SCHEMA = "file_name string, received_at timestamp_ntz, content string, manifest string"
 
 
 def read_records(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
     """The stored respondents: typed, but not cleaned."""
-    return read_table(spark, data_dir, "census_records", RECORDS_SCHEMA, verify)
+    return read_table(spark, data_dir, RECORDS, RECORDS_SCHEMA, verify)
 
 
 def read_clean(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:

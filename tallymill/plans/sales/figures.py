@@ -54,4 +54,4 @@ def nested_by_month(month_totals: DataFrame) -> DataFrame:
 
 def largest(sales: DataFrame) -> DataFrame:
     """The three largest sales; of two equal ones, the earlier record leads."""
-    return top(sales, TOP_COUNT, [F.desc("amount"), "record_no"]).select("position", *SALE)
+    return top(sales, TOP_COUNT, [-F.col("amount"), "record_no"]).select("position", *SALE)

@@ -28,13 +28,17 @@ def read_table(
     Spark reads a declared column that the files lack as null. With ``verify`` the files are
     inspected first and such columns are an error, as they should be for any job that writes.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(_table_path(data_dir, name))
     if verify:
-        require_columns(spark.read.parquet(path), table.columns, name)
+        require_columns(read_as_stored(spark, data_dir, name), table.columns, name)
     return table
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with whatever columns its files have."""
+    return spark.read.parquet(_table_path(data_dir, name))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows given in Python as a typed table whose size Spark knows."""
     fields = StructType.fromDDL(schema)
@@ -65,3 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_json(table: DataFrame, folder: str) -> None:
     """Write one UTF-8 JSON object per line to a new folder, nulls included."""
     table.write.option("ignoreNullFields", False).json(folder)
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

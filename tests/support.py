@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +39,13 @@ def by_key(frame, *key):
     return keyed
 
 
+def plan_of(frame):
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over a folder's tables, as an Arrow table."""
     with duckdb.connect() as database:

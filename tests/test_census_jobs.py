@@ -75,6 +75,11 @@ class TestCleaning:
         with pytest.raises(SchemaMismatch, match="sex, workclass$"):
             cleaning.clean(spark, write_records(spark, tmp_path, [respondent()], declared))
 
+    def test_readiness_refuses_surplus_columns(self, spark, tmp_path):
+        declared = f"{schema.RECORDS_SCHEMA}, remark string"
+        with pytest.raises(SchemaMismatch, match="unexpected columns: remark$"):
+            cleaning.readiness(spark, write_records(spark, tmp_path, [respondent()], declared))
+
     def test_a_single_class_is_refused(self, spark, tmp_path):
         data_dir = write_records(spark, tmp_path, [respondent()])
         with pytest.raises(VerificationFailed, match="both_classes"):

@@ -106,6 +106,15 @@ class TestFit:
         assert model.fit == logistic.FitReport("newton", 2, converged=False)
         assert "unconverged" in caplog.text
 
+    @pytest.mark.parametrize(("numeric", "categorical"), [(["x"], []), ([], ["c"])])
+    def test_separable_rows_with_one_kind_of_field(self, spark, numeric, categorical):
+        rows = [(x, "up" if x > 0 else "down", int(x > 0)) for x in (-900, -1, 1, 2, 10**6)] * 40
+        table = literal_table(spark, rows, "x bigint, c string, y int")
+        model = train_classifier(table, numeric, categorical, "y")
+        assert model.fit.converged
+        extremes = model.predict(table.where("abs(x) > 100").distinct())
+        assert rows_of(extremes, "y", "prediction") == [(0, 0), (1, 1)]
+
     def test_a_field_needs_a_training_value(self, spark):
         rows = literal_table(spark, [(1, None, "a", None)], "n int, m int, c string, b string")
         with pytest.raises(InsufficientData, match="for: b, m$"):

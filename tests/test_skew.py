@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import absent_from, join_parent, narrow_to
 from tallymill.operators.ranking import top, with_position, with_running_total
-from tallymill.operators.sizing import is_small, spread
+from tallymill.operators.sizing import fits_broadcast, is_small, spread
 from tallymill.sources.scratch import materialize
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 ROWS = 12_000
 
@@ -81,6 +81,14 @@ def test_a_small_batch_narrows_a_large_table_without_changing_the_result(spark,
         assert rows_of(absent_from(batch, skewed, ["key"])) == expected
 
 
+def test_a_parent_joined_from_small_tables_is_broadcast_before_any_shuffle(spark, skewed):
+    parent = spark.range(300).join(spark.range(300).withColumn("copy", F.col("id")), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        assert not is_small(skewed) and not fits_broadcast(parent)
+        plan = plan_of(join_parent(skewed, parent.withColumnRenamed("id", "key"), ["key"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_only_modest_inputs_are_spread(spark, skewed):
     assert spread(skewed, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):

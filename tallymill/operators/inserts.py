@@ -108,25 +108,24 @@ def resolve(rows: DataFrame, lookups: Sequence[Lookup], tables: Tables) -> DataF
 
     A later lookup may use the id that an earlier one found.
     """
-    sent = rows
+    resolved = rows
     for lookup in lookups:
         keys = list(lookup.on)
+        origin = rows if set(keys) <= set(rows.columns) else resolved
         candidates = tables[lookup.parent].select(
             IDENTITY, *(F.col(theirs).alias(ours) for ours, theirs in lookup.on.items())
         )
-        sent_keys = [key for key in keys if key in sent.columns]
         matches = F.count("*")
         index = (
-            narrow_to(candidates.where(none_null(keys)), sent, sent_keys)
+            narrow_to(candidates.where(none_null(keys)), origin, keys)
             .groupBy(*keys)
             .agg(
                 F.when(matches == 1, F.min(IDENTITY)).alias(lookup.id_column),
                 matches.alias(lookup.matches_column),
             )
         )
-        origin = sent if sent_keys == keys else rows
-        rows = join_parent(rows, index, keys, "left", skewed_like=origin)
-    return rows
+        resolved = join_parent(resolved, index, keys, "left", skewed_like=origin)
+    return resolved
 
 
 def judge_inserts(
@@ -139,9 +138,10 @@ def judge_inserts(
     they have another of its keys, and else ``inserted``. A row whose only fault is a parent not
     yet in one of the ``awaited`` tables is ``held``.
     """
-    judged = materialize(_screen(addressed_to(inserts, target), target, tables, awaited))
+    judged = _screen(addressed_to(inserts, target), target, tables, awaited)
     for at, key in enumerate(target.table.unique):
-        judged = _settle_key(judged, key, tables[target.name], REJECTED if at else SKIPPED)
+        loss = SKIPPED if at == 0 else REJECTED
+        judged = _settle_key(materialize(judged), key, tables[target.name], loss)
     return judged
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizing import fits_broadcast, is_small
+from tallymill.operators.sizing import fits_broadcast, is_small, source_bytes
 from tallymill.sources.scratch import materialize
 
 # A key is hot if it has about this many rows, judged from a sample of the given share.
@@ -14,6 +14,8 @@ SAMPLE_SHARE = 0.01
 # Only the most frequent keys are salted. Any other holds under a thousandth of the rows and goes
 # through the same join unsalted.
 _MAX_HOT_KEYS = 1000
+# How many times larger than a batch a table must be for narrowing it to pay.
+_WORTH_NARROWING = 4
 
 
 def join_parent(
@@ -50,14 +52,15 @@ def join_parent(
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table, without the rows that a small batch cannot match on ``keys``.
+    """The table, without the rows that a much smaller batch cannot match on ``keys``.
 
-    This lets a small increment meet a huge table by scanning it instead of shuffling it. If the
-    batch is too large to broadcast, the table is returned whole.
+    This lets an increment meet a huge table by scanning it instead of shuffling it. The batch's
+    distinct keys are written and measured; if they do not fit a broadcast, the table stays whole.
     """
-    if is_small(table) or not fits_broadcast(batch.select(*keys)):
+    if is_small(table) or source_bytes(batch) * _WORTH_NARROWING > source_bytes(table):
         return table
-    return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    wanted = materialize(batch.select(*keys).distinct())
+    return table.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else table
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Insert-only merges: existing rows never change, and sending rows again adds nothing."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -66,34 +66,26 @@ def merge_inserts(
     """
     by_name = {target.name: target for target in targets}
     awaited = list(by_name) if hold_orphans else []
-    addressed = _addressed_tables(inserts, list(by_name))
-    current, added, verdicts = dict(tables), {}, {}
-
-    def named_ids(parent: Target) -> list[DataFrame]:
-        return [
-            tables[child.name].select(F.col(key.name).alias(IDENTITY))
-            for child in targets
-            for key in child.table.foreign_keys
-            if key.parent == parent.name
-        ]
 
-    def merge(target: Target) -> None:
+    def merge(target: Target, current: Tables) -> tuple[DataFrame, DataFrame]:
         judged = materialize(judge_inserts(inserts, target, current, awaited))
         if strict:
             rejected = judged.where(F.col("outcome") == REJECTED)
             require_none(rejected, f"an insert into {target.name} breaks a rule", ["seq"])
         new_rows = judged.where(F.col("outcome") == INSERTED)
         if target.table.has_identity:
-            new_rows = with_new_ids(new_rows, current[target.name], named_ids(target))
-        added[target.name] = output.append(
-            target.name, new_rows.select(target.table.stored_columns())
-        )
-        verdicts[target.name] = judged.select("seq", "outcome", "reason")
+            named_ids = _foreign_keys_to(target, targets, current)
+            new_rows = with_new_ids(new_rows, current[target.name], named_ids)
+        written = output.append(target.name, new_rows.select(target.table.stored_columns()))
+        return written, judged.select("seq", "outcome", "reason")
 
-    for wave in parents_first(target.table for target in targets):
-        names = [table.name for table in wave if table.name in addressed]
-        run_together(output.spark, {name: partial(merge, by_name[name]) for name in names})
-        current |= {name: output.read(name) for name in names}
+    addressed = _addressed_tables(inserts, list(by_name))
+    added, verdicts = {}, {}
+    for wave in parents_first(by_name[name].table for name in addressed):
+        current = {**tables, **{name: output.read(name) for name in added}}
+        steps = {table.name: partial(merge, by_name[table.name], current) for table in wave}
+        for name, result in run_together(output.spark, steps).items():
+            added[name], verdicts[name] = result
 
     merged = Merged(added, stack_labelled(verdicts, "table_name"))
     _quarantine_once(merged.with_outcome(inserts, REJECTED), output)
@@ -124,7 +116,7 @@ def count_outcomes(verdicts: DataFrame, outcomes: Iterable[str]) -> DataFrame:
     return verdicts.groupBy("table_name").agg(*counts)
 
 
-def merge_audit(before: Mapping[str, DataFrame], counts: DataFrame, output: Output) -> DataFrame:
+def merge_audit(before: Tables, counts: DataFrame, output: Output) -> DataFrame:
     """Per table: ``rows_before``, the counts of outcomes, and ``rows_after`` as written."""
     after = {name: output.read(name) for name in before}
     return (
@@ -144,6 +136,15 @@ def _addressed_tables(inserts: DataFrame, names: list[str]) -> list[str]:
     return [row.target for row in found] or names[:1]
 
 
+def _foreign_keys_to(parent: Target, targets: Sequence[Target], tables: Tables) -> list[DataFrame]:
+    return [
+        tables[child.name].select(F.col(key.name).alias(IDENTITY))
+        for child in targets
+        for key in child.table.foreign_keys
+        if key.parent == parent.name
+    ]
+
+
 def _quarantine_once(rejected: DataFrame, output: Output) -> None:
     if QUARANTINE in output:
         rejected = absent_from(rejected, output.read(QUARANTINE), ["seq"])

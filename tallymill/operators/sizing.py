@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame
 from tallymill.sources.scratch import materialize
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The stored size of all the tables that a frame is computed from."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes_of(sources.apply(at)) for at in range(sources.size()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's ``autoBroadcastJoinThreshold``."""
     estimate = _bytes_of(frame._jdf.queryExecution().optimizedPlan())
@@ -17,7 +23,7 @@ def is_small(frame: DataFrame) -> bool:
     The two differ for a join, which Spark estimates as the product of its sides.
     """
     limit = _settings(frame).autoBroadcastJoinThreshold()
-    return _source_bytes(frame) <= limit or fits_broadcast(frame)
+    return source_bytes(frame) <= limit or fits_broadcast(frame)
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     one_wave = cores * _settings(frame).filesMaxPartitionBytes()
-    if frame.isStreaming or _source_bytes(frame) >= one_wave:
+    if frame.isStreaming or source_bytes(frame) >= one_wave:
         return frame
     return frame.repartition(cores, *unique_key)
 
@@ -47,8 +53,3 @@ def _settings(frame: DataFrame):
 
 def _bytes_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
-
-
-def _source_bytes(frame: DataFrame) -> int:
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes_of(sources.apply(at)) for at in range(sources.size()))

@@ -15,13 +15,13 @@ from tallymill.sources.tables import literal_table
 MANIFEST_SUFFIX = ".manifest.json"
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_no, line)`` for UTF-8 files of any size, manifests left out.
 
     Lines end at LF. A large file is read as many splits; a line's number is its place in its split
     plus the lines of the file's earlier splits.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+    text = spark.read.text(folder, lineSep="\n")
     lines = materialize(
         text.where(~F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX)).select(
             _file_name("_metadata.file_path"),
@@ -53,7 +53,7 @@ def read_files_with_manifests(spark: SparkSession, folder: str) -> DataFrame:
             F.col("content").alias("manifest"),
         )
     )
-    # Unlike a full outer join, these two leave the contents where they are read.
+    # A full outer join would shuffle the contents even where the manifests fit a broadcast.
     arrived = contents.join(manifests, "file_name", "left")
     missing = manifests.join(contents.select("file_name"), "file_name", "left_anti")
     return arrived.unionByName(missing, allowMissingColumns=True)

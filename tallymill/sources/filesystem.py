@@ -58,7 +58,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
+    """Create a small UTF-8 file that appears whole or not at all; fail if it is there already.
+
+    Where renaming can replace a file, as on a local disk but not on HDFS, two writers in the very
+    same instant may both succeed.
+    """
     system, location = _locate(spark, path)
     _, unfinished = _locate(spark, f"{location.getParent().toString()}/_{uuid.uuid4().hex}")
     stream = system.create(unfinished, False)

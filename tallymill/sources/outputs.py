@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.errors import ConcurrentPublish
+from tallymill.errors import ConcurrentPublish, SchemaMismatch
 from tallymill.session import run_together
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import scratch_folder
@@ -52,7 +52,9 @@ class Output:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return just those rows as written."""
-        self._schemas.setdefault(name, rows.schema.jsonValue())
+        declared = StructType.fromJson(self._schemas.setdefault(name, rows.schema.jsonValue()))
+        if declared.simpleString() != rows.schema.simpleString():
+            raise SchemaMismatch(f"rows for {name} must be a {declared.simpleString()}")
         path = self._add_folder(name)
         rows.write.parquet(path)
         return self._read(name, [path])

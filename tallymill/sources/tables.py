@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallymill.operators.guards import require_columns
 from tallymill.sources import filesystem
 
-# RFC 4180 quoting with nothing trimmed, so that every text survives a round trip.
+# RFC 4180 quoting with nothing trimmed, so that every text is read back unchanged.
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",

@@ -74,7 +74,7 @@ def test_top_never_adds_a_row_for_a_tie(skewed):
 def test_a_small_batch_narrows_a_large_table_without_changing_the_result(spark, skewed):
     batch = spark.range(2990, 3010).toDF("key")
     expected = rows_of(batch.join(skewed, "key", "left_anti"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         assert is_small(batch) and not is_small(skewed)
         assert narrow_to(skewed, batch, ["key"]).count() < 40
         assert narrow_to(batch, skewed, ["key"]) is batch

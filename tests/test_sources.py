@@ -113,6 +113,12 @@ class TestOutput:
             run.publish()
         assert (run.read("log").count(), run.read("latest").count()) == (5, 3)
 
+    def test_appended_rows_must_have_the_schema_of_their_table(self, spark):
+        run = Output(spark)
+        run.append("a", spark.range(1))
+        with pytest.raises(SchemaMismatch):
+            run.append("a", spark.range(1).toDF("other"))
+
     def test_of_two_runs_only_the_first_publishes(self, spark, tmp_path):
         first, second = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
         first.append("a", spark.range(1))

@@ -19,9 +19,8 @@ def trim(text: Column) -> Column:
 
     Most texts begin and end with a visible ASCII character and skip the costlier search.
     """
-    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
-    visible = ord("!"), ord("~")
-    needs_nothing = first.between(*visible) & last.between(*visible)
+    first_byte, last_byte = (F.substring(text.cast("binary"), at, 1) for at in (1, -1))
+    needs_nothing = first_byte.between(b"!", b"~") & last_byte.between(b"!", b"~")
     return F.when(needs_nothing, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

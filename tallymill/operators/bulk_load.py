@@ -18,7 +18,7 @@ from tallymill.operators.constraints import (
 )
 from tallymill.operators.guards import require_none
 from tallymill.operators.joins import join_parent
-from tallymill.operators.reshape import stack_labelled
+from tallymill.operators.reshape import combine_counts, stack_labelled
 from tallymill.operators.sizing import measured
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
@@ -89,15 +89,11 @@ def _contested_keys(
 
 
 def _audit(verdicts: Tables, output: Output) -> DataFrame:
-    tallies = (
-        stack_labelled(verdicts, "table_name")
-        .groupBy("table_name")
-        .agg(
-            F.sum("copies").alias("input_rows"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            F.count("reason").alias("rejected_rows"),
-        )
+    tallies = stack_labelled(verdicts, "table_name").select(
+        "table_name",
+        F.col("copies").alias("input_rows"),
+        (F.col("copies") - 1).alias("repeated_rows"),
+        F.isnotnull("reason").cast("int").alias("rejected_rows"),
     )
     written = row_counts({name: output.read(name) for name in verdicts}, "loaded_rows")
-    audit = written.join(tallies, "table_name", "left").fillna(0)
-    return audit.select(*tallies.columns, "loaded_rows").orderBy("table_name")
+    return combine_counts([tallies, written], "table_name")

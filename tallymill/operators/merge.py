@@ -12,7 +12,7 @@ from tallymill.operators.guards import require_none
 from tallymill.operators.inserts import INSERTED, REJECTED, Target, judge_inserts
 from tallymill.operators.joins import absent_from
 from tallymill.operators.ranking import with_position
-from tallymill.operators.reshape import stack_labelled, union_all
+from tallymill.operators.reshape import combine_counts, stack_labelled, union_all
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
@@ -116,16 +116,11 @@ def count_outcomes(verdicts: DataFrame, outcomes: Iterable[str]) -> DataFrame:
     return verdicts.groupBy("table_name").agg(*counts)
 
 
-def merge_audit(before: Tables, counts: DataFrame, output: Output) -> DataFrame:
-    """Per table: ``rows_before``, the counts of outcomes, and ``rows_after`` as written."""
+def merge_audit(before: Tables, counts: Sequence[DataFrame], output: Output) -> DataFrame:
+    """Per table: ``rows_before``, the sums of the ``counts``, and ``rows_after`` as written."""
     after = {name: output.read(name) for name in before}
-    return (
-        row_counts(before, "rows_before")
-        .join(counts, "table_name", "left")
-        .join(row_counts(after, "rows_after"), "table_name")
-        .fillna(0)
-        .orderBy("table_name")
-    )
+    figures = [row_counts(before, "rows_before"), *counts, row_counts(after, "rows_after")]
+    return combine_counts(figures, "table_name")
 
 
 def _addressed_tables(inserts: DataFrame, names: list[str]) -> list[str]:

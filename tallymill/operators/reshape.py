@@ -1,7 +1,7 @@
 """Moving between wide and long layouts."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,13 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def combine_counts(frames: Iterable[DataFrame], key: str) -> DataFrame:
+    """Per ``key``, in order: the sum of every other column of the frames; 0 where there is none."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns if name != key)
+    return stacked.groupBy(key).agg(*sums).orderBy(key)
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator with one output row per record. Values are columns or Python literals."""
     structs = (

@@ -45,7 +45,7 @@ def incremental_load(
     merged = merge_inserts(inserts, schema.TARGETS, before, output, strict)
     output.publish()
     counts = count_outcomes(merged.verdicts, [INSERTED, SKIPPED, REJECTED])
-    return merge_audit(before, counts, output)
+    return merge_audit(before, [counts], output)
 
 
 def merge_students(

@@ -95,12 +95,7 @@ def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     release_held(spark, streamed.root)
     settled = Output(spark, streamed.root)
-    counts = (
-        settled.read(BATCH_COUNTS)
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(*(F.sum(name).alias(name) for name in [*_SETTLED, "held_to_the_end"]))
-    )
+    counts = [settled.read(BATCH_COUNTS), held]
     return merge_audit(schema.read_tables(spark, data_dir, schema.TABLES), counts, settled)
 
 

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.operators import joins
 from tallymill.session import start_session
-from tests.messy_tables import write_messy_tables
-from tests.support import settings
+from tests.messy_tables import SCHEMAS, write_messy_tables
+from tests.support import plans_of_large_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -36,14 +35,15 @@ def messy_dir(spark, tmp_path_factory):
     return write_messy_tables(spark, tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        write_table(spark, folder, name, schema, [])
+    return str(folder)
+
+
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Make small tables take the paths of huge ones: no broadcasts, many ranges, salted keys."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "SAMPLE_SHARE", 1.0)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+def as_on_a_cluster(spark):
+    with plans_of_large_tables(spark):
         yield

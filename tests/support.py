@@ -1,13 +1,13 @@
 """Building small inputs and comparing results."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from tallymill.operators import joins
 from tallymill.sources.outputs import Output
 from tallymill.sources.tables import literal_table
 from tallymill.specs import spec_sql
@@ -41,9 +41,8 @@ def by_key(frame, *key):
 
 def plan_of(frame):
     """The text of a frame's physical plan."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql, data_dir):
@@ -85,6 +84,19 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_of_large_tables(spark):
+    """Make small tables take the paths of huge ones: no broadcasts, many ranges, salted keys."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "HOT_KEY_ROWS", 3)
+        patch.setattr(joins, "SAMPLE_SHARE", 1.0)
+        yield
+
+
 @contextmanager
 def crash_on_write(table):
     """Expect the job in the block to die right after it has written the given table."""

@@ -24,8 +24,8 @@ from tallymill.model.features import FeatureSpace
 logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
-# At this width the Hessian, which every task holds once, takes 32 MB.
-MAX_NEWTON_SLOTS = 2000
+# At this width the Hessian, which every task holds once, takes 128 MB.
+MAX_NEWTON_SLOTS = 4000
 # Newton's method converges quadratically: after a step this small, about its square is left.
 _STEP_TOLERANCE = 1e-3
 # The objective is a floating-point sum; a rise below this share of it is noise, not an overshoot.

@@ -61,7 +61,7 @@ def write_messy_tables(spark, folder, seed=1):
     dice = Dice(seed)
     tables = {
         **_academic_tables(dice),
-        "academic_inserts": [_insert(dice, seq) for seq in range(-10, 2400, 2)],
+        "academic_inserts": [_insert(dice, seq) for seq in range(-10, 6000, 2)],
         "sales_records": [_sales_record(dice, number) for number in range(5, 1500, 3)],
         "census_records": _census_records(dice),
         "census_files": [_census_file(dice, number) for number in range(60)],
@@ -109,7 +109,7 @@ def _academic_tables(dice):
     def one_of(count):
         return lambda: 1 if dice.random() < 0.2 else dice.between(1, count)
 
-    advisors = table(90, student_id=one_of(80), professor_id=one_of(20))
+    advisors = table(45, student_id=one_of(80), professor_id=one_of(20))
     enrollments = table(
         600,
         student_id=one_of(80),
@@ -117,7 +117,7 @@ def _academic_tables(dice):
         status=lambda: dice.status("ENROLLED", "CANCELLED", "COMPLETED"),
         score=dice.score,
     )
-    return {
+    tables = {
         "departments": table(14, name=lambda: dice.code("Department ", 60)),
         "classrooms": table(12),
         "professors": table(22, department_id=one_of(12)),
@@ -133,6 +133,12 @@ def _academic_tables(dice):
         ),
         "enrollments": enrollments + enrollments[:60],
     }
+    # Every column but the id is null in at least one row.
+    for rules in academic.TABLES:
+        rows = tables[rules.name]
+        nullable = [name for name in rules.columns if name != "id"]
+        rows += [{**rows[at], "id": -at - 1, name: None} for at, name in enumerate(nullable)]
+    return tables
 
 
 def _insert(dice, seq):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ratio, report_figure
 from tallymill.operators.joins import join_parent
-from tallymill.operators.profile import for_every_column, value_counts
+from tallymill.operators.profile import for_every_column, summable, value_counts
 from tallymill.operators.ranking import with_running_total
 from tallymill.sources.scratch import materialize
 
@@ -33,9 +33,10 @@ def moments(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     Deviations are summed around the finished mean, so large values cost them no precision, and
     they are exactly 0 for a constant group.
     """
-    value, weight = F.col("value").cast("double"), F.col("row_count")
-    means = counts.groupBy(*groups).agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
-    deviation = value - F.col("mean")
+    weight = F.col("row_count")
+    mean = ratio(F.sum(summable(counts, "value") * weight), F.sum(weight))
+    means = counts.groupBy(*groups).agg(mean.alias("mean"))
+    deviation = F.col("value") - F.col("mean")
     squares = F.when(F.min("value") < F.max("value"), F.sum(deviation * deviation * weight))
     return (
         join_parent(counts, means, groups)

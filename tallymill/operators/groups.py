@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import percent, report_figure
+from tallymill.functions.numbers import percent, ratio, report_figure
+from tallymill.operators.profile import summable
 
 
 def shares(table: DataFrame, column: str) -> DataFrame:
@@ -22,9 +23,10 @@ def shares(table: DataFrame, column: str) -> DataFrame:
 
 def means(table: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``row_count`` and the ``mean_<column>`` of each column, to two decimals."""
+    averages = {name: ratio(F.sum(summable(table, name)), F.count(name)) for name in columns}
     return table.groupBy(*groups).agg(
         F.count("*").alias("row_count"),
-        *(report_figure(F.avg(name)).alias(f"mean_{name}") for name in columns),
+        *(report_figure(mean).alias(f"mean_{name}") for name, mean in averages.items()),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tallymill.functions.logic import row_hash, sum_of
 from tallymill.functions.numbers import percent, report_figure
@@ -29,6 +29,12 @@ def text_columns(table: DataFrame, among: Sequence[str]) -> list[str]:
     return _columns_of_type(table, among, StringType)
 
 
+def summable(table: DataFrame, column: str) -> Column:
+    """A numeric column in a type whose sums cannot overflow, and for integers are exact."""
+    is_integer = isinstance(table.schema[column].dataType, IntegralType)
+    return F.col(column).cast("decimal(28,0)" if is_integer else "double")
+
+
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A summary by ``column_name``, with a row of nulls for each column that it lacks."""
     names = literal_table(summary.sparkSession, [(name,) for name in columns], "column_name string")

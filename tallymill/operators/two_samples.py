@@ -13,6 +13,7 @@ from tallymill.errors import InsufficientData
 from tallymill.functions.inference import effect_size_label, p_value_text, student_t_p_value
 from tallymill.functions.numbers import ratio
 from tallymill.operators.guards import require_none
+from tallymill.operators.profile import summable
 from tallymill.operators.reshape import aggregate_to_rows
 from tallymill.sources.scratch import checkpoint
 
@@ -87,9 +88,11 @@ def _samples(
     def figures(column: str) -> dict[str, object]:
         record: dict[str, object] = {"feature": column}
         for side, label in {"low": low, "high": high}.items():
-            value = F.when(F.col(group) == label, F.col(column))
+            is_member = F.col(group) == label
+            value = F.when(is_member, F.col(column))
+            total = F.sum(F.when(is_member, summable(table, column)))
             record[f"n_{side}"] = F.count(value)
-            record[f"mean_{side}"] = F.avg(value)
+            record[f"mean_{side}"] = ratio(total, F.count(value))
             varies = F.min(value) < F.max(value)
             record[f"var_{side}"] = F.when(varies, F.var_samp(value)).otherwise(0.0)
         return record

@@ -5,9 +5,9 @@ WITH medians AS (
     FROM number_cells WHERE is_training GROUP BY feature
 ), numbers AS (
     SELECT feature, count(*) - count(value) AS nulls, fill_number,
-           avg(coalesce(value, fill_number)) AS mean,
+           (sum(value) + (count(*) - count(value)) * fill_number) / count(*) AS mean,
            stddev_pop(coalesce(value, fill_number)) AS deviation
-    FROM number_cells JOIN medians USING (feature) WHERE is_training GROUP BY ALL
+    FROM number_cells JOIN medians USING (feature) WHERE is_training GROUP BY feature, fill_number
 ), categories AS (
     SELECT feature, sum(n) FILTER (value IS NULL) AS nulls,
            first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS fill_text,

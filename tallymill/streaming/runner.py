@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.logic import all_of
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import scratch_folder, short_lived_tables
 
@@ -67,14 +66,18 @@ def replay(
     """
     spark = table.sparkSession
     inbox, output_dir = scratch_folder(spark, "inbox"), scratch_folder(spark, "output")
-    fractions = [step / deliveries for step in range(1, deliveries)]
-    cuts = table.agg(F.percentile_approx(order, fractions)).first()[0] if fractions else None
-    for after, up_to in pairwise([None, *sorted(set(cuts or [])), None]):
-        table.where(_between(order, after, up_to)).write.mode("append").parquet(inbox)
+    for is_delivered in _even_ranges(table, order, deliveries):
+        table.where(is_delivered).write.mode("append").parquet(inbox)
         start(spark, inbox, output_dir).awaitTermination()
     return Output(spark, output_dir)
 
 
-def _between(column: str, after: object, up_to: object) -> Column:
-    bounds = [] if after is None else [F.col(column) > after]
-    return all_of(bounds if up_to is None else [*bounds, F.col(column) <= up_to])
+def _even_ranges(table: DataFrame, column: str, count: int) -> list[Column]:
+    """Conditions that cut a table into at most ``count`` rising ranges of a column."""
+    fractions = [step / count for step in range(1, count + 1)]
+    # As text, the bounds pass through Python untouched by its time zone.
+    (bounds,) = table.agg(F.percentile_approx(column, fractions).cast("array<string>")).first()
+    kind = table.schema[column].dataType
+    cuts = [F.lit(bound).cast(kind) for bound in dict.fromkeys((bounds or [])[:-1])]
+    is_past = [F.lit(True), *(F.col(column) > cut for cut in cuts), F.lit(False)]
+    return [past_start & ~past_end for past_start, past_end in pairwise(is_past)]

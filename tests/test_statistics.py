@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import InsufficientData, SchemaMismatch
 from tallymill.operators import charts, correlation, distribution, profile, reconcile, two_samples
+from tallymill.operators.groups import means
 from tallymill.plans.census import profiles, reports
 from tallymill.plans.census.schema import FIELDS, read_clean, read_records
 from tallymill.sources.tables import literal_table
@@ -45,6 +46,12 @@ class TestDistributions:
         table = grouped(spark, a=[10**15 + step for step in (1, 2, 3)])
         assert distribution.numeric_summary(table, ["x"]).first()["std"] == 1.0
 
+    def test_means_of_integers_are_exact_where_huge_values_cancel(self, spark):
+        table = grouped(spark, a=[2**63 - 1, 3, 2**63 - 1, -(2**63), -(2**63)], b=[0, 0])
+        assert distribution.numeric_summary(table.where("g = 'a'"), ["x"]).first().mean == 0.2
+        assert rows_of(means(table, ["g"], ["x"]), "mean_x") == [(0.0,), (0.2,)]
+        assert two_samples.welch_test(table, "x", "g", "b", "a").first().mean_difference == 0.2
+
     def test_a_value_on_a_fence_is_no_outlier(self, spark):
         table = grouped(spark, a=[-2, -1, 2, 2, 3, 4, 4, 7, 8])
         boxes = distribution.box_statistics(counts_of(table), ["g"])

@@ -14,7 +14,7 @@ from tallymill.specs import spec_sql
 from tallymill.streaming import academic as academic_streams
 from tallymill.streaming import census as census_streams
 from tallymill.streaming import sales as sales_streams
-from tallymill.streaming.runner import replay
+from tallymill.streaming.runner import publish_batches, read_inbox, replay
 from tests.campus import classroom, course, enrollment, numbered, offering, student, write_campus
 from tests.dense_model import DenseModel
 from tests.support import (
@@ -81,6 +81,20 @@ def test_crashes_and_late_arrivals_change_nothing(spark, messy_dir, tmp_path, st
         assert_same_table(troubled.read(name).toArrow(), calm.read(name).toArrow())
 
 
+def test_replay_delivers_every_row_once_and_in_order(spark):
+    times = ["0001-01-01 00:00:00", "2026-03-08 02:30:00.000001", "9999-12-31 23:59:59.999999"]
+    table = spark.createDataFrame([(time,) for time in times * 2], "at string")
+
+    def record(batch, output):
+        output.append("seen", batch.withColumn("batch", F.lit(output.last_batch + 1)))
+
+    def start(session, inbox, output_dir):
+        return publish_batches(read_inbox(session, inbox, "at timestamp_ntz"), output_dir, record)
+
+    seen = replay(table.select(table.at.cast("timestamp_ntz")), "at", start).read("seen")
+    assert rows_of(seen, "batch", seen.at.cast("string")) == sorted([*enumerate(times)] * 2)
+
+
 def test_enrollments_are_merged_and_quarantined_once(spark, messy_dir, tmp_path):
     inserts = academic.read_inserts(spark, messy_dir)
     start = partial(academic_streams.start_enrollment_merge, data_dir=messy_dir)

@@ -3,20 +3,24 @@
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tallymill.functions.logic import row_hash, sum_of
 from tallymill.functions.numbers import percent, report_figure
 from tallymill.operators.ranking import top, with_position
-from tallymill.operators.reshape import aggregate_to_rows
+from tallymill.operators.reshape import aggregate_to_rows, as_rows
 from tallymill.sources.tables import literal_table
 
 ALL_COLUMNS = "*"
 
 # Theta sketches of 2^14 hashes: exact up to that many values, then with a standard error of 0.8%.
-_SKETCH_SIZE_LOG2 = 14
+_THETA_SIZE_LOG2 = 14
+# KLL sketches of this size are typically off by 0.00004 of the rows.
+_KLL_SIZE = 8192
+# The tasks' sketches are first merged in this many places, so that no one task receives them all.
+_SKETCH_GROUPS = 512
 
 
 def numeric_columns(table: DataFrame, among: Sequence[str]) -> list[str]:
@@ -142,49 +146,44 @@ def categorical_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_quantiles(
-    table: DataFrame, columns: Sequence[str], fractions: Sequence[float], rank_error: float = 0.001
+    table: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> DataFrame:
-    """Per column and fraction, a value whose rank is off by at most ``rank_error`` of the rows.
+    """Per integer column and fraction, a value whose rank is off by under 0.001 of the rows.
 
-    One scan and no shuffle of the rows. The sketch holds doubles, so integers beyond 2^53 come
-    back as their nearest double.
+    This takes one scan and no shuffle of the rows. The sketch is randomised, so two runs may pick
+    different values, but the bound lies more than twenty standard errors out.
     """
-    # Half of the error budget is kept in hand for the merging of the tasks' sketches.
-    accuracy = int(2 / rank_error)
+    parts = _sketch_groups(table).agg(
+        *(F.kll_sketch_agg_bigint(name, _KLL_SIZE).alias(name) for name in columns)
+    )
+    merged = {name: F.kll_merge_agg_bigint(name, _KLL_SIZE) for name in columns}
     sketches = aggregate_to_rows(
-        table,
-        (
-            {
-                "column_name": name,
-                "value_count": F.count(name),
-                "values": F.percentile_approx(name, list(fractions), accuracy),
-            }
-            for name in columns
-        ),
+        parts, ({"column_name": name, "sketch": sketch} for name, sketch in merged.items())
     )
-    each_fraction = F.posexplode(F.lit(list(fractions))).alias("at", "fraction")
-    return sketches.select("*", each_fraction).select(
-        "column_name", "fraction", "value_count", F.get("values", "at").alias("value")
+    count = F.kll_sketch_get_n_bigint("sketch")
+    quantiles = (
+        {
+            "fraction": fraction,
+            "value_count": count,
+            "value": F.when(count > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction))),
+        }
+        for fraction in fractions
     )
+    return sketches.select("column_name", as_rows(quantiles))
 
 
 def approximate_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, and for whole rows as ``*``: an estimate of the distinct values, in one scan."""
     hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
     hashes[ALL_COLUMNS] = row_hash(columns)
-    return aggregate_to_rows(
-        table.select(*(value.alias(f"_{at}") for at, value in enumerate(hashes.values()))),
-        (
-            {
-                "column_name": name,
-                "value_count": F.count(f"_{at}"),
-                "distinct_estimate": F.theta_sketch_estimate(
-                    F.theta_sketch_agg(f"_{at}", _SKETCH_SIZE_LOG2)
-                ),
-            }
-            for at, name in enumerate(hashes)
-        ),
-    )
+    parts, totals = [], []
+    for at, (name, hashed) in enumerate(hashes.items()):
+        parts.append(F.count(hashed).alias(f"count_{at}"))
+        parts.append(F.theta_sketch_agg(hashed, _THETA_SIZE_LOG2).alias(f"sketch_{at}"))
+        estimate = F.theta_sketch_estimate(F.theta_union_agg(f"sketch_{at}", _THETA_SIZE_LOG2))
+        count = F.zeroifnull(F.sum(f"count_{at}"))
+        totals.append({"column_name": name, "value_count": count, "distinct_estimate": estimate})
+    return aggregate_to_rows(_sketch_groups(table).agg(*parts), totals)
 
 
 def fingerprint(table: DataFrame, columns: Sequence[str]) -> str:
@@ -194,6 +193,10 @@ def fingerprint(table: DataFrame, columns: Sequence[str]) -> str:
     return hashlib.sha256(",".join(map(str, [*columns, *figures])).encode()).hexdigest()
 
 
+def _sketch_groups(table: DataFrame) -> GroupedData:
+    return table.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("_sketch_group"))
+
+
 def _columns_of_type(table: DataFrame, among: Sequence[str], kind: type) -> list[str]:
     matching = {field.name for field in table.schema if isinstance(field.dataType, kind)}
     return [name for name in among if name in matching]

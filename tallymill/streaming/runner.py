@@ -75,8 +75,9 @@ def replay(
 def _even_ranges(table: DataFrame, column: str, count: int) -> list[Column]:
     """Conditions that cut a table into at most ``count`` rising ranges of a column."""
     fractions = [step / count for step in range(1, count + 1)]
+    rough_quantiles = F.percentile_approx(column, fractions, accuracy=100)
     # As text, the bounds pass through Python untouched by its time zone.
-    (bounds,) = table.agg(F.percentile_approx(column, fractions).cast("array<string>")).first()
+    (bounds,) = table.agg(rough_quantiles.cast("array<string>")).first()
     kind = table.schema[column].dataType
     cuts = [F.lit(bound).cast(kind) for bound in dict.fromkeys((bounds or [])[:-1])]
     is_past = [F.lit(True), *(F.col(column) > cut for cut in cuts), F.lit(False)]

@@ -161,6 +161,19 @@ class TestSketches:
             assert (values < value).sum() <= fraction * count + slack
             assert (values <= value).sum() >= fraction * count - slack
 
+    def test_quantiles_of_many_tasks_are_merged_without_losing_digits(self, spark):
+        table = spark.range(2**62, 2**62 + 3_000_000, 3, numPartitions=40)
+        for row in profile.approximate_quantiles(table, ["id"], [0.01, 0.5, 0.99]).collect():
+            rank, remainder = divmod(row.value - 2**62, 3)
+            assert remainder == 0 and rank == pytest.approx(row.fraction * 1_000_000, abs=1000)
+
+    @pytest.mark.parametrize("nulls", [0, 3])
+    def test_sketches_of_no_values(self, spark, nulls):
+        table = grouped(spark, a=[None] * nulls)
+        assert rows_of(profile.approximate_quantiles(table, ["x"], [0.5])) == [("x", 0.5, 0, None)]
+        estimates = rows_of(profile.approximate_distinct(table, ["x"]))
+        assert estimates == [("*", nulls, min(nulls, 1)), ("x", 0, 0)]
+
     def test_distinct_estimates_are_close(self, spark, sample_dir):
         raw = read_records(spark, sample_dir).toPandas()[FIELDS]
         exact = {name: (raw[name].count(), raw[name].nunique()) for name in FIELDS}

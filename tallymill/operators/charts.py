@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.inference import flush_to_zero
 from tallymill.operators.distribution import moments, sample_deviation
 from tallymill.operators.joins import join_parent
+from tallymill.operators.sizing import measured
 
 # Values within 1/200 of a bandwidth are replaced by their mean. The error is of second order: at
 # most 0.5% of the density at any point, even 38 bandwidths out, where a double's range ends.
@@ -57,7 +58,7 @@ def density_curve(counts: DataFrame, group: str, points: int, exact: bool = True
         .where(F.col("squared_deviations") > 0)
         .select(group, "value_count", (sample_deviation() * F.pow("value_count", -0.2)).alias("h"))
     )
-    kernels = join_parent(counts, bandwidths, [group]).select(
+    kernels = join_parent(counts, measured(bandwidths), [group]).select(
         group,
         "h",
         F.col("value").cast("double").alias("centre"),

@@ -24,7 +24,7 @@ def correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         )
     )
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    measured = (
+    found = (
         observations.where(none_null(["x", "y"]))
         .groupBy("pair")
         .agg(
@@ -39,7 +39,7 @@ def correlate(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     )
     r = F.col("r")
     is_perfect = (F.abs(r) > 1) | (F.col("var_x") == F.col("var_y"))
-    return names.join(measured, "pair", "left").select(
+    return names.join(found, "pair", "left").select(
         "var_x",
         "var_y",
         F.zeroifnull("pair_count").alias("pair_count"),
@@ -57,11 +57,11 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rank_by_correlation(table: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The features by the strength of their correlation with ``target``, the strongest marked."""
-    measured = correlate(table, [(name, target) for name in features]).select(
+    found = correlate(table, [(name, target) for name in features]).select(
         F.col("var_x").alias("feature"), "correlation"
     )
     strongest_first = [F.isnull("correlation"), -F.abs("correlation"), "feature"]
-    ranked = top(measured, len(features), strongest_first)
+    ranked = top(found, len(features), strongest_first)
     return ranked.withColumn("is_strongest", (F.col("position") == 1) & F.isnotnull("correlation"))
 
 

@@ -14,6 +14,7 @@ from tallymill.functions.numbers import ratio, report_figure
 from tallymill.operators.joins import join_parent
 from tallymill.operators.profile import for_every_column, summable, value_counts
 from tallymill.operators.ranking import with_running_total
+from tallymill.operators.sizing import measured
 from tallymill.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -39,7 +40,7 @@ def moments(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     deviation = F.col("value") - F.col("mean")
     squares = F.when(F.min("value") < F.max("value"), F.sum(deviation * deviation * weight))
     return (
-        join_parent(counts, means, groups)
+        join_parent(counts, measured(means), groups)
         .groupBy(*groups)
         .agg(
             F.sum(weight).alias("value_count"),
@@ -94,7 +95,7 @@ def box_statistics(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     is_low, is_high = value < F.col("q1") - reach, value > F.col("q3") + reach
     within = F.when(~is_low & ~is_high, value)
     return (
-        join_parent(counts, quantiles(counts, groups, QUARTILES), groups)
+        join_parent(counts, measured(quantiles(counts, groups, QUARTILES)), groups)
         .groupBy(*groups)
         .agg(
             F.sum(rows).alias("row_count"),

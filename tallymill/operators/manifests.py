@@ -65,9 +65,9 @@ def check_shape(files: DataFrame, layout: Layout) -> DataFrame:
 
 def verify_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The files with their content, and a ``status`` of ``ok`` if size, hash and shape agree."""
-    measured = with_line_counts(_with_digest(_with_claims(files)), layout)
+    inspected = with_line_counts(_with_digest(_with_claims(files)), layout)
     status = first_label({**_integrity_faults(), **_shape_faults(layout)}, otherwise=OK)
-    return with_columns_once(measured, {"status": status}).select(
+    return with_columns_once(inspected, {"status": status}).select(
         "file_name", "status", "actual_size", "actual_sha256", "actual_rows", "content"
     )
 

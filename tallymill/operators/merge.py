@@ -13,6 +13,7 @@ from tallymill.operators.inserts import INSERTED, REJECTED, Target, judge_insert
 from tallymill.operators.joins import absent_from
 from tallymill.operators.ranking import with_position
 from tallymill.operators.reshape import combine_counts, stack_labelled, union_all
+from tallymill.operators.sizing import measured
 from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
@@ -36,7 +37,7 @@ class Merged:
     def with_outcome(self, inserts: DataFrame, outcome: str) -> DataFrame:
         """The inserts with that outcome, just as they were sent, plus the ``reason``."""
         chosen = self.verdicts.where(F.col("outcome") == outcome).select("seq", "reason")
-        return inserts.join(chosen, "seq")
+        return inserts.join(measured(chosen), "seq")
 
 
 def working_copies(output: Output, base: Tables, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from tallymill.functions.logic import all_labels, any_of, first_label
 from tallymill.functions.text import has_content
 from tallymill.operators.json_objects import Member, is_json, is_object, with_members
 from tallymill.operators.ranking import with_position
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import measured, spread
 from tallymill.sources.tables import read_table
 
 RECORDS_SCHEMA = "record_no bigint, source_file string, received_at timestamp_ntz, body string"
@@ -69,7 +69,7 @@ def structure_faults(checked: DataFrame, records: DataFrame) -> DataFrame:
     """The faulty records of ``check_structure``, each with its ``position`` in its file."""
     places = records.select("record_no", "source_file")
     faulty = checked.where(F.isnotnull("error")).select("record_no", "error", "fields")
-    return with_position(places, ["source_file"], ["record_no"]).join(faulty, "record_no")
+    return with_position(places, ["source_file"], ["record_no"]).join(measured(faulty), "record_no")
 
 
 def validate(records: DataFrame) -> DataFrame:

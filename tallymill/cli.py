@@ -19,7 +19,7 @@ from tallymill.plans.census import reports as census_reports
 from tallymill.plans.sales import jobs as sales_jobs
 from tallymill.plans.sales import reports as sales_reports
 from tallymill.session import start_session
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import publishing
 from tallymill.sources.tables import read_csv
 from tallymill.streaming import academic as academic_streams
 from tallymill.streaming import census as census_streams
@@ -110,7 +110,6 @@ def _finish(result: object, name: str, save: str | None, show: int) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         if save:
-            output = Output(result.sparkSession, save)
-            result = output.replace(name, result)
-            output.publish()
+            with publishing(result.sparkSession, save) as output:
+                result = output.replace(name, result)
         result.show(show, truncate=60)

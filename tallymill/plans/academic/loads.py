@@ -17,18 +17,16 @@ from tallymill.operators.merge import (
     working_copies,
 )
 from tallymill.plans.academic import schema
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 
 
 def initial_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the eight extracts under all their rules, and return the audit of row counts."""
-    output = Output(spark, output_dir)
     extracts = schema.read_tables(spark, data_dir, schema.TABLES, verify=True)
-    audit = load_tables(extracts, schema.TABLES, output, strict)
-    output.publish()
-    return audit
+    with publishing(spark, output_dir) as output:
+        return output.replace("load_audit", load_tables(extracts, schema.TABLES, output, strict))
 
 
 def incremental_load(
@@ -38,32 +36,33 @@ def incremental_load(
 
     The tables are those already published in ``output_dir``, or else copies of the extracts.
     """
-    output = Output(spark, output_dir)
     extracts = schema.read_tables(spark, data_dir, schema.TABLES, verify=True)
-    before = working_copies(output, extracts, extracts)
     inserts = schema.read_inserts(spark, data_dir, verify=True)
-    merged = merge_inserts(inserts, schema.TARGETS, before, output, strict)
-    output.publish()
-    counts = count_outcomes(merged.verdicts, [INSERTED, SKIPPED, REJECTED])
-    return merge_audit(before, [counts], output)
+    with publishing(spark, output_dir) as output:
+        before = working_copies(output, extracts, extracts)
+        merged = merge_inserts(inserts, schema.TARGETS, before, output, strict)
+        counts = count_outcomes(merged.verdicts, [INSERTED, SKIPPED, REJECTED])
+        return output.replace("merge_audit", merge_audit(before, [counts], output))
 
 
 def merge_students(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Insert the students whose number and email are new; return them with their new ids."""
-    _, merged = _merge_into_copy(spark, data_dir, schema.NEW_STUDENTS, output_dir, strict)
-    sent = merged.with_outcome(schema.read_inserts(spark, data_dir), INSERTED)
     stored = ["id", "department_id", "name", "email", "year_level", "status", "admission_date"]
-    added = merged.added["students"].join(sent.select("student_no", "seq"), "student_no")
-    return added.select("student_no", "seq", *stored)
+    with publishing(spark, output_dir) as output:
+        _, merged = _merge_into_copy(data_dir, schema.NEW_STUDENTS, output, strict)
+        sent = merged.with_outcome(schema.read_inserts(spark, data_dir), INSERTED)
+        added = merged.added["students"].join(sent.select("student_no", "seq"), "student_no")
+        return output.replace("newest_students", added.select("student_no", "seq", *stored))
 
 
 def merge_advisors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Give an advisor to students who have none; return the whole table with ``is_new``."""
-    before, merged = _merge_into_copy(spark, data_dir, schema.NEW_ADVISORS, output_dir, strict)
+    with publishing(spark, output_dir) as output:
+        before, merged = _merge_into_copy(data_dir, schema.NEW_ADVISORS, output, strict)
     return _old_and_new(before, merged.added["advisors"])
 
 
@@ -71,22 +70,20 @@ def merge_enrollments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Insert the pairs of student and offering that are new; return the table with ``is_new``."""
-    before, merged = _merge_into_copy(spark, data_dir, schema.NEW_ENROLLMENTS, output_dir, strict)
+    with publishing(spark, output_dir) as output:
+        before, merged = _merge_into_copy(data_dir, schema.NEW_ENROLLMENTS, output, strict)
     return _old_and_new(before, merged.added["enrollments"])
 
 
 def _merge_into_copy(
-    spark: SparkSession, data_dir: str, target: Target, output_dir: str | None, strict: bool
+    data_dir: str, target: Target, output: Output, strict: bool
 ) -> tuple[DataFrame, Merged]:
     """Merge one target's inserts; return its table as it was before, and what the merge did."""
-    output = Output(spark, output_dir)
     involved = [target.table, *schema.parents_of(target)]
-    extracts = schema.read_tables(spark, data_dir, involved, verify=True)
+    extracts = schema.read_tables(output.spark, data_dir, involved, verify=True)
+    inserts = schema.read_inserts(output.spark, data_dir, verify=True)
     tables = working_copies(output, extracts, [target.name])
-    inserts = schema.read_inserts(spark, data_dir, verify=True)
-    merged = merge_inserts(inserts, [target], tables, output, strict)
-    output.publish()
-    return tables[target.name], merged
+    return tables[target.name], merge_inserts(inserts, [target], tables, output, strict)
 
 
 def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:

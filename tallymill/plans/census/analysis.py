@@ -19,7 +19,7 @@ from tallymill.plans.census import cleaning, figures, training
 from tallymill.plans.census.schema import HIGH_INCOME, LAYOUT, LOW_INCOME, RULES, read_files
 from tallymill.session import run_together
 from tallymill.sources.deliveries import read_files_with_manifests, read_lines
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import record_table
 
@@ -69,7 +69,8 @@ def full_analysis(
 ) -> DataFrame:
     """Verify, load, clean and analyse the stored census files, and train the classifier."""
     files = spread(read_files(spark, data_dir, verify=True), "file_name")
-    return analyse_verified_files(files, Output(spark, output_dir), strict)
+    with publishing(spark, output_dir) as output:
+        return analyse_verified_files(files, output, strict)
 
 
 def full_analysis_of_folder(
@@ -77,20 +78,23 @@ def full_analysis_of_folder(
 ) -> DataFrame:
     """The full analysis of a folder of census files, each with a ``NAME.manifest.json``."""
     files = read_files_with_manifests(spark, folder)
-    return analyse_verified_files(files, Output(spark, output_dir), strict)
+    with publishing(spark, output_dir) as output:
+        return analyse_verified_files(files, output, strict)
 
 
 def basic_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shorter analysis of the stored census files, whatever their manifests say."""
     lines = delimited.split_lines(read_files(spark, data_dir, verify=True))
-    return analyse_lines(lines, Output(spark, output_dir))
+    with publishing(spark, output_dir) as output:
+        return analyse_lines(lines, output)
 
 
 def basic_analysis_of_folder(
     spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
     """The shorter analysis of a folder of UTF-8 census files of any size."""
-    return analyse_lines(read_lines(spark, folder), Output(spark, output_dir))
+    with publishing(spark, output_dir) as output:
+        return analyse_lines(read_lines(spark, folder), output)
 
 
 def analyse_verified_files(files: DataFrame, output: Output, strict: bool = False) -> DataFrame:
@@ -126,7 +130,7 @@ def analyse_verified_files(files: DataFrame, output: Output, strict: bool = Fals
         .where("is_strongest")
         .select(F.col("feature").alias("strongest_feature")),
     ]
-    return _publish_summary(findings, evaluation, _FULL_SUMMARY, output)
+    return _write_summary(findings, evaluation, _FULL_SUMMARY, output)
 
 
 def analyse_lines(lines: DataFrame, output: Output) -> DataFrame:
@@ -153,7 +157,7 @@ def analyse_lines(lines: DataFrame, output: Output) -> DataFrame:
             F.col("high_income_percent").alias("top_education_percent"),
         ),
     ]
-    return _publish_summary(findings, evaluation, _BASIC_SUMMARY, output)
+    return _write_summary(findings, evaluation, _BASIC_SUMMARY, output)
 
 
 def _load(lines: DataFrame, output: Output) -> DataFrame:
@@ -174,7 +178,7 @@ def _write_reports_and_model(
     return run_together(output.spark, steps)["model"]
 
 
-def _publish_summary(
+def _write_summary(
     findings: list[DataFrame], evaluation: dict[str, object], schema: str, output: Output
 ) -> DataFrame:
     """Put one-row ``findings``, the cleaning's counts and the model's figures into one row."""
@@ -186,6 +190,4 @@ def _publish_summary(
     record = dict(evaluation)
     for finding in [output.read("row_counts"), missing_cells, *findings]:
         record |= finding.first().asDict()
-    summary = output.replace("summary", record_table(output.spark, record, schema))
-    output.publish()
-    return summary
+    return output.replace("summary", record_table(output.spark, record, schema))

@@ -13,7 +13,7 @@ from tallymill.errors import VerificationFailed
 from tallymill.operators import cleaning, guards, profile
 from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.census.schema import FIELDS, LABEL, RECORDS, ROW_KEY, RULES, read_records
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_as_stored
 
@@ -22,21 +22,17 @@ def clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Clean the stored respondents, filling nulls first; publish and return the clean table."""
-    output = Output(spark, output_dir)
-    table = write_clean(read_records(spark, data_dir, verify=True), ROW_KEY, output, strict)
-    output.publish()
-    return table
+    with publishing(spark, output_dir) as output:
+        return write_clean(read_records(spark, data_dir, verify=True), ROW_KEY, output, strict)
 
 
 def clean_dedupe_first(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Clean the stored respondents, removing repeats first; publish and return the clean table."""
-    output = Output(spark, output_dir)
     raw = read_records(spark, data_dir, verify=True)
-    table = write_clean_dedupe_first(raw, ROW_KEY, output, strict)
-    output.publish()
-    return table
+    with publishing(spark, output_dir) as output:
+        return write_clean_dedupe_first(raw, ROW_KEY, output, strict)
 
 
 def readiness(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

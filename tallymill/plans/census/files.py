@@ -10,7 +10,7 @@ from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.sizing import spread
 from tallymill.plans.census.schema import FIELDS, LAYOUT, read_files
 from tallymill.sources.deliveries import read_files_with_manifests, read_lines
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,14 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the well-formed lines of all files as a typed table, and quarantine the others."""
     lines = delimited.split_lines(read_files(spark, data_dir, verify=True))
-    return _publish_lines(lines, Output(spark, output_dir))
+    with publishing(spark, output_dir) as output:
+        return _write_lines(lines, output)
 
 
 def load_csv_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Write a folder's UTF-8 files of any size as a typed table, and quarantine bad lines."""
-    return _publish_lines(read_lines(spark, folder), Output(spark, output_dir))
+    with publishing(spark, output_dir) as output:
+        return _write_lines(read_lines(spark, folder), output)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +74,9 @@ def _load_trimming_last(lines: DataFrame) -> DataFrame:
     return cells.select(fields).where(F.isnotnull("age"))
 
 
-def _publish_lines(lines: DataFrame, output: Output) -> DataFrame:
+def _write_lines(lines: DataFrame, output: Output) -> DataFrame:
     tables = {
         "loaded": delimited.well_formed(delimited.parse_lines(lines, LAYOUT), LAYOUT),
         "malformed_lines": delimited.find_malformed(lines, LAYOUT),
     }
-    loaded = output.replace_all(tables)["loaded"]
-    output.publish()
-    return loaded
+    return output.replace_all(tables)["loaded"]

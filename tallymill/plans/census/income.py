@@ -17,8 +17,8 @@ from tallymill.plans.census.schema import (
     read_clean,
     read_records,
 )
-from tallymill.sources.outputs import Output
-from tallymill.sources.scratch import materialize
+from tallymill.sources.outputs import Output, publishing
+from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.tables import record_table
 
 _TRAINING_RESULT = """
@@ -85,25 +85,23 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and publish the classifier; return its split sizes and held-out metrics."""
-    output = Output(spark, output_dir)
-    found = training.write_model(_clean_table(spark, data_dir, *FIELDS, LABEL), ROW_KEY, output)
-    result = output.replace("evaluation", record_table(spark, found, _TRAINING_RESULT))
-    output.publish()
-    return result
+    with publishing(spark, output_dir) as output:
+        found = training.write_model(_clean_table(spark, data_dir, *FIELDS, LABEL), ROW_KEY, output)
+        return output.replace("evaluation", record_table(spark, found, _TRAINING_RESULT))
 
 
-def saved_model(spark: SparkSession, data_dir: str, output: Output) -> Classifier:
-    """Load the model of ``output``. If it has none, first publish one fitted to all clean rows."""
-    if training.MODEL not in output:
-        _fit_to_all(spark, data_dir).save(output.export_path(training.MODEL))
-        output.publish()
-    return training.load_model(spark, output.root)
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> Classifier:
+    """Load a folder's model; if it has none, first publish one fitted to all clean rows."""
+    if training.MODEL not in Output(spark, model_dir):
+        with publishing(spark, model_dir) as output:
+            _fit_to_all(spark, data_dir).save(output.export_path(training.MODEL))
+    return training.load_model(spark, model_dir)
 
 
 def score_unlabelled(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the respondents without an income label, with the ``saved_model`` of ``model_dir``."""
     unlabelled = read_records(spark, data_dir, verify=True).where(F.isnull("income"))
-    model = saved_model(spark, data_dir, Output(spark, model_dir))
+    model = saved_model(spark, data_dir, model_dir or scratch_folder(spark, "model"))
     scored = model.predict(trim_and_fill(unlabelled, RULES))
     return scored.select(*ROW_KEY, "probability", "prediction")
 

@@ -17,7 +17,7 @@ from tallymill.plans.sales import figures, records
 from tallymill.plans.sales.reports import all_sales
 from tallymill.session import run_together
 from tallymill.sources.deliveries import read_json_arrays
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table, read_csv, write_csv, write_json
 
@@ -30,9 +30,8 @@ _SUMMARY_KEY = ["section", "name", "month"]
 
 def load_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each file of stored records whole or not at all; return every file's status."""
-    output = Output(spark, output_dir)
-    _load_whole_files(records.read_records(spark, data_dir, verify=True), output)
-    output.publish()
+    with publishing(spark, output_dir) as output:
+        _load_whole_files(records.read_records(spark, data_dir, verify=True), output)
     return output.read("file_status")
 
 
@@ -46,28 +45,26 @@ def load_folder(
 
     A file that is missing, undecodable or no array gets that as its status and stops no other.
     """
-    output = Output(spark, output_dir)
-    arrays = materialize(read_json_arrays(spark, folder, expected_files))
-    _write_unreadable(arrays, output)
-    _load_whole_files(records.records_of_arrays(arrays), output)
-    without_records = arrays.where(F.zeroifnull(F.array_size("elements")) == 0).select(
-        "source_file",
-        F.lit(0).cast("bigint").alias("records"),
-        F.coalesce("problem", F.lit("ok")).alias("status"),
-        F.lit(None).cast("bigint").alias("first_bad_position"),
-    )
-    output.append("file_status", without_records)
-    output.publish()
+    with publishing(spark, output_dir) as output:
+        arrays = materialize(read_json_arrays(spark, folder, expected_files))
+        _write_unreadable(arrays, output)
+        _load_whole_files(records.records_of_arrays(arrays), output)
+        without_records = arrays.where(F.zeroifnull(F.array_size("elements")) == 0).select(
+            "source_file",
+            F.lit(0).cast("bigint").alias("records"),
+            F.coalesce("problem", F.lit("ok")).alias("status"),
+            F.lit(None).cast("bigint").alias("first_bad_position"),
+        )
+        output.append("file_status", without_records)
     return output.read("file_status")
 
 
 def month_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the totals per month and category as rows and as a map per month; return the rows."""
-    output = Output(spark, output_dir)
-    totals = figures.month_category_totals(all_sales(spark, data_dir))
-    written = output.replace("month_category_totals", totals)
-    output.replace("category_totals_by_month", figures.nested_by_month(written))
-    output.publish()
+    with publishing(spark, output_dir) as output:
+        totals = figures.month_category_totals(all_sales(spark, data_dir))
+        written = output.replace("month_category_totals", totals)
+        output.replace("category_totals_by_month", figures.nested_by_month(written))
     return written
 
 
@@ -80,7 +77,8 @@ def summarise(
 ) -> DataFrame:
     """Write every summary of the stored sales records, as ``summarise_records`` describes."""
     raw = records.read_records(spark, data_dir, verify=True)
-    return summarise_records(raw, Output(spark, output_dir), strict, expected)
+    with publishing(spark, output_dir) as output:
+        return summarise_records(raw, output, strict, expected)
 
 
 def summarise_folder(
@@ -91,12 +89,12 @@ def summarise_folder(
     expected: DataFrame | None = None,
 ) -> DataFrame:
     """Write every summary of a folder of JSON array files; unreadable ones are quarantined."""
-    output = Output(spark, output_dir)
-    arrays = materialize(read_json_arrays(spark, folder))
-    refused = _write_unreadable(arrays, output)
-    if strict:
-        require_none(refused, "a sales file cannot be read", ["source_file"])
-    return summarise_records(records.records_of_arrays(arrays), output, strict, expected)
+    with publishing(spark, output_dir) as output:
+        arrays = materialize(read_json_arrays(spark, folder))
+        unreadable = _write_unreadable(arrays, output)
+        if strict:
+            require_none(unreadable, "a sales file cannot be read", ["source_file"])
+        return summarise_records(records.records_of_arrays(arrays), output, strict, expected)
 
 
 def summarise_records(
@@ -128,7 +126,6 @@ def summarise_records(
         covered = summary.join(expected.select("section").distinct(), "section", "left_semi")
         wrong = mismatches(covered, expected.fillna("", ["month"]), _SUMMARY_KEY, "value")
         require_none(wrong, "a figure is not as expected", _SUMMARY_KEY, VerificationFailed)
-    output.publish()
     return summary
 
 
@@ -139,27 +136,13 @@ def validate_and_export(
 
     No record stops the job, but a CSV that comes back with another number of rows does.
     """
-    output = Output(spark, output_dir)
-    validated = materialize(records.validate(records.read_records(spark, data_dir, verify=True)))
-    valid = records.valid_sales(validated).select(
-        "month", "region", "amount", F.nullif("category", F.lit("")).alias("category")
-    )
-    rejected = records.rejections(validated).toDF("row", "error")
-    counts = validated.agg(
-        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("rejected")
-    )
-    steps = {
-        "csv": lambda: write_csv(valid, output.export_path("valid_sales")),
-        "json": lambda: write_json(rejected, output.export_path("validation_errors")),
-        "counts": lambda: output.replace("validation_counts", counts).first(),
-    }
-    tally = run_together(spark, steps)["counts"]
-    logger.info("%d sales records are valid, %d rejected", tally.valid, tally.rejected)
-
-    read_back = read_valid_sales(output)
-    if (found := read_back.count()) != tally.valid:
-        raise VerificationFailed(f"{tally.valid} sales were written, but {found} came back")
-    output.publish()
+    raw = records.read_records(spark, data_dir, verify=True)
+    with publishing(spark, output_dir) as output:
+        valid, rejected = _export(materialize(records.validate(raw)), output).first()
+        logger.info("%d sales records are valid, %d rejected", valid, rejected)
+        read_back = read_valid_sales(output)
+        if (found := read_back.count()) != valid:
+            raise VerificationFailed(f"{valid} sales were written, but {found} came back")
     return read_back
 
 
@@ -173,6 +156,23 @@ def read_valid_sales(output: Output) -> DataFrame:
         return literal_table(output.spark, [], VALID_CSV_SCHEMA)
 
 
+def _export(validated: DataFrame, output: Output) -> DataFrame:
+    """Write the CSV, the JSON and their ``validation_counts``; return the counts."""
+    valid = records.valid_sales(validated).select(
+        "month", "region", "amount", F.nullif("category", F.lit("")).alias("category")
+    )
+    rejected = records.rejections(validated).toDF("row", "error")
+    counts = validated.agg(
+        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("rejected")
+    )
+    steps = {
+        "csv": lambda: write_csv(valid, output.export_path("valid_sales")),
+        "json": lambda: write_json(rejected, output.export_path("validation_errors")),
+        "counts": lambda: output.replace("validation_counts", counts),
+    }
+    return run_together(output.spark, steps)["counts"]
+
+
 def _write_unreadable(arrays: DataFrame, output: Output) -> DataFrame:
     return output.replace("unreadable_files", arrays.where(F.isnotnull("problem")).drop("elements"))
 

@@ -8,7 +8,8 @@ deletes or overwrites a file.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallymill.errors import ConcurrentPublish, SchemaMismatch
 from tallymill.session import run_together
 from tallymill.sources import filesystem
-from tallymill.sources.scratch import scratch_folder
+from tallymill.sources.scratch import scratch_folder, short_lived_tables
 
 
 class Output:
@@ -114,3 +115,15 @@ class Output:
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(*paths)
+
+
+@contextmanager
+def publishing(spark: SparkSession, root: str | None) -> Iterator[Output]:
+    """One run of a job: what the block writes is published if, and only if, it ends without error.
+
+    The run's intermediate tables go either way, so its result must be read from the output.
+    """
+    output = Output(spark, root)
+    with short_lived_tables(spark):
+        yield output
+    output.publish()

@@ -14,7 +14,7 @@ from tallymill.operators.inserts import HELD, INSERTED, REJECTED, SKIPPED
 from tallymill.operators.merge import count_outcomes, merge_audit, merge_inserts, working_copies
 from tallymill.plans.academic import schema
 from tallymill.session import run_together
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize
 from tallymill.streaming.runner import publish_batches, read_inbox, replay
 
@@ -70,9 +70,8 @@ def release_held(spark: SparkSession, output_dir: str) -> None:
 
     An offering whose classroom never came is inserted without one; other orphans are rejected.
     """
-    output = Output(spark, output_dir)
-    _merge_all(output.read(HELD_INSERTS).drop("reason"), output, hold_orphans=False)
-    output.publish()
+    with publishing(spark, output_dir) as output:
+        _merge_all(output.read(HELD_INSERTS).drop("reason"), output, hold_orphans=False)
 
 
 def replay_enrollment_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from tallymill.operators.joins import absent_from
 from tallymill.operators.sizing import spread
 from tallymill.plans.census import income, training
 from tallymill.plans.census.schema import FIELDS, FILES_SCHEMA, LAYOUT, RULES, read_files
-from tallymill.sources.outputs import Output
-from tallymill.sources.scratch import materialize
+from tallymill.sources.outputs import Output, publishing
+from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.streaming.runner import publish_batches, read_inbox, replay
 
 
@@ -55,10 +55,9 @@ def start_scoring(
     On its first start the stream keeps a copy of the model published in ``model_dir``, so it
     resumes with the same one even if that has been retrained since.
     """
-    own = Output(spark, output_dir)
-    if training.MODEL not in own:
-        training.load_model(spark, model_dir).save(own.export_path(training.MODEL))
-        own.publish()
+    if training.MODEL not in Output(spark, output_dir):
+        with publishing(spark, output_dir) as own:
+            training.load_model(spark, model_dir).save(own.export_path(training.MODEL))
     model = training.load_model(spark, output_dir)
 
     def score(files: DataFrame, output: Output) -> None:
@@ -76,9 +75,9 @@ def replay_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model to the stored respondents, stream the stored files; return the predictions."""
-    models = Output(spark)
-    income.saved_model(spark, data_dir, models)
-    start = partial(start_scoring, model_dir=models.root)
+    model_dir = scratch_folder(spark, "model")
+    income.saved_model(spark, data_dir, model_dir)
+    start = partial(start_scoring, model_dir=model_dir)
     return replay(read_files(spark, data_dir), "received_at", start).read("predictions")
 
 

@@ -137,7 +137,7 @@ def _academic_tables(dice):
     for rules in academic.TABLES:
         rows = tables[rules.name]
         nullable = [name for name in rules.columns if name != "id"]
-        rows += [{**rows[at], "id": -at - 1, name: None} for at, name in enumerate(nullable)]
+        rows += [{**rows[at], "id": 500 + at, name: None} for at, name in enumerate(nullable)]
     return tables
 
 

@@ -13,7 +13,7 @@ from tallymill.plans.census import files
 from tallymill.session import run_together
 from tallymill.sources import scratch
 from tallymill.sources.deliveries import read_json_arrays, read_lines
-from tallymill.sources.outputs import Output
+from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.tables import literal_table, read_csv, read_table, write_csv
 from tests.support import by_key, rows_of, settings, write_table
 
@@ -105,6 +105,14 @@ class TestOutput:
         run.publish()
         assert [Output(spark, str(tmp_path)).read(name).count() for name in "ab"] == [2, 3]
 
+    def test_a_run_is_published_only_if_it_ends_without_error(self, spark, tmp_path):
+        with pytest.raises(ZeroDivisionError), publishing(spark, str(tmp_path)) as run:
+            run.append("a", spark.range(2))
+            raise ZeroDivisionError
+        with publishing(spark, str(tmp_path)) as run:
+            run.append("a", scratch.materialize(spark.range(3)))
+        assert Output(spark, str(tmp_path)).read("a").count() == 3
+
     def test_later_runs_append_or_replace(self, spark, tmp_path):
         for size in (2, 3):
             run = Output(spark, str(tmp_path))

@@ -156,9 +156,9 @@ def test_streamed_scores_are_those_of_the_exact_model(spark, tiny_dir):
 
 
 def test_scoring_resumes_with_the_model_it_began_with(spark, messy_dir, tmp_path):
-    models, stored = Output(spark), read_files(spark, messy_dir)
+    models, stored = str(tmp_path / "models"), read_files(spark, messy_dir)
     income.saved_model(spark, messy_dir, models)
-    model_dirs = iter([models.root])
+    model_dirs = iter([models])
 
     def start(*arguments):
         return census_streams.start_scoring(*arguments, next(model_dirs, str(tmp_path / "gone")))
@@ -166,7 +166,7 @@ def test_scoring_resumes_with_the_model_it_began_with(spark, messy_dir, tmp_path
     deliveries = halves(stored, F.dayofmonth("received_at") > 10)
     troubled = run_with_mishaps(spark, start, deliveries, "predictions", tmp_path)
     calm = replay(
-        stored, "received_at", partial(census_streams.start_scoring, model_dir=models.root)
+        stored, "received_at", partial(census_streams.start_scoring, model_dir=models)
     )
     assert rows_of(troubled.read("predictions")) == rows_of(calm.read("predictions"))
 

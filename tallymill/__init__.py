@@ -1,3 +1,10 @@
 """Tallymill: rule-checked loads, profiles, statistics and classification as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with each job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

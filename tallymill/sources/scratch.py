@@ -63,5 +63,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = _block_folder.get() or scratch_folder(spark, "table")
     path = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)

@@ -10,7 +10,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 
 def write_tables(spark, folder, texts, labels):
-    rows = [(key, text, lang, None, text and len(text), "own") for key, text, lang in texts]
+    rows = [(key, text, lang, None, len(text or ""), "own") for key, text, lang in texts]
     literal_table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     marks = literal_table(spark, labels, "doc_id bigint, quality int")
     marks.write.parquet(f"{folder}/labels.parquet")

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
 Order = Sequence[str | Column]
@@ -30,7 +30,7 @@ def with_running_total(
     ``order`` must leave no ties within a group, and ``weight`` must be a whole number. ``total``
     names a column for the sum over the whole group. Null is a group like any other.
     """
-    ranged = checkpoint(
+    ranged = materialize(
         rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     )
     part = Window.partitionBy(*groups, "_range").orderBy(*order)
@@ -66,7 +66,7 @@ def top(rows: DataFrame, count: int, keys: Order) -> DataFrame:
 
 def _with_carried_sums(ranged: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
     """Add the weight of each row's group in earlier ranges, and in all other ranges."""
-    range_count = ranged.rdd.getNumPartitions()
+    range_count = len(ranged.inputFiles())
     if range_count <= 1:
         return ranged.withColumns({"_before": F.lit(0), "_elsewhere": F.lit(0)})
     if groups:

@@ -15,7 +15,7 @@ from tallymill.functions.numbers import ratio
 from tallymill.operators.guards import require_none
 from tallymill.operators.profile import summable
 from tallymill.operators.reshape import aggregate_to_rows
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import materialize
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -97,7 +97,7 @@ def _samples(
             record[f"var_{side}"] = F.when(varies, F.var_samp(value)).otherwise(0.0)
         return record
 
-    samples = checkpoint(aggregate_to_rows(table, map(figures, columns)))
+    samples = materialize(aggregate_to_rows(table, map(figures, columns)))
     too_small = samples.where(F.least("n_low", "n_high") < 2).select("feature", "n_low", "n_high")
     require_none(too_small, "a group has under two values", ["feature"], InsufficientData)
     return samples.withColumn("mean_difference", F.col("mean_high") - F.col("mean_low"))

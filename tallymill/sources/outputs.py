@@ -8,11 +8,12 @@ deletes or overwrites a file.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.errors import ConcurrentPublish, SchemaMismatch
@@ -20,6 +21,9 @@ from tallymill.session import run_together
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import scratch_folder, short_lived_tables
 
+# So many appended folders of one generation are rewritten as one of the next.
+COMPACTED_FOLDERS = 16
+
 
 class Output:
     """The tables published in a folder, plus whatever this run has written but not yet published.
@@ -30,10 +34,10 @@ class Output:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark, "output")
-        names = filesystem.list_names(spark, f"{self.root}/_published")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._number = max(numbers, default=0)
-        listing = json.loads(filesystem.read_text(spark, self._listing_path())) if numbers else {}
+        self._number = self._latest_number()
+        path = self._listing_path(self._number)
+        listing = json.loads(filesystem.read_text(spark, path)) if self._number else {}
+        self._staged: dict[str, str] = {}
         self._folders: dict[str, list[str]] = listing.get("folders", {})
         self._schemas: dict[str, dict] = listing.get("schemas", {})
         self.last_batch: int = listing.get("last_batch", -1)
@@ -45,6 +49,8 @@ class Output:
         """The folders that together hold a table or an export."""
         if name not in self:
             raise FileNotFoundError(f"nothing named {name!r} is published in {self.root}")
+        if name in self._staged:
+            return [self._staged[name]]
         return [f"{self.root}/{folder}" for folder in self._folders[name]]
 
     def read(self, name: str) -> DataFrame:
@@ -85,11 +91,46 @@ class Output:
 
         return run_together(self.spark, {name: partial(write, name) for name in tables})
 
+    def replace_routed(
+        self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        """Replace tables of the given columns in one pass; ``route`` names each row's table.
+
+        Returns all the rows as written, with all their columns.
+        """
+        folder = f"routed/{uuid.uuid4().hex}"
+        rows.withColumn("route", route).write.partitionBy("route").parquet(f"{self.root}/{folder}")
+        for name, columns in tables.items():
+            self._folders[name] = [f"{folder}/route={name}"]
+            self._schemas[name] = StructType([rows.schema[c] for c in columns]).jsonValue()
+            filesystem.make_folder(self.spark, *self.paths(name))
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").drop("route")
+
     def export_path(self, name: str) -> str:
         """A new folder that replaces ``name``, for output that is not a Parquet table."""
         self._folders[name] = []
         return self._add_folder(name)
 
+    def fixed_export_path(self, name: str) -> str:
+        """Like ``export_path``, for files that other systems fetch from ``<root>/<name>``.
+
+        Publishing moves the new folder there, and keeps its predecessor under ``_earlier``.
+        """
+        self._folders[name] = [name]
+        self._staged[name] = f"{self.root}/_staged/{uuid.uuid4().hex}"
+        return self._staged[name]
+
+    def compact(self) -> None:
+        """Merge small appends, so that a table's folders grow as the logarithm of their number."""
+        for name in self._schemas:
+            while len(latest := self._folders[name][1:][-COMPACTED_FOLDERS:]) == COMPACTED_FOLDERS:
+                generation, *others = {folder.rpartition("/")[2].count("m") for folder in latest}
+                if others:
+                    break
+                rows = self._read(name, self.paths(name)[-COMPACTED_FOLDERS:])
+                del self._folders[name][-COMPACTED_FOLDERS:]
+                rows.write.parquet(self._add_folder(name, generation + 1))
+
     def publish(self, batch: int | None = None) -> None:
         """Make everything written so far visible at once; a stream also records its batch."""
         if batch is not None:
@@ -99,17 +140,36 @@ class Output:
             "folders": self._folders,
             "schemas": self._schemas,
         }
+        path = self._listing_path(self._number + 1)
         try:
-            filesystem.create_text(self.spark, self._listing_path(ahead=1), json.dumps(listing))
+            filesystem.create_text(self.spark, path, json.dumps(listing))
         except FileExistsError as taken:
             raise ConcurrentPublish(f"another run has published to {self.root}") from taken
         self._number += 1
-
-    def _listing_path(self, ahead: int = 0) -> str:
-        return f"{self.root}/_published/{self._number + ahead:010d}.json"
-
-    def _add_folder(self, name: str) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        while self._staged:
+            name, staged = self._staged.popitem()
+            fixed = f"{self.root}/{name}"
+            if filesystem.exists(self.spark, fixed):
+                filesystem.move(self.spark, fixed, f"{self.root}/_earlier/{name}/{self._number}")
+            filesystem.move(self.spark, staged, fixed)
+
+    def _latest_number(self) -> int:
+        """Listings are numbered without gaps, so the last is found without listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._listing_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_absent)
+
+    def _listing_path(self, number: int) -> str:
+        return f"{self.root}/_published/{number:010d}.json"
+
+    def _add_folder(self, name: str, generation: int = 0) -> str:
+        """A new folder, whose name begins with an ``m`` for each merge that its rows have seen."""
+        folder = f"{name}/{'m' * generation}{uuid.uuid4().hex}"
         self._folders.setdefault(name, []).append(folder)
         return f"{self.root}/{folder}"
 

@@ -48,20 +48,17 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, as a reliable checkpoint that keeps its partitions as they are."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def table_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table."""
+    return f"{_block_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, as a Parquet table.
+    """Compute a frame once, as a Parquet table with a file for each non-empty partition.
 
-    This costs a little more than ``checkpoint``, but later steps read only the columns they use
-    and Spark knows the table's true size when it plans a join.
+    Unlike with a checkpoint, later steps read only the columns they use, Spark knows the table's
+    true size when it plans a join, and ``short_lived_tables`` can remove it.
     """
-    spark = frame.sparkSession
-    folder = _block_folder.get() or scratch_folder(spark, "table")
-    path = f"{folder}/{uuid.uuid4().hex}"
+    path = table_path(frame.sparkSession)
     frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

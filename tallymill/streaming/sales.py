@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.plans.sales import figures, records
 from tallymill.sources.outputs import Output
-from tallymill.sources.scratch import checkpoint
+from tallymill.sources.scratch import materialize
 from tallymill.streaming.runner import publish_batches, read_inbox, replay
 
 
@@ -16,7 +16,7 @@ def start_validation(
     """Route each record to ``valid_sales``, marked if ``high_value``, or to ``rejected_sales``."""
 
     def route(batch: DataFrame, output: Output) -> None:
-        validated = checkpoint(records.validate(batch))
+        validated = materialize(records.validate(batch))
         valid = records.valid_sales(validated).withColumn(
             "high_value", F.col("amount") > records.HIGH_VALUE
         )

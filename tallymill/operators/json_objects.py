@@ -2,18 +2,28 @@
 
 Reading JSON with a typed schema cannot validate it: the number 7 silently becomes the string
 "7", and an absent key looks like a null. Spark's variant type keeps these apart.
+
+Spark's parser also refuses some valid texts: those with a very long string, key or number, with
+very deep nesting, or, depending on the session, with a repeated key. So the texts that it refuses,
+and only those, are parsed again in Python, which hands back just the keys that are wanted.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.reshape import with_columns_once
 
+# What the second parse hands back stays within these bounds, which Spark's parser accepts.
+_LONGEST_TEXT = 10_000
+_LONGEST_NUMBER = 500
+_DEEPEST_NESTING = 100
+_LONGEST_CONTAINER = 1_000_000
+
 
 @dataclass(frozen=True)
 class Member:
@@ -71,35 +81,45 @@ def is_object() -> Column:
     return F.col("_is_object")
 
 
-def syntax_error(text: Column) -> Column:
-    """Where a broken JSON text first goes wrong, by line and column, which Spark does not tell.
+def with_members(table: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Parse column ``text`` once per row, adding the working columns that ``Member`` reads."""
+    layout = ", ".join(f"`{key}`: variant" for key in keys)
+    types = {}
+    decoded = {"_is_json": F.isnotnull("_document"), "_is_object": F.isnotnull("_members")}
+    for key in keys:
+        value, kind = F.col("_members").getField(key), F.col(f"_type_of_{key}")
+        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+        types[f"_type_of_{key}"] = F.schema_of_variant(value)
+        decoded[f"_type_of_{key}"] = kind
+        whole_text = F.coalesce(F.col("_second.texts")[key], value.cast("string"))
+        decoded[f"_text_of_{key}"] = F.when(kind == "STRING", whole_text)
+        decoded[f"_number_of_{key}"] = F.when(is_number, value.try_cast("double"))
+    refused = F.when(F.isnull("_first"), F.col(text).cast("binary"))
+    parsed = (
+        _with_document(table, text, "_first")
+        .withColumn("_second", _parse_again(refused, keys))
+        .withColumn("_document", F.coalesce("_first", F.try_parse_json("_second.document")))
+        .withColumn("_members", F.try_variant_get("_document", "$", f"struct<{layout}>"))
+    )
+    return with_columns_once(parsed.withColumns(types), decoded).drop("_first", "_document")
 
-    This runs in Python, so it should be given null for every text that is known to be sound.
-    """
 
-    def describe(broken: str) -> str | None:
-        try:
-            json.loads(broken)
-        except (ValueError, RecursionError) as error:
-            return str(error)
-        return None
+def strict_decoder() -> json.JSONDecoder:
+    """Python's parser without NaN and Infinity. Numbers of any length stay as they are spelt."""
 
-    @F.pandas_udf("string")
-    def describe_all(texts: pd.Series) -> pd.Series:
-        return texts.map(describe, na_action="ignore")
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON value")
 
-    return describe_all(text)
+    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
 
 
-def with_document(table: DataFrame, text: str, name: str) -> DataFrame:
+def _with_document(table: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant that column ``text`` spells; null unless it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
     two array elements, with its own hash as the second: only a text that ends where its value
-    ends leaves the hash in that place. Of a repeated key the last counts, for which the session's
-    ``spark.sql.variant.allowDuplicateKeys`` is switched on.
+    ends leaves the hash in that place.
     """
-    table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
     is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
@@ -110,19 +130,39 @@ def with_document(table: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def with_members(table: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """Parse column ``text`` once per row, adding the working columns that ``Member`` reads."""
-    layout = ", ".join(f"`{key}`: variant" for key in keys)
-    types = {}
-    decoded = {"_is_json": F.isnotnull("_document"), "_is_object": F.isnotnull("_members")}
-    for key in keys:
-        value, kind = F.col("_members").getField(key), F.col(f"_type_of_{key}")
-        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        types[f"_type_of_{key}"] = F.schema_of_variant(value)
-        decoded[f"_type_of_{key}"] = kind
-        decoded[f"_text_of_{key}"] = F.when(kind == "STRING", value.cast("string"))
-        decoded[f"_number_of_{key}"] = F.when(is_number, value.try_cast("double"))
-    parsed = with_document(table, text, "_document").withColumn(
-        "_members", F.try_variant_get("_document", "$", f"struct<{layout}>")
-    )
-    return with_columns_once(parsed.withColumns(types), decoded).drop("_document")
+def _parse_again(refused: Column, keys: Sequence[str]) -> Column:
+    """For valid JSON, a small ``document`` of the wanted keys, and their strings as ``texts``."""
+
+    def salvage(raw: bytes, decoder: json.JSONDecoder) -> dict[str, object] | None:
+        try:
+            value = decoder.decode(raw.decode())
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(value, dict):
+            return {"document": "[]"}
+        wanted = {key: value[key] for key in keys if key in value}
+        texts = {k: v.encode(errors="replace") for k, v in wanted.items() if isinstance(v, str)}
+        return {"document": _abridged(wanted), "texts": texts}
+
+    @F.arrow_udf("struct<document: string, texts: map<string, string>>")
+    def second_json_parse(texts: pa.Array) -> pa.Array:
+        decoder = strict_decoder()
+        layout = pa.struct({"document": pa.string(), "texts": pa.map_(pa.string(), pa.string())})
+        found = [salvage(raw, decoder) if raw else None for raw in texts.to_numpy(False)]
+        return pa.array(found, layout)
+
+    return second_json_parse(refused)
+
+
+def _abridged(value: object, depth: int = 0) -> str:
+    """What ``strict_decoder`` read, as JSON of the same types that Spark's parser accepts."""
+    if isinstance(value, bytes):
+        is_short = len(value) <= _LONGEST_NUMBER
+        return value.decode() if is_short else repr(float(value)).replace("inf", "1e999")
+    if not isinstance(value, list | dict):
+        return json.dumps(value[:_LONGEST_TEXT] if isinstance(value, str) else value)
+    parts = [_abridged(part, depth + 1) for part in value if depth < _DEEPEST_NESTING]
+    if isinstance(value, dict):
+        parts = [f"{key}:{_abridged(part, depth + 1)}" for key, part in zip(parts, value.values())]
+    inside = "" if depth and sum(map(len, parts)) > _LONGEST_CONTAINER else ",".join(parts)
+    return f"[{inside}]" if isinstance(value, list) else f"{{{inside}}}"

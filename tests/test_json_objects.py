@@ -5,6 +5,7 @@ import random
 
 from tallymill.operators.json_objects import Member, is_json, is_object, with_members
 from tallymill.sources.tables import literal_table
+from tests.support import settings
 
 A = Member("a")
 
@@ -73,3 +74,25 @@ def test_whole_numbers_may_be_written_in_any_form(spark):
     others = ["15.5", "1e-30", str(2**63), "1e19", '"15"', "true", "9007199254740993.5", "null"]
     expected = {f'{{"a": {text}}}': (wholes.get(text),) for text in [*wholes, *others]}
     assert parse(spark, expected, A.whole_number) == expected
+
+
+def test_valid_texts_beyond_the_limits_of_the_first_parser(spark):
+    oversized = ['"' + "x" * 20_000_001 + '"', "[" * 1200 + "]" * 1200, "1." + "5" * 1001]
+    texts = [
+        *(f'{{"memo": {value}, "a": 7}}' for value in oversized),
+        *(f'{{"a": {value}}}' for value in oversized),
+        json.dumps({"k" * 50_001: 1, "a": "x"}),
+        oversized[1],
+        f'{{"memo": {oversized[1]}, "a": 7',
+    ]
+    found = parse(spark, texts, is_json(), is_object(), A.is_absent, A.text, A.number)
+    assert [found[text] == as_python_sees_it(text) for text in texts] == [True] * len(texts)
+
+
+def test_the_session_keeps_its_own_rule_for_repeated_keys(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    with settings(spark, {setting: "false"}):
+        assert_agrees_with_python(spark, TEXTS)
+        nested = '{"a": 1, "a": {"b": [1.5, null, true], "c": 1, "c": "x"}}'
+        assert parse(spark, [nested], A.json) == {nested: ('{"b":[1.5,null,true],"c":"x"}',)}
+        assert spark.conf.get(setting) == "false"

@@ -38,8 +38,10 @@ def test_row_by_row_work_is_never_shuffled(spark, tiny_dir, query):
 
 
 @pytest.mark.parametrize("query", [reports.high_value_records, reports.validation_errors])
-def test_json_is_parsed_once(spark, tiny_dir, query):
-    assert plan_of(query(spark, tiny_dir)).count("parseJson") == 1
+def test_json_is_parsed_once_and_python_sees_only_what_spark_refuses(spark, tiny_dir, query):
+    plan = plan_of(query(spark, tiny_dir))
+    assert (plan.count("parseJson(concat"), plan.count("parseJson")) == (1, 2)
+    assert re.findall(r"second_json_parse\((CASE WHEN \w+)", plan) == ["CASE WHEN isnull"]
 
 
 @pytest.mark.parametrize(

@@ -17,6 +17,7 @@ from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.sizing import spread
 
 LINE_KEY = ("file_name", "line_no")
+MALFORMED_COLUMNS = (*LINE_KEY, "field_count", "reason", "bad_fields", "line")
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Layout:
         """A quick test that nearly every well-formed line passes, and no malformed one."""
         integer = f" ?(?:[0-9]{{1,18}}+|{re.escape(self.null_token)})"
         cells = (integer if name in self.integers else "[^,]*+" for name in self.fields)
-        return line.rlike(rf"\A{','.join(cells)}\z")
+        return line.rlike(rf"\A{','.join(cells)}\z") & F.is_valid_utf8(line)
 
 
 def split_lines(files: DataFrame, line_end: str = "\n") -> DataFrame:
@@ -85,6 +86,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     unreadable = {name: F.isnotnull(name) & number.isNull() for name, number in numbers.items()}
     reason = first_label(
         {
+            "undecodable": ~F.is_valid_utf8("line"),
             "field_count": F.col("field_count") != len(layout.fields),
             "not_integer": any_of(unreadable.values()),
         }
@@ -94,7 +96,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ).withColumn("reason", reason)
     verdict = {
         "reason": F.col("reason"),
-        "line": F.when(F.isnotnull("reason"), F.col("line")),
+        "line": F.when(F.isnotnull("reason"), F.make_valid_utf8("line")),
         "unreadable": F.when(
             F.col("reason") == "not_integer",
             F.struct(*(test.alias(name) for name, test in unreadable.items())),
@@ -113,12 +115,15 @@ def well_formed(parsed: DataFrame, layout: Layout) -> DataFrame:
     return parsed.where(F.isnull("reason")).select(*LINE_KEY, *layout.fields)
 
 
+def with_bad_fields(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Name the ``bad_fields`` of the malformed lines: those that should be integers and are not."""
+    names = all_labels({name: F.col("unreadable")[name] for name in layout.integers})
+    return parsed.withColumn("bad_fields", F.when(F.isnotnull("reason"), names)).drop("unreadable")
+
+
 def malformed(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The lines with a wrong ``field_count``, or with ``bad_fields`` that are ``not_integer``."""
-    bad_fields = all_labels({name: F.col("unreadable")[name] for name in layout.integers})
-    return parsed.where(F.isnotnull("reason")).select(
-        *LINE_KEY, "field_count", "reason", bad_fields.alias("bad_fields"), "line"
-    )
+    """The lines that are ``undecodable``, have a wrong ``field_count`` or are ``not_integer``."""
+    return with_bad_fields(parsed.where(F.isnotnull("reason")), layout).select(*MALFORMED_COLUMNS)
 
 
 def find_malformed(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -1,7 +1,8 @@
 """Checking delivered files against the manifests that their senders wrote.
 
 All functions take a table of ``(file_name, content, manifest)``, where either text is null if it
-did not arrive. Each file is judged within its own row, so nothing is shuffled.
+did not arrive. Each file is judged within its own row, so nothing is shuffled. Files that were
+measured as they streamed by bring their ``actual_`` figures and ``unreadable`` in place of content.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,7 +50,7 @@ def read_manifests(files: DataFrame) -> DataFrame:
 def check_integrity(files: DataFrame) -> DataFrame:
     """Per file: its ``actual_size`` and ``actual_sha256``, and the first way they disagree."""
     status = first_label(_integrity_faults(), otherwise=OK)
-    return _with_digest(_with_claims(files)).select(
+    return _with_claims(_with_digest(files)).select(
         "file_name", status.alias("status"), "actual_size", "actual_sha256"
     )
 
@@ -58,17 +59,20 @@ def check_shape(files: DataFrame, layout: Layout) -> DataFrame:
     """Per file: its ``actual_rows`` and ``ragged_rows``, and the first way its shape disagrees."""
     unchecked = F.isnull("content") | _ROWS.number.isNull() | _COLUMNS.number.isNull()
     status = first_label({"unchecked": unchecked, **_shape_faults(layout)}, otherwise=OK)
-    return with_line_counts(_with_claims(files), layout).select(
+    return _with_claims(with_line_counts(files, layout)).select(
         "file_name", status.alias("status"), "actual_rows", "ragged_rows"
     )
 
 
 def verify_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The files with their content, and a ``status`` of ``ok`` if size, hash and shape agree."""
-    inspected = with_line_counts(_with_digest(_with_claims(files)), layout)
+    content = [name for name in files.columns if name == "content"]
+    inspected = _with_digest(_with_claims(files))
+    if content:
+        inspected = with_line_counts(inspected, layout)
     status = first_label({**_integrity_faults(), **_shape_faults(layout)}, otherwise=OK)
     return with_columns_once(inspected, {"status": status}).select(
-        "file_name", "status", "actual_size", "actual_sha256", "actual_rows", "content"
+        "file_name", "status", "actual_size", "actual_sha256", "actual_rows", *content
     )
 
 
@@ -77,8 +81,11 @@ def _with_claims(files: DataFrame) -> DataFrame:
 
 
 def _with_digest(files: DataFrame) -> DataFrame:
+    if "content" not in files.columns:
+        return files
     return files.withColumns(
         {
+            "unreadable": F.lit(False),
             "actual_size": F.octet_length("content").cast("bigint"),
             "actual_sha256": F.sha2("content", 256),
         }
@@ -87,7 +94,8 @@ def _with_digest(files: DataFrame) -> DataFrame:
 
 def _integrity_faults() -> dict[str, Column]:
     return {
-        "missing": F.isnull("content"),
+        "unreadable": F.col("unreadable"),
+        "missing": F.isnull("actual_size"),
         "bad_manifest": any_of(Member(key).is_absent for key in REQUIRED_KEYS),
         "size_mismatch": ~_SIZE.number.eqNullSafe(F.col("actual_size")),
         "hash_mismatch": ~F.lower(_SHA256.text).eqNullSafe(F.col("actual_sha256")),

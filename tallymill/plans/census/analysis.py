@@ -7,18 +7,19 @@ computed from the written clean table, and all of it is published together.
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import delimited, manifests, profile
 from tallymill.operators.cleaning import with_flag
 from tallymill.operators.delimited import LINE_KEY
 from tallymill.operators.guards import require_none
+from tallymill.operators.joins import join_parent
 from tallymill.operators.sizing import spread
 from tallymill.plans.census import cleaning, figures, training
 from tallymill.plans.census.schema import HIGH_INCOME, LAYOUT, LOW_INCOME, RULES, read_files
 from tallymill.session import run_together
-from tallymill.sources.deliveries import read_files_with_manifests, read_lines
+from tallymill.sources.deliveries import read_digests, read_text_files
 from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import record_table
@@ -77,9 +78,14 @@ def full_analysis_of_folder(
     spark: SparkSession, folder: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The full analysis of a folder of census files, each with a ``NAME.manifest.json``."""
-    files = read_files_with_manifests(spark, folder)
     with publishing(spark, output_dir) as output:
-        return analyse_verified_files(files, output, strict)
+        parsed = _parse(read_text_files(spark, folder).lines)
+        counts = parsed.groupBy("file_name").count()
+        files = read_digests(spark, folder).join(counts, "file_name", "left")
+        rows = F.when(F.isnotnull("actual_size"), F.zeroifnull("count"))
+        verified = manifests.verify_files(files.withColumn("actual_rows", rows), LAYOUT)
+        used = _write_verdicts(verified, output, strict).where(_is_used())
+        return _analyse_used(join_parent(parsed, used, ["file_name"], "left_semi"), output, strict)
 
 
 def basic_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +100,9 @@ def basic_analysis_of_folder(
 ) -> DataFrame:
     """The shorter analysis of a folder of UTF-8 census files of any size."""
     with publishing(spark, output_dir) as output:
-        return analyse_lines(read_lines(spark, folder), output)
+        texts = read_text_files(spark, folder)
+        output.replace("unreadable_files", texts.unreadable)
+        return analyse_lines(texts.lines, output)
 
 
 def analyse_verified_files(files: DataFrame, output: Output, strict: bool = False) -> DataFrame:
@@ -103,12 +111,14 @@ def analyse_verified_files(files: DataFrame, output: Output, strict: bool = Fals
     Nulls are filled before repeats are removed. Refused files, malformed lines and rejected rows
     are quarantined, or with ``strict`` stop the job. ``hours_t`` is high income minus low income.
     """
-    verified = manifests.verify_files(files, LAYOUT)
-    is_used = F.col("status") == manifests.OK
-    verdicts = output.replace("file_status", verified.drop("content"))
-    if strict:
-        require_none(verdicts.where(~is_used), "a file contradicts its manifest", ["file_name"])
-    loaded = _load(delimited.split_lines(verified.where(is_used)), output)
+    verified = materialize(manifests.verify_files(files, LAYOUT))
+    _write_verdicts(verified.drop("content"), output, strict)
+    return _analyse_used(_parse(delimited.split_lines(verified.where(_is_used()))), output, strict)
+
+
+def _analyse_used(parsed: DataFrame, output: Output, strict: bool) -> DataFrame:
+    verdicts, is_used = output.read("file_status"), _is_used()
+    loaded = _load(parsed, output)
     if strict:
         require_none(output.read("malformed_lines"), "a line is malformed", LINE_KEY)
     clean = cleaning.write_clean(loaded, LINE_KEY, output, strict)
@@ -138,7 +148,7 @@ def analyse_lines(lines: DataFrame, output: Output) -> DataFrame:
 
     Repeats are removed before nulls are filled. ``hours_t`` is low income minus high income.
     """
-    loaded = _load(lines, output)
+    loaded = _load(_parse(lines), output)
     deduplicated = cleaning.write_clean_dedupe_first(loaded, LINE_KEY, output, strict=False)
     clean = with_flag(deduplicated, RULES)
     evaluation = _write_reports_and_model(clean, BASIC_REPORTS, output)
@@ -160,9 +170,23 @@ def analyse_lines(lines: DataFrame, output: Output) -> DataFrame:
     return _write_summary(findings, evaluation, _BASIC_SUMMARY, output)
 
 
-def _load(lines: DataFrame, output: Output) -> DataFrame:
-    """Parse the lines once, quarantine the malformed ones, and return the typed rows."""
-    parsed = materialize(delimited.parse_lines(lines, LAYOUT))
+def _is_used() -> Column:
+    return F.col("status") == manifests.OK
+
+
+def _write_verdicts(verified: DataFrame, output: Output, strict: bool) -> DataFrame:
+    verdicts = output.replace("file_status", verified)
+    if strict:
+        require_none(verdicts.where(~_is_used()), "a file contradicts its manifest", ["file_name"])
+    return verdicts
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    return materialize(delimited.parse_lines(lines, LAYOUT))
+
+
+def _load(parsed: DataFrame, output: Output) -> DataFrame:
+    """Quarantine the malformed lines, and return the typed rows."""
     output.replace("malformed_lines", delimited.malformed(parsed, LAYOUT))
     return delimited.well_formed(parsed, LAYOUT)
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import split_and_trim
 from tallymill.operators import delimited, manifests
+from tallymill.operators.delimited import LINE_KEY, MALFORMED_COLUMNS
 from tallymill.operators.reconcile import reconcile
 from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.sizing import spread
 from tallymill.plans.census.schema import FIELDS, LAYOUT, read_files
-from tallymill.sources.deliveries import read_files_with_manifests, read_lines
+from tallymill.sources.deliveries import read_digests, read_text_files
 from tallymill.sources.outputs import Output, publishing
 
 
@@ -25,7 +26,7 @@ def file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file ``NAME`` of a folder has the size and hash in ``NAME.manifest.json``."""
-    return manifests.check_integrity(read_files_with_manifests(spark, folder))
+    return manifests.check_integrity(read_digests(spark, folder))
 
 
 def shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,14 @@ def load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def load_csv_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Write a folder's UTF-8 files of any size as a typed table, and quarantine bad lines."""
+    """Write a folder's UTF-8 files of any size as a typed table, and quarantine bad lines.
+
+    A line that is no UTF-8 is quarantined too, and ``unreadable_files`` lists what cannot be read.
+    """
     with publishing(spark, output_dir) as output:
-        return _write_lines(read_lines(spark, folder), output)
+        texts = read_text_files(spark, folder)
+        output.replace("unreadable_files", texts.unreadable)
+        return _write_lines(texts.lines, output)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +81,8 @@ def _load_trimming_last(lines: DataFrame) -> DataFrame:
 
 
 def _write_lines(lines: DataFrame, output: Output) -> DataFrame:
-    tables = {
-        "loaded": delimited.well_formed(delimited.parse_lines(lines, LAYOUT), LAYOUT),
-        "malformed_lines": delimited.find_malformed(lines, LAYOUT),
-    }
-    return output.replace_all(tables)["loaded"]
+    parsed = delimited.with_bad_fields(delimited.parse_lines(lines, LAYOUT), LAYOUT)
+    route = F.when(F.isnull("reason"), "loaded").otherwise("malformed_lines")
+    columns = {"loaded": [*LINE_KEY, *FIELDS], "malformed_lines": MALFORMED_COLUMNS}
+    output.replace_routed(parsed, route, columns)
+    return output.read("loaded")

@@ -43,15 +43,15 @@ def load_folder(
 ) -> DataFrame:
     """Load each JSON array file of a folder whole or not at all; return every file's status.
 
-    A file that is missing, undecodable or no array gets that as its status and stops no other.
+    A file that is missing, unreadable, undecodable or no array gets that status and stops no other.
     """
     with publishing(spark, output_dir) as output:
-        arrays = materialize(read_json_arrays(spark, folder, expected_files))
-        _write_unreadable(arrays, output)
-        _load_whole_files(records.records_of_arrays(arrays), output)
-        without_records = arrays.where(F.zeroifnull(F.array_size("elements")) == 0).select(
+        arrays = read_json_arrays(spark, folder, expected_files)
+        _write_unreadable(arrays.files, output)
+        _load_whole_files(records.records_of_arrays(arrays.elements), output)
+        without_records = arrays.files.where(F.col("records") == 0).select(
             "source_file",
-            F.lit(0).cast("bigint").alias("records"),
+            "records",
             F.coalesce("problem", F.lit("ok")).alias("status"),
             F.lit(None).cast("bigint").alias("first_bad_position"),
         )
@@ -90,11 +90,12 @@ def summarise_folder(
 ) -> DataFrame:
     """Write every summary of a folder of JSON array files; unreadable ones are quarantined."""
     with publishing(spark, output_dir) as output:
-        arrays = materialize(read_json_arrays(spark, folder))
-        unreadable = _write_unreadable(arrays, output)
+        arrays = read_json_arrays(spark, folder)
+        unreadable = _write_unreadable(arrays.files, output)
         if strict:
             require_none(unreadable, "a sales file cannot be read", ["source_file"])
-        return summarise_records(records.records_of_arrays(arrays), output, strict, expected)
+        raw = records.records_of_arrays(arrays.elements)
+        return summarise_records(raw, output, strict, expected)
 
 
 def summarise_records(
@@ -134,16 +135,16 @@ def validate_and_export(
 ) -> DataFrame:
     """Export valid records as CSV and rejected ones as JSON; return the CSV as read back.
 
-    No record stops the job, but a CSV that comes back with another number of rows does.
+    No record stops the job, but a CSV that comes back with another number of rows does. The folders
+    ``valid_sales`` and ``validation_errors`` hold the latest run and nothing else.
     """
     raw = records.read_records(spark, data_dir, verify=True)
     with publishing(spark, output_dir) as output:
         valid, rejected = _export(materialize(records.validate(raw)), output).first()
         logger.info("%d sales records are valid, %d rejected", valid, rejected)
-        read_back = read_valid_sales(output)
-        if (found := read_back.count()) != valid:
+        if (found := read_valid_sales(output).count()) != valid:
             raise VerificationFailed(f"{valid} sales were written, but {found} came back")
-    return read_back
+    return read_valid_sales(output)
 
 
 def read_valid_sales(output: Output) -> DataFrame:
@@ -166,15 +167,15 @@ def _export(validated: DataFrame, output: Output) -> DataFrame:
         F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("rejected")
     )
     steps = {
-        "csv": lambda: write_csv(valid, output.export_path("valid_sales")),
-        "json": lambda: write_json(rejected, output.export_path("validation_errors")),
+        "csv": lambda: write_csv(valid, output.fixed_export_path("valid_sales")),
+        "json": lambda: write_json(rejected, output.fixed_export_path("validation_errors")),
         "counts": lambda: output.replace("validation_counts", counts),
     }
     return run_together(output.spark, steps)["counts"]
 
 
-def _write_unreadable(arrays: DataFrame, output: Output) -> DataFrame:
-    return output.replace("unreadable_files", arrays.where(F.isnotnull("problem")).drop("elements"))
+def _write_unreadable(files: DataFrame, output: Output) -> DataFrame:
+    return output.replace("unreadable_files", files.where(F.isnotnull("problem")).drop("records"))
 
 
 def _load_whole_files(raw: DataFrame, output: Output) -> None:

@@ -29,9 +29,8 @@ def read_records(spark: SparkSession, data_dir: str, verify: bool = False) -> Da
     return read_table(spark, data_dir, "sales_records", RECORDS_SCHEMA, verify)
 
 
-def records_of_arrays(arrays: DataFrame) -> DataFrame:
-    """The records in the files of ``read_json_arrays``, numbered by file name and place."""
-    elements = arrays.select("source_file", F.posexplode("elements").alias("place", "body"))
+def records_of_arrays(elements: DataFrame) -> DataFrame:
+    """The elements of ``read_json_arrays`` as records, numbered by file name and place."""
     numbered = with_position(elements, [], ["source_file", "place"], "record_no")
     return numbered.select("record_no", "source_file", "body")
 

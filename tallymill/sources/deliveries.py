@@ -1,110 +1,239 @@
-"""Folders of raw files, as their senders deliver them."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+"""Folders of raw files, as their senders deliver them.
+
+Every file counts, at any depth and under any name, and is named by its path within the folder.
+Spark's own readers pass over some names and hold a whole file in one value, so here the executors
+list and stream the files through Arrow, which reads mounted folders, HDFS, S3 and GCS.
+"""
+
+import hashlib
+import io
+import itertools
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallymill.functions.logic import first_label
 from tallymill.operators.joins import join_parent
-from tallymill.operators.json_objects import syntax_error, with_document
-from tallymill.operators.reshape import with_columns_once
+from tallymill.sources import filesystem
+from tallymill.sources.json_arrays import NotAnArray, array_elements
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
 MANIFEST_SUFFIX = ".manifest.json"
+# A task reads about this many bytes, and so many of a text file at once.
+RANGE_BYTES = 32 << 20
+_CHUNK_BYTES = 1 << 20
+_ELEMENTS_PER_BATCH = 500
+
+Batches = Iterator[Mapping[str, Sequence]]
+
+
+class TextFiles(NamedTuple):
+    """``lines`` of ``(file_name, line_no, line)``, and ``(file_name, detail)`` if unreadable."""
 
+    lines: DataFrame
+    unreadable: DataFrame
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, line_no, line)`` for UTF-8 files of any size, manifests left out.
 
-    Lines end at LF. A large file is read as many splits; a line's number is its place in its split
-    plus the lines of the file's earlier splits.
+class JsonFiles(NamedTuple):
+    """``files`` of ``(source_file, problem, detail, records)``, and the sound ones' ``elements``.
+
+    An element is ``(source_file, place, body)``, with its JSON text as the body.
     """
-    text = spark.read.text(folder, lineSep="\n")
-    lines = materialize(
-        text.where(~F.col("_metadata.file_name").endswith(MANIFEST_SUFFIX)).select(
-            _file_name("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("lines"), F.max("counter").alias("last_counter")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_counter")).alias("by"))
-    return join_parent(lines, materialize(shifts), ["file_name", "split"]).select(
-        "file_name", (F.col("counter") + F.col("by")).alias("line_no"), "line"
-    )
 
+    files: DataFrame
+    elements: DataFrame
+
+
+class _Folder:
+    def __init__(self, uri: str) -> None:
+        self._system, root = fs.FileSystem.from_uri(uri)
+        self._prefix = f"{root.rstrip('/')}/"
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self._system.open_input_file(self._prefix + name)
+
+    def entries(self, name: str, recursive: bool) -> Mapping[str, Sequence]:
+        """The names and sizes below a subfolder; a folder's size is null."""
+        found = self._system.get_file_info(fs.FileSelector(self._prefix + name, False, recursive))
+        return {
+            "file_name": [entry.path.removeprefix(self._prefix) for entry in found],
+            "size": [entry.size for entry in found],
+        }
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, size)`` for all files in a folder, whose subfolders are listed side by side."""
+
+    def list_top(files: _Folder) -> Batches:
+        yield files.entries("", recursive=False)
+
+    def list_below(files: _Folder, file_name: str) -> Batches:
+        yield files.entries(file_name, recursive=True)
+
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    schema = "file_name string, size bigint"
+    top = materialize(_for_each(spark.range(0, 1, 1, 1), [], folder, list_top, schema))
+    subfolders = top.where(F.isnull("size"))
+    if subfolders.isEmpty():
+        return top
+    below = _for_each(_dealt(subfolders), ["file_name"], folder, list_below, schema)
+    return materialize(top.union(below).where(F.isnotnull("size")))
 
-def read_files_with_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, content, manifest)``, pairing each ``NAME`` with ``NAME.manifest.json``.
 
-    Whichever of the two is absent is null. A file is one value, which Spark limits to 2 GB.
+def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
+    """The lines of files of any size, manifests left out. A line keeps its bytes, UTF-8 or not.
+
+    Lines end at LF. A file is read in ranges of bytes, and a first pass counts the line feeds of
+    each range so that its lines can be numbered. A file that cannot be read gives no line at all.
     """
-    name = F.col("file_name")
-    contents = _read_whole_files(spark, folder, "*").where(~name.endswith(MANIFEST_SUFFIX))
-    manifests = materialize(
-        _read_whole_files(spark, folder, f"*{MANIFEST_SUFFIX}").select(
-            F.left(name, F.length(name) - len(MANIFEST_SUFFIX)).alias("file_name"),
-            F.col("content").alias("manifest"),
-        )
+
+    def count(files: _Folder, file_name: str, start: int, size: int) -> Batches:
+        row = {"file_name": file_name, "start": start, "size": size, "feeds": 0, "detail": None}
+        try:
+            with files.open(file_name) as source:
+                row["feeds"] = source.read_at(size or 1, start).count(b"\n")
+        except OSError as error:
+            row["detail"] = str(error)
+        yield _one_row(row)
+
+    def read(files: _Folder, file_name: str, start: int, size: int, before: int) -> Batches:
+        # A range has the lines that begin after its line feeds; the first has the first line too.
+        with files.open(file_name) as source:
+            source.seek(start)
+            data = source.read(size)
+            lines = data.split(b"\n")[1:] if start else data.removeprefix(BOM_UTF8).split(b"\n")
+            while lines and (more := source.read(_CHUNK_BYTES)):
+                rest, feed, _ = more.partition(b"\n")
+                lines[-1] += rest
+                if feed:
+                    break
+            else:
+                lines = lines[:-1] if lines[-1:] == [b""] else lines
+        first = before + 2 if start else 1
+        numbers = range(first, first + len(lines))
+        yield {"file_name": [file_name] * len(lines), "line_no": numbers, "line": lines}
+
+    texts = list_files(spark, folder).where(~F.col("file_name").endswith(MANIFEST_SUFFIX))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(RANGE_BYTES))
+    ranges = texts.withColumn("start", F.explode(starts)).withColumn(
+        "size", F.least(F.col("size") - F.col("start"), F.lit(RANGE_BYTES))
     )
-    # A full outer join would shuffle the contents even where the manifests fit a broadcast.
-    arrived = contents.join(manifests, "file_name", "left")
-    missing = manifests.join(contents.select("file_name"), "file_name", "left_anti")
-    return arrived.unionByName(missing, allowMissingColumns=True)
+    schema = "file_name string, start bigint, size bigint, feeds bigint, detail string"
+    counted = materialize(_for_each(_dealt(ranges), ranges.columns, folder, count, schema))
+
+    of_file = Window.partitionBy("file_name")
+    before = F.sum("feeds").over(of_file.orderBy("start")) - F.col("feeds")
+    placed = counted.withColumns({"before": before, "detail": F.min("detail").over(of_file)})
+    readable = _dealt(placed.where(F.isnull("detail")), like=counted)
+    schema = "file_name string, line_no bigint, line binary"
+    lines = _for_each(readable, [*ranges.columns, "before"], folder, read, schema)
+    unreadable = counted.groupBy("file_name").agg(F.min("detail").alias("detail")).dropna()
+    return TextFiles(lines.withColumn("line", F.col("line").cast("string")), unreadable)
+
+
+def read_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, actual_size, actual_sha256, unreadable, manifest)`` for files of any size.
+
+    ``NAME`` is paired with ``NAME.manifest.json``. Whichever is absent or unreadable gives nulls.
+    """
+
+    def digest(files: _Folder, file_name: str) -> Batches:
+        row = dict.fromkeys(["actual_size", "actual_sha256", "unreadable", "manifest"])
+        is_manifest = file_name.endswith(MANIFEST_SUFFIX)
+        try:
+            with files.open(file_name) as source:
+                if is_manifest:
+                    row["manifest"] = source.read()
+                else:
+                    hashed = hashlib.sha256()
+                    while chunk := source.read(_CHUNK_BYTES):
+                        hashed.update(chunk)
+                    row |= {"actual_size": source.tell(), "actual_sha256": hashed.hexdigest()}
+        except OSError:
+            row["unreadable"] = not is_manifest
+        yield _one_row(row | {"file_name": file_name.removesuffix(MANIFEST_SUFFIX)})
+
+    schema = "actual_size bigint, actual_sha256 string, unreadable boolean, manifest binary"
+    listed = _dealt(list_files(spark, folder))
+    halves = _for_each(listed, ["file_name"], folder, digest, f"file_name string, {schema}")
+    paired = halves.groupBy("file_name").agg(*(F.max(c).alias(c) for c in halves.columns[1:]))
+    return paired.withColumn("manifest", F.try_validate_utf8(F.col("manifest").cast("string")))
 
 
 def read_json_arrays(
     spark: SparkSession, folder: str, expected_files: Sequence[str] = ()
-) -> DataFrame:
-    """``(source_file, problem, detail, elements)`` for the ``*.json`` files of a folder.
+) -> JsonFiles:
+    """The elements of the ``*.json`` files of a folder, whose arrays may have any size.
 
-    ``elements`` holds the JSON text of each element of the file's array. It is null if there is a
-    ``problem``: ``undecodable`` (not UTF-8), ``bad_json`` (``detail`` says where), ``not_array``,
-    or ``missing`` for one of the ``expected_files``. An array is parsed as one value, which Spark
-    limits to 128 MB, so large deliveries should come as many files.
+    A file gives no element if it has a ``problem``: ``unreadable``, ``undecodable`` (not UTF-8),
+    ``bad_json`` (``detail`` says where), ``not_array``, or ``missing`` for one of the
+    ``expected_files``.
     """
-    texts = _read_whole_files(spark, folder, "*.json").select(
-        F.col("file_name").alias("source_file"), F.try_validate_utf8("content").alias("text")
-    )
-    parsed = with_document(texts, "text", "document").withColumn(
-        "values", F.try_variant_get("document", "$", "array<variant>")
-    )
-    problem = first_label(
-        {
-            "undecodable": F.isnull("text"),
-            "bad_json": F.isnull("document"),
-            "not_array": F.isnull("values"),
-        }
-    )
-    elements = F.transform("values", lambda value: F.to_json(value))
-    arrived = with_columns_once(parsed, {"problem": problem, "elements": elements})
-    expected = literal_table(spark, [(name,) for name in expected_files], "source_file string")
-    missing = expected.join(texts.select("source_file"), "source_file", "left_anti")
-    detail = syntax_error(F.when(F.col("problem") == "bad_json", F.col("text")))
-    return arrived.select("source_file", "problem", detail.alias("detail"), "elements").unionByName(
-        missing.withColumn("problem", F.lit("missing")), allowMissingColumns=True
+
+    def cut(files: _Folder, file_name: str) -> Batches:
+        # After the elements comes one row without a body, whose place is their number.
+        outcome, count = {"source_file": file_name, "problem": None, "detail": None}, 0
+        try:
+            with io.TextIOWrapper(files.open(file_name), "utf-8", newline="") as text:
+                elements = array_elements(text)
+                while bodies := list(itertools.islice(elements, _ELEMENTS_PER_BATCH)):
+                    repeated = {name: [value] * len(bodies) for name, value in outcome.items()}
+                    yield repeated | {"place": range(count, count + len(bodies)), "body": bodies}
+                    count += len(bodies)
+        except NotAnArray:
+            outcome["problem"] = "not_array"
+        except OSError as error:
+            outcome |= {"problem": "unreadable", "detail": str(error)}
+        except UnicodeDecodeError as error:
+            outcome |= {"problem": "undecodable", "detail": error.reason}
+        except (ValueError, RecursionError) as error:
+            outcome |= {"problem": "bad_json", "detail": str(error)}
+        yield _one_row(outcome | {"place": 0 if outcome["problem"] else count, "body": None})
+
+    listed = list_files(spark, folder).where(F.lower("file_name").endswith(".json"))
+    schema = "source_file string, problem string, detail string, place bigint, body string"
+    rows = materialize(_for_each(_dealt(listed), ["file_name"], folder, cut, schema))
+    arrived = rows.where(F.isnull("body")).drop("body").withColumnRenamed("place", "records")
+    expected = [(name, "missing", None, 0) for name in expected_files]
+    missing = literal_table(spark, expected, arrived.schema.toDDL()).join(
+        listed.select(F.col("file_name").alias("source_file")), "source_file", "left_anti"
     )
+    files = materialize(arrived.union(missing))
+    elements = rows.where(F.isnotnull("body")).select("source_file", "place", "body")
+    refused = files.where(F.isnotnull("problem"))
+    return JsonFiles(files, join_parent(elements, refused, ["source_file"], "left_anti"))
 
 
-def _read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(file_name, content)``, where ``content`` keeps the file's bytes even if they are no UTF-8.
+def _dealt(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share rows among as many tasks as their ``size`` calls for, or that of a ``like`` table."""
+    count, size = (rows if like is None else like).agg(F.count("*"), F.sum("size")).first()
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // RANGE_BYTES)
+    return rows.repartition(max(1, min(count, wanted)))
 
-    Spark lists files of zero bytes but gives them no row, so they are added from its listing.
-    """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    filled = files.select(_file_name("_metadata.file_path"), F.col("content").cast("string"))
-    listed = literal_table(spark, [(path,) for path in files.inputFiles()], "path string")
-    empty = listed.select(_file_name("path")).join(filled.select("file_name"), "file_name", "anti")
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
+
+def _for_each(
+    rows: DataFrame, columns: Sequence[str], folder: str, work: Callable[..., Batches], schema: str
+) -> DataFrame:
+    """What ``work`` yields on the executors, given the folder and these columns of each row."""
+    uri = filesystem.absolute_uri(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _Folder(uri)
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            for made in work(files, **{name: row[name] for name in columns}):
+                yield pa.RecordBatch.from_pydict(made, layout)
+
+    return rows.mapInArrow(run, schema)
 
 
-def _file_name(uri: str) -> Column:
-    # In a URI, unlike in the forms that ``url_decode`` is made for, a plus sign stands for itself.
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+def _one_row(row: Mapping[str, object]) -> Mapping[str, Sequence]:
+    return {name: [value] for name, value in row.items()}

@@ -27,7 +27,7 @@ def start_ingest(
     """
 
     def ingest(files: DataFrame, output: Output) -> None:
-        verified = manifests.verify_files(spread(files, "file_name"), LAYOUT)
+        verified = materialize(manifests.verify_files(spread(files, "file_name"), LAYOUT))
         is_used = F.col("status") == manifests.OK
         lines = delimited.split_lines(verified.where(is_used))
         parsed = materialize(delimited.parse_lines(lines, LAYOUT))

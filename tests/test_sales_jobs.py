@@ -27,8 +27,8 @@ def write_sales(spark, folder, sales):
 
 
 def exported_lines(output, name):
-    (folder,) = output.paths(name)
-    return [line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines()]
+    parts = Path(output.root, name).rglob("part-*")
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_validation_exports_csv_and_json_and_a_rerun_replaces_both(spark, tmp_path):
@@ -142,3 +142,9 @@ class TestFolders:
         assert rows_of(unreadable) == [("d.json", "not_array", None)]
         with pytest.raises(RuleViolation, match="d.json"):
             jobs.summarise_folder(spark, folder, strict=True)
+
+    def test_an_array_over_128_megabytes_loads_whole(self, spark, tmp_path):
+        body = json.dumps(sale() | {"memo": "x" * 10_000})
+        (tmp_path / "large.json").write_text(f"[{','.join([body] * 14_000)}]")
+        status = jobs.load_folder(spark, str(tmp_path))
+        assert rows_of(status) == [("large.json", 14_000, "ok", None)]

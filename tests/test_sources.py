@@ -1,6 +1,7 @@
 """Reading raw folders, writing exports and publishing outputs. All file contents are made up."""
 
 import hashlib
+import io
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,20 +12,20 @@ import pytest
 from tallymill.errors import ConcurrentPublish, SchemaMismatch
 from tallymill.plans.census import files
 from tallymill.session import run_together
-from tallymill.sources import scratch
-from tallymill.sources.deliveries import read_json_arrays, read_lines
+from tallymill.sources import deliveries, json_arrays, outputs, scratch
+from tallymill.sources.deliveries import read_json_arrays, read_text_files
 from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.tables import literal_table, read_csv, read_table, write_csv
-from tests.support import by_key, rows_of, settings, write_table
+from tests.support import by_key, rows_of, write_table
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, monkeypatch):
     lines = ["" if number % 7 == 0 else f"line {number}\r" for number in range(1, 3000)]
     (tmp_path / "a b+c%.csv").write_bytes("\n".join(lines).encode())
     (tmp_path / "가.csv").write_text("only\n")
     (tmp_path / "가.csv.manifest.json").write_text("{}")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        found = rows_of(read_lines(spark, str(tmp_path)))
+    monkeypatch.setattr(deliveries, "RANGE_BYTES", 9)
+    found = rows_of(read_text_files(spark, str(tmp_path)).lines)
     expected = [("a b+c%.csv", number, line) for number, line in enumerate(lines, start=1)]
     assert found == [*expected, ("가.csv", 1, "only")]
 
@@ -63,9 +64,8 @@ def test_one_bad_json_file_stops_no_other(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    arrays = by_key(
-        read_json_arrays(spark, str(tmp_path), ["good.json", "lost.json"]), "source_file"
-    )
+    delivered = read_json_arrays(spark, str(tmp_path), ["good.json", "lost.json"])
+    arrays = by_key(delivered.files, "source_file")
     assert {name: row.problem for name, row in arrays.items()} == {
         "good.json": None,
         "none.json": None,
@@ -77,7 +77,64 @@ def test_one_bad_json_file_stops_no_other(spark, tmp_path):
         "lost.json": "missing",
     }
     assert "line 1 column 11" in arrays["cut.json"].detail
-    assert [json.loads(body) for body in arrays["good.json"].elements] == [{"a": "가"}, None, 1.5]
+    bodies = [json.loads(body) for _, _, body in rows_of(delivered.elements)]
+    assert bodies == [{"a": "가"}, None, 1.5]
+
+
+@pytest.mark.parametrize("read_ahead", [1, 2, 7, 1000])
+def test_an_array_is_cut_alike_wherever_the_reads_end(monkeypatch, read_ahead):
+    monkeypatch.setattr(json_arrays, "READ_AHEAD", read_ahead)
+    bodies = ['{"a": "],\\"[ and a longer text"}', "-12345.5e+10", "[[], {}]", "false"] * 9
+    text = " [\n" + " ,\n ".join(bodies) + "]\n"
+    assert list(json_arrays.array_elements(io.StringIO(text))) == bodies
+    for broken in (text[:-2], text + "1", text[:200] + "\0" + text[200:]):
+        with pytest.raises(json.JSONDecodeError) as expected:
+            json.loads(broken)
+        place = f"line {expected.value.lineno} column {expected.value.colno}$"
+        with pytest.raises(ValueError, match=place):
+            list(json_arrays.array_elements(io.StringIO(broken)))
+
+
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path):
+    line = "1,서울,1,a,1,a,a,a,a,a,1,1,1,a,a\n"
+    names = [".hidden", "_b.csv", "day=1/a.csv", "day=2/a.csv", "late/deep/c.csv"]
+    folder, output_dir = tmp_path / "in 가", str(tmp_path / "out")
+    for blank_lines, name in enumerate(names):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(("\n" * blank_lines + line).encode())
+    (folder / "day=1/a.csv.manifest.json").write_text(
+        '{"size_bytes": 0, "sha256": "", "expected_rows": 1, "expected_columns": 15}'
+    )
+    (folder / "korean.csv").write_bytes(line.encode("cp949"))
+    # On Linux, reading the start of a process's memory fails whatever the user's rights.
+    (folder / "locked.json").symlink_to("/proc/self/mem")
+
+    loaded = files.load_csv_folder(spark, str(folder), output_dir)
+    assert rows_of(loaded, "file_name", "line_no", "workclass") == [
+        (name, line_no, "서울") for line_no, name in enumerate(names, start=1)
+    ]
+    output = Output(spark, output_dir)
+    malformed = rows_of(output.read("malformed_lines"), "file_name", "line_no", "reason")
+    assert malformed == [("korean.csv", 1, "undecodable")]
+    assert rows_of(output.read("unreadable_files"), "file_name") == [("locked.json",)]
+    assert dict(rows_of(files.folder_integrity(spark, str(folder)), "file_name", "status")) == {
+        **dict.fromkeys([*names, "korean.csv"], "bad_manifest"),
+        "day=1/a.csv": "size_mismatch",
+        "locked.json": "unreadable",
+    }
+    assert rows_of(read_json_arrays(spark, str(folder)).files, "source_file", "problem") == [
+        ("day=1/a.csv.manifest.json", "not_array"),
+        ("locked.json", "unreadable"),
+    ]
+
+
+def test_a_file_over_two_gigabytes_is_hashed(spark, tmp_path):
+    with (tmp_path / "zeros").open("wb") as sparse:
+        sparse.truncate(2**31)
+    found = files.folder_integrity(spark, str(tmp_path))
+    assert rows_of(found, "actual_size", "actual_sha256") == [
+        (2**31, "a7c744c13cc101ed66c29f672f92455547889cc586ce6d44fe76ae824958ea51")
+    ]
 
 
 def test_every_text_survives_csv(spark, tmp_path):
@@ -121,6 +178,16 @@ class TestOutput:
             run.publish()
         assert (run.read("log").count(), run.read("latest").count()) == (5, 3)
 
+    def test_many_appends_are_compacted(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(outputs, "COMPACTED_FOLDERS", 3)
+        for number in range(11):
+            with publishing(spark, str(tmp_path)) as run:
+                run.append("log", spark.range(number, number + 1, 1, 1))
+                run.compact()
+        latest = Output(spark, str(tmp_path))
+        assert len(latest.paths("log")) == 3
+        assert rows_of(latest.read("log")) == [(number,) for number in range(11)]
+
     def test_appended_rows_must_have_the_schema_of_their_table(self, spark):
         run = Output(spark)
         run.append("a", spark.range(1))

@@ -48,15 +48,21 @@ def held_out_sizes(sizes: ClassSizes, test_share: Fraction) -> ClassSizes:
 
 
 def stratified_split(
-    rows: DataFrame, label: str, key: Sequence[str], test_share: Fraction, seed: int
+    rows: DataFrame,
+    label: str,
+    key: Sequence[str],
+    test_share: Fraction,
+    seed: int,
+    sizes: ClassSizes | None = None,
 ) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``held_out_sizes`` rows of each class, else ``train``.
 
     Each row draws a hash of its unique ``key`` and the seed, and the lowest draws of a class are
     held out, so the split does not depend on how the rows are stored. The rows are scanned but
-    never sorted or shuffled: only the last draw that is held out has to be found.
+    never sorted or shuffled: only the last draw that is held out has to be found. The classes'
+    ``sizes`` are counted unless they are given.
     """
-    sizes = class_sizes(rows, label)
+    sizes = sizes or class_sizes(rows, label)
     drawn = rows.withColumn("_ticket", F.struct(row_hash(key, seed).alias("draw"), *key))
     quotas = held_out_sizes(sizes, test_share)
     last_tickets = _nth_tickets(drawn, label, quotas, largest_class=max(sizes.values()))

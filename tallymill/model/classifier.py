@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.logic import sum_of
-from tallymill.model.classes import balanced_weights, class_sizes, per_class
-from tallymill.model.features import LEVELS_SCHEMA, FeatureSpace, Scaling, learn_features
+from tallymill.model.classes import ClassSizes, balanced_weights, class_sizes, per_class
+from tallymill.model.features import LEVELS_SCHEMA, FeatureSpace, Levels, Scaling, learn_features
 from tallymill.model.logistic import MAX_ITERATIONS, FitReport, fit_logistic
 from tallymill.operators.guards import require_columns
 from tallymill.operators.ranking import top
@@ -28,7 +28,7 @@ _SAVED_LEVELS = f"{LEVELS_SCHEMA}, coefficient double"
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model. The table ``space.levels`` also holds each level's ``coefficient``."""
+    """A fitted model. ``space.levels`` also holds each level's ``coefficient``."""
 
     space: FeatureSpace
     slopes: Mapping[str, float]
@@ -53,7 +53,7 @@ class Classifier:
 
     def coefficients(self) -> DataFrame:
         """One row per ``numeric__FIELD`` and ``categorical__FIELD_LEVEL``, and the intercept."""
-        levels = self.space.levels
+        levels = self.space.levels.all
         named = [(f"numeric__{name}", slope) for name, slope in self.slopes.items()]
         fixed = literal_table(
             levels.sparkSession,
@@ -72,7 +72,7 @@ class Classifier:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder: ``levels`` as Parquet, then ``model.json``."""
-        self.space.levels.write.parquet(f"{folder}/levels")
+        Levels.write(self.space.levels.all, list(self.space.category_fills), f"{folder}/levels")
         description = {
             "model_type": MODEL_TYPE,
             "scalings": {name: asdict(scaling) for name, scaling in self.space.scalings.items()},
@@ -82,7 +82,7 @@ class Classifier:
             "intercept": self.intercept,
             "fit": asdict(self.fit),
         }
-        spark = self.space.levels.sparkSession
+        spark = self.space.levels.all.sparkSession
         filesystem.create_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
     @classmethod
@@ -92,7 +92,7 @@ class Classifier:
         space = FeatureSpace(
             scalings={name: Scaling(**figures) for name, figures in saved["scalings"].items()},
             category_fills=saved["category_fills"],
-            levels=spark.read.schema(_SAVED_LEVELS).parquet(f"{folder}/levels"),
+            levels=Levels.read(spark, f"{folder}/levels", saved["category_fills"], _SAVED_LEVELS),
             size=saved["vector_size"],
         )
         return cls(space, saved["slopes"], saved["intercept"], FitReport(**saved["fit"]))
@@ -104,13 +104,15 @@ def train_classifier(
     categorical: Sequence[str],
     label: str,
     max_iterations: int = MAX_ITERATIONS,
+    sizes: ClassSizes | None = None,
 ) -> Classifier:
     """Learn preparation and coefficients from ``training``, which is scanned several times.
 
     Both classes of the 0/1 ``label`` must occur, and they weigh the same however rare one is.
+    Their ``sizes`` are counted unless they are given.
     """
     require_columns(training, [*numeric, *categorical, label])
-    weight = per_class(label, balanced_weights(class_sizes(training, label)))
+    weight = per_class(label, balanced_weights(sizes or class_sizes(training, label)))
     space = learn_features(training, numeric, categorical)
     design = space.encode(training).select(
         F.col(label).alias("label"), weight.alias("weight"), *space.z_columns, *space.slot_columns
@@ -120,8 +122,9 @@ def train_classifier(
     by_slot = training.sparkSession.createDataFrame(
         pa.table({"slot": np.arange(space.size, dtype=np.int32), "coefficient": solution[:-1]})
     )
+    levels = Levels.write(space.levels.all.join(by_slot, "slot"), categorical)
     return Classifier(
-        space=replace(space, levels=materialize(space.levels.join(by_slot, "slot"))),
+        space=replace(space, levels=levels),
         slopes=dict(zip(numeric, solution[: len(numeric)].tolist(), strict=True)),
         intercept=float(solution[-1]),
         fit=report,

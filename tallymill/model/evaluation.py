@@ -15,7 +15,19 @@ from tallymill.operators.reshape import as_rows
 _CLASSES = (0, 1)
 
 
-def confusion_matrix(scored: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+def confusion_counts(scored: DataFrame, label: str) -> DataFrame:
+    """One row of the four ``counts`` from which the reports below are made."""
+    return scored.agg(
+        *(
+            F.count_if((F.col(label) == actual) & (F.col("prediction") == predicted)).alias(
+                f"is_{actual}_said_{predicted}"
+            )
+            for actual, predicted in product(_CLASSES, _CLASSES)
+        )
+    )
+
+
+def confusion_matrix(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Four rows, zeros included: ``actual`` and ``predicted`` class by name, and their rows."""
     cells = (
         {
@@ -26,10 +38,10 @@ def confusion_matrix(scored: DataFrame, label: str, names: Sequence[str]) -> Dat
         }
         for actual, predicted in product(_CLASSES, _CLASSES)
     )
-    return _confusion_counts(scored, label).select(as_rows(cells))
+    return counts.select(as_rows(cells))
 
 
-def class_report(scored: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+def class_report(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support per class, and their plain and support-weighted means."""
     scores = [_scores(value) for value in _CLASSES]
     supports = [_support(value) for value in _CLASSES]
@@ -46,13 +58,13 @@ def class_report(scored: DataFrame, label: str, names: Sequence[str]) -> DataFra
 
     lines = [{"label": names[at], **scores[at], "support": supports[at]} for at in _CLASSES]
     lines += [mean("macro avg", [F.lit(1), F.lit(1)]), mean("weighted avg", supports)]
-    return _confusion_counts(scored, label).select(as_rows(lines))
+    return counts.select(as_rows(lines))
 
 
-def headline_metrics(scored: DataFrame, label: str) -> DataFrame:
+def headline_metrics(counts: DataFrame, scored: DataFrame, label: str) -> DataFrame:
     """One row: accuracy, the positive class's precision, recall and F1, and the exact ROC AUC."""
     accuracy = ratio_or_zero(_cell(0, 0) + _cell(1, 1), _support(0) + _support(1))
-    return _confusion_counts(scored, label).select(
+    return counts.select(
         accuracy.alias("accuracy"),
         *(score.alias(name) for name, score in _scores(1).items()),
         roc_auc(scored, ["probability"], label).select("roc_auc").scalar().alias("roc_auc"),
@@ -81,17 +93,6 @@ def roc_auc(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     return for_every_column(areas, scores).fillna(0, ["positives", "negatives"])
 
 
-def _confusion_counts(scored: DataFrame, label: str) -> DataFrame:
-    return scored.agg(
-        *(
-            F.count_if((F.col(label) == actual) & (F.col("prediction") == predicted)).alias(
-                f"is_{actual}_said_{predicted}"
-            )
-            for actual, predicted in product(_CLASSES, _CLASSES)
-        )
-    )
-
-
 def _cell(actual: int, predicted: int) -> Column:
     return F.col(f"is_{actual}_said_{predicted}")
 

@@ -8,7 +8,7 @@ levels here remain a table.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import InsufficientData
@@ -19,7 +19,7 @@ from tallymill.operators.profile import for_every_column, most_frequent_value, v
 from tallymill.operators.ranking import with_position
 from tallymill.operators.reshape import stack_labelled
 from tallymill.session import run_together
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, table_path
 from tallymill.sources.tables import literal_table
 
 LEVELS_SCHEMA = "field string, level string, slot int"
@@ -41,15 +41,41 @@ class Scaling:
 
 
 @dataclass(frozen=True)
-class FeatureSpace:
-    """The layout of a feature vector: a slot per numeric field, then one per category level.
+class Levels:
+    """A row ``(field, level, slot)`` for each level seen in training: ``all``, and ``by_field``.
 
-    ``levels`` has a row ``(field, level, slot)`` for each level seen in training.
+    Each field has a folder of its own. Spark therefore sizes each lookup by itself, and one field
+    with millions of levels does not keep the others from being broadcast.
     """
 
+    all: DataFrame
+    by_field: Mapping[str, DataFrame]
+
+    @classmethod
+    def write(cls, levels: DataFrame, fields: Sequence[str], folder: str | None = None) -> "Levels":
+        """Store levels in a new folder, by default as an intermediate table."""
+        spark = levels.sparkSession
+        folder = folder or table_path(spark)
+        number = F.array_position(F.lit(list(fields)).cast("array<string>"), F.col("field"))
+        levels.withColumn("field_no", number).write.partitionBy("field_no").parquet(folder)
+        return cls.read(spark, folder, fields, levels.schema.toDDL())
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, fields: Sequence[str], schema: str) -> "Levels":
+        """Read what ``write`` stored."""
+        reader = spark.read.schema(schema)
+        paths = {name: f"{folder}/field_no={at}" for at, name in enumerate(fields, start=1)}
+        by_field = {name: reader.parquet(path) for name, path in paths.items()}
+        return cls(reader.parquet(folder).drop("field_no"), by_field)
+
+
+@dataclass(frozen=True)
+class FeatureSpace:
+    """The layout of a feature vector: a slot per numeric field, then one per category level."""
+
     scalings: Mapping[str, Scaling]
     category_fills: Mapping[str, str]
-    levels: DataFrame
+    levels: Levels
     size: int
 
     @property
@@ -71,12 +97,13 @@ class FeatureSpace:
         numbers = [scaling.standardise(F.col(name)) for name, scaling in self.scalings.items()]
         encoded = rows.withColumns(dict(zip(self.z_columns, numbers, strict=True)))
         for name, fill in self.category_fills.items():
-            known = self.levels.where(F.col("field") == name).select(
+            known = self.levels.by_field[name].select(
                 F.col("level").alias("_level"),
                 F.col(level_attribute).alias(f"{level_attribute}_{name}"),
             )
-            filled = encoded.withColumn("_level", F.coalesce(name, F.lit(fill)))
-            encoded = join_parent(filled, known, ["_level"], "left").drop("_level")
+            level = F.coalesce(name, F.lit(fill))
+            filled, origin = encoded.withColumn("_level", level), rows.select(level.alias("_level"))
+            encoded = join_parent(filled, known, ["_level"], "left", origin).drop("_level")
         return encoded
 
 
@@ -165,10 +192,10 @@ def _learn_scalings(training: DataFrame, fields: Sequence[str]) -> dict[str, Sca
 
 def _learn_levels(
     training: DataFrame, fields: Sequence[str], first_slot: int
-) -> tuple[dict[str, str], DataFrame, int]:
+) -> tuple[dict[str, str], Levels, int]:
     """Each field's most frequent level, the table of all levels, and its number of rows."""
     if not fields:
-        return {}, literal_table(training.sparkSession, [], LEVELS_SCHEMA), 0
+        return {}, Levels.write(literal_table(training.sparkSession, [], LEVELS_SCHEMA), []), 0
     counts = materialize(value_counts(training, fields).where(F.isnotnull("value")))
     per_field = counts.groupBy("column_name").agg(most_frequent_value(), F.count("*")).collect()
     field_order = F.array_position(F.lit(list(fields)), F.col("column_name"))
@@ -178,4 +205,4 @@ def _learn_levels(
         (F.col("position") + (first_slot - 1)).cast("int").alias("slot"),
     )
     fills = {name: mode for name, mode, _ in per_field}
-    return fills, materialize(levels), sum(level_count for _, _, level_count in per_field)
+    return fills, Levels.write(levels, fields), sum(count for _, _, count in per_field)

@@ -1,37 +1,40 @@
-"""Weighted logistic regression with a ridge penalty.
+"""Weighted logistic regression with a ridge penalty, by preconditioned Newton-CG.
 
 The objective is the weighted sum of log losses plus half the squared coefficients, the intercept
 excepted. What a fit costs is its number of passes over the rows. One-hot columns are collinear,
-which takes a gradient method hundreds of passes; Newton's method needs about ten. Its matrix grows
-with the square of the slots, so wide feature spaces go to Spark ML's L-BFGS instead.
+which takes a gradient method hundreds of passes; Newton's method needs about eight steps.
+
+A step is solved by conjugate gradients, so the Hessian is never formed and memory is linear in
+the number of slots. The preconditioner is the Hessian's block for the busiest slots and its
+diagonal elsewhere. Only the product with what that leaves out takes a further pass.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.model.features import FeatureSpace
 
 logger = logging.getLogger(__name__)
 
+SOLVER = "newton-cg"
 MAX_ITERATIONS = 1000
-# At this width the Hessian, which every task holds once, takes 128 MB.
-MAX_NEWTON_SLOTS = 4000
-# Newton's method converges quadratically: after a step this small, about its square is left.
-_STEP_TOLERANCE = 1e-3
-# The objective is a floating-point sum; a rise below this share of it is noise, not an overshoot.
-_OBJECTIVE_NOISE = 1e-12
-
-Batches = Iterator[pa.RecordBatch]
+# The width of the preconditioner's dense block, which every task holds once.
+BLOCK_SLOTS = 512
+# A fit has converged if its gradient is no longer than this. The penalty curves the objective by
+# one, so the coefficients are then about as close to the minimum, or closer.
+GRADIENT_TOLERANCE = 1e-3
+# The objective and its gradient are floating-point sums, with noise below this share of the former.
+_NOISE = 1e-13
+# A step is solved until its residual is this share of the gradient, or for so many products.
+_STEP_RESIDUAL = 0.01
+_MAX_PRODUCTS = 100
 
 
 @dataclass(frozen=True)
@@ -43,115 +46,134 @@ class FitReport:
     converged: bool
 
 
+class _Rows(NamedTuple):
+    """A batch of rows: their vectors as (slots, values) entries in rising slot order, the
+    intercept last, and each row's loss with its first and second derivative by the margin.
+    """
+
+    entries: list[tuple[np.ndarray, np.ndarray | float]]
+    loss: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
 def fit_logistic(
     design: DataFrame, space: FeatureSpace, max_iterations: int = MAX_ITERATIONS
 ) -> tuple[np.ndarray, FitReport]:
     """The coefficients by slot, followed by the intercept.
 
     ``design`` has the columns ``label`` (0 or 1) and ``weight``, and those that ``space.encode``
-    adds. It is read once per iteration, so it should be a written table.
+    adds. It is read many times, so it should be a written table.
     """
-    solve = _newton if space.size <= MAX_NEWTON_SLOTS else _quasi_newton
-    coefficients, report = solve(design, space, max_iterations)
-    if report.converged:
-        logger.info("%s converged after %d iterations", report.solver, report.iterations)
-    else:
-        logger.warning("%s stopped unconverged at %d iterations", report.solver, report.iterations)
-    return coefficients, report
-
-
-def _newton(
-    design: DataFrame, space: FeatureSpace, max_iterations: int
-) -> tuple[np.ndarray, FitReport]:
-    penalised = np.append(np.ones(space.size), 0.0)
     best, best_objective = np.zeros(space.size + 1), math.inf
-    step = np.zeros_like(best)
+    step, busyness = np.zeros_like(best), np.append(np.zeros(space.size), 1.0)
     for iteration in range(1, max_iterations + 1):
-        trial = best + step
-        loss, gradient, hessian = _derivatives(design, space, trial)
-        objective = loss + 0.5 * penalised @ trial**2
-        if objective > best_objective * (1 + _OBJECTIVE_NOISE):
+        here = _Expansion(design, space, best + step, busyness)
+        if here.objective > best_objective * (1 + _NOISE):
             step /= 2
             continue
-        best, best_objective = trial, objective
-        step = -np.linalg.solve(hessian + np.diag(penalised), gradient + penalised * trial)
-        if np.abs(step).max() < _STEP_TOLERANCE:
-            return best + step, FitReport("newton", iteration, converged=True)
-    return best, FitReport("newton", max_iterations, converged=False)
-
-
-def _derivatives(
-    design: DataFrame, space: FeatureSpace, coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss with its gradient and Hessian. Tasks sum their rows, and Spark sums the tasks."""
-    width = len(coefficients)
-    cells = (
-        design.select("label", "weight", *space.z_columns, *space.slot_columns)
-        .mapInArrow(_task_sums(coefficients, len(space.z_columns)), "cell bigint, part double")
-        .groupBy("cell")
-        .agg(F.sum("part").alias("total"))
-        .toArrow()
+        best, best_objective, busyness = best + step, here.objective, here.diagonal
+        step = here.newton_step()
+        if np.linalg.norm(here.gradient) <= max(GRADIENT_TOLERANCE, _NOISE * here.objective):
+            logger.info("%s converged after %d iterations", SOLVER, iteration)
+            return best + step, FitReport(SOLVER, iteration, converged=True)
+    logger.warning("%s stopped unconverged at %d iterations", SOLVER, max_iterations)
+    return best, FitReport(SOLVER, max_iterations, converged=False)
+
+
+class _Expansion:
+    """The objective around a point: its value, gradient and preconditioner, from one pass."""
+
+    def __init__(
+        self, design: DataFrame, space: FeatureSpace, point: np.ndarray, busyness: np.ndarray
+    ) -> None:
+        self._design, self._space, self._point = design, space, point
+        self._busy = np.sort(np.argsort(-busyness, kind="stable")[:BLOCK_SLOTS])
+        width, size = len(point), len(self._busy)
+        # Slots outside the block share one more row and column of it, which are then dropped.
+        place = np.full(width, size)
+        place[self._busy] = np.arange(size)
+
+        def add(rows: _Rows, sums: np.ndarray) -> None:
+            loss, gradient, diagonal, upper = np.split(sums, [1, 1 + width, 1 + 2 * width])
+            loss += rows.loss.sum()
+            placed = [(place[slots], values) for slots, values in rows.entries]
+            for at, (slots, values) in enumerate(rows.entries):
+                row_starts, scaled = placed[at][0] * (size + 1), rows.curvature * values
+                np.add.at(gradient, slots, rows.slope * values)
+                np.add.at(diagonal, slots, scaled * values)
+                for later_places, later_values in placed[at + 1 :]:
+                    np.add.at(upper, row_starts + later_places, scaled * later_values)
+
+        sums = self._sum_over_rows(add, 1 + 2 * width + (size + 1) ** 2)
+        (loss,), gradient, diagonal, upper = np.split(sums, [1, 1 + width, 1 + 2 * width])
+        penalised = np.append(np.ones(space.size), 0.0)
+        self.objective = loss + 0.5 * penalised @ point**2
+        self.gradient = gradient + penalised * point
+        self.diagonal = diagonal + penalised
+        upper = upper.reshape(size + 1, size + 1)[:size, :size]
+        self._block = upper + upper.T + np.diag(self.diagonal[self._busy])
+        self._is_outside = place == size
+
+    def newton_step(self) -> np.ndarray:
+        """The step to the minimum of the quadratic expansion, by conjugate gradients."""
+        step, residual = np.zeros_like(self.gradient), -self.gradient
+        direction, progress = np.zeros_like(step), 1.0
+        for _ in range(_MAX_PRODUCTS):
+            if np.linalg.norm(residual) <= _STEP_RESIDUAL * np.linalg.norm(self.gradient):
+                break
+            guess = residual / self.diagonal
+            guess[self._busy] = np.linalg.solve(self._block, residual[self._busy])
+            direction = guess + (residual @ guess) / progress * direction
+            progress, product = residual @ guess, self._times_hessian(direction)
+            length = progress / (direction @ product)
+            step, residual = step + length * direction, residual - length * product
+        return step
+
+    def _times_hessian(self, vector: np.ndarray) -> np.ndarray:
+        is_outside = self._is_outside
+        outer = vector * is_outside
+
+        def add_left_out(rows: _Rows, sums: np.ndarray) -> None:
+            whole = sum(vector[slots] * values for slots, values in rows.entries)
+            outside = sum(outer[slots] * values for slots, values in rows.entries)
+            for slots, values in rows.entries:
+                others = np.where(is_outside[slots], whole - vector[slots] * values, outside)
+                np.add.at(sums, slots, rows.curvature * values * others)
+
+        product = self.diagonal * vector
+        product[self._busy] = self._block @ vector[self._busy]
+        if is_outside.any():
+            product += self._sum_over_rows(add_left_out, len(vector))
+        return product
+
+    def _sum_over_rows(self, add: Callable[[_Rows, np.ndarray], None], cells: int) -> np.ndarray:
+        """Tasks ``add`` up their rows, and Spark sums the tasks' non-zero cells."""
+        point, numeric = self._point, len(self._space.z_columns)
+
+        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(cells)
+            for batch in batches:
+                add(_rows_at(point, batch, numeric), sums)
+            filled = np.flatnonzero(sums)
+            yield pa.record_batch({"cell": filled, "part": sums[filled]})
+
+        columns = ["label", "weight", *self._space.z_columns, *self._space.slot_columns]
+        parts = self._design.select(columns).mapInArrow(sum_batches, "cell bigint, part double")
+        filled, totals = parts.groupBy("cell").sum("part").toArrow().columns
+        return np.bincount(filled.to_numpy(), totals.to_numpy(), cells)
+
+
+def _rows_at(point: np.ndarray, batch: pa.RecordBatch, numeric: int) -> _Rows:
+    label, weight, *features = (column.to_numpy() for column in batch.columns)
+    entries = [(np.full(len(label), at), z) for at, z in enumerate(features[:numeric])]
+    entries += [(slots.astype(np.int64), 1.0) for slots in features[numeric:]]
+    entries.append((np.full(len(label), len(point) - 1), 1.0))
+    margin = sum(point[slots] * values for slots, values in entries)
+    softplus = np.logaddexp(0, margin)
+    return _Rows(
+        entries,
+        loss=weight * (softplus - label * margin),
+        slope=weight * (np.exp(margin - softplus) - label),
+        curvature=weight * np.exp(margin - 2 * softplus),
     )
-    sums = np.zeros(1 + width + width**2)
-    sums[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    upper = sums[1 + width :].reshape(width, width)
-    return sums[0], sums[1 : 1 + width], upper + np.triu(upper, 1).T
-
-
-def _task_sums(coefficients: np.ndarray, numeric: int) -> Callable[[Batches], Batches]:
-    """A task's loss, gradient and upper Hessian, laid end to end, as their non-zero cells.
-
-    The function is a closure so that Spark ships it by value: executors need only NumPy and Arrow.
-    """
-    width = len(coefficients)
-
-    def sum_batches(batches: Batches) -> Batches:
-        sums = np.zeros(1 + width + width**2)
-        gradient, hessian = sums[1 : 1 + width], sums[1 + width :]
-        for batch in batches:
-            label, weight, *features = (column.to_numpy() for column in batch.columns)
-            # A row's vector as (slot, value) entries in rising slot order, the intercept last.
-            entries = [(np.full(len(label), at), z) for at, z in enumerate(features[:numeric])]
-            entries += [(slots.astype(np.int64), 1.0) for slots in features[numeric:]]
-            entries.append((np.full(len(label), width - 1), 1.0))
-
-            margin = sum(coefficients[slots] * values for slots, values in entries)
-            softplus = np.logaddexp(0, margin)
-            slope = weight * (np.exp(margin - softplus) - label)
-            curvature = weight * np.exp(margin - 2 * softplus)
-            sums[0] += np.sum(weight * (softplus - label * margin))
-            for at, (slots, values) in enumerate(entries):
-                np.add.at(gradient, slots, slope * values)
-                row_starts, scaled = slots * width, curvature * values
-                for later_slots, later_values in entries[at:]:
-                    np.add.at(hessian, row_starts + later_slots, scaled * later_values)
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": filled, "part": sums[filled]})
-
-    return sum_batches
-
-
-def _quasi_newton(
-    design: DataFrame, space: FeatureSpace, max_iterations: int
-) -> tuple[np.ndarray, FitReport]:
-    indicators = [f"{name}_indicator" for name in space.slot_columns]
-    stages = [
-        OneHotEncoder(inputCols=space.slot_columns, outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=[*space.z_columns, *indicators], outputCol="features"),
-        # Spark ML averages the losses, so the penalty is divided by the same total weight.
-        LogisticRegression(
-            weightCol="weight",
-            regParam=1 / design.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            maxIter=max_iterations,
-            tol=1e-12,
-        ),
-    ]
-    encoder, _, fitted = Pipeline(stages=stages).fit(design).stages
-    # Every block of the assembled vector is indexed by slot, and is 0 outside its own field.
-    block_ends = np.cumsum([len(space.z_columns), *encoder.categorySizes])
-    coefficients = np.append(np.zeros(space.size), fitted.intercept)
-    for block in np.split(fitted.coefficients.toArray(), block_ends[:-1]):
-        coefficients[: len(block)] += block
-    iterations = fitted.summary.totalIterations
-    return coefficients, FitReport("l-bfgs", iterations, converged=iterations < max_iterations)

@@ -75,12 +75,12 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out respondents counted by actual and predicted class."""
-    return evaluation.confusion_matrix(holdout_predictions(spark, data_dir), LABEL, RULES.classes)
+    return evaluation.confusion_matrix(_holdout_counts(spark, data_dir), RULES.classes)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision, recall, F1 and support of each class, with their means."""
-    return evaluation.class_report(holdout_predictions(spark, data_dir), LABEL, RULES.classes)
+    return evaluation.class_report(_holdout_counts(spark, data_dir), RULES.classes)
 
 
 def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,6 +106,10 @@ def score_unlabelled(spark: SparkSession, data_dir: str, model_dir: str | None =
     return scored.select(*ROW_KEY, "probability", "prediction")
 
 
+def _holdout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_counts(holdout_predictions(spark, data_dir), LABEL)
+
+
 def _clean_table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return materialize(read_clean(spark, data_dir, verify=True).select(*ROW_KEY, *columns))
 

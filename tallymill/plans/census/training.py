@@ -28,11 +28,12 @@ MODEL = "model"
 
 @dataclass(frozen=True)
 class Experiment:
-    """A model, the rows it was trained on, and the held-out rows that it has never seen."""
+    """A model, the held-out rows that it has never seen, and the sizes of both sides."""
 
     model: Classifier
-    training: DataFrame
     held_out: DataFrame
+    train_rows: int
+    test_rows: int
 
     def predictions(self) -> DataFrame:
         """The held-out rows with their ``probability`` and ``prediction``."""
@@ -51,11 +52,17 @@ def train(rows: DataFrame) -> Classifier:
 
 def run_experiment(clean: DataFrame, key: Sequence[str]) -> Experiment:
     """Split the clean rows, and learn everything from the training side alone."""
-    marked = split(clean, key)
+    sizes = classes.class_sizes(clean, LABEL)
+    tested = classes.held_out_sizes(sizes, TEST_SHARE)
+    trained = {value: size - tested[value] for value, size in sizes.items()}
+    if not all(trained.values()):
+        raise InsufficientData("both classes are needed, but the split leaves only one to train on")
+    marked = classes.stratified_split(clean, LABEL, key, TEST_SHARE, SEED, sizes)
     training, held_out = (
         marked.where(F.col("split") == side).drop("split") for side in (classes.TRAIN, classes.TEST)
     )
-    return Experiment(train(training), training, held_out)
+    model = train_classifier(training, NUMERIC, CATEGORIES, LABEL, sizes=trained)
+    return Experiment(model, held_out, sum(trained.values()), sum(tested.values()))
 
 
 def write_model(
@@ -71,9 +78,10 @@ def write_model(
     experiment = run_experiment(clean, key)
     experiment.model.save(folder)
     scored = materialize(experiment.predictions())
+    counts = materialize(evaluation.confusion_counts(scored, LABEL))
     reports = {
-        "confusion_matrix": evaluation.confusion_matrix(scored, LABEL, RULES.classes),
-        "class_report": evaluation.class_report(scored, LABEL, RULES.classes),
+        "confusion_matrix": evaluation.confusion_matrix(counts, RULES.classes),
+        "class_report": evaluation.class_report(counts, RULES.classes),
         "top_coefficients": experiment.model.extreme_coefficients(TOP_COEFFICIENTS),
     }
     found = run_together(
@@ -81,13 +89,11 @@ def write_model(
         {
             "reports": lambda: output.replace_all(reports),
             "reload": lambda: _require_same_scores(scored, Classifier.load(spark, folder), key),
-            "metrics": lambda: evaluation.headline_metrics(scored, LABEL).first().asDict(),
+            "metrics": lambda: evaluation.headline_metrics(counts, scored, LABEL).first().asDict(),
             "data_hash": lambda: fingerprint(clean, FIELDS),
-            "train_rows": experiment.training.count,
-            "test_rows": scored.count,
         },
     )
-    sizes = {name: found[name] for name in ("train_rows", "test_rows")}
+    sizes = {"train_rows": experiment.train_rows, "test_rows": experiment.test_rows}
     metadata = {
         "model_type": MODEL_TYPE,
         "data_hash": found["data_hash"],

@@ -5,6 +5,8 @@ from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 from tallymill.specs import spec_sql
 from tests.dense_model import DenseModel
-from tests.support import by_key, rows_of, run_sql
+from tests.support import by_key, plan_of, rows_of, run_sql, settings
 
 
 def table_of(spec, data_dir):
@@ -92,18 +94,30 @@ class TestFit:
         for side, expected in extremes.items():
             assert [found[side, at].feature for at in range(1, 11)] == list(expected.index)
 
-    def test_the_solver_for_wide_models_finds_the_same_minimum(self, tiny_clean, monkeypatch):
-        narrow = training.train(tiny_clean)
-        monkeypatch.setattr(logistic, "MAX_NEWTON_SLOTS", 10)
-        wide = training.train(tiny_clean)
-        assert (narrow.fit.solver, wide.fit.solver) == ("newton", "l-bfgs")
-        assert narrow.fit.converged and wide.fit.converged
-        expected = dict(rows_of(narrow.coefficients()))
-        assert dict(rows_of(wide.coefficients())) == pytest.approx(expected, abs=0.005)
+    def test_a_wide_model_reaches_the_minimum_and_its_narrow_fields_are_broadcast(self, spark):
+        draw = np.random.default_rng(0)
+        codes = {f"narrow{at}": draw.integers(3, size=20_000) for at in range(7)}
+        codes["wide"] = np.where(draw.random(20_000) < 0.3, 0, draw.integers(5000, size=20_000))
+        labels = (codes["wide"] % 2 + codes["narrow0"] + draw.logistic(size=20_000) > 2).astype(int)
+        rows = pd.DataFrame(codes).astype(str).assign(y=labels)
+        table = materialize(spark.createDataFrame(pa.Table.from_pandas(rows)).coalesce(2))
+        model = train_classifier(table, [], list(codes), "y")
+        assert model.fit.converged and model.space.size > 4000
+
+        found = dict(rows_of(model.coefficients()))
+        features = [f"categorical__{name}_" + rows[name] for name in codes]
+        margins = found["intercept"] + sum(names.map(found) for names in features)
+        slopes = 10_000 / np.bincount(labels)[labels] * (1 / (1 + np.exp(-margins)) - labels)
+        gradient = pd.concat([slopes.groupby(names).sum() for names in features])
+        assert np.linalg.norm([slopes.sum(), *(gradient + gradient.index.map(found))]) < 1e-3
+
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+            plan = plan_of(model.predict(table))
+        assert (plan.count(") BroadcastHashJoin"), plan.count(") SortMergeJoin")) == (7, 1)
 
     def test_stopping_at_the_limit_is_reported(self, tiny_clean, caplog):
         model = train_classifier(tiny_clean, NUMERIC, CATEGORIES, LABEL, max_iterations=2)
-        assert model.fit == logistic.FitReport("newton", 2, converged=False)
+        assert model.fit == logistic.FitReport("newton-cg", 2, converged=False)
         assert "unconverged" in caplog.text
 
     @pytest.mark.parametrize(("numeric", "categorical"), [(["x"], []), ([], ["c"])])
@@ -207,13 +221,16 @@ class TestMetrics:
 
     def test_figures_of_a_known_confusion_matrix(self, spark):
         scored = self.scored(spark, {(0, 0): 3940, (0, 1): 1000, (1, 0): 220, (1, 1): 1348})
-        *figures, area = evaluation.headline_metrics(scored, "y").first()
+        counts = evaluation.confusion_counts(scored, "y")
+        *figures, area = evaluation.headline_metrics(counts, scored, "y").first()
         assert figures == pytest.approx([0.8125, 0.5741, 0.8597, 0.6885], abs=5e-5)
-        report = by_key(evaluation.class_report(scored, "y", ["no", "yes"]), "label")
+        report = by_key(evaluation.class_report(counts, ["no", "yes"]), "label")
         assert area == pytest.approx(report["macro avg"].recall)
 
     def test_undefined_figures_are_zero_and_empty_cells_are_listed(self, spark):
         scored = self.scored(spark, {(0, 0): 3})
-        assert rows_of(evaluation.headline_metrics(scored, "y")) == [(1.0, 0.0, 0.0, 0.0, None)]
-        cells = evaluation.confusion_matrix(scored, "y", ["no", "yes"])
+        counts = evaluation.confusion_counts(scored, "y")
+        metrics = evaluation.headline_metrics(counts, scored, "y")
+        assert rows_of(metrics) == [(1.0, 0.0, 0.0, 0.0, None)]
+        cells = evaluation.confusion_matrix(counts, ["no", "yes"])
         assert rows_of(cells, "row_count", "actual_total") == [(0, 0), (0, 0), (0, 3), (3, 3)]

@@ -129,7 +129,11 @@ def resolve(rows: DataFrame, lookups: Sequence[Lookup], tables: Tables) -> DataF
 
 
 def judge_inserts(
-    inserts: DataFrame, target: Target, tables: Tables, awaited: Sequence[str] = ()
+    inserts: DataFrame,
+    target: Target,
+    tables: Tables,
+    awaited: Sequence[str] = (),
+    refused_before: DataFrame | None = None,
 ) -> DataFrame:
     """One row per insert for the target: ``seq``, the values to store, ``outcome`` and ``reason``.
 
@@ -137,11 +141,19 @@ def judge_inserts(
     ``skipped`` if the table or an earlier row has its first unique key, then ``rejected`` if
     they have another of its keys, and else ``inserted``. A row whose only fault is a parent not
     yet in one of the ``awaited`` tables is ``held``.
+
+    ``refused_before`` holds the rejected inserts of earlier batches, with their ``reason``. One
+    that won a key and failed only on a later one keeps it, just as it would within one batch.
     """
     judged = _screen(addressed_to(inserts, target), target, tables, awaited)
     for at, key in enumerate(target.table.unique):
         loss = SKIPPED if at == 0 else REJECTED
-        judged = _settle_key(materialize(judged), key, tables[target.name], loss)
+        holders = tables[target.name].select(*key)
+        later_keys = [unique_label(later) for later in target.table.unique[at + 1 :]]
+        if refused_before is not None and later_keys:
+            winners = addressed_to(refused_before, target).where(F.col("reason").isin(later_keys))
+            holders = holders.union(winners.select(*key))
+        judged = _settle_key(materialize(judged), key, holders, loss)
     return judged
 
 

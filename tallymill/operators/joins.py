@@ -16,6 +16,9 @@ SAMPLE_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
 # How many times larger than a batch a table must be for narrowing it to pay.
 _WORTH_NARROWING = 4
+# A Bloom filter has a 64-bit word for every few keys, and at most this many words: 32 MB of bits.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 22
 
 
 def join_parent(
@@ -55,12 +58,24 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     """The table, without the rows that a much smaller batch cannot match on ``keys``.
 
     This lets an increment meet a huge table by scanning it instead of shuffling it. The batch's
-    distinct keys are written and measured; if they do not fit a broadcast, the table stays whole.
+    distinct keys are written and measured; if they do not fit a broadcast, a Bloom filter of
+    bounded size stands in for them, and a few rows without a match stay as well.
     """
     if is_small(table) or source_bytes(batch) * _WORTH_NARROWING > source_bytes(table):
         return table
     wanted = materialize(batch.select(*keys).distinct())
-    return table.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else table
+    if fits_broadcast(wanted):
+        return table.join(wanted, list(keys), "left_semi")
+    hashed = _key_hash(keys)
+    word = F.pmod(hashed, F.lit(min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)))
+    # A shift takes the lowest six bits of its distance, so these are three independent bits.
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, bits).cast("int") for bits in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return table.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

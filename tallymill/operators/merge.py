@@ -57,19 +57,22 @@ def merge_inserts(
     output: Output,
     strict: bool = False,
     hold_orphans: bool = False,
+    resumed: bool = False,
 ) -> Merged:
     """Append the acceptable inserts to their tables in ``output``; the caller publishes.
 
     ``tables`` holds the targets and their parents as they stand. Parents are merged first, so a
     child finds a parent sent with it in either order. Rejected inserts join ``rejected_inserts``
     once each, or with ``strict`` raise. ``hold_orphans`` marks an insert as held, not rejected,
-    if a later insert could still supply its parent.
+    if a later insert could still supply its parent. With ``resumed`` the inserts continue those of
+    the merges before, and are judged as if all had come at once.
     """
     by_name = {target.name: target for target in targets}
     awaited = list(by_name) if hold_orphans else []
+    refused_before = output.read(QUARANTINE) if resumed and QUARANTINE in output else None
 
     def merge(target: Target, current: Tables) -> tuple[DataFrame, DataFrame]:
-        judged = materialize(judge_inserts(inserts, target, current, awaited))
+        judged = materialize(judge_inserts(inserts, target, current, awaited, refused_before))
         if strict:
             rejected = judged.where(F.col("outcome") == REJECTED)
             require_none(rejected, f"an insert into {target.name} breaks a rule", ["seq"])

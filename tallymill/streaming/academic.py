@@ -100,7 +100,9 @@ def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_all(inserts: DataFrame, output: Output, hold_orphans: bool) -> None:
     tables = {table.name: output.read(table.name) for table in schema.TABLES}
-    merged = merge_inserts(inserts, schema.TARGETS, tables, output, hold_orphans=hold_orphans)
+    merged = merge_inserts(
+        inserts, schema.TARGETS, tables, output, hold_orphans=hold_orphans, resumed=True
+    )
     steps = {
         "held": lambda: output.replace(HELD_INSERTS, merged.with_outcome(inserts, HELD)),
         "counts": lambda: output.append(BATCH_COUNTS, count_outcomes(merged.verdicts, _SETTLED)),

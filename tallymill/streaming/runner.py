@@ -7,15 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.operators.sizing import source_bytes
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import scratch_folder, short_lived_tables
 
 REPLAY_DELIVERIES = 3
+MAX_BATCH_BYTES = 1 << 30
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The stream of Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).parquet(inbox)
+    """The stream of Parquet files that land in a folder.
+
+    A batch takes the oldest waiting files, up to ``MAX_BATCH_BYTES`` but at least one. So a backlog
+    is worked off in order, and in batches that stay small beside the tables they are merged into.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(inbox)
 
 
 def publish_batches(
@@ -40,6 +47,7 @@ def publish_batches(
             return
         with short_lived_tables(output.spark):
             write_batch(batch, output)
+        output.compact()
         output.publish(batch=number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -66,6 +74,9 @@ def replay(
     """
     spark = table.sparkSession
     inbox, output_dir = scratch_folder(spark, "inbox"), scratch_folder(spark, "output")
+    # The files of one delivery are in no order, so it should fit one batch with room to spare.
+    stored = source_bytes(table) if table.inputFiles() else 0
+    deliveries = max(deliveries, 4 * stored // MAX_BATCH_BYTES)
     for is_delivered in _even_ranges(table, order, deliveries):
         table.where(is_delivered).write.mode("append").parquet(inbox)
         start(spark, inbox, output_dir).awaitTermination()
@@ -75,7 +86,7 @@ def replay(
 def _even_ranges(table: DataFrame, column: str, count: int) -> list[Column]:
     """Conditions that cut a table into at most ``count`` rising ranges of a column."""
     fractions = [step / count for step in range(1, count + 1)]
-    rough_quantiles = F.percentile_approx(column, fractions, accuracy=100)
+    rough_quantiles = F.percentile_approx(column, fractions, accuracy=max(100, 10 * count))
     # As text, the bounds pass through Python untouched by its time zone.
     (bounds,) = table.agg(rough_quantiles.cast("array<string>")).first()
     kind = table.schema[column].dataType

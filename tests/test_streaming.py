@@ -1,18 +1,23 @@
 """Streams give the same tables whatever the batches, crashes and replays. All rows are made up."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import narrow_to
 from tallymill.plans.academic import schema as academic
 from tallymill.plans.census import income
 from tallymill.plans.census.schema import read_files
 from tallymill.plans.sales.records import read_records
 from tallymill.sources.outputs import Output
+from tallymill.sources.scratch import materialize, shared_folder
 from tallymill.specs import spec_sql
 from tallymill.streaming import academic as academic_streams
 from tallymill.streaming import census as census_streams
+from tallymill.streaming import runner
 from tallymill.streaming import sales as sales_streams
 from tallymill.streaming.runner import publish_batches, read_inbox, replay
 from tests.campus import classroom, course, enrollment, numbered, offering, student, write_campus
@@ -22,6 +27,7 @@ from tests.support import (
     assert_same_table,
     by_key,
     crash_on_write,
+    plan_of,
     rows_of,
     run_sql,
     table_of_records,
@@ -138,6 +144,39 @@ def test_rows_wait_for_their_parents(spark, tmp_path):
     assert rows_of(settled.read("rejected_inserts"), "seq") == [(4,), (5,), (6,)]
 
 
+def test_a_key_that_was_refused_for_its_email_stays_taken(spark, tmp_path):
+    inserts = [student("S2", email="S1@example.org"), student("S2")]
+    data_dir = write_campus(spark, tmp_path, inserts)
+    start = partial(academic_streams.start_load, data_dir=data_dir)
+    output = replay(academic.read_inserts(spark, data_dir), "seq", start, deliveries=2)
+    assert output.last_batch == 1
+    assert rows_of(output.read("students"), "student_no") == [("S1",)]
+    assert rows_of(output.read("batch_counts"), "skipped", "rejected") == [(0, 1), (1, 0)]
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("rdd-*"))
+
+
+def test_a_backlog_is_worked_off_in_order_and_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    inbox, output_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for number in range(3):
+        spark.range(number, number + 1, 1, 1).write.mode("append").parquet(inbox)
+
+    def record(batch, output):
+        output.append("seen", batch.withColumn("batch", F.lit(output.last_batch + 1)))
+
+    publish_batches(read_inbox(spark, inbox, "id bigint"), output_dir, record).awaitTermination()
+    assert rows_of(Output(spark, output_dir).read("seen")) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_the_history(spark, as_on_a_cluster):
+    history = materialize(spark.range(100_000))
+    batch = materialize(spark.range(0, 100_000, 100, 1).select(F.col("id").cast("int")))
+    narrowed = narrow_to(history, batch, ["id"])
+    assert "SortMergeJoin" not in plan_of(narrowed)
+    kept = set(rows_of(narrowed))
+    assert kept >= set(rows_of(batch)) and len(kept) < 3000
+
+
 def test_the_streamed_load_ends_where_the_batch_load_does(spark, sample_dir):
     audit = academic_streams.replay_load(spark, sample_dir)
     assert_matches_spec(audit.drop("held_to_the_end"), "incremental_load_audit", sample_dir)

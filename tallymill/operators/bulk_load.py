@@ -37,12 +37,14 @@ def load_tables(
 
     def load(table: TableRules) -> DataFrame:
         parents = {field.parent: output.read(field.parent) for field in table.foreign_keys}
-        judged = materialize(judge_extract(extracts[table.name], table, parents))
-        rejected = judged.where(F.isnotnull("reason"))
+        judged = judge_extract(extracts[table.name], table, parents)
+        quarantine = f"{table.name}_rejected"
+        route = F.when(F.isnull("reason"), table.name).otherwise(quarantine)
+        columns = {table.name: table.columns, quarantine: judged.columns}
+        judged = output.replace_routed(judged, route, columns)
         if strict:
-            require_none(rejected, f"a row of {table.name} breaks a rule", table.columns)
-        loaded = judged.where(F.isnull("reason")).select(table.stored_columns())
-        output.replace_all({table.name: loaded, f"{table.name}_rejected": rejected})
+            problem = f"a row of {table.name} breaks a rule"
+            require_none(output.read(quarantine), problem, table.columns)
         return judged.select("copies", "reason")
 
     verdicts = {}
@@ -57,10 +59,14 @@ def judge_extract(extract: DataFrame, table: TableRules, parents: Tables) -> Dat
     Where different rows share a unique key, the lowest ``id`` keeps it. In a table without ids
     nothing says which row is right, so all of them fail.
     """
-    judged, faults = distinct_rows(extract, table), table.row_faults()
+    distinct = distinct_rows(extract, table)
+    if not table.has_identity:
+        # Without ids, finding the distinct rows takes a shuffle, which should happen only once.
+        distinct = materialize(distinct)
+    judged, faults = distinct, table.row_faults()
     for at, key in enumerate(table.unique):
         holder = f"_holder_{at}"
-        contested = measured(_contested_keys(extract, table, key, holder))
+        contested = measured(_contested_keys(distinct, table, key, holder))
         judged = join_parent(judged, contested, key, "left", skewed_like=extract)
         loses = F.col(holder) != F.col(IDENTITY) if table.has_identity else F.isnotnull(holder)
         faults[unique_label(key)] = loses
@@ -71,16 +77,16 @@ def judge_extract(extract: DataFrame, table: TableRules, parents: Tables) -> Dat
         )
         judged = join_parent(judged, ids, [field.name], "left", skewed_like=extract)
         faults[f"parent({field.name})"] = F.isnotnull(field.name) & F.isnull(found)
-    return judged.select(*table.columns, "copies", joined_labels(faults).alias("reason"))
+    return judged.select(*table.stored_columns(), "copies", joined_labels(faults).alias("reason"))
 
 
 def _contested_keys(
-    extract: DataFrame, table: TableRules, key: Sequence[str], holder: str
+    distinct: DataFrame, table: TableRules, key: Sequence[str], holder: str
 ) -> DataFrame:
     """The key values that different rows hold; ``holder`` is their lowest id, or just a mark."""
     first = F.min(IDENTITY) if table.has_identity else F.lit(True)
     return (
-        distinct_rows(extract.where(none_null(key)), table)
+        distinct.where(none_null(key))
         .groupBy(*key)
         .agg(first.alias(holder), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)

@@ -56,3 +56,8 @@ def significant_digits(number: Column, digits: int = 6) -> Column:
     """A double with so many significant digits and no trailing zeros: ``0.25``, ``1.5e-07``."""
     padded = F.when(number.isNotNull(), F.format_string(f"%.{digits}g", number))
     return F.regexp_replace(padded, r"(?:(\.[0-9]*[1-9])|\.)0*(?=e|\z)", "$1")
+
+
+def grouped_digits(number: Column, decimals: int = 0) -> Column:
+    """A number with commas between its thousands and so many decimals: ``1,234.5000``."""
+    return F.format_number(number, decimals)

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from itertools import accumulate, zip_longest
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -10,15 +11,17 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 from tallymill.functions.logic import row_hash, sum_of
 from tallymill.functions.numbers import percent, report_figure
 from tallymill.operators.ranking import top, with_position
-from tallymill.operators.reshape import aggregate_to_rows, as_rows
+from tallymill.operators.reshape import aggregate_to_rows
 from tallymill.sources.tables import literal_table
 
 ALL_COLUMNS = "*"
 
 # Theta sketches of 2^14 hashes: exact up to that many values, then with a standard error of 0.8%.
 _THETA_SIZE_LOG2 = 14
-# KLL sketches of this size are typically off by 0.00004 of the rows.
-_KLL_SIZE = 8192
+# A quantile summary of this accuracy is never off by more than one in so many rows.
+_QUANTILE_ACCURACY = 4000
+# From here on, several integers share one double.
+_EXACT_DOUBLES = 2**53
 # The tasks' sketches are first merged in this many places, so that no one task receives them all.
 _SKETCH_GROUPS = 512
 
@@ -150,26 +153,27 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per integer column and fraction, a value whose rank is off by under 0.001 of the rows.
 
-    This takes one scan and no shuffle of the rows. The sketch is randomised, so two runs may pick
-    different values, but the bound lies more than twenty standard errors out.
+    The bound is certain, since Spark's summary is not randomised. This takes one scan and no
+    shuffle of the rows, and one more scan for each value that is too large for a double.
     """
-    parts = _sketch_groups(table).agg(
-        *(F.kll_sketch_agg_bigint(name, _KLL_SIZE).alias(name) for name in columns)
-    )
-    merged = {name: F.kll_merge_agg_bigint(name, _KLL_SIZE) for name in columns}
-    sketches = aggregate_to_rows(
-        parts, ({"column_name": name, "sketch": sketch} for name, sketch in merged.items())
-    )
-    count = F.kll_sketch_get_n_bigint("sketch")
-    quantiles = (
+    figures = (
         {
-            "fraction": fraction,
-            "value_count": count,
-            "value": F.when(count > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction))),
+            "column_name": name,
+            "value_count": F.count(name),
+            "values": F.percentile_approx(
+                F.col(name).cast("double"), list(fractions), _QUANTILE_ACCURACY
+            ),
         }
-        for fraction in fractions
+        for name in columns
     )
-    return sketches.select("column_name", as_rows(quantiles))
+    rows = []
+    for name, count, values in aggregate_to_rows(table, figures).collect():
+        for fraction, value in zip_longest(fractions, values or []):
+            if count and abs(value) >= _EXACT_DOUBLES:
+                value = _stored_integer(table, name, value, fraction * count)
+            rows.append((name, fraction, count, int(value) if count else None))
+    schema = "column_name string, fraction double, value_count bigint, value bigint"
+    return literal_table(table.sparkSession, rows, schema)
 
 
 def approximate_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -193,6 +197,16 @@ def fingerprint(table: DataFrame, columns: Sequence[str]) -> str:
     return hashlib.sha256(",".join(map(str, [*columns, *figures])).encode()).hexdigest()
 
 
+def _stored_integer(table: DataFrame, column: str, rounded: float, rank: float) -> int:
+    """Of the at most 1,025 stored integers that round to one double, the nearest to a rank."""
+    as_double = F.col(column).cast("double")
+    candidate = F.when(as_double == rounded, F.col(column)).alias("value")
+    counts = table.where(as_double <= rounded).groupBy(candidate).count().orderBy("value").collect()
+    up_to = accumulate(count for _, count in counts)
+    reaching = (value for (value, _), seen in zip(counts, up_to, strict=True) if seen >= rank)
+    return next((value for value in reaching if value is not None), counts[-1].value)
+
+
 def _sketch_groups(table: DataFrame) -> GroupedData:
     return table.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("_sketch_group"))
 

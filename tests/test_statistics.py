@@ -167,6 +167,10 @@ class TestSketches:
             rank, remainder = divmod(row.value - 2**62, 3)
             assert remainder == 0 and rank == pytest.approx(row.fraction * 1_000_000, abs=1000)
 
+    def test_quantiles_tell_apart_integers_that_share_a_double(self, spark):
+        found = profile.approximate_quantiles(spark.range(2**62, 2**62 + 100), ["id"], [0.25, 0.75])
+        assert rows_of(found, "value") == [(2**62 + 24,), (2**62 + 74,)]
+
     @pytest.mark.parametrize("nulls", [0, 3])
     def test_sketches_of_no_values(self, spark, nulls):
         table = grouped(spark, a=[None] * nulls)

@@ -59,5 +59,8 @@ def significant_digits(number: Column, digits: int = 6) -> Column:
 
 
 def grouped_digits(number: Column, decimals: int = 0) -> Column:
-    """A number with commas between its thousands and so many decimals: ``1,234.5000``."""
+    """A number with commas between its thousands and so many decimals: ``1,234.5000``.
+
+    Halves go to the even digit. A number that is just half of the last place counts as such a half.
+    """
     return F.format_number(number, decimals)

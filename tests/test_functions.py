@@ -109,8 +109,8 @@ def test_a_vanishing_p_value_is_shown_as_a_bound(spark):
 
 
 def test_grouped_digits(spark):
-    doubles = [0.0, -1234567.891, 0.00005, 0.12345, 999.99995, 1e15]
+    doubles = [0.00005, 0.0, -1234567.891, 0.12345, 999.99995, 1e15]
     found = apply(spark, lambda number: text.grouped_digits(number, 4), doubles, "double")
-    assert found == [f"{number:,.4f}" for number in doubles]
+    assert found == ["0.0000", *(f"{number:,.4f}" for number in doubles[1:])]
     found = apply(spark, text.grouped_digits, [999, -1000, 2**63 - 1, None], "bigint")
     assert found == ["999", "-1,000", "9,223,372,036,854,775,807", None]

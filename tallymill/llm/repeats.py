@@ -7,7 +7,8 @@
 3. *Extension.* A follower is compared with its leader word by word, to the left and to the right,
    as far as the windows reach that chose the anchor. A match of a window's length is a repeat.
 4. Followers may also agree with each other where they differ from the leader. Their extensions
-   beyond the match are therefore grouped by hash, which makes the result exact.
+   beyond the match are therefore compared by hash, which makes the result exact: first within a
+   batch, where most followers of an anchor meet, and then once per batch across the cluster.
 5. Overlapping matches fuse into maximal repeats, which are cut out of the texts.
 
 Words are compared by 64-bit hashes.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import bounds_of, from_binary, mix, ranges, run_bounds, sums, to_binary
 from tallymill.llm.bundles import Bundle, Bundles, Columns
-from tallymill.llm.occurrences import Occurrences, Shard
+from tallymill.llm.occurrences import Occurrences, Shard, shard_count
 from tallymill.llm.words import hash_runs, split_words
 from tallymill.operators.joins import join_parent
 from tallymill.sources.scratch import materialize
@@ -33,8 +34,9 @@ from tallymill.sources.scratch import materialize
 # ``at``, ``start`` and ``stop`` count words from the beginning of a bundle. ``flanks`` holds the
 # hashes of the words before an anchor and then of those after it, both nearest first.
 _SEEDS = "anchor bigint, bundle bigint, at int, leads boolean, crowded boolean, flanks binary"
-# A match is certain if its ``extension`` is null, and otherwise if another has the same one.
-_MATCHES = "bundle bigint, start int, stop int, extension bigint"
+_MATCHES = "bundle bigint, start int, stop int"
+# An extension that is a match only if some other batch has one with the same hash.
+_DOUBT = np.dtype([("hash", "<u8"), ("bundle", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
 
 class _Anchors(NamedTuple):
@@ -73,12 +75,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 8)
         "anchor", *(F.col(name).alias(f"leader_{name}") for name in ("bundle", "at", "flanks"))
     )
     followers = join_parent(seeds.where(~F.col("leads")), leaders, ["anchor"])
-    matches = materialize(followers.mapInArrow(extend, _MATCHES))
+    extend = partial(extend, shards=shard_count(bundles))
+    found = materialize(followers.mapInArrow(extend, f"{_MATCHES}, shard bigint, doubts binary"))
 
-    doubtful = matches.where(F.isnotnull("extension"))
-    agreed = materialize(doubtful.groupBy("extension").count().where(F.col("count") > 1))
-    confirmed = join_parent(doubtful, agreed, ["extension"], "left_semi")
-    repeats = matches.where(F.isnull("extension")).unionByName(confirmed).drop("extension")
+    doubts = found.where(F.isnotnull("shard")).select("shard", "doubts")
+    confirmed = doubts.groupBy("shard").applyInArrow(_settle, _MATCHES)
+    repeats = found.where(F.isnull("shard")).select(*confirmed.columns).union(confirmed)
     schema = bundles.schema_with("text string, n_words bigint, n_removed bigint")
     return bundles.meet(repeats, _cut_out, schema)
 
@@ -135,8 +137,9 @@ def _seeds(
 
 
 def _extend(
-    batches: Iterator[pa.RecordBatch], anchor_words: int, reach: int
+    batches: Iterator[pa.RecordBatch], anchor_words: int, reach: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
+    """Rows that are either a certain match, or a batch's ``doubts`` for one ``shard``."""
     for batch in batches:
         own, leading = (
             from_binary(batch[name], np.uint64)[0].reshape(batch.num_rows, 2, reach)
@@ -144,36 +147,57 @@ def _extend(
         )
         left, right = np.logical_and.accumulate((own == leading) & (own != 0), axis=2).sum(axis=2).T
         matched = np.flatnonzero(left + right >= reach)
+        found = []
         for side in ("", "leader_"):
             bundle, at = (batch[side + name].to_numpy()[matched] for name in ("bundle", "at"))
-            yield _matches(*_fuse(bundle, at - left[matched], at + anchor_words + right[matched]))
-
-        # A window has ``lead`` words before its anchor, and the rest of the reach after it.
-        lead = np.arange(reach + 1)
-        before, after = np.count_nonzero(own, axis=2).T
-        chose_anchor = (lead <= before[:, None]) & (reach - lead <= after[:, None])
-        is_matched = (lead <= left[:, None]) & (reach - lead <= right[:, None])
-        crowded = batch["crowded"].to_numpy(zero_copy_only=False)
-        seeds, leads = np.nonzero(chose_anchor & ~is_matched & crowded[:, None])
-        distinct, rows = np.unique(seeds, return_inverse=True)
-        placed = mix(own[distinct] + np.arange(2 * reach, dtype=np.uint64).reshape(2, reach))
-        grown = np.pad(placed.cumsum(axis=2), ((0, 0), (0, 0), (1, 0))).view(np.int64)
-        anchor, bundle, at = (batch[name].to_numpy()[seeds] for name in ("anchor", "bundle", "at"))
-        extension = anchor + grown[rows, 0, leads] + grown[rows, 1, reach - leads]
-        yield _matches(bundle, at - leads, at - leads + reach + anchor_words, extension)
-
-
-def _matches(
-    bundle: np.ndarray, start: np.ndarray, stop: np.ndarray, extension: np.ndarray | None = None
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "bundle": bundle,
-            "start": start.astype(np.int32),
-            "stop": stop.astype(np.int32),
-            "extension": pa.nulls(len(start), pa.int64()) if extension is None else extension,
-        }
-    )
+            found.append(_matches(bundle, at - left[matched], at + anchor_words + right[matched]))
+
+        doubts = _beyond_matches(batch, own, left, right, anchor_words)
+        agreeing, distinct = _compare(doubts)
+        homes = (distinct["hash"] % shards).astype(np.int64)
+        order = np.argsort(homes)
+        bounds = run_bounds(homes[order])
+        sent = {"shard": homes[order[bounds[:-1]]], "doubts": to_binary(distinct[order], bounds)}
+        rows = pa.concat_tables([*found, agreeing, pa.table(sent)], promote_options="default")
+        yield from rows.to_batches()
+
+
+def _beyond_matches(
+    batch: pa.RecordBatch, flanks: np.ndarray, left: np.ndarray, right: np.ndarray, width: int
+) -> np.ndarray:
+    """The windows of crowded anchors that reach further than the match with their leader."""
+    # A window has ``lead`` words before its anchor, and the rest of the reach after it.
+    reach = flanks.shape[2]
+    lead = np.arange(reach + 1)
+    before, after = np.count_nonzero(flanks, axis=2).T
+    chose_anchor = (lead <= before[:, None]) & (reach - lead <= after[:, None])
+    is_matched = (lead <= left[:, None]) & (reach - lead <= right[:, None])
+    crowded = batch["crowded"].to_numpy(zero_copy_only=False)
+    seeds, leads = np.nonzero(chose_anchor & ~is_matched & crowded[:, None])
+
+    distinct, rows = np.unique(seeds, return_inverse=True)
+    placed = mix(flanks[distinct] + np.arange(2 * reach, dtype=np.uint64).reshape(2, reach))
+    grown = np.pad(placed.cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
+    anchor, bundle, at = (batch[name].to_numpy()[seeds] for name in ("anchor", "bundle", "at"))
+    hashes = anchor.view(np.uint64) + grown[rows, 0, leads] + grown[rows, 1, reach - leads]
+    return np.rec.fromarrays([hashes, bundle, at - leads, at - leads + width + reach], _DOUBT)
+
+
+def _compare(doubts: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """As matches the extensions that share their hash, and one extension for every hash."""
+    _, first, group = np.unique(doubts["hash"], return_index=True, return_inverse=True)
+    shared = doubts[np.bincount(group)[group] > 1]
+    return _matches(shared["bundle"], shared["start"], shared["stop"]), doubts[first]
+
+
+def _settle(shard: pa.Table) -> pa.Table:
+    return _compare(from_binary(shard["doubts"], _DOUBT)[0])[0]
+
+
+def _matches(bundle: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
+    bundle, start, stop = _fuse(bundle, start, stop)
+    spans = [bundle, start.astype(np.int32), stop.astype(np.int32)]
+    return pa.table(spans, ["bundle", "start", "stop"])
 
 
 def _fuse(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.repeats import remove_repeats
 from tests.llm.samples import ODD_ROWS, documents, edited, in_order, prose, words_of
+from tests.support import settings
 
 
 def corpus(length):
@@ -40,7 +41,8 @@ def brute_force(rows, length):
 
 @pytest.mark.parametrize(("length", "anchor"), [(35, 8), (7, 2), (3, 8)])
 def test_removal_equals_brute_force(spark, small_bundles, length, anchor):
-    found = remove_repeats(documents(spark, corpus(length)), length, anchor).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = remove_repeats(documents(spark, corpus(length)), length, anchor).collect()
     assert in_order((i, words_of(text), n, gone) for i, text, n, gone in found) == in_order(
         brute_force(corpus(length), length)
     )

@@ -38,6 +38,7 @@ from tallymill.llm.words import hash_spans
 
 # There is a shard for every so many stored bytes of input.
 SHARD_BYTES = 4 << 20
+_PRIME = 1_000_000_007
 
 # Texts to all their keys in order, and whatever else ``Finish`` needs to know of their positions.
 Split = Callable[[pa.Array], tuple[pa.Array, Any]]
@@ -116,7 +117,9 @@ class Occurrences:
             values = known["value"].take(pc.index_in(asked, single_chunk(known["key"])))
             return _write_answers(questions, single_chunk(values.fill_null(0)))
 
-        known = table.select(shard_of("key").alias("shard"), "key", "value").groupBy("shard")
+        # Integers are dealt in the JVM, so a table made in Python needs no second worker per task.
+        home = F.pmod("key", F.lit(_PRIME)) % shards if key_type == pa.int64() else shard_of("key")
+        known = table.select(home.cast("int").alias("shard"), "key", "value").groupBy("shard")
         answers = self._questions().cogroup(known).applyInArrow(reply, _ANSWERS)
         return self._lay_out(answers, to_arrow_type(table.schema["value"].dataType), finish, schema)
 
@@ -167,6 +170,8 @@ def _code(keys: pa.Array) -> pa.DictionaryArray:
 
 
 def _shard_of(keys: pa.Array, shards: int) -> np.ndarray:
+    if keys.type == pa.int64():
+        return (keys.to_numpy() % _PRIME % shards).astype(np.min_scalar_type(shards))
     if pa.types.is_binary(keys.type):
         data, bounds = from_binary(keys)
         hashes = hash_spans(data, bounds[:-1], bounds[1:])

@@ -23,7 +23,7 @@ _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}".encode()
 _DECODED_AT_ONCE = 1 << 20
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
     """Replace ``text`` by its ``ids`` and ``n_tokens``, encoding each distinct word only once.
 
     The texts are cut into pre-tokens, and the distinct ones are shuffled so that each is merged in
@@ -31,8 +31,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Texts and words of any length are encoded whole, without special tokens; a null or empty text
     has no ids. Every row gives one row, and keeps the columns that the new ones do not replace.
+    ``and_decode`` adds what ``decode`` would, without a second Python worker for every task.
     """
-    shared = _broadcast(docs, vocabulary)
+    shared, table = _broadcast(docs, vocabulary), _token_table(docs, vocabulary)
 
     def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return Vocabulary(*shared.value).pre_tokens(texts)
@@ -42,10 +43,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def finish(bundle: Bundle, bounds: np.ndarray, word_ids: pa.Array) -> Columns:
         ids = _concatenate(word_ids, bounds)
-        return bundle.with_columns({"ids": ids, "n_tokens": np.diff(from_binary(ids, ID_TYPE)[1])})
+        added = {"ids": ids, "n_tokens": np.diff(from_binary(ids, ID_TYPE)[1])}
+        if and_decode:
+            added["decoded"] = _join_bytes(ids, table.value)
+        return bundle.with_columns(added)
 
     bundles = Bundles(docs)
-    schema = bundles.schema_with("ids binary, n_tokens bigint")
+    schema = bundles.schema_with("ids binary, n_tokens bigint" + ", decoded binary" * and_decode)
     return Occurrences(bundles, split, pa.binary()).resolve(answer, pa.binary(), finish, schema)
 
 
@@ -75,22 +79,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The table is broadcast and indexed by id, so the join keeps the order and needs no shuffle.
     Null ``ids`` decode to no bytes, and an id that the vocabulary lacks to U+FFFD.
     """
-    with_unknown = pa.concat_arrays([vocabulary.token_bytes, pa.nulls(1, pa.binary())])
-    context = encoded.sparkSession.sparkContext
-    table = context.broadcast(with_unknown.fill_null(_REPLACEMENT_CHARACTER))
-
-    def decode_slice(rows: pa.Array) -> pa.Array:
-        ids, bounds = from_binary(rows, ID_TYPE)
-        return _concatenate(table.value.take(np.minimum(ids, len(table.value) - 1)), bounds)
+    table = _token_table(encoded, vocabulary)
 
     @F.arrow_udf("binary")
     def bytes_of(rows: pa.Array) -> pa.Array:
-        parts = text_slices(rows, _DECODED_AT_ONCE)
-        return pa.concat_arrays([decode_slice(rows[part]) for part in parts])
+        return _join_bytes(rows, table.value)
 
     return encoded.withColumn("decoded", bytes_of("ids"))
 
 
+def _token_table(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """The bytes of each id, and after them those that stand for any unknown id."""
+    with_unknown = pa.concat_arrays([vocabulary.token_bytes, pa.nulls(1, pa.binary())])
+    return rows.sparkSession.sparkContext.broadcast(with_unknown.fill_null(_REPLACEMENT_CHARACTER))
+
+
+def _join_bytes(rows: pa.Array, table: pa.Array) -> pa.Array:
+    decoded = []
+    for part in text_slices(rows, _DECODED_AT_ONCE):
+        ids, bounds = from_binary(rows[part], ID_TYPE)
+        decoded.append(_concatenate(table.take(np.minimum(ids, len(table) - 1)), bounds))
+    return pa.concat_arrays(decoded)
+
+
 def _concatenate(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     data, offsets = from_binary(parts)
     return to_binary(data, offsets[bounds])

@@ -92,7 +92,7 @@ def round_trip_tokens(
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     vocabulary = read_rank_file(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     docs = read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

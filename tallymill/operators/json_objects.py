@@ -9,6 +9,7 @@ and only those, are parsed again in Python, which hands back just the keys that
 """
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,10 @@ _LONGEST_NUMBER = 500
 _DEEPEST_NESTING = 100
 _LONGEST_CONTAINER = 1_000_000
 
+# A value too deep for Python's parser is parsed in layers of this many levels.
+_LAYER_DEPTH = 2 * _DEEPEST_NESTING
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<open>[\[{])|(?P<close>[\]}])', re.S)
+
 
 @dataclass(frozen=True)
 class Member:
@@ -110,7 +115,37 @@ def strict_decoder() -> json.JSONDecoder:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is no JSON value")
 
-    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+    return _DeepDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+
+
+class _DeepDecoder(json.JSONDecoder):
+    """Validates nesting of any depth. Of a very deep value, only the top layer is returned."""
+
+    def raw_decode(self, s: str, idx: int = 0) -> tuple[object, int]:
+        try:
+            return json.JSONDecoder.raw_decode(self, s, idx)
+        except RecursionError:
+            return self._decode_in_layers(s, idx)
+
+    def _decode_in_layers(self, text: str, start: int) -> tuple[object, int]:
+        layers, depth, taken = [[]], 0, start
+        for mark in _STRING_OR_BRACKET.finditer(text, start):
+            if mark.lastgroup == "open":
+                if depth and depth % _LAYER_DEPTH == 0:
+                    layers[-1].append(text[taken : mark.start()] + "[]")
+                    layers.append([])
+                    taken = mark.start()
+                depth += 1
+            elif mark.lastgroup == "close" and (depth := depth - 1) % _LAYER_DEPTH == 0:
+                layer, taken = "".join(layers.pop()) + text[taken : mark.end()], mark.end()
+                try:
+                    value = self.decode(layer)
+                except json.JSONDecodeError as error:
+                    at = taken - len(layer) + error.pos
+                    raise json.JSONDecodeError(error.msg, text, at) from None
+                if not depth:
+                    return value, taken
+        raise json.JSONDecodeError("Unterminated value", text, len(text))
 
 
 def _with_document(table: DataFrame, text: str, name: str) -> DataFrame:

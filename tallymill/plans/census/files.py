@@ -1,16 +1,19 @@
 """Checking and loading the delivered census files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import split_and_trim
 from tallymill.operators import delimited, manifests
 from tallymill.operators.delimited import LINE_KEY, MALFORMED_COLUMNS
+from tallymill.operators.guards import require_none
 from tallymill.operators.reconcile import reconcile
 from tallymill.operators.reshape import with_columns_once
 from tallymill.operators.sizing import spread
 from tallymill.plans.census.schema import FIELDS, LAYOUT, read_files
-from tallymill.sources.deliveries import read_digests, read_text_files
+from tallymill.sources.deliveries import inspect_texts, read_digests, read_lines, read_text_files
 from tallymill.sources.outputs import Output, publishing
 
 
@@ -57,6 +60,40 @@ def load_csv_folder(spark: SparkSession, folder: str, output_dir: str | None = N
         return _write_lines(texts.lines, output)
 
 
+def load_deliveries(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    expected_files: Sequence[str] = (),
+) -> DataFrame:
+    """Load a folder tree of UTF-8 files, whatever their names, and account for every file.
+
+    The typed rows go to ``loaded`` and the other lines to ``malformed_lines``. A file that is
+    ``undecodable``, ``unreadable`` or ``missing`` loads nothing and goes to ``refused_files``, or
+    with ``strict`` stops the job. Returns ``deliveries``: per relative path its size, hash, status
+    and first undecodable line, and how many of its lines are found in the two written tables.
+    """
+    with publishing(spark, output_dir) as output:
+        inspected = inspect_texts(spark, folder, expected_files)
+        texts = read_lines(inspected.where(F.isnull("problem")), folder)
+        lost_since = texts.unreadable.withColumnRenamed("detail", "lost")
+        status = F.when(F.isnotnull("lost"), "unreadable").otherwise(F.col("problem"))
+        judged = inspected.join(lost_since, "file_name", "left").select(
+            "file_name",
+            F.col("size").alias("size_bytes"),
+            "sha256",
+            F.coalesce(status, F.lit("loaded")).alias("status"),
+            "first_bad_line",
+            F.coalesce("detail", "lost").alias("detail"),
+        )
+        refused = output.replace("refused_files", judged.where(F.col("status") != "loaded"))
+        if strict:
+            require_none(refused, "a census file cannot be read", ["file_name"])
+        _write_lines(texts.lines, output)
+        return output.replace("deliveries", _with_written_lines(judged.drop("detail"), output))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far two common readings of the same files disagree in nulls, rows and repeats.
 
@@ -86,3 +123,10 @@ def _write_lines(lines: DataFrame, output: Output) -> DataFrame:
     columns = {"loaded": [*LINE_KEY, *FIELDS], "malformed_lines": MALFORMED_COLUMNS}
     output.replace_routed(parsed, route, columns)
     return output.read("loaded")
+
+
+def _with_written_lines(files: DataFrame, output: Output) -> DataFrame:
+    for table, name in {"loaded": "loaded_rows", "malformed_lines": "malformed_lines"}.items():
+        counts = output.read(table).groupBy("file_name").agg(F.count("*").alias(name))
+        files = files.join(counts, "file_name", "left").fillna(0, [name])
+    return files

@@ -59,6 +59,43 @@ def load_folder(
     return output.read("file_status")
 
 
+def load_arrays(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    expected_files: Sequence[str] = (),
+) -> DataFrame:
+    """Load JSON arrays of any size record by record; return each record's ``outcome`` as written.
+
+    Sound records go to ``sales`` and the others to ``rejected_records``, both with their file and
+    their ``position`` in it. A file that is missing, unreadable, undecodable, broken or no array
+    loads nothing, and ``file_status`` says why. With ``strict`` the first such file or faulty
+    record stops the job.
+    """
+    key, values = ["source_file", "position"], ["region", "category", "month", "amount"]
+    with publishing(spark, output_dir) as output:
+        arrays = read_json_arrays(spark, folder, expected_files)
+        files = arrays.files.withColumnRenamed("problem", "status").fillna("ok", ["status"])
+        refused = output.replace("file_status", files).where(F.col("status") != "ok")
+        if strict:
+            require_none(refused, "a sales file cannot be read", ["source_file"])
+        raw = arrays.elements.withColumn("record_no", F.col("place") + 1)
+        checked = records.check_structure(raw).withColumnRenamed("record_no", "position")
+        is_sound = F.isnull("error")
+        body = F.when(~is_sound, F.col("body")).alias("body")
+        output.replace_routed(
+            checked.select(*key, *values, "error", "fields", body),
+            F.when(is_sound, "sales").otherwise("rejected_records"),
+            {"sales": [*key, *values], "rejected_records": [*key, "error", "fields", "body"]},
+        )
+        rejected = output.read("rejected_records").select(*key, F.col("error").alias("outcome"))
+        if strict:
+            require_none(rejected, "a sales record has a wrong structure", key)
+    accepted = output.read("sales").select(*key, F.lit("accepted").alias("outcome"), *values)
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
 def month_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the totals per month and category as rows and as a map per month; return the rows."""
     with publishing(spark, output_dir) as output:

@@ -5,10 +5,9 @@ Spark's own readers pass over some names and hold a whole file in one value, so
 list and stream the files through Arrow, which reads mounted folders, HDFS, S3 and GCS.
 """
 
+import codecs
 import hashlib
-import io
 import itertools
-from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import join_parent
-from tallymill.sources import filesystem
-from tallymill.sources.json_arrays import NotAnArray, array_elements
+from tallymill.sources import filesystem, json_arrays
+from tallymill.sources.json_arrays import NotAnArray, RangeFigures, RangeState
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
@@ -30,6 +29,9 @@ MANIFEST_SUFFIX = ".manifest.json"
 RANGE_BYTES = 32 << 20
 _CHUNK_BYTES = 1 << 20
 _ELEMENTS_PER_BATCH = 500
+_JSON_RANGE = """
+    file_name string, start bigint, fault struct<start: bigint, problem: string, detail: string>
+"""
 
 Batches = Iterator[Mapping[str, Sequence]]
 
@@ -89,10 +91,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
-    """The lines of files of any size, manifests left out. A line keeps its bytes, UTF-8 or not.
+    """``read_lines`` for all files of a folder but the manifests, without byte order marks."""
+    texts = list_files(spark, folder).where(~F.col("file_name").endswith(MANIFEST_SUFFIX))
+    return read_lines(texts, folder, prefix=codecs.BOM_UTF8)
+
 
-    Lines end at LF. A file is read in ranges of bytes, and a first pass counts the line feeds of
-    each range so that its lines can be numbered. A file that cannot be read gives no line at all.
+def read_lines(listed: DataFrame, folder: str, prefix: bytes = b"") -> TextFiles:
+    """The lines of the ``listed`` files, of any size. A line keeps its bytes, UTF-8 or not.
+
+    Lines end at LF, and a file's leading ``prefix`` is dropped. A file is read in ranges of bytes,
+    and a first pass counts the line feeds of each range so that its lines can be numbered. A file
+    that cannot be read gives no line at all.
     """
 
     def count(files: _Folder, file_name: str, start: int, size: int) -> Batches:
@@ -109,7 +118,7 @@ def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
         with files.open(file_name) as source:
             source.seek(start)
             data = source.read(size)
-            lines = data.split(b"\n")[1:] if start else data.removeprefix(BOM_UTF8).split(b"\n")
+            lines = data.split(b"\n")[1:] if start else data.removeprefix(prefix).split(b"\n")
             while lines and (more := source.read(_CHUNK_BYTES)):
                 rest, feed, _ = more.partition(b"\n")
                 lines[-1] += rest
@@ -121,11 +130,7 @@ def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
         numbers = range(first, first + len(lines))
         yield {"file_name": [file_name] * len(lines), "line_no": numbers, "line": lines}
 
-    texts = list_files(spark, folder).where(~F.col("file_name").endswith(MANIFEST_SUFFIX))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(RANGE_BYTES))
-    ranges = texts.withColumn("start", F.explode(starts)).withColumn(
-        "size", F.least(F.col("size") - F.col("start"), F.lit(RANGE_BYTES))
-    )
+    ranges = _ranges(listed)
     schema = "file_name string, start bigint, size bigint, feeds bigint, detail string"
     counted = materialize(_for_each(_dealt(ranges), ranges.columns, folder, count, schema))
 
@@ -168,6 +173,35 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
     return paired.withColumn("manifest", F.try_validate_utf8(F.col("manifest").cast("string")))
 
 
+def inspect_texts(
+    spark: SparkSession, folder: str, expected_files: Sequence[str] = ()
+) -> DataFrame:
+    """``(file_name, size, sha256, problem, first_bad_line, detail)`` for files of any size.
+
+    The ``problem`` is null for valid UTF-8. Otherwise it is ``undecodable`` (from
+    ``first_bad_line`` on), ``unreadable``, or ``missing`` for one of the ``expected_files``.
+    """
+
+    def inspect(files: _Folder, file_name: str) -> Batches:
+        row = dict.fromkeys(["size", "sha256", "problem", "first_bad_line", "detail"])
+        try:
+            with files.open(file_name) as source:
+                row |= _hash_and_decode(source)
+        except OSError as error:
+            problem = "missing" if isinstance(error, FileNotFoundError) else "unreadable"
+            row |= {"problem": problem, "detail": str(error)}
+        yield _one_row(row | {"file_name": file_name})
+
+    schema = """
+        file_name string, size bigint, sha256 string,
+        problem string, first_bad_line bigint, detail string
+    """
+    listed = list_files(spark, folder)
+    arrived = _for_each(_dealt(listed), ["file_name"], folder, inspect, schema)
+    missing = _absent(listed, expected_files).withColumn("problem", F.lit("missing"))
+    return materialize(arrived.unionByName(missing, allowMissingColumns=True))
+
+
 def read_json_arrays(
     spark: SparkSession, folder: str, expected_files: Sequence[str] = ()
 ) -> JsonFiles:
@@ -178,38 +212,100 @@ def read_json_arrays(
     ``expected_files``.
     """
 
-    def cut(files: _Folder, file_name: str) -> Batches:
+    def measure(files: _Folder, file_name: str, start: int, size: int) -> Batches:
+        row = {"file_name": file_name, "start": start, "size": size, "fault": None}
+        figures = RangeFigures()
+        try:
+            with files.open(file_name) as source:
+                figures = json_arrays.measure_range(source, start, size)
+        except (OSError, UnicodeDecodeError) as error:
+            row["fault"] = _json_fault(error, start)
+        yield _one_row(row | figures._asdict())
+
+    def cut(files: _Folder, file_name: str, start: int, size: int, **state: int) -> Batches:
         # After the elements comes one row without a body, whose place is their number.
-        outcome, count = {"source_file": file_name, "problem": None, "detail": None}, 0
+        row, count = {"file_name": file_name, "start": start, "fault": None}, 0
         try:
-            with io.TextIOWrapper(files.open(file_name), "utf-8", newline="") as text:
-                elements = array_elements(text)
+            with files.open(file_name) as source:
+                elements = json_arrays.range_elements(source, start, size, RangeState(**state))
                 while bodies := list(itertools.islice(elements, _ELEMENTS_PER_BATCH)):
-                    repeated = {name: [value] * len(bodies) for name, value in outcome.items()}
+                    repeated = {name: [value] * len(bodies) for name, value in row.items()}
                     yield repeated | {"place": range(count, count + len(bodies)), "body": bodies}
                     count += len(bodies)
-        except NotAnArray:
-            outcome["problem"] = "not_array"
-        except OSError as error:
-            outcome |= {"problem": "unreadable", "detail": str(error)}
-        except UnicodeDecodeError as error:
-            outcome |= {"problem": "undecodable", "detail": error.reason}
-        except (ValueError, RecursionError) as error:
-            outcome |= {"problem": "bad_json", "detail": str(error)}
-        yield _one_row(outcome | {"place": 0 if outcome["problem"] else count, "body": None})
+        except (OSError, ValueError) as error:
+            row["fault"] = _json_fault(error, start)
+        yield _one_row(row | {"place": count, "body": None})
 
     listed = list_files(spark, folder).where(F.lower("file_name").endswith(".json"))
-    schema = "source_file string, problem string, detail string, place bigint, body string"
-    rows = materialize(_for_each(_dealt(listed), ["file_name"], folder, cut, schema))
-    arrived = rows.where(F.isnull("body")).drop("body").withColumnRenamed("place", "records")
-    expected = [(name, "missing", None, 0) for name in expected_files]
-    missing = literal_table(spark, expected, arrived.schema.toDDL()).join(
-        listed.select(F.col("file_name").alias("source_file")), "source_file", "left_anti"
+    ranges, of_file = _ranges(listed), Window.partitionBy("file_name")
+    numbers = ", ".join(f"{name} bigint" for name in ("size", *RangeFigures._fields))
+    sized = _for_each(_dealt(ranges), ranges.columns, folder, measure, f"{_JSON_RANGE}, {numbers}")
+    sized = materialize(sized)
+
+    first_fault = F.min("fault").over(of_file)
+    placed = json_arrays.with_range_states(sized).withColumn("fault", first_fault)
+    decodable = _dealt(placed.where(F.isnull("fault")), like=sized)
+    arguments = [*ranges.columns, *RangeState._fields]
+    schema = f"{_JSON_RANGE}, place bigint, body string"
+    rows = materialize(_for_each(decodable, arguments, folder, cut, schema))
+
+    outcomes = rows.where(F.isnull("body")).unionByName(
+        sized.where(F.isnotnull("fault")), allowMissingColumns=True
+    )
+    before = F.sum("place").over(of_file.orderBy("start")) - F.col("place")
+    outcomes = materialize(outcomes.withColumns({"fault": first_fault, "before": before}))
+    arrived = outcomes.groupBy("file_name", "fault.problem", "fault.detail").agg(
+        F.sum(F.when(F.isnull("fault"), F.col("place")).otherwise(0))
+    )
+    missing = _absent(listed, expected_files).select("*", *map(F.lit, ("missing", None, 0)))
+    sound = outcomes.where(F.isnull("fault")).select("file_name", "start", "before")
+    elements = join_parent(rows.where(F.isnotnull("body")), sound, ["file_name", "start"]).select(
+        F.col("file_name").alias("source_file"),
+        (F.col("before") + F.col("place")).alias("place"),
+        "body",
     )
-    files = materialize(arrived.union(missing))
-    elements = rows.where(F.isnotnull("body")).select("source_file", "place", "body")
-    refused = files.where(F.isnotnull("problem"))
-    return JsonFiles(files, join_parent(elements, refused, ["source_file"], "left_anti"))
+    files = arrived.union(missing).toDF("source_file", "problem", "detail", "records")
+    return JsonFiles(files, elements)
+
+
+def _hash_and_decode(source: pa.NativeFile) -> dict[str, object]:
+    hashed, decoder, line, fault = hashlib.sha256(), codecs.getincrementaldecoder("utf-8")(), 1, {}
+    for chunk in itertools.chain(iter(lambda: source.read(_CHUNK_BYTES), b""), [b""]):
+        hashed.update(chunk)
+        if fault:
+            continue
+        try:
+            line += decoder.decode(chunk, final=not chunk).count("\n")
+        except UnicodeDecodeError as error:
+            line += error.object.count(b"\n", 0, error.start)
+            fault = {"problem": "undecodable", "first_bad_line": line, "detail": error.reason}
+    return {"size": source.tell(), "sha256": hashed.hexdigest(), **fault}
+
+
+def _json_fault(error: Exception, start: int) -> dict[str, object]:
+    match error:
+        case NotAnArray():
+            problem, detail = "not_array", None
+        case UnicodeDecodeError():
+            problem, detail = "undecodable", error.reason
+        case OSError():
+            problem, detail = "unreadable", str(error)
+        case _:
+            problem, detail = "bad_json", str(error)
+    return {"start": start, "problem": problem, "detail": detail}
+
+
+def _absent(listed: DataFrame, expected_files: Sequence[str]) -> DataFrame:
+    names = [(name,) for name in dict.fromkeys(expected_files)]
+    expected = literal_table(listed.sparkSession, names, "file_name string")
+    return expected.join(listed, "file_name", "left_anti")
+
+
+def _ranges(listed: DataFrame) -> DataFrame:
+    """``(file_name, start, size)`` for each range of bytes; an empty file has one too."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(RANGE_BYTES))
+    size = F.least(F.col("size") - F.col("start"), F.lit(RANGE_BYTES)).alias("size")
+    return listed.withColumn("start", F.explode(starts)).select("file_name", "start", size)
 
 
 def _dealt(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -223,7 +319,7 @@ def _for_each(
     rows: DataFrame, columns: Sequence[str], folder: str, work: Callable[..., Batches], schema: str
 ) -> DataFrame:
     """What ``work`` yields on the executors, given the folder and these columns of each row."""
-    uri = filesystem.absolute_uri(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = filesystem.arrow_uri(rows.sparkSession, folder)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

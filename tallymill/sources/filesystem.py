@@ -24,6 +24,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which Arrow's file systems reach what Spark takes a path to mean."""
+    return absolute_uri(spark, path).replace("s3a://", "s3://", 1)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
     system, location = _locate(spark, folder)

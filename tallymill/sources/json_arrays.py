@@ -1,42 +1,177 @@
-"""Cutting a JSON array of any size into its elements, holding only about one of them at a time."""
+"""Cutting a JSON array of any size into its elements, with many tasks at work on one file.
 
+A range of bytes cannot tell by itself whether it begins inside a string, or how deeply nested. So
+each range is first measured for both cases, and running totals settle its ``RangeState``. It then
+knows which of its commas separate elements, and takes the element after each. Every byte passes a
+strict parser, and the first range to fail has the fault that a reader from the start would find.
+"""
+
+import io
+import itertools
 import json
 import re
 from collections.abc import Iterator
-from typing import TextIO
+from typing import NamedTuple, TextIO
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallymill.operators.json_objects import strict_decoder
 
 READ_AHEAD = 1 << 20
+_LOOK_BEHIND = 1 << 12
 # A value or an error this close to the end of what has been read may be due to that end.
 _DOUBTFUL_TAIL = 16
 _WHITE_SPACE = re.compile(r"[ \t\n\r]*")
+_REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]{0,3}")
+# By byte: whether it gives JSON its structure, and how it changes the depth.
+_IS_MARK = bytes(byte in b'",[]{}' for byte in range(256))
+_DEPTH_STEP = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
+
+LineAndColumn = tuple[int, int]
 
 
 class NotAnArray(ValueError):
     """The text is one valid JSON value, but no array."""
 
 
-def array_elements(stream: TextIO) -> Iterator[str]:
-    """The text of each element. Broken JSON raises a ``ValueError`` with its line and column."""
-    cursor = _Cursor(stream)
-    is_array = cursor.skip("[")
-    if not is_array:
-        cursor.value()
-    elif not cursor.skip("]"):
+class RangeFigures(NamedTuple):
+    """What a range adds to the state. The depth depends on whether it begins inside a string."""
+
+    quotes: int = 0
+    depth_if_outside: int = 0
+    depth_if_inside: int = 0
+    feeds: int = 0
+    chars: int = 0
+    last_line_start: int = 0
+
+
+class RangeState(NamedTuple):
+    """Where in the JSON text a range begins."""
+
+    in_string: bool
+    depth: int
+    line: int
+    column: int
+
+
+def measure_range(source: pa.NativeFile, start: int, size: int) -> RangeFigures:
+    """The figures of a range of bytes. Raises ``UnicodeDecodeError`` if they are no UTF-8."""
+    begin, data = _whole_characters(source, start, size)
+    text = data.decode()
+    _, marks, after_odd_quotes = _marks(source, begin, data)
+    steps = _DEPTH_STEP[marks]
+    return RangeFigures(
+        quotes=int((marks == ord('"')).sum()),
+        depth_if_outside=int(steps[~after_odd_quotes].sum()),
+        depth_if_inside=int(steps[after_odd_quotes].sum()),
+        feeds=text.count("\n"),
+        chars=len(text),
+        last_line_start=text.rfind("\n") + 1,
+    )
+
+
+def with_range_states(ranges: DataFrame) -> DataFrame:
+    """Add the columns of ``RangeState`` to ``file_name``, ``start`` and the ``RangeFigures``."""
+    in_order = Window.partitionBy("file_name").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(figure: str | Column) -> Column:
+        return F.zeroifnull(F.sum(figure).over(earlier))
+
+    step = F.when(F.col("in_string"), F.col("depth_if_inside")).otherwise(F.col("depth_if_outside"))
+    line_start = F.when(F.col("feeds") > 0, F.col("chars_before") + F.col("last_line_start"))
+    totals = {
+        "in_string": before("quotes") % 2 == 1,
+        "line": before("feeds") + 1,
+        "chars_before": before("chars"),
+    }
+    column = F.col("chars_before") - F.zeroifnull(F.max(line_start).over(earlier)) + 1
+    return ranges.withColumns(totals).withColumns({"depth": before(step), "column": column})
+
+
+def range_elements(
+    source: pa.NativeFile, start: int, size: int, state: RangeState
+) -> Iterator[str]:
+    """The elements that follow a range's commas; the first range has the first element too."""
+    begin, data = _whole_characters(source, start, size)
+    places, marks, after_odd_quotes = _marks(source, begin, data)
+    is_outside = after_odd_quotes == state.in_string
+    depths = state.depth + np.cumsum(_DEPTH_STEP[marks] * is_outside)
+    commas = places[(marks == ord(",")) & is_outside & (depths == 1)]
+    if start and not len(commas):
+        return
+    passed = data[: commas[0]] if start else b""
+    resumed_at = _after(passed.decode(), (state.line, state.column)) if start else None
+    source.seek(begin + len(passed))
+    with io.TextIOWrapper(source, "utf-8", newline="") as text:
+        yield from array_elements(text, len(commas), resumed_at)
+
+
+def array_elements(
+    stream: TextIO, commas: int | None = None, resumed_at: LineAndColumn | None = None
+) -> Iterator[str]:
+    """The text of each element. Broken JSON raises a ``ValueError`` with its line and column.
+
+    The stream begins with the array, or with the comma between elements that lies ``resumed_at``.
+    If ``commas`` is given, reading ends with the element that follows so many of them.
+    """
+    cursor = _Cursor(stream, resumed_at or (1, 1))
+    if not resumed_at:
+        if not cursor.skip("["):
+            cursor.value()
+            cursor.expect("", "Extra data")
+            raise NotAnArray
+        if cursor.skip("]"):
+            cursor.expect("", "Extra data")
+            return
+        yield cursor.value()
+    for passed in itertools.count():
+        if not cursor.skip(","):
+            break
+        if passed == commas:
+            return
         yield cursor.value()
-        while cursor.skip(","):
-            yield cursor.value()
-        cursor.expect("]", "Expecting ',' delimiter")
+    cursor.expect("]", "Expecting ',' delimiter")
     cursor.expect("", "Extra data")
-    if not is_array:
-        raise NotAnArray
+
+
+def _whole_characters(source: pa.NativeFile, start: int, size: int) -> tuple[int, bytes]:
+    """The place and the bytes of the characters that begin within a range."""
+    data = source.read_at(size + 3, start)
+    first = _REST_OF_CHARACTER.match(data).end() if start else 0
+    return start + first, data[first : _REST_OF_CHARACTER.match(data, size).end()]
+
+
+def _marks(source: pa.NativeFile, begin: int, data: bytes) -> tuple[np.ndarray, ...]:
+    """Of each quote, comma and bracket: its place, its byte, and if the quotes so far are odd."""
+    lead = b"\\" * (_backslashes_before(source, begin) % 2)
+    unescaped = (lead + data).replace(b"\\\\", b"__").replace(b'\\"', b"__")[len(lead) :]
+    places = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_MARK), bool))
+    marks = np.frombuffer(unescaped, np.uint8)[places]
+    return places, marks, np.logical_xor.accumulate(marks == ord('"'))
+
+
+def _backslashes_before(source: pa.NativeFile, at: int) -> int:
+    for end in range(at, 0, -_LOOK_BEHIND):
+        start = max(end - _LOOK_BEHIND, 0)
+        if others := source.read_at(end - start, start).rstrip(b"\\"):
+            return at - start - len(others)
+    return at
+
+
+def _after(text: str, origin: LineAndColumn) -> LineAndColumn:
+    line, column = origin
+    breaks = text.count("\n")
+    return line + breaks, len(text) - text.rfind("\n") if breaks else column + len(text)
 
 
 class _Cursor:
-    def __init__(self, stream: TextIO) -> None:
+    def __init__(self, stream: TextIO, origin: LineAndColumn) -> None:
         self._stream, self._decode = stream, strict_decoder().raw_decode
-        self._text, self._at, self._origin = "", 0, (1, 1)
+        self._text, self._at, self._origin = "", 0, origin
 
     def skip(self, mark: str) -> bool:
         """Pass white space, and then ``mark`` if it is next; the empty mark is the end."""
@@ -58,6 +193,8 @@ class _Cursor:
                 may_be_cut = self._is_doubtful(error.pos) or error.msg.startswith("Unterminated")
                 if not (may_be_cut and self._read_on()):
                     raise self._error(error.msg, error.pos) from None
+            except ValueError as error:
+                raise self._error(str(error), self._at) from None
             else:
                 if not (self._is_doubtful(end) and self._read_on()):
                     start, self._at = self._at, end
@@ -73,15 +210,10 @@ class _Cursor:
 
     def _read_on(self) -> bool:
         if more := self._stream.read(max(READ_AHEAD, len(self._text) - self._at)):
-            self._origin = self._line_and_column(self._at)
+            self._origin = _after(self._text[: self._at], self._origin)
             self._text, self._at = self._text[self._at :] + more, 0
         return bool(more)
 
-    def _line_and_column(self, at: int) -> tuple[int, int]:
-        line, column = self._origin
-        breaks = self._text.count("\n", 0, at)
-        return line + breaks, at - self._text.rfind("\n", 0, at) if breaks else column + at
-
     def _error(self, complaint: str, at: int) -> ValueError:
-        line, column = self._line_and_column(at)
+        line, column = _after(self._text[:at], self._origin)
         return ValueError(f"{complaint}: line {line} column {column}")

@@ -1,4 +1,4 @@
-"""Class sizes, class weights and an exact stratified split, for a 0/1 label."""
+"""Class sizes, class weights and exact stratified splits and folds, for a 0/1 label."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import InsufficientData, RuleViolation
 from tallymill.functions.logic import row_hash
+from tallymill.operators.ranking import with_position
 from tallymill.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
@@ -72,6 +73,12 @@ def stratified_split(
     return marked.select(*rows.columns, split.alias("split"))
 
 
+def stratified_folds(rows: DataFrame, label: str, key: Sequence[str], folds: int) -> DataFrame:
+    """Add ``fold``: each class's rows are dealt in turn, by their unique ``key``, from fold 1."""
+    dealt = with_position(rows, [label], key, "fold")
+    return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
+
+
 def _nth_tickets(drawn: DataFrame, label: str, ranks: ClassSizes, largest_class: int) -> DataFrame:
     """Per class, the ticket of the given rank.
 

@@ -12,19 +12,14 @@ from tallymill.operators.profile import for_every_column
 from tallymill.operators.ranking import with_running_total
 from tallymill.operators.reshape import as_rows
 
+EVERYBODY = "*"
+
 _CLASSES = (0, 1)
 
 
 def confusion_counts(scored: DataFrame, label: str) -> DataFrame:
     """One row of the four ``counts`` from which the reports below are made."""
-    return scored.agg(
-        *(
-            F.count_if((F.col(label) == actual) & (F.col("prediction") == predicted)).alias(
-                f"is_{actual}_said_{predicted}"
-            )
-            for actual, predicted in product(_CLASSES, _CLASSES)
-        )
-    )
+    return scored.agg(*_cell_counts(label))
 
 
 def confusion_matrix(counts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -71,6 +66,36 @@ def headline_metrics(counts: DataFrame, scored: DataFrame, label: str) -> DataFr
     )
 
 
+def rates_by_group(rows: DataFrame, attributes: Sequence[str], label: str) -> DataFrame:
+    """Selection and error rates per ``attribute`` and ``value``, and for everybody as ``*``.
+
+    Rows with a null ``prediction`` count only in ``row_count``, so a group that was never tested
+    is still listed. An undefined rate is 0.
+    """
+    values = {EVERYBODY: EVERYBODY, **{name: F.col(name).cast("string") for name in attributes}}
+    memberships = as_rows({"attribute": name, "value": value} for name, value in values.items())
+    counts = (
+        rows.select(label, "prediction", memberships)
+        .groupBy("attribute", "value")
+        .agg(F.count("*").alias("row_count"), *_cell_counts(label))
+    )
+    tested, scores = _support(0) + _support(1), _scores(1)
+    return counts.select(
+        "attribute",
+        "value",
+        "row_count",
+        tested.alias("test_rows"),
+        _cell(1, 1).alias("true_positives"),
+        _cell(0, 1).alias("false_positives"),
+        _cell(1, 0).alias("false_negatives"),
+        _cell(0, 0).alias("true_negatives"),
+        ratio_or_zero(_cell(0, 1) + _cell(1, 1), tested).alias("selection_rate"),
+        scores["precision"].alias("precision"),
+        scores["recall"].alias("recall"),
+        ratio_or_zero(_cell(0, 1), _support(0)).alias("false_positive_rate"),
+    )
+
+
 def roc_auc(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     """Per score column: the chance that a positive outranks a negative, ties counting half.
 
@@ -93,6 +118,15 @@ def roc_auc(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     return for_every_column(areas, scores).fillna(0, ["positives", "negatives"])
 
 
+def _cell_counts(label: str) -> list[Column]:
+    return [
+        F.count_if((F.col(label) == actual) & (F.col("prediction") == predicted)).alias(
+            f"is_{actual}_said_{predicted}"
+        )
+        for actual, predicted in product(_CLASSES, _CLASSES)
+    ]
+
+
 def _cell(actual: int, predicted: int) -> Column:
     return F.col(f"is_{actual}_said_{predicted}")
 

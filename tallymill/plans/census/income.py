@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.model import classes, evaluation, features
 from tallymill.model.classifier import Classifier
+from tallymill.model.cross_validation import cross_validate
 from tallymill.operators.cleaning import trim_and_fill, trim_texts
 from tallymill.plans.census import training
 from tallymill.plans.census.schema import (
@@ -21,6 +22,8 @@ from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.tables import record_table
 
+AUDITED_FIELDS = ["sex", "race"]
+
 _TRAINING_RESULT = """
     train_rows bigint, test_rows bigint, accuracy double, precision double, recall double,
     f1 double, roc_auc double, reload_verified boolean
@@ -83,6 +86,20 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_report(_holdout_counts(spark, data_dir), RULES.classes)
 
 
+def bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out selection and error rates by sex and by race, under one model and one threshold."""
+    experiment = training.run_experiment(_clean_table(spark, data_dir, *FIELDS, LABEL), ROW_KEY)
+    rows = experiment.predictions().unionByName(experiment.trained_on, allowMissingColumns=True)
+    rates = evaluation.rates_by_group(rows, AUDITED_FIELDS, LABEL)
+    return rates.withColumnRenamed("row_count", "clean_rows")
+
+
+def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's metrics on five stratified folds, with their means and deviations."""
+    clean = _clean_table(spark, data_dir, *NUMERIC, *CATEGORIES, LABEL)
+    return cross_validate(clean, NUMERIC, CATEGORIES, LABEL, ROW_KEY)
+
+
 def train_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and publish the classifier; return its split sizes and held-out metrics."""
     with publishing(spark, output_dir) as output:

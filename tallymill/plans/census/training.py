@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import __version__
-from tallymill.errors import VerificationFailed
+from tallymill.errors import InsufficientData, VerificationFailed
 from tallymill.model import classes, evaluation
 from tallymill.model.classifier import MODEL_TYPE, Classifier, train_classifier
 from tallymill.operators.guards import require_none
@@ -28,9 +28,10 @@ MODEL = "model"
 
 @dataclass(frozen=True)
 class Experiment:
-    """A model, the held-out rows that it has never seen, and the sizes of both sides."""
+    """A model, its training rows, the held-out rows that it has never seen, and their sizes."""
 
     model: Classifier
+    trained_on: DataFrame
     held_out: DataFrame
     train_rows: int
     test_rows: int
@@ -62,7 +63,7 @@ def run_experiment(clean: DataFrame, key: Sequence[str]) -> Experiment:
         marked.where(F.col("split") == side).drop("split") for side in (classes.TRAIN, classes.TEST)
     )
     model = train_classifier(training, NUMERIC, CATEGORIES, LABEL, sizes=trained)
-    return Experiment(model, held_out, sum(trained.values()), sum(tested.values()))
+    return Experiment(model, training, held_out, sum(trained.values()), sum(tested.values()))
 
 
 def write_model(

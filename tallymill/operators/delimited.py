@@ -79,8 +79,11 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     return cells.withColumns({"field_count": F.array_size("_cells"), **texts}).drop("_cells")
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Type the non-blank lines. Pass the result to ``well_formed`` and to ``malformed``."""
+def parse_lines(lines: DataFrame, layout: Layout, keep_line: Column | bool = False) -> DataFrame:
+    """Type the non-blank lines. Pass the result to ``well_formed`` and to ``malformed``.
+
+    Malformed lines keep their text as ``line``, as do those whose fields meet ``keep_line``.
+    """
     texts = split_fields(lines, layout)
     numbers = {name: F.col(f"_parsed_{name}") for name in layout.integers}
     unreadable = {name: F.isnotnull(name) & number.isNull() for name, number in numbers.items()}
@@ -96,7 +99,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ).withColumn("reason", reason)
     verdict = {
         "reason": F.col("reason"),
-        "line": F.when(F.isnotnull("reason"), F.make_valid_utf8("line")),
+        "line": F.when(F.isnotnull("reason") | keep_line, F.make_valid_utf8("line")),
         "unreadable": F.when(
             F.col("reason") == "not_integer",
             F.struct(*(test.alias(name) for name, test in unreadable.items())),

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.functions.logic import any_of, first_label
 from tallymill.operators import cleaning, delimited, manifests
 from tallymill.operators.delimited import LINE_KEY
 from tallymill.operators.joins import absent_from
+from tallymill.operators.reshape import stack_labelled
 from tallymill.operators.sizing import spread
 from tallymill.plans.census import income, training
 from tallymill.plans.census.schema import FIELDS, FILES_SCHEMA, LAYOUT, RULES, read_files
@@ -30,8 +32,9 @@ def start_ingest(
         verified = materialize(manifests.verify_files(spread(files, "file_name"), LAYOUT))
         is_used = F.col("status") == manifests.OK
         lines = delimited.split_lines(verified.where(is_used))
-        parsed = materialize(delimited.parse_lines(lines, LAYOUT))
-        loaded = delimited.well_formed(parsed, LAYOUT)
+        is_rejected = any_of(RULES.faults().values())
+        parsed = materialize(delimited.parse_lines(lines, LAYOUT, keep_line=is_rejected))
+        loaded = parsed.where(F.isnull("reason")).select(*LINE_KEY, *FIELDS, "line")
         fresh = _filled(cleaning.accepted_rows(loaded, RULES)).select(FIELDS).distinct()
         if "clean" in output:
             fresh = absent_from(fresh, output.read("clean"), FIELDS)
@@ -47,6 +50,27 @@ def start_ingest(
     return publish_batches(read_inbox(spark, inbox, FILES_SCHEMA), output_dir, ingest, interval)
 
 
+def read_quarantine(output: Output) -> DataFrame:
+    """All that ``start_ingest`` has set aside, as ``(file_name, line_no, kind, reason, line)``.
+
+    A refused file is one entry, with the line number 0 and no line.
+    """
+    lacks_value = F.col("reason").startswith("required")
+    rejection = first_label({"missing_value": lacks_value}, otherwise="unexpected_label")
+    whole_file = {
+        "line_no": F.lit(0).cast("bigint"),
+        "reason": F.col("status"),
+        "line": F.lit(None).cast("string"),
+    }
+    kinds = {
+        "refused_file": output.read("refused_files").withColumns(whole_file),
+        "malformed_line": output.read("malformed_lines"),
+        "rejected_row": output.read("rejected_rows").withColumn("reason", rejection),
+    }
+    entries = {kind: rows.select(*LINE_KEY, "reason", "line") for kind, rows in kinds.items()}
+    return stack_labelled(entries, "kind").select(*LINE_KEY, "kind", "reason", "line")
+
+
 def start_scoring(
     spark: SparkSession, inbox: str, output_dir: str, model_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -73,6 +97,11 @@ def replay_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_files(spark, data_dir), "received_at", start_ingest).read("clean")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored files in order of arrival; return the files and lines set aside."""
+    return read_quarantine(replay(read_files(spark, data_dir), "received_at", start_ingest))
+
+
 def replay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model to the stored respondents, stream the stored files; return the predictions."""
     model_dir = scratch_folder(spark, "model")

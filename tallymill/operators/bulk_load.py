@@ -24,6 +24,9 @@ from tallymill.session import run_together
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
 
+# A quarantined row's reason lists labels such as ``unique(building,room_no)``.
+_LABEL = r"(\w+)\(([^)]*)\)"
+
 
 def load_tables(
     extracts: Tables, rules: Sequence[TableRules], output: Output, strict: bool = False
@@ -38,7 +41,7 @@ def load_tables(
     def load(table: TableRules) -> DataFrame:
         parents = {field.parent: output.read(field.parent) for field in table.foreign_keys}
         judged = judge_extract(extracts[table.name], table, parents)
-        quarantine = f"{table.name}_rejected"
+        quarantine = _quarantine_of(table)
         route = F.when(F.isnull("reason"), table.name).otherwise(quarantine)
         columns = {table.name: table.columns, quarantine: judged.columns}
         judged = output.replace_routed(judged, route, columns)
@@ -80,6 +83,28 @@ def judge_extract(extract: DataFrame, table: TableRules, parents: Tables) -> Dat
     return judged.select(*table.stored_columns(), "copies", joined_labels(faults).alias("reason"))
 
 
+def count_rejections(rules: Sequence[TableRules], output: Output) -> DataFrame:
+    """``(table_name, rule, column_names, row_count)`` over the quarantines of ``load_tables``.
+
+    A row counts under every rule that it breaks, and once under the rule ``any``, which is listed
+    even for a table without rejections.
+    """
+    rejected = {table.name: output.read(_quarantine_of(table)).select("reason") for table in rules}
+    label = F.explode(F.regexp_extract_all("reason", F.lit(_LABEL), 0)).alias("label")
+    labels = stack_labelled(rejected, "table_name").select("table_name", label)
+    by_rule = labels.groupBy(
+        "table_name",
+        F.regexp_extract("label", _LABEL, 1).alias("rule"),
+        F.regexp_extract("label", _LABEL, 2).alias("column_names"),
+    ).agg(F.count("*").alias("row_count"))
+    totals = row_counts(rejected).withColumns({"rule": F.lit("any"), "column_names": F.lit("*")})
+    return by_rule.replace("parent", "reference", "rule").unionByName(totals)
+
+
+def _quarantine_of(table: TableRules) -> str:
+    return f"{table.name}_rejected"
+
+
 def _contested_keys(
     distinct: DataFrame, table: TableRules, key: Sequence[str], holder: str
 ) -> DataFrame:

@@ -76,15 +76,15 @@ def quantiles(
     return ranked.groupBy(*groups).agg(*(quantile(p).alias(name) for name, p in fractions.items()))
 
 
-def numeric_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: count, mean, deviation, range and exact quartiles, to two decimals."""
+def numeric_summary(table: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
+    """Per numeric column: the count, and the rounded mean, deviation, range and exact quartiles."""
     counts, groups = distribution_of(table, columns), ["column_name"]
     summary = moments(counts, groups).join(quantiles(counts, groups, QUARTILES), groups)
     figures = ["mean", "std", "minimum", *QUARTILES, "maximum"]
     return for_every_column(summary.withColumn("std", sample_deviation()), columns).select(
         "column_name",
         F.zeroifnull("value_count").alias("value_count"),
-        *(report_figure(F.col(name)).alias(name) for name in figures),
+        *(report_figure(F.col(name), decimals).alias(name) for name in figures),
     )
 
 

@@ -7,7 +7,7 @@ at any point. With ``strict``, a row that would be quarantined stops the job ins
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.bulk_load import load_tables
+from tallymill.operators.bulk_load import count_rejections, load_tables
 from tallymill.operators.inserts import INSERTED, REJECTED, SKIPPED, Target
 from tallymill.operators.merge import (
     Merged,
@@ -29,6 +29,16 @@ def initial_load(
         return output.replace("load_audit", load_tables(extracts, schema.TABLES, output, strict))
 
 
+def rejection_reasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the first load, and count its quarantined rows by table and broken rule."""
+    extracts = schema.read_tables(spark, data_dir, schema.TABLES, verify=True)
+    with publishing(spark, output_dir) as output:
+        output.replace("load_audit", load_tables(extracts, schema.TABLES, output))
+        return output.replace("rejection_reasons", count_rejections(schema.TABLES, output))
+
+
 def incremental_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

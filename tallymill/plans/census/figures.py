@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import charts, correlation, distribution, groups, profile, two_samples
+from tallymill.operators.cells import printable_cells
 from tallymill.operators.ranking import with_position
-from tallymill.plans.census.schema import HIGH_INCOME, LABEL, LOW_INCOME, NUMERIC, TEXTS
+from tallymill.operators.reshape import stack_labelled
+from tallymill.plans.census.schema import FIELDS, HIGH_INCOME, LABEL, LOW_INCOME, NUMERIC, TEXTS
 
 FREQUENCY_FIELDS = ["income", "sex", "education", "occupation"]
 MEAN_FIELDS = ["age", "education_num", "hours_per_week", "capital_gain"]
@@ -20,6 +22,7 @@ CURVE_POINTS = 200
 MIN_RANKED_GROUP = 100
 
 _BIN_COLUMNS = ["income", "bin", "lower_edge", "upper_edge", "row_count"]
+_PRINTED_TEST = ["mean_low", "mean_high", "mean_difference", "t_statistic", "p_value_text"]
 
 
 def numeric_summary(clean: DataFrame) -> DataFrame:
@@ -134,5 +137,32 @@ def box_statistics(clean: DataFrame) -> DataFrame:
     return distribution.box_statistics(counts, ["feature", "income"])
 
 
+def report_cells(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """The report's tables as ``(section, row_name, column_name, cell)``; fails as ``hours_test``.
+
+    Only the nulls are counted in ``raw``. Each other section scans ``clean``, so it should be a
+    written table.
+    """
+    hours = "hours_per_week"
+    test = hours_test(clean).withColumn("feature", F.lit(hours))
+    effect = two_samples.effect_sizes(clean, [hours], "income", LOW_INCOME, HIGH_INCOME)
+    missing = profile.missing_summary(raw, FIELDS).where(F.col("position") > 0)
+    summary = distribution.numeric_summary(clean, NUMERIC, decimals=3)
+    sections = {
+        "missing": (missing, "column_name", ["missing_count", "missing_percent"]),
+        "classes": (class_distribution(clean), "income", ["row_count", "share_percent"]),
+        "means": (class_means(clean), "income", [f"mean_{name}" for name in MEAN_FIELDS]),
+        "statistics": (summary, "column_name", ["mean", "std", *distribution.QUARTILES]),
+        "correlation": (correlation_ranking(clean), "feature", ["correlation"]),
+        "test": (
+            test.join(effect.drop("mean_difference"), "feature"),
+            "feature",
+            [*_PRINTED_TEST, "cohens_d", "effect_size"],
+        ),
+    }
+    cells = {name: printable_cells(*section) for name, section in sections.items()}
+    return stack_labelled(cells, "section")
+
+
 def _by_income(clean: DataFrame, *columns: str) -> DataFrame:
     return distribution.distribution_of(clean, columns, by=["income"])

@@ -11,6 +11,7 @@ from tallymill.operators.profile import frequencies
 from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.census import figures
 from tallymill.plans.census.schema import LABEL, NUMERIC, read_clean, read_records
+from tallymill.sources.scratch import materialize
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,9 @@ def weight_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of weekly hours, age and education rank for each income class."""
     return figures.box_statistics(read_clean(spark, data_dir))
+
+
+def report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's quality and statistics tables, cell by cell and formatted for print."""
+    clean = materialize(read_clean(spark, data_dir).select(*NUMERIC, "income", LABEL))
+    return figures.report_cells(read_records(spark, data_dir), clean)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import any_of, joined_labels, row_hash, sum_of
 from tallymill.functions.text import trim
-from tallymill.operators.profile import text_columns
+from tallymill.operators.profile import duplicate_summary, text_columns
 from tallymill.operators.reshape import aggregate_to_rows
+from tallymill.operators.sizing import measured
 
 
 @dataclass(frozen=True)
@@ -114,19 +115,35 @@ def unexpected_labels(rows: DataFrame, rules: CleaningRules, key: str) -> DataFr
 def readiness_checks(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """``(check_name, violations, passed)`` for five checks that all come from one shuffle."""
     distinct = rows.groupBy(*rules.fields).agg(F.count("*").alias("_copies"))
-    copies, label = F.col("_copies"), F.col(rules.label)
+    return _checks(distinct, rules, F.col("_copies"), surplus=F.sum(F.col("_copies") - 1))
+
+
+def readiness_of_clean(table: DataFrame, rules: CleaningRules) -> DataFrame:
+    """``readiness_checks`` for a written table in which repeats should be rare or absent.
+
+    Only a hash of each row is shuffled. The rows that share a hash are then compared in full.
+    """
+    hashed = table.select(*rules.fields, row_hash(rules.fields).alias("_hash"))
+    shared = measured(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    suspects = hashed.join(shared, "_hash", "left_semi")
+    surplus = duplicate_summary(suspects, rules.fields).select("surplus_rows").scalar()
+    return _checks(table.withColumn("_surplus", surplus), rules, F.lit(1), F.max("_surplus"))
+
+
+def _checks(rows: DataFrame, rules: CleaningRules, copies: Column, surplus: Column) -> DataFrame:
+    label = F.col(rules.label)
     null_cells = sum_of(F.isnull(name).cast("int") for name in rules.fields)
     violations = {
         "not_empty": (F.count("*") == 0).cast("bigint"),
         "no_nulls": F.sum(copies * null_cells),
-        "no_duplicates": F.sum(copies - 1),
+        "no_duplicates": surplus,
         "known_labels": F.sum(F.when(label.isin(*rules.classes), 0).otherwise(copies)),
         "both_classes": sum_of(
             (F.count_if(label == name) == 0).cast("bigint") for name in rules.classes
         ),
     }
     checks = aggregate_to_rows(
-        distinct,
+        rows,
         ({"check_name": name, "violations": F.zeroifnull(n)} for name, n in violations.items()),
     )
     return checks.withColumn("passed", F.col("violations") == 0)

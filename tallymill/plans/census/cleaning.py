@@ -68,7 +68,7 @@ def write_clean(raw: DataFrame, key: Sequence[str], output: Output, strict: bool
     reports = {
         "missing_values": _missing_values(raw, table),
         "row_counts": _row_counts(raw, output),
-        "readiness": cleaning.readiness_checks(table, RULES),
+        "readiness": cleaning.readiness_of_clean(table, RULES),
     }
     _require_ready(output.replace_all(reports)["readiness"])
     return table

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.operators import cleaning
 from tallymill.plans.academic import dry_runs, listings, statistics
 from tallymill.plans.census import files, profiles
+from tallymill.plans.census.schema import RULES, read_records
 from tallymill.plans.sales import reports
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -74,3 +77,11 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, query, needed):
 )
 def test_filters_reach_the_scan(spark, tiny_dir, query, condition):
     assert condition in plan_of(query(spark, tiny_dir))
+
+
+def test_rows_that_only_share_a_hash_are_no_repeats(spark, messy_dir, monkeypatch):
+    rows = read_records(spark, messy_dir)
+    expected = rows_of(cleaning.readiness_checks(rows, RULES))
+    monkeypatch.setattr(cleaning, "row_hash", lambda fields: F.hash("sex"))
+    assert rows_of(cleaning.readiness_of_clean(rows, RULES)) == expected
+    assert ("no_duplicates", 0, True) not in expected

@@ -7,6 +7,7 @@ natural key.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallymill.functions.logic import first_label, joined_labels, none_null
 from tallymill.operators.constraints import IDENTITY, Field, TableRules, Tables, unique_label
 from tallymill.operators.joins import absent_from, join_parent, narrow_to
 from tallymill.operators.reshape import as_rows
+from tallymill.operators.sizing import measured
 from tallymill.sources.scratch import materialize
 
 INSERTED, SKIPPED, REJECTED, HELD = "inserted", "skipped", "rejected", "held"
@@ -166,7 +168,11 @@ def _screen(rows: DataFrame, target: Target, tables: Tables, awaited: Sequence[s
     table = target.table
     values = {column.name: value_or_default(column) for column in table.fields if column.default}
     values |= {name: F.expr(expression) for name, expression in target.computed.items()}
-    resolved = resolve(rows.withColumns(values), target.lookups, tables)
+    direct = list(takewhile(lambda lookup: set(lookup.on) <= set(rows.columns), target.lookups))
+    resolved = resolve(rows.withColumns(values), direct, tables)
+    if chained := target.lookups[len(direct) :]:
+        # A lookup reads its rows several times, which must not repeat the joins before it.
+        resolved = resolve(measured(resolved), chained, tables)
 
     faults = {f"ambiguous({lookup.subject})": lookup.is_ambiguous for lookup in target.lookups}
     faults |= table.row_faults()

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import all_labels, any_of, first_label
 from tallymill.functions.text import has_content
+from tallymill.operators.joins import join_parent
 from tallymill.operators.json_objects import Member, is_json, is_object, with_members
 from tallymill.operators.ranking import with_position
-from tallymill.operators.sizing import measured, spread
+from tallymill.operators.sizing import spread
+from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table
 
 RECORDS_SCHEMA = "record_no bigint, source_file string, received_at timestamp_ntz, body string"
@@ -65,10 +67,14 @@ def countable_sales(checked: DataFrame) -> DataFrame:
 
 
 def structure_faults(checked: DataFrame, records: DataFrame) -> DataFrame:
-    """The faulty records of ``check_structure``, each with its ``position`` in its file."""
-    places = records.select("record_no", "source_file")
-    faulty = checked.where(F.isnotnull("error")).select("record_no", "error", "fields")
-    return with_position(places, ["source_file"], ["record_no"]).join(measured(faulty), "record_no")
+    """The faulty records of ``check_structure``, each with its ``position`` in its file.
+
+    Only the records of files that have a fault are numbered.
+    """
+    place, file = ["record_no", "source_file"], ["source_file"]
+    faulty = materialize(checked.where(F.isnotnull("error")).select(*place, "error", "fields"))
+    places = join_parent(records.select(place), faulty.select(file).distinct(), file, "left_semi")
+    return with_position(places, file, ["record_no"]).join(faulty, place)
 
 
 def validate(records: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
 MANIFEST_SUFFIX = ".manifest.json"
-# A task reads about this many bytes, and so many of a text file at once.
-RANGE_BYTES = 32 << 20
+# A task holds one range of a file at a time, and reads about so many bytes in all.
+RANGE_BYTES = 8 << 20
+_TASK_BYTES = 32 << 20
 _CHUNK_BYTES = 1 << 20
 _ELEMENTS_PER_BATCH = 500
 _JSON_RANGE = """
@@ -311,7 +312,7 @@ def _ranges(listed: DataFrame) -> DataFrame:
 def _dealt(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Share rows among as many tasks as their ``size`` calls for, or that of a ``like`` table."""
     count, size = (rows if like is None else like).agg(F.count("*"), F.sum("size")).first()
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // RANGE_BYTES)
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // _TASK_BYTES)
     return rows.repartition(max(1, min(count, wanted)))
 
 

@@ -66,7 +66,7 @@ def test_arrays_are_loaded_in_order_from_many_ranges(spark, tmp_path, monkeypatc
     }
     for name, content in contents.items():
         (folder / name).write_bytes(content)
-    monkeypatch.setattr(deliveries, "RANGE_BYTES", 251)
+    monkeypatch.setattr(deliveries, "RANGE_BYTES", 23)
 
     loaded = jobs.load_arrays(spark, str(folder), output_dir, expected_files=["lost.json"])
     assert rows_of(loaded, "position", "outcome", "region", "amount") == [

@@ -31,8 +31,8 @@ def test_the_report_has_a_cell_for_every_figure(spark, tmp_path):
         alike | {"row_no": at, "hours_per_week": hours, "income": income, "workclass": workclass}
         for at, (hours, income, workclass) in enumerate(people)
     ]
-    report = reports.report_cells(spark, write_table(spark, tmp_path, RECORDS, RECORDS_SCHEMA, rows))
-    cells = {row[:3]: row[3] for row in rows_of(report)}
+    data_dir = write_table(spark, tmp_path, RECORDS, RECORDS_SCHEMA, rows)
+    cells = {row[:3]: row[3] for row in rows_of(reports.report_cells(spark, data_dir))}
     expected = {
         ("missing", "workclass", "missing_count"): "1",
         ("missing", "workclass", "missing_percent"): "25.0000",

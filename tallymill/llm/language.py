@@ -87,11 +87,11 @@ def train_language_identifier(
     """Learn so many ``centroids`` per language from the rows of ``(text, lang)`` that have both.
 
     Term weights come from all of these rows. The centroids are fitted on a sample of at most
-    ``max_examples`` distinct texts per language, so a dominant language weighs no more than others.
+    ``max_examples`` distinct texts per language, so a dominant language weighs no more than others,
+    and copies of a text crowd no other text out of the sample.
     """
-    named = docs.select("text", "lang").where(F.isnotnull("lang"))
-    labelled = named.where(F.col("text").rlike(_LETTER))
-    sizes = named.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    labelled = docs.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise DataError(f"lang has more than {MAX_LANGUAGES} values")
     weights = _TERMS.inverse_frequencies(labelled)
@@ -108,9 +108,9 @@ def train_language_identifier(
             }
         )
 
-    rows = literal_table(docs.sparkSession, sizes, "lang string, rows bigint")
-    drawn = labelled.join(F.broadcast(rows), "lang").withColumn("lot", lot("text"))
-    sample = drawn.where(F.col("lot") * F.col("rows") < max_examples).distinct()
+    counts = literal_table(docs.sparkSession, sizes, "lang string, texts bigint")
+    drawn = labelled.join(F.broadcast(counts), "lang").withColumn("lot", lot("text"))
+    sample = drawn.where(F.col("lot") * F.col("texts") < max_examples).distinct()
     schema = "lang string, centroid array<float>, half_length double"
     fitted = sample.groupBy("lang").applyInArrow(fit, schema).toArrow().sort_by("lang")
     return LanguageIdentifier(

@@ -37,6 +37,12 @@ def test_held_out_texts_unknown_languages_and_odd_rows(spark):
     assert found[72] == ("south", False)
 
 
+def test_a_language_whose_rows_are_all_copies_is_learned(spark):
+    training = [(prose(0, 80, "north"), "north")] * 5000 + [(prose(0, 80, "south"), "south")]
+    model = train_language_identifier(examples(spark, training), max_examples=5)
+    assert model.languages.tolist() == ["north", "south"]
+
+
 def test_tied_languages_go_to_the_first(spark):
     model = train_language_identifier(examples(spark, [("same words", "b"), ("same words", "a")]))
     assert model.identify(documents(spark, [(1, "same")])).first().lang_pred == "a"

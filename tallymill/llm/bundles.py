@@ -12,6 +12,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,16 +44,18 @@ class Bundle(NamedTuple):
 class Bundles:
     """A table with a ``text`` column, cut into the same bundles each time it is read.
 
-    Only stored rows come back in the same order, so any other input is written to the shared
-    folder first. Should the files change between two readings, the job fails.
+    Only rows stored as Parquet have a fixed place, so any other input is written to the shared
+    folder first. A modest input is dealt to the cores and ordered by that place, which shares even
+    identical rows evenly and gives each the same slot every time. A large one is cut along its
+    splits. Should the files or those splits change between two readings, the job fails.
     """
 
     def __init__(self, docs: DataFrame) -> None:
         require_columns(docs, ["text"], "the documents")
-        stored = docs if _is_plain_scan(docs) else materialize(docs)
-        dealt = spread(stored, "text")
-        ordered = stored if dealt is stored else dealt.sortWithinPartitions("text")
-        self._rows = ordered.select(F.struct("*").alias("row"), F.spark_partition_id().alias("at"))
+        stored = _with_places(docs if _is_parquet_scan(docs) else materialize(docs))
+        dealt = spread(stored, "index", "file")
+        ordered = stored if dealt is stored else dealt.sortWithinPartitions("index", "file")
+        self._rows = ordered.select("row", F.spark_partition_id().alias("at"))
         self._fields = docs.schema.toNullable().fields
         self.stored_bytes = source_bytes(stored)
 
@@ -83,7 +86,10 @@ class Bundles:
 
         def visit(packed: pa.Table, found: pa.Table) -> pa.Table:
             if packed.num_rows != 1:
-                raise RuntimeError("the documents, or their splits, changed between two readings")
+                raise RuntimeError(
+                    "the documents, or their splits, changed between two readings; on a cluster "
+                    "that grows, set spark.sql.files.minPartitionNum to keep the splits fixed"
+                )
             return _as_table(work(_unpack(packed), found), layout)
 
         packed = self.scan(_pack, "bundle bigint, rows binary").groupBy("bundle")
@@ -129,7 +135,21 @@ def _as_table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in layout.names}, schema=layout)
 
 
-def _is_plain_scan(frame: DataFrame) -> bool:
+def _with_places(stored: DataFrame) -> DataFrame:
+    """Each ``row`` with a hash of its ``file`` and its ``index`` there, whatever the splits."""
+    place = stored.metadataColumn("_metadata")
+    return stored.select(
+        F.struct("*").alias("row"),
+        F.xxhash64(place["file_path"]).alias("file"),
+        place["row_index"].alias("index"),
+    )
+
+
+def _is_parquet_scan(frame: DataFrame) -> bool:
+    try:
+        _with_places(frame)
+    except AnalysisException:
+        return False
     plan = frame._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
         plan = plan.child()

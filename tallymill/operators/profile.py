@@ -1,7 +1,7 @@
 """What a table holds: its shape, missing values, repeats and the frequencies of its values."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, zip_longest
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -91,9 +91,22 @@ def structure(table: DataFrame, columns: Sequence[str], key: str, preview: int =
 
 def missing_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that have nulls, from position 1 down, after all cells as ``*`` at position 0."""
-    rows = F.count("*")
-    nulls = {name: rows - F.count(name) for name in columns}
-    cells = {ALL_COLUMNS: rows * len(columns), **dict.fromkeys(columns, rows)}
+    return _missing_summary(table, F.count("*"), {name: F.count(name) for name in columns})
+
+
+def fill_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates a table to its ``total_rows`` and, under each column's name, its non-null ones."""
+    return [F.count("*").alias("total_rows"), *(F.count(name).alias(name) for name in columns)]
+
+
+def missing_summary_of_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``missing_summary`` from ``fill_counts`` that were taken while the table was being read."""
+    return _missing_summary(counts, F.sum("total_rows"), {name: F.sum(name) for name in columns})
+
+
+def _missing_summary(table: DataFrame, rows: Column, filled: Mapping[str, Column]) -> DataFrame:
+    nulls = {name: rows - count for name, count in filled.items()}
+    cells = {ALL_COLUMNS: rows * len(filled), **dict.fromkeys(filled, rows)}
     nulls[ALL_COLUMNS] = sum_of(nulls.values())
     counts = aggregate_to_rows(
         table,

@@ -4,9 +4,9 @@ The order matters where one row has a null and its twin a literal ``Unknown``: f
 merges the two, removing repeats first keeps both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import VerificationFailed
@@ -15,7 +15,7 @@ from tallymill.operators.reshape import stack_labelled
 from tallymill.plans.census.schema import FIELDS, LABEL, RECORDS, ROW_KEY, RULES, read_records
 from tallymill.sources.outputs import Output, publishing
 from tallymill.sources.scratch import materialize
-from tallymill.sources.tables import read_as_stored
+from tallymill.sources.tables import read_as_stored, record_table
 
 
 def clean(
@@ -55,19 +55,21 @@ def write_clean(raw: DataFrame, key: Sequence[str], output: Output, strict: bool
     """Trim, fill, reject, then remove repeats; write ``clean`` and prove that it is ready.
 
     Beside it go ``rejected_rows``, ``missing_values``, ``row_counts`` and ``readiness``. With
-    ``strict`` a rejected row raises.
+    ``strict`` a rejected row raises. The raw rows are counted while the rejected ones are written.
     """
     guards.require_columns(raw, [*key, *FIELDS], "the census table")
     guards.require_rows(raw, "the census table")
-    rejected = cleaning.rejected_rows(raw, RULES)
     if strict:
-        guards.require_none(rejected, "a census row cannot be cleaned", key)
+        faulty = cleaning.rejected_rows(raw, RULES)
+        guards.require_none(faulty, "a census row cannot be cleaned", key)
+    loaded = Observation()
+    rejected = cleaning.rejected_rows(raw.observe(loaded, *profile.fill_counts(FIELDS)), RULES)
     tables = {"clean": cleaning.clean(raw, RULES, key), "rejected_rows": rejected}
     table = output.replace_all(tables)["clean"]
     guards.require_exact_columns(table, [*key, *FIELDS, LABEL], "the clean table")
     reports = {
-        "missing_values": _missing_values(raw, table),
-        "row_counts": _row_counts(raw, output),
+        "missing_values": _missing_values(loaded.get, table),
+        "row_counts": _row_counts(loaded.get, output),
         "readiness": cleaning.readiness_of_clean(table, RULES),
     }
     _require_ready(output.replace_all(reports)["readiness"])
@@ -96,8 +98,9 @@ def write_clean_dedupe_first(
         guards.require_none(written["rejected_rows"], "a census row cannot be cleaned", key)
         guards.require_none(twins, "rows are equal after filling", key)
     remaining = profile.duplicate_summary(twins, FIELDS).select("surplus_rows").scalar()
-    counts = _row_counts(raw, output).withColumn("remaining_duplicates", remaining)
-    output.replace_all({"missing_values": _missing_values(raw, table), "row_counts": counts})
+    loaded = raw.agg(*profile.fill_counts(FIELDS)).first().asDict()
+    counts = _row_counts(loaded, output).withColumn("remaining_duplicates", remaining)
+    output.replace_all({"missing_values": _missing_values(loaded, table), "row_counts": counts})
     return table
 
 
@@ -106,17 +109,22 @@ def _require_ready(checks: DataFrame) -> None:
     guards.require_none(failed, "the clean table fails a check", ["check_name"], VerificationFailed)
 
 
-def _missing_values(raw: DataFrame, table: DataFrame) -> DataFrame:
-    stages = {"raw": raw, "clean": table}
-    summaries = {stage: profile.missing_summary(rows, FIELDS) for stage, rows in stages.items()}
+def _missing_values(raw_counts: Mapping[str, int], table: DataFrame) -> DataFrame:
+    schema = ", ".join(f"{name} bigint" for name in raw_counts)
+    counts = record_table(table.sparkSession, raw_counts, schema)
+    summaries = {
+        "raw": profile.missing_summary_of_counts(counts, FIELDS),
+        "clean": profile.missing_summary(table, FIELDS),
+    }
     return stack_labelled(summaries, "stage")
 
 
-def _row_counts(raw: DataFrame, output: Output) -> DataFrame:
+def _row_counts(raw_counts: Mapping[str, int], output: Output) -> DataFrame:
     """One row: how the ``loaded_rows`` divide into rejected, duplicate and clean ones."""
-    tables = {"raw": raw, "rejected": output.read("rejected_rows"), "clean": output.read("clean")}
-    labelled = stack_labelled({name: rows.select() for name, rows in tables.items()}, "table")
-    loaded, rejected, kept = (F.count_if(F.col("table") == name) for name in tables)
+    tables = ("rejected_rows", "clean")
+    labelled = stack_labelled({name: output.read(name).select() for name in tables}, "table")
+    rejected, kept = (F.count_if(F.col("table") == name) for name in tables)
+    loaded = F.lit(raw_counts["total_rows"]).cast("bigint")
     return labelled.agg(
         loaded.alias("loaded_rows"),
         rejected.alias("rejected_rows"),

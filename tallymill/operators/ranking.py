@@ -2,7 +2,8 @@
 
 A window sorts each of its groups in one task. Here the rows are first cut into ranges of about
 equal size, so a large group spans many ranges. Each range is ranked by itself, and is then told
-how much of its group lies in the ranges before it.
+how much of its group lies in the ranges before it. A table small enough to be broadcast is one
+range as it stands.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.sizing import is_small
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
@@ -30,16 +32,13 @@ def with_running_total(
     ``order`` must leave no ties within a group, and ``weight`` must be a whole number. ``total``
     names a column for the sum over the whole group. Null is a group like any other.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
     part = Window.partitionBy(*groups, "_range").orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(weight).over(so_far) + F.zeroifnull("_before")}
     if total is not None:
         whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums[total] = F.sum(weight).over(whole) + F.zeroifnull("_elsewhere")
-    return _with_carried_sums(ranged, groups, weight).withColumns(sums).select(*rows.columns, *sums)
+    return _in_ranges(rows, groups, order, weight).withColumns(sums).select(*rows.columns, *sums)
 
 
 def with_position(
@@ -64,11 +63,17 @@ def top(rows: DataFrame, count: int, keys: Order) -> DataFrame:
     return listed.select("col.row.*", (F.col("pos") + 1).alias("position"))
 
 
-def _with_carried_sums(ranged: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
-    """Add the weight of each row's group in earlier ranges, and in all other ranges."""
+def _in_ranges(rows: DataFrame, groups: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """Add each row's range, and the weight of its group in earlier and in all other ranges."""
+    nothing_carried = dict.fromkeys(["_before", "_elsewhere"], F.lit(0))
+    if groups and is_small(rows):
+        return rows.withColumns({"_range": F.lit(0), **nothing_carried})
+    ranged = materialize(
+        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    )
     range_count = len(ranged.inputFiles())
     if range_count <= 1:
-        return ranged.withColumns({"_before": F.lit(0), "_elsewhere": F.lit(0)})
+        return ranged.withColumns(nothing_carried)
     if groups:
         # Structs are equal where their nulls are, so one equality join serves all groups.
         ranged = ranged.withColumn("_group", F.struct(*groups))

@@ -109,14 +109,18 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offering_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered class list of every offering: its enrolled and completed students, once each."""
+    """The numbered class list of every offering: its enrolled and completed students, once each.
+
+    Only the ids are ranked; the names are joined afterwards.
+    """
     campus = Campus(spark, data_dir)
     active = campus.enrollments().where(F.col("status").isin("ENROLLED", "COMPLETED"))
     seats = active.select("offering_id", "student_id").distinct()
     seats = join_parent(seats, campus.offerings(), ["offering_id"], "left_semi", skewed_like=active)
-    seats = join_parent(seats, campus.students(*_STUDENT), ["student_id"], skewed_like=active)
+    seats = join_parent(seats, campus.students(), ["student_id"], "left_semi", skewed_like=active)
     numbered = with_position(seats, ["offering_id"], ["student_id"], size="roster_size")
-    return numbered.select("offering_id", "student_id", *_STUDENT, "position", "roster_size")
+    named = join_parent(numbered, campus.students(*_STUDENT), ["student_id"], skewed_like=active)
+    return named.select("offering_id", "student_id", *_STUDENT, "position", "roster_size")
 
 
 def enrollment_details(spark: SparkSession, data_dir: str) -> DataFrame:

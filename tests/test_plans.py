@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import cleaning
+from tallymill.operators import cleaning, ranking
 from tallymill.plans.academic import dry_runs, listings, statistics
 from tallymill.plans.census import files, profiles
+from tallymill.plans.census.cleaning import clean
 from tallymill.plans.census.schema import RULES, read_records
 from tallymill.plans.sales import reports
+from tallymill.sources.outputs import Output
+from tallymill.sources.scratch import materialize
 from tests.support import plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -85,3 +88,32 @@ def test_rows_that_only_share_a_hash_are_no_repeats(spark, messy_dir, monkeypatc
     monkeypatch.setattr(cleaning, "row_hash", lambda fields: F.hash("sex"))
     assert rows_of(cleaning.readiness_of_clean(rows, RULES)) == expected
     assert ("no_duplicates", 0, True) not in expected
+
+
+def test_the_cleaning_reports_do_not_read_the_raw_table_again(spark, tiny_dir, monkeypatch):
+    readers, append = set(), Output.append
+
+    def note_readers(output, name, rows):
+        if any("census_records" in path for path in rows.inputFiles()):
+            readers.add(name)
+        return append(output, name, rows)
+
+    monkeypatch.setattr(Output, "append", note_readers)
+    clean(spark, tiny_dir)
+    assert readers == {"clean", "rejected_rows"}
+
+
+def test_large_rosters_are_ranked_without_names_and_small_ones_in_place(
+    spark, tiny_dir, monkeypatch
+):
+    written = []
+
+    def note_columns(rows):
+        written.append(set(rows.columns))
+        return materialize(rows)
+
+    monkeypatch.setattr(ranking, "materialize", note_columns)
+    as_large = rows_of(listings.offering_rosters(spark, tiny_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        assert rows_of(listings.offering_rosters(spark, tiny_dir)) == as_large
+    assert written == [{"offering_id", "student_id", "_range"}]

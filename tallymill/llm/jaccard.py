@@ -9,10 +9,13 @@ extended until no similar document can miss all its signatures.
 Exact copies are compared once. Documents with the same heaviest signature form *cells* of bounded
 size, the signatures pair up cells, and a task verifies a pair of cells with one matrix product.
 So a large group of near copies is split among tasks and its pairs never become rows.
+
+Counting links takes every pair of such a group's cells. Dropping duplicates needs only the groups,
+so it verifies a tree of those cells and then only the pairs that are not connected already.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,12 +23,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import bounds_of, from_binary, owners, ranges, sums
 from tallymill.llm.bundles import Bundle, Bundles, Columns
-from tallymill.llm.components import LINK_REPORT, report_links, with_groups
+from tallymill.llm.components import LINK_REPORT, connected_components, report_links, with_groups
 from tallymill.llm.occurrences import Occurrences, Shard, shard_count
 from tallymill.llm.words import hash_runs, split_words
 from tallymill.operators.joins import join_parent
@@ -46,6 +49,9 @@ _PROFILES = (
     "fingerprint binary, home bigint, signatures array<bigint>, shared binary"
 )
 
+# The documents' profiles, a node for each distinct one, and the least percentage, to link reports.
+_Search = Callable[[DataFrame, DataFrame, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,14 +81,17 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     compared by 60-bit hashes. A row without an id takes part, but gives no group its id. Texts of
     any length count whole, and other columns are ignored.
     """
-    grouped = _group(Bundles(docs.select("doc_id", "text")), similarity)
+    grouped = _group(Bundles(docs.select("doc_id", "text")), similarity, _all_links)
     return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, one row of each group of ``jaccard_join``: its smallest id."""
+    """Keep, with all its columns, one row of each group of ``jaccard_join``: its smallest id.
+
+    Of several rows with that id, one stays. Null texts and those without words all stay.
+    """
     bundles = Bundles(docs)
-    linked = _group(bundles, similarity).where(F.isnotnull("component"))
+    linked = _group(bundles, similarity, _connecting_links).where(F.isnotnull("component"))
     place = F.struct("bundle", "slot")
     eligible = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = materialize(eligible.groupBy("component").agg(F.min(place).alias("keeper")))
@@ -95,20 +104,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return bundles.meet(surplus.select("bundle", "slot"), keep, docs.schema.toNullable())
 
 
-def _group(bundles: Bundles, similarity: Similarity) -> DataFrame:
+def _group(bundles: Bundles, similarity: Similarity, search: _Search) -> DataFrame:
     profiles = materialize(
         _profile(bundles, similarity).withColumn("node", F.monotonically_increasing_id())
     )
     linkable = profiles.where(F.isnotnull("fingerprint"))
-    nodes = _in_cells(
+    nodes = materialize(
         linkable.groupBy("fingerprint", "home", "n_shingles").agg(
             F.min("node").alias("node"),
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("copies"),
         )
     )
-    members = linkable.join(nodes.select("node", "copies", "cell"), "node")
-    reports = _verify(members, _cell_pairs(members), similarity.percent)
+    reports = search(linkable.select("node", "signatures", "shared"), nodes, similarity.percent)
     rows = profiles.select("doc_id", "bundle", "slot", "n_shingles", "fingerprint")
     return with_groups(rows, nodes, reports, "doc_id")
 
@@ -201,14 +209,88 @@ def _group_count(size: int, similarity: Similarity) -> int:
     return min((size - overlap) // 2 + 1, (overlap - 1) // 3)
 
 
+def _all_links(profiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Reports that count every link once at each end."""
+    members = profiles.join(_in_cells(nodes), "node")
+    return _verify(members, _cell_pairs(members), percent)
+
+
+def _connecting_links(profiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Reports of enough links to connect whatever all links connect.
+
+    A home's first cell meets the first cells of other homes, and its further cells hang from it as
+    a binary tree. That is all there is to verify unless some home has further cells.
+    """
+    placed = materialize(_in_cells(nodes))
+    members = profiles.join(placed, "node")
+    further = placed.where(F.col("part") > 0)
+    branches = further.select("cell", _cell(F.floor((F.col("part") - 1) / 2)).alias("other"))
+    between_homes = _cell_pairs(members.withColumn("cell", _cell(F.lit(0))))
+    reports = _verify(members, between_homes.union(branches.distinct()), percent)
+    if further.isEmpty():
+        return reports
+    reports = materialize(reports)
+    return reports.union(_remaining_links(profiles, _regrouped(placed, reports), percent))
+
+
+def _regrouped(placed: DataFrame, reports: DataFrame) -> DataFrame:
+    """The nodes in new cells, each either within one ``component`` or of a home's ``stray`` nodes.
+
+    A cell of strays counts as a component of its own. ``crowded`` marks homes of several cells.
+    """
+    components = connected_components(reports.select("node", "root").toDF("a", "b"))
+    known = placed.join(components, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "crowded": F.isnotnull("parts")}
+    )
+    apart = _with_strays(materialize(known.drop("parts", "part", "cell")), "home")
+    cells = _in_cells(apart.withColumn("home", F.xxhash64("home", "stray")))
+    component = F.when(F.col("stray"), F.col("cell")).otherwise(F.col("component"))
+    return materialize(cells.withColumn("component", component))
+
+
+def _remaining_links(profiles: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Reports for the cells of crowded homes that share a signature with another component.
+
+    One of two such cells lies outside the signature's largest component, so the cells inside that
+    component are never joined with each other.
+    """
+    signature = F.explode("signatures").alias("signature")
+    postings = profiles.join(placed, "node").select(signature, "cell", "component", "crowded")
+    postings = materialize(postings.distinct())
+    others = postings.toDF("signature", "other", "other_component", "other_crowded")
+    met = _with_strays(postings, "signature").where("stray").join(others, "signature")
+    pairs = materialize(
+        met.where("component != other_component AND (crowded OR other_crowded)")
+        .select(F.least("cell", "other").alias("cell"), F.greatest("cell", "other").alias("other"))
+        .distinct()
+    )
+    paired = pairs.select(F.explode(F.array("cell", "other")))
+    open_cells = placed.where("crowded AND stray").select("cell").union(paired).distinct()
+    involved = materialize(placed.join(open_cells, "cell", "left_semi"))
+    return _verify(profiles.join(involved, "node"), pairs, percent)
+
+
+def _with_strays(rows: DataFrame, key: str) -> DataFrame:
+    """Mark as ``stray`` the rows outside the ``component`` that has the most rows of their key."""
+    main = F.max_by("component", F.struct("count", "component")).alias("main")
+    mains = rows.groupBy(key, "component").count().groupBy(key).agg(main, F.count("*").alias("of"))
+    mixed = materialize(mains.where(F.col("of") > 1).select(key, "main"))
+    is_stray = F.isnotnull("main") & (F.col("component") != F.col("main"))
+    return join_parent(rows, mixed, [key], "left").withColumn("stray", is_stray).drop("main")
+
+
 def _in_cells(nodes: DataFrame) -> DataFrame:
     """Add the ``cell``: the nodes of one home signature, in as many parts as their weight needs."""
-    nodes = materialize(nodes)
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     homes = nodes.groupBy("home").agg(F.ceil(weight / CELL_SHINGLES).alias("parts"))
     crowded = materialize(homes.where(F.col("parts") > 1))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
-    return join_parent(nodes, crowded, ["home"], "left").withColumn("cell", cell)
+    part = F.zeroifnull(F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
+    joined = join_parent(nodes, crowded, ["home"], "left")
+    return joined.withColumns({"part": part, "cell": _cell(part)})
+
+
+def _cell(part: Column) -> Column:
+    return F.xxhash64("home", part.cast("bigint"))
 
 
 def _cell_pairs(members: DataFrame) -> DataFrame:

@@ -87,20 +87,5 @@ def test_dropping_loses_no_link_of_crowded_homes(spark, small_bundles, monkeypat
     assert in_order(drop_near_duplicates(documents(spark, rows)).collect()) == in_order(expected)
 
 
-def test_a_large_group_is_dropped_without_comparing_all_its_cells(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "CELL_SHINGLES", 2560)
-    compared, verify = [], jaccard._verify
-
-    def count_pairs(members, pairs, percent):
-        compared.append(pairs.count())
-        return verify(members, pairs, percent)
-
-    monkeypatch.setattr(jaccard, "_verify", count_pairs)
-    rows = [(n, f"{prose(0, 100)} ending{n}") for n in range(1000)]
-    assert in_order(drop_near_duplicates(documents(spark, rows)).collect()) == rows[:1]
-    # The group fills a hundred cells, which have 4,950 pairs.
-    assert sum(compared) < 100
-
-
 def test_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []

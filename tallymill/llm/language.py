@@ -13,15 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.errors import DataError
 from tallymill.llm.arrays import ArrowColumn, from_binary, owners
+from tallymill.llm.minhash import representatives, text_key
 from tallymill.llm.tfidf import TermSpace
-from tallymill.llm.vectors import lot, spherical_k_means, to_lists
+from tallymill.llm.vectors import spherical_k_means, to_lists
 from tallymill.operators.sizing import spread
-from tallymill.sources.tables import literal_table
+from tallymill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # Bounds the broadcast: each centroid takes 32 KB.
@@ -86,48 +87,75 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn so many ``centroids`` per language from the rows of ``(text, lang)`` that have both.
 
-    Term weights come from all of these rows. The centroids are fitted on a sample of at most
-    ``max_examples`` distinct texts per language, so a dominant language weighs no more than others,
-    and copies of a text crowd no other text out of the sample.
+    Term weights and each language's h come from all of these rows. The centroids are fitted on a
+    sample of at most ``max_examples`` texts per language, so a dominant language weighs no more
+    than others. A group of exact or near copies counts once, both in that sample and for h.
     """
     labelled = docs.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
+    originals = materialize(representatives(labelled, "lang"))
+    if originals.select("lang").distinct().count() > MAX_LANGUAGES:
         raise DataError(f"lang has more than {MAX_LANGUAGES} values")
     weights = _TERMS.inverse_frequencies(labelled)
 
     def fit(examples: pa.Table) -> pa.Table:
-        texts = examples.sort_by("lot")["text"][:max_examples]
-        vectors = np.concatenate([*_TERMS.vectors(texts, weights)])
-        found = spherical_k_means(vectors, centroids)
+        ordered = examples.sort_by("key")
+        vectors = np.concatenate([*_TERMS.vectors(ordered["text"], weights)])
         return pa.table(
             {
-                "lang": pa.repeat(examples["lang"][0], len(found)),
-                "centroid": to_lists(found),
-                "half_length": np.full(len(found), _half_length(vectors, _lengths(texts))),
+                "lang": ordered["lang"][-1:],
+                "last_key": ordered["key"][-1:],
+                "total": to_lists(vectors.sum(axis=0, keepdims=True)),
+                "centroids": to_lists(spherical_k_means(vectors, centroids).reshape(1, -1)),
             }
         )
 
-    counts = literal_table(docs.sparkSession, sizes, "lang string, texts bigint")
-    drawn = labelled.join(F.broadcast(counts), "lang").withColumn("lot", lot("text"))
-    sample = drawn.where(F.col("lot") * F.col("texts") < max_examples).distinct()
-    schema = "lang string, centroid array<float>, half_length double"
-    fitted = sample.groupBy("lang").applyInArrow(fit, schema).toArrow().sort_by("lang")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    drawn = originals.withColumn("place", place).where(F.col("place") <= max_examples)
+    sample = labelled.select("*", text_key()).join(F.broadcast(drawn), ["lang", "key"], "left_semi")
+    schema = "lang string, last_key bigint, total array<float>, centroids array<float>"
+    fitted = sample.distinct().groupBy("lang").applyInArrow(fit, schema).toArrow().sort_by("lang")
+    counts = pc.list_value_length(fitted["centroids"]).to_numpy() // _TERMS.size
+    languages = np.repeat(fitted["lang"].to_numpy(), counts)
+    half_lengths = _half_lengths(labelled, originals, weights, fitted.drop_columns("centroids"))
     return LanguageIdentifier(
         weights,
-        pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, _TERMS.size),
-        fitted["lang"].to_numpy(),
-        fitted["half_length"].to_numpy(),
+        pc.list_flatten(fitted["centroids"]).to_numpy().reshape(-1, _TERMS.size),
+        languages,
+        np.array([half_lengths[language] for language in languages]),
     )
 
 
-def _half_length(vectors: np.ndarray, lengths: np.ndarray) -> float:
-    """The median h that the examples' cosines with the sum of all other examples imply."""
-    total = vectors.sum(axis=0)
-    with_total = (vectors @ total).astype(float)
-    others_length = np.sqrt(np.maximum(total @ total - 2 * with_total + 1, 1))
-    cosines = ((with_total - 1) / others_length).clip(1e-3, 1)
-    return float(np.median(lengths * (cosines**-2 - 1)))
+def _half_lengths(
+    labelled: DataFrame, originals: DataFrame, weights: np.ndarray, samples: pa.Table
+) -> dict[str, float]:
+    """For each language, the median h that all of its ``originals`` imply.
+
+    A text implies h by its cosine with the ``total`` of its language's sample. The sample is the
+    originals up to ``last_key``, and each of these is compared with the total of the others.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast((weights, samples))
+
+    @F.arrow_udf("double")
+    def implied(texts: pa.Array, languages: pa.Array, keys: pa.Array) -> pa.Array:
+        weights, samples = shared.value
+        own = pc.index_in(languages, samples["lang"].combine_chunks()).to_numpy()
+        is_sampled = keys.to_numpy() <= samples["last_key"].to_numpy()[own]
+        cosines = np.empty(len(texts))
+        for language in np.unique(own):
+            rows = np.flatnonzero(own == language)
+            total, itself = samples["total"][language].values.to_numpy(), is_sampled[rows]
+            blocks = _TERMS.vectors(texts.take(rows), weights)
+            with_total = np.concatenate([block @ total for block in blocks], dtype=float)
+            others_square = total @ total - itself * (2 * with_total - 1)
+            cosines[rows] = (with_total - itself) / np.sqrt(np.maximum(others_square, 1))
+        return pa.array(_lengths(texts) * (cosines.clip(1e-3, 1) ** -2 - 1))
+
+    # In steps of a thousandth, a median keeps a bounded number of counts however many texts vote.
+    step = F.round(F.log1p(implied("text", "lang", text_key())), 3).alias("step")
+    votes = spread(labelled).select("lang", text_key(), step)
+    distinct = votes.groupBy("lang", "key").agg(F.min("step").alias("step"))
+    counted = distinct.join(originals, ["lang", "key"], "left_semi")
+    return dict(counted.groupBy("lang").agg(F.expm1(F.median("step"))).collect())
 
 
 def _lengths(texts: ArrowColumn) -> np.ndarray:

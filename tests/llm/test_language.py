@@ -1,7 +1,9 @@
 """Language identification by nearest centroid."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tallymill.llm.language import train_language_identifier
 from tallymill.sources.tables import literal_table
 from tests.llm.samples import ODD_ROWS, documents, prose
@@ -11,6 +13,13 @@ def examples(spark, rows):
     return literal_table(spark, rows, "text string, lang string")
 
 
+def near_copies(count, language, gap=" "):
+    """Copies of one text, in each of which one word gives way to a made-up one of its own."""
+    words = prose(5000, 80, language).split()
+    for n in range(count):
+        yield gap.join([*words[: n % 80], f"edit{n}", *words[n % 80 + 1 :]]), language
+
+
 def test_held_out_texts_unknown_languages_and_odd_rows(spark):
     training = [
         *((prose(n, 80, "north"), "north") for n in range(300)),
@@ -43,6 +52,24 @@ def test_a_language_whose_rows_are_all_copies_is_learned(spark):
     assert model.languages.tolist() == ["north", "south"]
 
 
+def test_near_copies_in_a_minority_language_make_no_clean_document_go(spark):
+    clean = [(prose(n, 4 + n % 80, "north"), "north") for n in range(900)]
+    clean += [(prose(n, 4 + n % 80, "south"), "south") for n in range(100)]
+    docs = examples(spark, [*clean, *near_copies(500, "south")])
+    assert set(clean) - set(map(tuple, keep_known_languages(spark, docs, "").collect())) == set()
+
+
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_near_copies_count_once_however_many_they_are(spark, gap):
+    clean = [(prose(n, 80).replace(" ", gap), "north") for n in range(40)]
+    crowd = list(near_copies(4000, "north", gap))
+    near, exact = (
+        train_language_identifier(examples(spark, clean + copies), max_examples=30)
+        for copies in (crowd, crowd[:1] * len(crowd))
+    )
+    assert near.half_lengths[0] == pytest.approx(exact.half_lengths[0], rel=0.1)
+
+
 def test_tied_languages_go_to_the_first(spark):
     model = train_language_identifier(examples(spark, [("same words", "b"), ("same words", "a")]))
     assert model.identify(documents(spark, [(1, "same")])).first().lang_pred == "a"

@@ -50,10 +50,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame, max_shortfall: float = 0.35) -> DataFrame:
         """Add or replace ``lang_pred``, its cosine as ``score``, and ``rejected``.
 
-        A text is rejected if its cosine is more than ``max_shortfall`` below the one expected at
-        its length; it still gets the nearest language. A text that is null or has no letter is
-        ``und`` with score 0 and rejected, as is every text if no language was learned. Texts of
-        any length are read whole, and of tied languages the first in sort order wins.
+        A text is rejected if its cosine lacks more than the share ``max_shortfall`` of the one
+        expected at its length; it still gets the nearest language. A text that is null or has no
+        letter is ``und`` with score 0 and rejected, as is every text if no language was learned.
+        Texts of any length are read whole, and of tied languages the first in sort order wins.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
 
@@ -77,7 +77,7 @@ class LanguageIdentifier:
             cosines[judged] = products[judged].max(axis=1).clip(0, 1)
             lengths = _lengths(texts)[judged]
             expected = np.sqrt(lengths / (lengths + self.half_lengths[nearest]))
-            rejected[judged] = cosines[judged] < expected - max_shortfall
+            rejected[judged] = cosines[judged] < expected * (1 - max_shortfall)
         parts = [pa.array(names, pa.string()), pa.array(cosines), pa.array(rejected)]
         return pa.StructArray.from_arrays(parts, ["lang_pred", "score", "rejected"])
 

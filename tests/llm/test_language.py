@@ -1,5 +1,8 @@
 """Language identification by nearest centroid."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +73,14 @@ def test_near_copies_count_once_however_many_they_are(spark, gap):
     assert near.half_lengths[0] == pytest.approx(exact.half_lengths[0], rel=0.1)
 
 
+def test_short_texts_of_an_unknown_language_are_rejected(spark):
+    model = train_language_identifier(examples(spark, [(prose(n, 80), "north") for n in range(50)]))
+    # A real language has far more n-grams than a made-up one, and so a far larger h.
+    model = replace(model, half_lengths=np.full(len(model.languages), 1000.0))
+    docs = documents(spark, [(0, "я"), *((n, prose(n, n, "east")) for n in range(1, 10))])
+    assert [row.rejected for row in model.identify(docs).collect()] == [True] * 10
+
+
 def test_tied_languages_go_to_the_first(spark):
     model = train_language_identifier(examples(spark, [("same words", "b"), ("same words", "a")]))
     assert model.identify(documents(spark, [(1, "same")])).first().lang_pred == "a"

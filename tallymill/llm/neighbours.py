@@ -86,6 +86,20 @@ class VectorIndex:
         closing = closing.withColumn("lists", F.slice("lists", early + 1, probes))
         return _ranked(self._scan(closing, k, significance).unionByName(best.drop("rank")), k)
 
+    def full_search(
+        self, queries: DataFrame, k: int, probes: int, significance: float
+    ) -> DataFrame:
+        """Like ``search``, but a query probes ever more lists until it has ``k`` rows or all."""
+        found = materialize(self.search(queries, k, probes, significance))
+        if probes >= self.lists:
+            return found
+        short = queries.join(found.where(F.col("rank") == k), "query_id", "left_anti")
+        if short.isEmpty():
+            return found
+        short = materialize(short)
+        wider = self.full_search(short, k, min(2 * probes, self.lists), significance)
+        return found.join(short, "query_id", "left_anti").unionByName(wider)
+
     def exact_search(self, queries: pa.Table, k: int) -> DataFrame:
         """The true ``k`` best for a few queries, with the ``list`` of each, by brute force."""
         shared = self.rows.sparkSession.sparkContext.broadcast(queries)
@@ -149,7 +163,8 @@ def nearest_neighbours(
     Both inputs have ``(vec_id, embedding)``, and no query finds its own id. Scores are exact, in
     double precision, and ties go to the smaller id. A sample of at most ``audited_queries`` is
     answered by brute force. It sets the number of probed lists, and the search is widened until
-    its ``recall`` on that sample reaches ``min_recall``.
+    its ``recall`` on that sample reaches ``min_recall``. A query gets fewer than ``k`` rows only
+    if it has fewer candidates.
 
     Rows without an id take no part. Nor do vectors that are null, empty or zero, have a null or
     non-finite component, or differ in length from most embeddings. A repeated row is a candidate
@@ -172,7 +187,7 @@ def nearest_neighbours(
     probes = _probes_for(audit, wanted, centroids, (1 + min_recall) / 2)
     significance = (1 - min_recall) / 5
     while True:
-        found = materialize(index.search(asking, k, probes, significance))
+        found = index.full_search(asking, k, probes, significance)
         hits = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
         recall = min(1.0, hits / wanted.num_rows) if wanted.num_rows else 1.0
         if recall >= min_recall or not significance:

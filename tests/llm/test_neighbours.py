@@ -39,6 +39,19 @@ def test_recall_on_vectors_of_unequal_length_with_a_crowd_of_copies(spark, monke
     assert rows[0][4] >= 0.95
 
 
+@pytest.mark.parametrize("outliers", [1, 4])
+def test_an_outlying_query_gets_all_its_rows(spark, monkeypatch, outliers):
+    # Each axis has a list: two tight clusters, three empty lists, and that of the outliers.
+    axes = np.eye(6, dtype=np.float32)
+    monkeypatch.setattr(neighbours, "spherical_k_means", lambda points, count: axes)
+    points = axes[[5] * outliers + [0, 1] * 300]
+    points += np.random.default_rng(0).normal(0, 0.01, points.shape)
+    table = embeddings(spark, list(enumerate(points.tolist())))
+    rows = rows_of(nearest_neighbours(table, table, audited_queries=50))
+    assert [row[:2] for row in rows] == [(q, r) for q in range(len(points)) for r in range(1, 21)]
+    assert len({(row[0], row[2]) for row in rows if row[0] != row[2]}) == len(rows)
+
+
 def test_critical_shares_are_exceeded_as_rarely_as_asked():
     squares = np.random.default_rng(0).normal(size=(50_000, 80)) ** 2
     first, second, last = neighbours._critical_shares(80, 0.02)

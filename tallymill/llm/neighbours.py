@@ -12,6 +12,7 @@ into batches, so a task's work is bounded however vectors and queries crowd toge
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from tallymill.llm.vectors import (
     to_lists,
     to_matrix,
 )
+from tallymill.session import run_together
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
@@ -166,21 +168,37 @@ def nearest_neighbours(
     its ``recall`` on that sample reaches ``min_recall``. A query gets fewer than ``k`` rows only
     if it has fewer candidates.
 
-    Rows without an id take no part. Nor do vectors that are null, empty or zero, have a null or
-    non-finite component, or differ in length from most embeddings. A repeated row is a candidate
-    each time, and a repeated query id is answered once, for the least of its vectors.
+    A query's candidates are the vectors of its own length. Each length has its own index, audit
+    and ``recall``. Rows without an id take no part. Nor do vectors that are null, empty or zero,
+    or have a null or non-finite component. A repeated row is a candidate each time, and a repeated
+    query id is answered once, for the least of its vectors that have a candidate.
     """
-    nothing = literal_table(embeddings.sparkSession, [], _NEIGHBOURS)
-    index = build_index(embeddings)
-    if index is None:
-        return nothing
-    rotation, centroids = index.geometry.value
-    fitting = _usable(queries).where(F.array_size("embedding") == len(rotation))
+    spark, length = embeddings.sparkSession, F.array_size("embedding")
+    by_length = _usable(embeddings).groupBy(length.alias("length"))
+    ids = by_length.agg(F.min("vec_id").alias("first_id"), F.max("vec_id").alias("last_id"))
+    has_other = (F.col("vec_id") != F.col("first_id")) | (F.col("vec_id") != F.col("last_id"))
+    fitting = _usable(queries).join(
+        F.broadcast(ids), (length == F.col("length")) & has_other, "left_semi"
+    )
     by_id = fitting.groupBy(F.col("vec_id").alias("query_id"))
     asking = materialize(by_id.agg(F.min("embedding").alias("embedding")))
-    audit = _collect_sample(asking, "query_id", audited_queries, asking.count())
-    if not audit.num_rows:
-        return nothing
+
+    def answer(size: int, count: int) -> DataFrame:
+        index, ours = build_index(embeddings, size), asking.where(length == size)
+        audit = _collect_sample(ours, "query_id", audited_queries, count)
+        return _audited_search(index, ours, audit, k, min_recall)
+
+    sizes = asking.groupBy(length).count().collect()
+    found = run_together(spark, {str(size): partial(answer, size, count) for size, count in sizes})
+    nothing = literal_table(spark, [], _NEIGHBOURS)
+    return reduce(DataFrame.unionByName, found.values(), nothing)
+
+
+def _audited_search(
+    index: VectorIndex, asking: DataFrame, audit: pa.Table, k: int, min_recall: float
+) -> DataFrame:
+    """Widen the search until it finds ``min_recall`` of the true neighbours of the ``audit``."""
+    centroids = index.geometry.value[1]
     truth = materialize(index.exact_search(audit, k))
     wanted = truth.toArrow()
     # Half of the misses that are allowed go to lists not probed, and the rest is a margin.
@@ -191,26 +209,23 @@ def nearest_neighbours(
         hits = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
         recall = min(1.0, hits / wanted.num_rows) if wanted.num_rows else 1.0
         if recall >= min_recall or not significance:
-            return found.withColumn("recall", F.lit(recall)).select(*nothing.columns)
+            return found.withColumn("recall", F.lit(recall))
         significance = significance / 4 if probes < index.lists else 0
         probes = min(2 * probes, index.lists)
 
 
 def build_index(
-    embeddings: DataFrame, list_vectors: int = 512, max_sample: int = 32_768
+    embeddings: DataFrame, length: int, list_vectors: int = 512, max_sample: int = 32_768
 ) -> VectorIndex | None:
-    """Index every usable vector of the commonest length; None if there is no usable one.
+    """Index every usable vector of ``length`` components; None if there is none.
 
     The centroids are fitted on a sample of at most ``max_sample`` vectors, for lists of about
     ``list_vectors`` as far as the sample allows.
     """
-    usable = _usable(embeddings)
-    lengths = usable.groupBy(F.array_size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    vectors = _usable(embeddings).where(F.array_size("embedding") == length)
+    total = vectors.count()
+    if not total:
         return None
-    length, total = commonest
-    vectors = usable.where(F.array_size("embedding") == length)
     points = directions(_doubles(_collect_sample(vectors, "vec_id", max_sample, total)))
     count = min(math.ceil(total / list_vectors), max_sample // _SAMPLE_PER_LIST + 1)
     centroids = spherical_k_means(points.astype(np.float32), count)

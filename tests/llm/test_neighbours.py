@@ -52,6 +52,20 @@ def test_an_outlying_query_gets_all_its_rows(spark, monkeypatch, outliers):
     assert len({(row[0], row[2]) for row in rows if row[0] != row[2]}) == len(rows)
 
 
+def test_each_vector_length_is_searched_by_itself(spark):
+    pairs = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, -1.0])]
+    triples = [(3, [1.0, 1.0, 1.0]), (4, [1.0, 2.0, 3.0])]
+    table = embeddings(spark, [*pairs, *triples, (0, [-1.0])])
+    found = nearest_neighbours(table, table.where("vec_id NOT IN (1, 2)"))
+    assert found.columns == ["query_id", "rank", "vec_id", "score", "recall"]
+    assert rows_of(found) == [
+        (0, 1, 2, 3.0, 1.0),
+        (0, 2, 1, 2.0, 1.0),
+        (3, 1, 4, 6.0, 1.0),
+        (4, 1, 3, 6.0, 1.0),
+    ]
+
+
 def test_critical_shares_are_exceeded_as_rarely_as_asked():
     squares = np.random.default_rng(0).normal(size=(50_000, 80)) ** 2
     first, second, last = neighbours._critical_shares(80, 0.02)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.reshape import with_columns_once
 
-# What the second parse hands back stays within these bounds, which Spark's parser accepts.
+# The document that the second parse makes stays within these bounds, which Spark's parser accepts.
 _LONGEST_TEXT = 10_000
 _LONGEST_NUMBER = 500
 _DEEPEST_NESTING = 100
@@ -28,6 +28,7 @@ _LONGEST_CONTAINER = 1_000_000
 # A value too deep for Python's parser is parsed in layers of this many levels.
 _LAYER_DEPTH = 2 * _DEEPEST_NESTING
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<open>[\[{])|(?P<close>[\]}])', re.S)
+_BETWEEN_TOKENS = re.compile(r"[ \t\n\r,:]*")
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,8 @@ class Member:
 
     @property
     def json(self) -> Column:
-        """The value as JSON text, for messages."""
-        return F.to_json(self._value)
+        """The whole value as JSON text, for messages."""
+        return F.coalesce(F.col("_second.sources")[self.key], F.to_json(self._value))
 
     @property
     def _value(self) -> Column:
@@ -166,7 +167,10 @@ def _with_document(table: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def _parse_again(refused: Column, keys: Sequence[str]) -> Column:
-    """For valid JSON, a small ``document`` of the wanted keys, and their strings as ``texts``."""
+    """For valid JSON, a small ``document`` of the wanted keys, and their strings as ``texts``.
+
+    ``sources`` has the whole JSON text of each value that the document holds only in part.
+    """
 
     def salvage(raw: bytes, decoder: json.JSONDecoder) -> dict[str, object] | None:
         try:
@@ -177,18 +181,33 @@ def _parse_again(refused: Column, keys: Sequence[str]) -> Column:
             return {"document": "[]"}
         wanted = {key: value[key] for key in keys if key in value}
         texts = {k: v.encode(errors="replace") for k, v in wanted.items() if isinstance(v, str)}
-        return {"document": _abridged(wanted), "texts": texts}
+        document = _abridged(wanted)
+        cut = {key for key, kept in decoder.decode(document).items() if kept != wanted[key]}
+        sources = _sources(raw.decode(), cut, decoder) if cut else None
+        return {"document": document, "texts": texts, "sources": sources}
 
-    @F.arrow_udf("struct<document: string, texts: map<string, string>>")
+    @F.arrow_udf("document string, texts map<string, string>, sources map<string, string>")
     def second_json_parse(texts: pa.Array) -> pa.Array:
-        decoder = strict_decoder()
-        layout = pa.struct({"document": pa.string(), "texts": pa.map_(pa.string(), pa.string())})
+        decoder, by_key = strict_decoder(), pa.map_(pa.string(), pa.string())
+        layout = pa.struct({"document": pa.string(), "texts": by_key, "sources": by_key})
         found = [salvage(raw, decoder) if raw else None for raw in texts.to_numpy(False)]
         return pa.array(found, layout)
 
     return second_json_parse(refused)
 
 
+def _sources(text: str, keys: set[str], decoder: json.JSONDecoder) -> dict[str, str]:
+    """The values of these keys as a valid JSON object spells them; of a repeated key, the last."""
+    found, end = {}, text.index("{") + 1
+    while text[start := _BETWEEN_TOKENS.match(text, end).end()] != "}":
+        key, end = decoder.raw_decode(text, start)
+        start = _BETWEEN_TOKENS.match(text, end).end()
+        _, end = decoder.raw_decode(text, start)
+        if key in keys:
+            found[key] = text[start:end]
+    return found
+
+
 def _abridged(value: object, depth: int = 0) -> str:
     """What ``strict_decoder`` read, as JSON of the same types that Spark's parser accepts."""
     if isinstance(value, bytes):

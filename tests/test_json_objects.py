@@ -4,6 +4,7 @@ import json
 import random
 
 from tallymill.operators.json_objects import Member, is_json, is_object, with_members
+from tallymill.plans.sales.records import rejections, validate
 from tallymill.sources.tables import literal_table
 from tests.support import settings
 
@@ -89,6 +90,22 @@ def test_valid_texts_beyond_the_limits_of_the_first_parser(spark):
     assert [found[text] == as_python_sees_it(text) for text in texts] == [True] * len(texts)
 
 
+def test_a_rejected_value_is_shown_whole_after_the_second_parse(spark):
+    values = [
+        '"' + "가" * 10_001 + '"',
+        json.dumps({"k" * 10_001: "}, :"}),
+        json.dumps(["x" * 1000] * 1001),
+        *("[" * depth + "1" + "]" * depth for depth in (150, 50_000)),
+        "-1." + "5" * 1001,
+    ]
+    refused = "[" * 1200 + "]" * 1200
+    opening = f' {{"amount": 1, "region": "r", "month": "m", "memo": {refused},\n"\\u0061mount" : '
+    rows = [(n, opening + value + ' , "more": {"amount": 2} }') for n, value in enumerate(values)]
+    found = rejections(validate(literal_table(spark, rows, "record_no bigint, body string")))
+    shown = {n: [error.input_value for error in errors] for n, errors in found.collect()}
+    assert [shown[n] == [value] for n, value in enumerate(values)] == [True] * len(values)
+
+
 def test_the_session_keeps_its_own_rule_for_repeated_keys(spark):
     setting = "spark.sql.variant.allowDuplicateKeys"
     with settings(spark, {setting: "false"}):

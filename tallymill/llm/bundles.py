@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.llm.arrays import ArrowColumn, even_slices, from_binary
 from tallymill.operators.guards import require_columns
-from tallymill.operators.sizing import source_bytes, spread
+from tallymill.operators.sizing import is_evenly_split, source_bytes, spread
 from tallymill.sources.scratch import materialize
 
 BUNDLE_BYTES = 8 << 20
@@ -48,16 +48,22 @@ class Bundles:
     folder first. A modest input is dealt to the cores and ordered by that place, which shares even
     identical rows evenly and gives each the same slot every time. A large one is cut along its
     splits. Should the files or those splits change between two readings, the job fails.
+
+    Readings that all belong to ``one_query`` share their splits. An input with a bundle for each
+    core is then dealt only if those splits are uneven, which saves a shuffle of all the texts.
     """
 
-    def __init__(self, docs: DataFrame) -> None:
+    def __init__(self, docs: DataFrame, one_query: bool = False) -> None:
         require_columns(docs, ["text"], "the documents")
         stored = _with_places(docs if _is_parquet_scan(docs) else materialize(docs))
+        self.stored_bytes = source_bytes(stored)
         dealt = spread(stored, "index", "file")
+        one_each = BUNDLE_BYTES * docs.sparkSession.sparkContext.defaultParallelism
+        if one_query and dealt is not stored and self.stored_bytes >= one_each:
+            dealt = stored if is_evenly_split(stored) else dealt
         ordered = stored if dealt is stored else dealt.sortWithinPartitions("index", "file")
         self._rows = ordered.select("row", F.spark_partition_id().alias("at"))
         self._fields = docs.schema.toNullable().fields
-        self.stored_bytes = source_bytes(stored)
 
     def schema_with(self, added: str) -> StructType:
         """The columns other than ``text``, then the ``added`` ones, which replace namesakes."""

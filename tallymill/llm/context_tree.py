@@ -75,7 +75,7 @@ class ContextTree:
                 }
             )
 
-        bundles = Bundles(docs)
+        bundles = Bundles(docs, one_query=True)
         grams = Occurrences(bundles, partial(_grams, depth=self.depth), pa.int64())
         added = "n_bytes bigint, bits_per_byte double, log10_probability double"
         return grams.join(self._code_lengths(grams.counts()), finish, bundles.schema_with(added))
@@ -102,7 +102,7 @@ def train_context_tree(docs: DataFrame, depth: int = 4) -> ContextTree:
     """
     if depth not in DEPTHS:
         raise ValueError(f"depth must be one of {list(DEPTHS)}")
-    bundles = Bundles(docs.select("text"))
+    bundles = Bundles(docs.select("text"), one_query=True)
     counts = materialize(Occurrences(bundles, partial(_grams, depth=depth), pa.int64()).counts())
 
     def report(branches: pa.Table) -> pa.Table:

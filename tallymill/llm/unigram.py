@@ -44,7 +44,7 @@ class UnigramModel:
                 }
             )
 
-        bundles = Bundles(docs)
+        bundles = Bundles(docs, one_query=True)
         schema = bundles.schema_with("n_tokens bigint, n_known bigint, log10_probability double")
         known = self.counts.withColumnRenamed("count", "value")
         return Occurrences(bundles, _tokens, pa.binary()).join(known, finish, schema)
@@ -52,7 +52,8 @@ class UnigramModel:
 
 def train_unigram_model(docs: DataFrame) -> UnigramModel:
     """Count the tokens of every ``text``; a repeated row counts each time."""
-    counts = materialize(Occurrences(Bundles(docs.select("text")), _tokens, pa.binary()).counts())
+    bundles = Bundles(docs.select("text"), one_query=True)
+    counts = materialize(Occurrences(bundles, _tokens, pa.binary()).counts())
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     return UnigramModel(counts, total, distinct)
 

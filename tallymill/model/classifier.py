@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.logic import sum_of
 from tallymill.model.classes import ClassSizes, balanced_weights, class_sizes, per_class
-from tallymill.model.features import LEVELS_SCHEMA, FeatureSpace, Levels, Scaling, learn_features
+from tallymill.model.features import (
+    LEVELS_SCHEMA,
+    CountValues,
+    FeatureSpace,
+    Levels,
+    Scaling,
+    learn_features,
+)
 from tallymill.model.logistic import MAX_ITERATIONS, FitReport, fit_logistic
 from tallymill.operators.guards import require_columns
 from tallymill.operators.ranking import top
 from tallymill.operators.reshape import stack_labelled
 from tallymill.sources import filesystem
-from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
 MODEL_TYPE = "LogisticRegression"
@@ -105,19 +111,20 @@ def train_classifier(
     label: str,
     max_iterations: int = MAX_ITERATIONS,
     sizes: ClassSizes | None = None,
+    count_values: CountValues | None = None,
 ) -> Classifier:
     """Learn preparation and coefficients from ``training``, which is scanned several times.
 
     Both classes of the 0/1 ``label`` must occur, and they weigh the same however rare one is.
-    Their ``sizes`` are counted unless they are given.
+    Their ``sizes`` are counted unless they are given; ``count_values`` is for ``learn_features``.
     """
     require_columns(training, [*numeric, *categorical, label])
     weight = per_class(label, balanced_weights(sizes or class_sizes(training, label)))
-    space = learn_features(training, numeric, categorical)
+    space = learn_features(training, numeric, categorical, count_values)
     design = space.encode(training).select(
         F.col(label).alias("label"), weight.alias("weight"), *space.z_columns, *space.slot_columns
     )
-    solution, report = fit_logistic(materialize(design), space, max_iterations)
+    solution, report = fit_logistic(design, space, max_iterations)
 
     by_slot = training.sparkSession.createDataFrame(
         pa.table({"slot": np.arange(space.size, dtype=np.int32), "coefficient": solution[:-1]})

@@ -10,6 +10,7 @@ from tallymill.errors import InsufficientData
 from tallymill.model.classes import class_sizes, stratified_folds
 from tallymill.model.classifier import train_classifier
 from tallymill.model.evaluation import confusion_counts, headline_metrics
+from tallymill.operators.profile import value_counts
 from tallymill.operators.reshape import aggregate_to_rows, stack_labelled
 from tallymill.session import run_together
 from tallymill.sources.scratch import materialize
@@ -28,20 +29,32 @@ def cross_validate(
     """Per stratified ``fold``: its sizes and test metrics; then the metrics' ``mean`` and ``std``.
 
     Fills, scales, levels and class weights are learnt anew without the fold, so nothing of it
-    leaks into its model. The folds are trained side by side. Fails if a class has fewer rows than
-    there are folds.
+    leaks into its model. Each fold's values are counted once, and a model adds up the counts of
+    the other folds. The folds are trained side by side. Fails if a class has fewer rows than there
+    are folds.
     """
     sizes = class_sizes(rows, label)
     if min(sizes.values()) < folds:
         raise InsufficientData(f"{folds} folds need as many rows in each class, not {sizes}")
     dealt = materialize(stratified_folds(rows, label, key, folds))
+    counts = {
+        tuple(fields): materialize(value_counts(dealt, fields, by=["fold"]))
+        for fields in (numeric, categorical)
+        if fields
+    }
+
+    def count_without(fold: int, fields: Sequence[str]) -> DataFrame:
+        others = counts[tuple(fields)].where(F.col("fold") != fold)
+        return others.groupBy("column_name", "value").agg(F.sum("row_count").alias("row_count"))
 
     def test_on(fold: int) -> DataFrame:
         tested = {value: len(range(fold, size + 1, folds)) for value, size in sizes.items()}
         trained = {value: size - tested[value] for value, size in sizes.items()}
         is_tested = F.col("fold") == fold
-        others = dealt.where(~is_tested)
-        model = train_classifier(others, numeric, categorical, label, sizes=trained)
+        others, count = dealt.where(~is_tested), partial(count_without, fold)
+        model = train_classifier(
+            others, numeric, categorical, label, sizes=trained, count_values=count
+        )
         scored = model.predict(dealt.where(is_tested))
         scored = materialize(scored.select(label, "probability", "prediction"))
         return headline_metrics(confusion_counts(scored, label), scored, label).select(

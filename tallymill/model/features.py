@@ -5,8 +5,9 @@ and its scaler divides by n - 1. They also hold every category level in one proc
 levels here remain a table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallymill.operators.profile import for_every_column, most_frequent_value, v
 from tallymill.operators.ranking import with_position
 from tallymill.operators.reshape import stack_labelled
 from tallymill.session import run_together
+from tallymill.sources import filesystem
 from tallymill.sources.scratch import materialize, table_path
 from tallymill.sources.tables import literal_table
 
@@ -26,6 +28,9 @@ LEVELS_SCHEMA = "field string, level string, slot int"
 
 _BY_COLUMN = ["column_name"]
 
+# The numeric or the categorical fields, to their ``value_counts`` over the training rows.
+CountValues = Callable[[Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -58,6 +63,9 @@ class Levels:
         folder = folder or table_path(spark)
         number = F.array_position(F.lit(list(fields)).cast("array<string>"), F.col("field"))
         levels.withColumn("field_no", number).write.partitionBy("field_no").parquet(folder)
+        for at in range(1, len(fields) + 1):
+            # Spark writes no folder for a field without levels.
+            filesystem.make_folder(spark, f"{folder}/field_no={at}")
         return cls.read(spark, folder, fields, levels.schema.toDDL())
 
     @classmethod
@@ -108,15 +116,22 @@ class FeatureSpace:
 
 
 def learn_features(
-    training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+    training: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    count_values: CountValues | None = None,
 ) -> FeatureSpace:
-    """Learn the feature space. Fails if a field has no value in any training row."""
+    """Learn the feature space. Fails if a field has no value in any training row.
+
+    A caller that can count the training rows' values without a scan passes ``count_values``.
+    """
     require_columns(training, [*numeric, *categorical])
+    spark, count = training.sparkSession, count_values or partial(value_counts, training)
     steps = {
-        "numeric": lambda: _learn_scalings(training, numeric),
-        "categorical": lambda: _learn_levels(training, categorical, first_slot=len(numeric)),
+        "numeric": lambda: _learn_scalings(count, numeric),
+        "categorical": lambda: _learn_levels(spark, count, categorical, first_slot=len(numeric)),
     }
-    scalings, (fills, levels, level_count) = run_together(training.sparkSession, steps).values()
+    scalings, (fills, levels, level_count) = run_together(spark, steps).values()
     if empty := sorted({*numeric, *categorical} - {*scalings, *fills}):
         raise InsufficientData(f"no training row has a value for: {', '.join(empty)}")
     return FeatureSpace(
@@ -183,20 +198,20 @@ def _scalings(counts: DataFrame) -> DataFrame:
     )
 
 
-def _learn_scalings(training: DataFrame, fields: Sequence[str]) -> dict[str, Scaling]:
+def _learn_scalings(count: CountValues, fields: Sequence[str]) -> dict[str, Scaling]:
     if not fields:
         return {}
-    per_field = _scalings(materialize(value_counts(training, fields))).collect()
+    per_field = _scalings(materialize(count(fields))).collect()
     return {name: Scaling(*figures) for name, *figures in per_field}
 
 
 def _learn_levels(
-    training: DataFrame, fields: Sequence[str], first_slot: int
+    spark: SparkSession, count: CountValues, fields: Sequence[str], first_slot: int
 ) -> tuple[dict[str, str], Levels, int]:
     """Each field's most frequent level, the table of all levels, and its number of rows."""
     if not fields:
-        return {}, Levels.write(literal_table(training.sparkSession, [], LEVELS_SCHEMA), []), 0
-    counts = materialize(value_counts(training, fields).where(F.isnotnull("value")))
+        return {}, Levels.write(literal_table(spark, [], LEVELS_SCHEMA), []), 0
+    counts = materialize(count(fields).where(F.isnotnull("value")))
     per_field = counts.groupBy("column_name").agg(most_frequent_value(), F.count("*")).collect()
     field_order = F.array_position(F.lit(list(fields)), F.col("column_name"))
     levels = with_position(counts, [], [field_order, "value"]).select(

@@ -7,6 +7,9 @@ which takes a gradient method hundreds of passes; Newton's method needs about ei
 A step is solved by conjugate gradients, so the Hessian is never formed and memory is linear in
 the number of slots. The preconditioner is the Hessian's block for the busiest slots and its
 diagonal elsewhere. Only the product with what that leaves out takes a further pass.
+
+Handing Python a table value by value costs more than the sums do. The rows are therefore written
+once as short runs of binary records, which every pass reads as they are.
 """
 
 import logging
@@ -20,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.model.features import FeatureSpace
+from tallymill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +39,9 @@ _NOISE = 1e-13
 # A step is solved until its residual is this share of the gradient, or for so many products.
 _STEP_RESIDUAL = 0.01
 _MAX_PRODUCTS = 100
+# The bytes of a stored run of records, and of the records whose sums are taken at once.
+_RUN_BYTES = 2 << 10
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,11 +54,14 @@ class FitReport:
 
 
 class _Rows(NamedTuple):
-    """A batch of rows: their vectors as (slots, values) entries in rising slot order, the
-    intercept last, and each row's loss with its first and second derivative by the margin.
+    """A batch of rows, one per column: the ``numbers`` with a last line of ones for the intercept,
+    the slot of each such line, and a line of ``slots`` per category field. Each row's loss comes
+    with its first and second derivative by the margin.
     """
 
-    entries: list[tuple[np.ndarray, np.ndarray | float]]
+    numbers: np.ndarray
+    number_slots: np.ndarray
+    slots: np.ndarray
     loss: np.ndarray
     slope: np.ndarray
     curvature: np.ndarray
@@ -63,12 +73,13 @@ def fit_logistic(
     """The coefficients by slot, followed by the intercept.
 
     ``design`` has the columns ``label`` (0 or 1) and ``weight``, and those that ``space.encode``
-    adds. It is read many times, so it should be a written table.
+    adds. It is read once.
     """
+    runs = materialize(_as_runs(design, space))
     best, best_objective = np.zeros(space.size + 1), math.inf
     step, busyness = np.zeros_like(best), np.append(np.zeros(space.size), 1.0)
     for iteration in range(1, max_iterations + 1):
-        here = _Expansion(design, space, best + step, busyness)
+        here = _Expansion(runs, space, best + step, busyness)
         if here.objective > best_objective * (1 + _NOISE):
             step /= 2
             continue
@@ -85,9 +96,9 @@ class _Expansion:
     """The objective around a point: its value, gradient and preconditioner, from one pass."""
 
     def __init__(
-        self, design: DataFrame, space: FeatureSpace, point: np.ndarray, busyness: np.ndarray
+        self, runs: DataFrame, space: FeatureSpace, point: np.ndarray, busyness: np.ndarray
     ) -> None:
-        self._design, self._space, self._point = design, space, point
+        self._runs, self._space, self._point = runs, space, point
         self._busy = np.sort(np.argsort(-busyness, kind="stable")[:BLOCK_SLOTS])
         width, size = len(point), len(self._busy)
         # Slots outside the block share one more row and column of it, which are then dropped.
@@ -97,13 +108,20 @@ class _Expansion:
         def add(rows: _Rows, sums: np.ndarray) -> None:
             loss, gradient, diagonal, upper = np.split(sums, [1, 1 + width, 1 + 2 * width])
             loss += rows.loss.sum()
-            placed = [(place[slots], values) for slots, values in rows.entries]
-            for at, (slots, values) in enumerate(rows.entries):
-                row_starts, scaled = placed[at][0] * (size + 1), rows.curvature * values
-                np.add.at(gradient, slots, rows.slope * values)
-                np.add.at(diagonal, slots, scaled * values)
-                for later_places, later_values in placed[at + 1 :]:
-                    np.add.at(upper, row_starts + later_places, scaled * later_values)
+            scaled, number_places = rows.numbers * rows.curvature, place[rows.number_slots]
+            products, square = scaled @ rows.numbers.T, upper.reshape(size + 1, size + 1)
+            gradient[rows.number_slots] += rows.numbers @ rows.slope
+            diagonal[rows.number_slots] += products.diagonal()
+            np.add.at(square, np.ix_(number_places, number_places), np.triu(products, 1))
+            places = place[rows.slots]
+            for at, slots in enumerate(rows.slots):
+                np.add.at(gradient, slots, rows.slope)
+                np.add.at(diagonal, slots, rows.curvature)
+                for number_place, values in zip(number_places, scaled, strict=True):
+                    square[number_place] += np.bincount(places[at], values, size + 1)
+                row_starts = places[at] * (size + 1)
+                for later_places in places[at + 1 :]:
+                    np.add.at(upper, row_starts + later_places, rows.curvature)
 
         sums = self._sum_over_rows(add, 1 + 2 * width + (size + 1) ** 2)
         (loss,), gradient, diagonal, upper = np.split(sums, [1, 1 + width, 1 + 2 * width])
@@ -135,9 +153,12 @@ class _Expansion:
         outer = vector * is_outside
 
         def add_left_out(rows: _Rows, sums: np.ndarray) -> None:
-            whole = sum(vector[slots] * values for slots, values in rows.entries)
-            outside = sum(outer[slots] * values for slots, values in rows.entries)
-            for slots, values in rows.entries:
+            numbers = zip(rows.number_slots, rows.numbers, strict=True)
+            entries = [(np.full(len(values), slot), values) for slot, values in numbers]
+            entries += [(slots, 1.0) for slots in rows.slots]
+            whole = sum(vector[slots] * values for slots, values in entries)
+            outside = sum(outer[slots] * values for slots, values in entries)
+            for slots, values in entries:
                 others = np.where(is_outside[slots], whole - vector[slots] * values, outside)
                 np.add.at(sums, slots, rows.curvature * values * others)
 
@@ -149,30 +170,59 @@ class _Expansion:
 
     def _sum_over_rows(self, add: Callable[[_Rows, np.ndarray], None], cells: int) -> np.ndarray:
         """Tasks ``add`` up their rows, and Spark sums the tasks' non-zero cells."""
-        point, numeric = self._point, len(self._space.z_columns)
+        point, widths = self._point, (len(self._space.z_columns), len(self._space.slot_columns))
 
         def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(cells)
+            # The type is made in the task, as ``np.add.at`` is many times slower on a pickled one.
+            sums, record = np.zeros(cells), _record_type(*widths)
             for batch in batches:
-                add(_rows_at(point, batch, numeric), sums)
+                records = np.frombuffer(b"".join(batch["run"].to_pylist()), record)
+                for chunk in np.array_split(records, records.nbytes // _CHUNK_BYTES + 1):
+                    add(_rows_at(point, chunk), sums)
             filled = np.flatnonzero(sums)
             yield pa.record_batch({"cell": filled, "part": sums[filled]})
 
-        columns = ["label", "weight", *self._space.z_columns, *self._space.slot_columns]
-        parts = self._design.select(columns).mapInArrow(sum_batches, "cell bigint, part double")
+        parts = self._runs.mapInArrow(sum_batches, "cell bigint, part double")
         filled, totals = parts.groupBy("cell").sum("part").toArrow().columns
         return np.bincount(filled.to_numpy(), totals.to_numpy(), cells)
 
 
-def _rows_at(point: np.ndarray, batch: pa.RecordBatch, numeric: int) -> _Rows:
-    label, weight, *features = (column.to_numpy() for column in batch.columns)
-    entries = [(np.full(len(label), at), z) for at, z in enumerate(features[:numeric])]
-    entries += [(slots.astype(np.int64), 1.0) for slots in features[numeric:]]
-    entries.append((np.full(len(label), len(point) - 1), 1.0))
-    margin = sum(point[slots] * values for slots, values in entries)
-    softplus = np.logaddexp(0, margin)
+def _record_type(numeric: int, categorical: int) -> np.dtype:
+    features = [("numbers", "f8", (numeric,)), ("slots", "i4", (categorical,))]
+    return np.dtype([("label", "f8"), ("weight", "f8"), *features])
+
+
+def _as_runs(design: DataFrame, space: FeatureSpace) -> DataFrame:
+    """All rows as records, a ``run`` of them in each value."""
+    record = _record_type(len(space.z_columns), len(space.slot_columns))
+    length = max(_RUN_BYTES // record.itemsize, 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = np.empty(batch.num_rows, record)
+            label, weight, numbers, slots = (records[name] for name in record.names)
+            fields = [label, weight, *numbers.T, *slots.T]
+            for field, column in zip(fields, batch.columns, strict=True):
+                field[:] = column.to_numpy()
+            runs = [records[at : at + length].tobytes() for at in range(0, len(records), length)]
+            yield pa.record_batch({"run": pa.array(runs, pa.binary())})
+
+    columns = ["label", "weight", *space.z_columns, *space.slot_columns]
+    return design.select(columns).mapInArrow(pack, "run binary")
+
+
+def _rows_at(point: np.ndarray, records: np.ndarray) -> _Rows:
+    label, weight, numeric = records["label"], records["weight"], records["numbers"].shape[1]
+    numbers = np.ones((numeric + 1, len(records)))
+    numbers[:-1] = records["numbers"].T
+    number_slots = np.append(np.arange(numeric), len(point) - 1)
+    slots = records["slots"].T.astype(np.int64, order="C")
+    margin = point[number_slots] @ numbers + point[slots].sum(axis=0)
+    softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
     return _Rows(
-        entries,
+        numbers,
+        number_slots,
+        slots,
         loss=weight * (softplus - label * margin),
         slope=weight * (np.exp(margin - softplus) - label),
         curvature=weight * np.exp(margin - 2 * softplus),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.logic import any_of, none_null
+from tallymill.operators.joins import count_by
 from tallymill.operators.reshape import aggregate_to_rows, as_rows, stack_labelled, union_all
 
 IDENTITY = "id"
@@ -108,7 +109,7 @@ def distinct_rows(rows: DataFrame, table: TableRules) -> DataFrame:
     """One of each set of identical rows, with their number in ``copies``."""
     if table.has_identity:
         return rows.select(*table.columns, F.lit(1).cast("bigint").alias("copies"))
-    return rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    return count_by(rows, table.columns, "copies")
 
 
 def row_counts(tables: Tables, name: str = "row_count") -> DataFrame:
@@ -181,10 +182,10 @@ def duplicate_keys(tables: Tables, rules: Iterable[TableRules]) -> DataFrame:
     """Per unique key and value that several rows hold: ``row_count`` and ``distinct_rows``."""
 
     def clashes(table: TableRules, key: Sequence[str]) -> DataFrame:
+        keyed = tables[table.name].where(none_null(key))
+        distinct = distinct_rows(keyed, table).withColumnRenamed("copies", "row_count")
         return (
-            distinct_rows(tables[table.name].where(none_null(key)), table)
-            .groupBy(*key)
-            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+            count_by(distinct, key, "distinct_rows", {"row_count": F.sum}, skewed_like=keyed)
             .where(F.col("row_count") > 1)
             .select(
                 F.lit(table.name).alias("table_name"),

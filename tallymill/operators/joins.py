@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizing import fits_broadcast, is_small, source_bytes
+from tallymill.operators.sizing import fits_broadcast, in_tasks, is_small, source_bytes, task_count
 from tallymill.sources.scratch import materialize
 
 # A key is hot if it has about this many rows, judged from a sample of the given share.
@@ -27,6 +27,7 @@ def join_parent(
     keys: Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to a ``parent`` that has at most one row per key.
 
@@ -35,23 +36,56 @@ def join_parent(
     over all shuffle partitions and only those keys' parent rows are replicated.
 
     The hot keys come from a sample, which affects the join's balance but never its result. If
-    ``rows`` is costly to compute, pass the table that it stems from as ``skewed_like``.
+    ``rows`` is costly to compute, pass the table that it stems from as ``skewed_like``. A
+    ``task_count`` as ``tasks`` bounds the rows that each task sorts when both sides are shuffled.
     """
     if rows.isStreaming or is_small(rows):
         return rows.join(parent, list(keys), how)
     if is_small(parent) and not fits_broadcast(parent):
         # A join of small tables: once it is written, Spark knows whether it can be broadcast.
         parent = materialize(parent)
-    origin = rows if skewed_like is None else skewed_like
-    hot_hashes = [] if fits_broadcast(parent) else _hot_key_hashes(origin, keys)
-    if not hot_hashes:
+    if fits_broadcast(parent):
         return rows.join(parent, list(keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        return in_tasks(left, tasks, *on).join(in_tasks(right, tasks, *on), list(on), how)
+
+    hot_hashes = _hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
+    if not hot_hashes:
+        return join(rows, parent, *keys)
+    partitions = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(_key_hash(keys).isin(hot_hashes), partitions).otherwise(1)
     # The input partition as salt spreads even identical rows, and is the same on a task's retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = parent.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, replicated, *keys, "_salt").drop("_salt")
+
+
+def count_by(
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    merged: Mapping[str, Callable[[str], Column]] | None = None,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """One row per key with its number of rows as ``name``, for keys of which few repeat.
+
+    Null is a key like any other. ``merged`` maps further columns to an aggregate that can be
+    applied to its own results, such as ``F.sum`` or ``F.min``.
+
+    A plain grouping holds every key of a whole split in memory before it shuffles them. A large
+    table is therefore shuffled first, to as many tasks as its size calls for. Only the hot keys,
+    found as in ``join_parent``, are collapsed beforehand, so that no task gets all their rows.
+    """
+    merges = {**(merged or {}), name: F.sum}
+    figures = [merge(column).alias(column) for column, merge in merges.items()]
+    parts = rows.withColumn(name, F.lit(1).cast("bigint")).select(*keys, *merges)
+    tasks = task_count(rows)
+    origin = rows if skewed_like is None else skewed_like
+    if tasks and (hot_hashes := _hot_key_hashes(origin, keys)):
+        is_hot = _key_hash(keys).isin(hot_hashes)
+        parts = parts.where(~is_hot).unionByName(parts.where(is_hot).groupBy(*keys).agg(*figures))
+    return in_tasks(parts, tasks, *keys).groupBy(*keys).agg(*figures)
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,11 +26,13 @@ def with_running_total(
     weight: Column,
     name: str,
     total: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``weight`` over a row and all before it in its group, as column ``name``.
 
     ``order`` must leave no ties within a group, and ``weight`` must be a whole number. ``total``
-    names a column for the sum over the whole group. Null is a group like any other.
+    names a column for the sum over the whole group. Null is a group like any other. A
+    ``task_count`` as ``tasks`` sets the number of ranges, which is otherwise left to Spark.
     """
     part = Window.partitionBy(*groups, "_range").orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -38,7 +40,8 @@ def with_running_total(
     if total is not None:
         whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums[total] = F.sum(weight).over(whole) + F.zeroifnull("_elsewhere")
-    return _in_ranges(rows, groups, order, weight).withColumns(sums).select(*rows.columns, *sums)
+    ranged = _in_ranges(rows, groups, order, weight, tasks)
+    return ranged.withColumns(sums).select(*rows.columns, *sums)
 
 
 def with_position(
@@ -47,9 +50,10 @@ def with_position(
     order: Order,
     name: str = "position",
     size: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps; ``size`` names a column for their count."""
-    return with_running_total(rows, groups, order, F.lit(1), name, size)
+    return with_running_total(rows, groups, order, F.lit(1), name, size, tasks)
 
 
 def top(rows: DataFrame, count: int, keys: Order) -> DataFrame:
@@ -63,13 +67,16 @@ def top(rows: DataFrame, count: int, keys: Order) -> DataFrame:
     return listed.select("col.row.*", (F.col("pos") + 1).alias("position"))
 
 
-def _in_ranges(rows: DataFrame, groups: Sequence[str], order: Order, weight: Column) -> DataFrame:
+def _in_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Order, weight: Column, tasks: int | None
+) -> DataFrame:
     """Add each row's range, and the weight of its group in earlier and in all other ranges."""
     nothing_carried = dict.fromkeys(["_before", "_elsewhere"], F.lit(0))
     if groups and is_small(rows):
         return rows.withColumns({"_range": F.lit(0), **nothing_carried})
+    cuts = [*groups, *order] if tasks is None else [tasks, *groups, *order]
     ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*cuts).withColumn("_range", F.spark_partition_id())
     )
     range_count = len(ranged.inputFiles())
     if range_count <= 1:

@@ -1,9 +1,14 @@
 """Decisions that depend on how much data lies behind a frame."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.sources.scratch import materialize
 
+# The stored bytes whose rows one task should sort or group. Narrow rows take some fifty times as
+# much in a hash table as in Parquet, which Spark's own sizing of tasks does not allow for.
+TASK_BYTES = 4 << 20
+
 
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of all the tables that a frame is computed from."""
@@ -47,6 +52,28 @@ def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     return frame.repartition(cores, *unique_key)
 
 
+def is_evenly_split(stored: DataFrame) -> bool:
+    """Whether no split of a stored table has more than twice a core's share of its rows."""
+    splits = stored.groupBy(F.spark_partition_id()).count()
+    largest, total = splits.agg(F.max("count"), F.sum("count")).first()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return not total or largest * cores <= 2 * total
+
+
+def task_count(*frames: DataFrame) -> int | None:
+    """A task for every ``TASK_BYTES`` behind the frames; None if a task per core is enough."""
+    tasks = sum(map(source_bytes, frames)) // TASK_BYTES
+    context = frames[0].sparkSession.sparkContext
+    # A source that is not stored in files has no known size.
+    is_known = tasks < _settings(frames[0]).defaultSizeInBytes() // TASK_BYTES
+    return tasks if is_known and tasks > context.defaultParallelism else None
+
+
+def in_tasks(frame: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Deal rows by key to a ``task_count``, which a join or grouping on those keys then keeps."""
+    return frame if tasks is None else frame.repartition(tasks, *keys)
+
+
 def _settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 

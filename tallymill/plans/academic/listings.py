@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.logic import none_null
-from tallymill.operators.joins import join_parent
+from tallymill.operators.joins import count_by, join_parent
 from tallymill.operators.ranking import with_position
+from tallymill.operators.sizing import in_tasks, task_count
 from tallymill.plans.academic.views import Campus
 
 _TERM = ["academic_year", "semester"]
@@ -95,8 +96,10 @@ def student_enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     campus = Campus(spark, data_dir)
     entries = _sorted_list(F.struct(*_HISTORY_ENTRY)).alias("entries")
-    histories = _history_entries(campus).groupBy("student_id").agg(entries)
-    students = campus.students(*_STUDENT)
+    tasks = task_count(campus.enrollments(), campus.students())
+    by_student = in_tasks(_history_entries(campus, tasks), tasks, "student_id")
+    histories = by_student.groupBy("student_id").agg(entries)
+    students = in_tasks(campus.students(*_STUDENT), tasks, "student_id")
     return students.join(histories, "student_id", "left").select(
         *students.columns, *_length_and_list("entries", "enrollment_count", "history")
     )
@@ -104,8 +107,12 @@ def student_enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student and distinct enrollment, numbered in term order."""
-    entries = _history_entries(Campus(spark, data_dir))
-    return with_position(entries, ["student_id"], _HISTORY_ENTRY, size="enrollment_count")
+    campus = Campus(spark, data_dir)
+    tasks = task_count(campus.enrollments(), campus.students())
+    entries = _history_entries(campus, tasks)
+    return with_position(
+        entries, ["student_id"], _HISTORY_ENTRY, size="enrollment_count", tasks=tasks
+    )
 
 
 def offering_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +157,15 @@ def _advisees(campus: Campus) -> DataFrame:
     return join_parent(pairs, campus.students(), ["student_id"], "left_semi")
 
 
-def _history_entries(campus: Campus) -> DataFrame:
-    """The distinct enrollments whose student, offering and course exist."""
+def _history_entries(campus: Campus, tasks: int | None) -> DataFrame:
+    """The distinct enrollments whose student, offering and course exist.
+
+    Students are joined last, so that a grouping by student can stay in the tasks of that join.
+    """
     source, offerings = campus.enrollments(), campus.offerings_with_course("course_code")
-    known = join_parent(source, campus.students(), ["student_id"], "left_semi").distinct()
-    entries = join_parent(known, offerings, ["offering_id"], skewed_like=source)
+    distinct = count_by(source, source.columns, "copies").drop("copies")
+    offered = join_parent(distinct, offerings, ["offering_id"], "inner", source, tasks)
+    entries = join_parent(offered, campus.students(), ["student_id"], "left_semi", source, tasks)
     return entries.select("student_id", *_HISTORY_ENTRY)
 
 

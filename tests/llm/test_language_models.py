@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.context_tree import train_context_tree
 from tallymill.llm.unigram import train_unigram_model
 from tests.llm.samples import ODD_ROWS, documents, prose, words_of
+from tests.support import plan_of, rows_of
 
 TRAINING = [*ODD_ROWS[:-1], *((n, prose(n, 15)) for n in range(4))]
 SCORED = [*ODD_ROWS[:-1], (1, prose(100, 12)), (2, prose(101, 6, "east"))]
@@ -79,3 +80,18 @@ def test_unigram_scores(spark, small_bundles, training):
         assert (row.n_tokens, row.n_known) == (len(seen), sum(map(bool, seen)))
         expected = sum(math.log10((count + 0.5) / mass) for count in seen)
         assert row.log10_probability == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("train", [train_context_tree, train_unigram_model])
+def test_only_an_unevenly_split_corpus_is_dealt_to_the_cores(spark, small_bundles, tmp_path, train):
+    cores = spark.sparkContext.defaultParallelism
+    text = F.sha2(F.col("id").cast("string"), 256).alias("text")
+    rows = spark.range(0, 200 * cores, 1, cores).select(F.col("id").alias("doc_id"), text)
+    rows.write.parquet(f"{tmp_path}/even")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/single")
+    model = train(documents(spark, TRAINING))
+    even, single = (model.score(spark.read.parquet(f"{tmp_path}/{n}")) for n in ("even", "single"))
+    assert "REPARTITION_BY_NUM" not in plan_of(even)
+    assert ("REPARTITION_BY_NUM" in plan_of(single)) == (cores > 2)
+    scores = [dict(rows_of(scored, "doc_id", "log10_probability")) for scored in (even, single)]
+    assert len(scores[0]) == 200 * cores and scores[0] == pytest.approx(scores[1])

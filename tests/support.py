@@ -100,7 +100,7 @@ def plans_of_large_tables(spark):
 @contextmanager
 def crash_on_write(table):
     """Expect the job in the block to die right after it has written the given table."""
-    append = Output.append
+    append, replace_routed = Output.append, Output.replace_routed
 
     def append_and_crash(output, name, rows):
         written = append(output, name, rows)
@@ -108,8 +108,15 @@ def crash_on_write(table):
             raise RuntimeError("simulated crash")
         return written
 
+    def route_and_crash(output, rows, route, tables):
+        written = replace_routed(output, rows, route, tables)
+        if table in tables:
+            raise RuntimeError("simulated crash")
+        return written
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Output, "append", append_and_crash)
+        patch.setattr(Output, "replace_routed", route_and_crash)
         yield
 
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.errors import InsufficientData
-from tallymill.model import evaluation
+from tallymill.model import cross_validation, evaluation, features, logistic
 from tallymill.model.cross_validation import METRICS, cross_validate
+from tallymill.operators.profile import value_counts
 from tallymill.plans.census import income, training
 from tallymill.plans.census.schema import LABEL
+from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 from tallymill.specs import spec_sql
 from tests.dense_model import DenseModel
@@ -41,6 +43,36 @@ def test_each_fold_is_tested_by_a_fit_to_the_others(spark, tiny_dir, clean):
         assert found[metric]["std"] == pytest.approx(folds[metric].std())
 
 
+def test_folds_share_one_count_of_the_values_and_fit_packed_rows(spark, monkeypatch):
+    counted, stored_runs, spaces = [], [], []
+    train = cross_validation.train_classifier
+
+    def note_count(rows, fields, by=()):
+        counted.extend(fields)
+        return value_counts(rows, fields, by)
+
+    def note_runs(runs):
+        stored_runs.append(written := materialize(runs))
+        return written
+
+    def note_space(*args, **kwargs):
+        model = train(*args, **kwargs)
+        spaces.append(model.space)
+        return model
+
+    monkeypatch.setattr(features, "value_counts", note_count)
+    monkeypatch.setattr(cross_validation, "value_counts", note_count)
+    monkeypatch.setattr(cross_validation, "train_classifier", note_space)
+    monkeypatch.setattr(logistic, "materialize", note_runs)
+    rows = [(n, "odd" if n % 2 else "even", n // 2 % 2) for n in range(400)]
+    table = literal_table(spark, rows, "n int, parity string, y int")
+    cross_validate(table, ["n"], ["parity"], "y", ["n"], folds=2)
+    assert counted == ["n", "parity"]
+    assert [runs.count() < 20 for runs in stored_runs] == [True, True]
+    learnt = [(space.scalings["n"].mean, rows_of(space.levels.all, "level")) for space in spaces]
+    assert sorted(learnt) == [(199, [("even",)]), (200, [("odd",)])]
+
+
 def test_every_fold_needs_both_classes(spark):
     rows = spark.range(20).withColumn("y", (F.col("id") < 4).cast("int"))
     with pytest.raises(InsufficientData, match="5 folds"):

@@ -75,7 +75,8 @@ def count_by(
 
     A plain grouping holds every key of a whole split in memory before it shuffles them. A large
     table is therefore shuffled first, to as many tasks as its size calls for. Only the hot keys,
-    found as in ``join_parent``, are collapsed beforehand, so that no task gets all their rows.
+    found as in ``join_parent``, are collapsed beforehand, each split's share by itself and in as
+    many tasks, so that no task gets all their rows.
     """
     merges = {**(merged or {}), name: F.sum}
     figures = [merge(column).alias(column) for column, merge in merges.items()]
@@ -84,7 +85,9 @@ def count_by(
     origin = rows if skewed_like is None else skewed_like
     if tasks and (hot_hashes := _hot_key_hashes(origin, keys)):
         is_hot = _key_hash(keys).isin(hot_hashes)
-        parts = parts.where(~is_hot).unionByName(parts.where(is_hot).groupBy(*keys).agg(*figures))
+        hot = parts.where(is_hot).withColumn("_salt", F.spark_partition_id())
+        collapsed = in_tasks(hot, tasks, *keys, "_salt").groupBy(*keys, "_salt").agg(*figures)
+        parts = parts.where(~is_hot).unionByName(collapsed.drop("_salt"))
     return in_tasks(parts, tasks, *keys).groupBy(*keys).agg(*figures)
 
 

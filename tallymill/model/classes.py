@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import InsufficientData, RuleViolation
 from tallymill.functions.logic import row_hash
-from tallymill.operators.ranking import with_position
+from tallymill.operators.ranking import with_position_in_few_groups
 from tallymill.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
@@ -75,7 +75,7 @@ def stratified_split(
 
 def stratified_folds(rows: DataFrame, label: str, key: Sequence[str], folds: int) -> DataFrame:
     """Add ``fold``: each class's rows are dealt in turn, by their unique ``key``, from fold 1."""
-    dealt = with_position(rows, [label], key, "fold")
+    dealt = with_position_in_few_groups(rows, [label], key, "fold")
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))
 
 

@@ -36,7 +36,7 @@ def cross_validate(
     sizes = class_sizes(rows, label)
     if min(sizes.values()) < folds:
         raise InsufficientData(f"{folds} folds need as many rows in each class, not {sizes}")
-    dealt = materialize(stratified_folds(rows, label, key, folds))
+    dealt = stratified_folds(rows, label, key, folds)
     counts = {
         tuple(fields): materialize(value_counts(dealt, fields, by=["fold"]))
         for fields in (numeric, categorical)

@@ -9,7 +9,8 @@ the number of slots. The preconditioner is the Hessian's block for the busiest s
 diagonal elsewhere. Only the product with what that leaves out takes a further pass.
 
 Handing Python a table value by value costs more than the sums do. The rows are therefore written
-once as short runs of binary records, which every pass reads as they are.
+once as short runs of binary records, which every pass reads as they are. Rows with the same levels
+are put side by side, so a pass adds each such stretch to the levels' sums at once.
 """
 
 import logging
@@ -21,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.model.features import FeatureSpace
 from tallymill.sources.scratch import materialize
@@ -42,6 +44,8 @@ _MAX_PRODUCTS = 100
 # The bytes of a stored run of records, and of the records whose sums are taken at once.
 _RUN_BYTES = 2 << 10
 _CHUNK_BYTES = 1 << 20
+# The bytes of the rows that a task orders by their levels at once.
+_SORTED_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -55,13 +59,15 @@ class FitReport:
 
 class _Rows(NamedTuple):
     """A batch of rows, one per column: the ``numbers`` with a last line of ones for the intercept,
-    the slot of each such line, and a line of ``slots`` per category field. Each row's loss comes
-    with its first and second derivative by the margin.
+    and the slot of each such line. Each row's loss comes with its first and second derivative by
+    the margin. ``slots`` has a line per category field and a column per stretch of rows with the
+    same levels; ``bounds`` says where the stretches start, and where the last one ends.
     """
 
     numbers: np.ndarray
     number_slots: np.ndarray
     slots: np.ndarray
+    bounds: np.ndarray
     loss: np.ndarray
     slope: np.ndarray
     curvature: np.ndarray
@@ -113,15 +119,17 @@ class _Expansion:
             gradient[rows.number_slots] += rows.numbers @ rows.slope
             diagonal[rows.number_slots] += products.diagonal()
             np.add.at(square, np.ix_(number_places, number_places), np.triu(products, 1))
-            places = place[rows.slots]
+            slope = np.add.reduceat(rows.slope, rows.bounds[:-1])
+            stretches = np.add.reduceat(scaled, rows.bounds[:-1], axis=1)
+            places, curvature = place[rows.slots], stretches[-1]
             for at, slots in enumerate(rows.slots):
-                np.add.at(gradient, slots, rows.slope)
-                np.add.at(diagonal, slots, rows.curvature)
-                for number_place, values in zip(number_places, scaled, strict=True):
+                np.add.at(gradient, slots, slope)
+                np.add.at(diagonal, slots, curvature)
+                for number_place, values in zip(number_places, stretches, strict=True):
                     square[number_place] += np.bincount(places[at], values, size + 1)
                 row_starts = places[at] * (size + 1)
                 for later_places in places[at + 1 :]:
-                    np.add.at(upper, row_starts + later_places, rows.curvature)
+                    np.add.at(upper, row_starts + later_places, curvature)
 
         sums = self._sum_over_rows(add, 1 + 2 * width + (size + 1) ** 2)
         (loss,), gradient, diagonal, upper = np.split(sums, [1, 1 + width, 1 + 2 * width])
@@ -155,7 +163,7 @@ class _Expansion:
         def add_left_out(rows: _Rows, sums: np.ndarray) -> None:
             numbers = zip(rows.number_slots, rows.numbers, strict=True)
             entries = [(np.full(len(values), slot), values) for slot, values in numbers]
-            entries += [(slots, 1.0) for slots in rows.slots]
+            entries += [(slots.repeat(np.diff(rows.bounds)), 1.0) for slots in rows.slots]
             whole = sum(vector[slots] * values for slots, values in entries)
             outside = sum(outer[slots] * values for slots, values in entries)
             for slots, values in entries:
@@ -170,7 +178,7 @@ class _Expansion:
 
     def _sum_over_rows(self, add: Callable[[_Rows, np.ndarray], None], cells: int) -> np.ndarray:
         """Tasks ``add`` up their rows, and Spark sums the tasks' non-zero cells."""
-        point, widths = self._point, (len(self._space.z_columns), len(self._space.slot_columns))
+        point, widths = self._point, _widths(self._space)
 
         def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The type is made in the task, as ``np.add.at`` is many times slower on a pickled one.
@@ -187,42 +195,62 @@ class _Expansion:
         return np.bincount(filled.to_numpy(), totals.to_numpy(), cells)
 
 
-def _record_type(numeric: int, categorical: int) -> np.dtype:
-    features = [("numbers", "f8", (numeric,)), ("slots", "i4", (categorical,))]
-    return np.dtype([("label", "f8"), ("weight", "f8"), *features])
+def _widths(space: FeatureSpace) -> tuple[int, int, int]:
+    return len(space.z_columns), len(space.slot_columns), space.size
+
+
+def _record_type(numeric: int, categorical: int, size: int) -> np.dtype:
+    features = [("numbers", "f8", (numeric,)), ("slots", np.min_scalar_type(size), (categorical,))]
+    return np.dtype([("label", "u1"), ("weight", "f8"), *features])
 
 
 def _as_runs(design: DataFrame, space: FeatureSpace) -> DataFrame:
     """All rows as records, a ``run`` of them in each value."""
-    record = _record_type(len(space.z_columns), len(space.slot_columns))
-    length = max(_RUN_BYTES // record.itemsize, 1)
+    record, first_slot = _record_type(*_widths(space)), 2 + len(space.z_columns)
+    length, limit = max(_RUN_BYTES // record.itemsize, 1) * record.itemsize, _SORTED_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = np.empty(batch.num_rows, record)
-            label, weight, numbers, slots = (records[name] for name in record.names)
-            fields = [label, weight, *numbers.T, *slots.T]
-            for field, column in zip(fields, batch.columns, strict=True):
-                field[:] = column.to_numpy()
-            runs = [records[at : at + length].tobytes() for at in range(0, len(records), length)]
+        for values in _matrices(batches, limit):
+            records = np.empty(len(values), record)
+            records["label"], records["weight"] = values[:, 0], values[:, 1]
+            records["numbers"], records["slots"] = values[:, 2:first_slot], values[:, first_slot:]
+            packed = records.take(np.lexsort([records["label"], *records["slots"].T])).tobytes()
+            runs = [packed[at : at + length] for at in range(0, len(packed), length)]
             yield pa.record_batch({"run": pa.array(runs, pa.binary())})
 
-    columns = ["label", "weight", *space.z_columns, *space.slot_columns]
-    return design.select(columns).mapInArrow(pack, "run binary")
+    # One array per row reaches Python much faster than as many columns do.
+    values = F.array("label", "weight", *space.z_columns, *space.slot_columns)
+    return design.select(values.cast("array<double>")).mapInArrow(pack, "run binary")
+
+
+def _matrices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[np.ndarray]:
+    """A column of equally long arrays, as matrices of about ``limit`` bytes."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch.column(0).flatten().to_numpy().reshape(len(batch), -1))
+        if sum(part.nbytes for part in held) >= limit:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
 
 
 def _rows_at(point: np.ndarray, records: np.ndarray) -> _Rows:
-    label, weight, numeric = records["label"], records["weight"], records["numbers"].shape[1]
+    label, weight = records["label"].astype(float), records["weight"].copy()
+    numeric = records["numbers"].shape[1]
     numbers = np.ones((numeric + 1, len(records)))
     numbers[:-1] = records["numbers"].T
     number_slots = np.append(np.arange(numeric), len(point) - 1)
-    slots = records["slots"].T.astype(np.int64, order="C")
-    margin = point[number_slots] @ numbers + point[slots].sum(axis=0)
+    levels = records["slots"].T.copy()
+    bounds = np.flatnonzero(np.r_[True, (levels[:, 1:] != levels[:, :-1]).any(axis=0), True])
+    slots = levels.take(bounds[:-1], axis=1).astype(np.int64)
+    margin = point[number_slots] @ numbers + point[slots].sum(axis=0).repeat(np.diff(bounds))
     softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
     return _Rows(
         numbers,
         number_slots,
         slots,
+        bounds,
         loss=weight * (softplus - label * margin),
         slope=weight * (np.exp(margin - softplus) - label),
         curvature=weight * np.exp(margin - 2 * softplus),

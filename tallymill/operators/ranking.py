@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizing import is_small
+from tallymill.operators.sizing import is_small, task_count
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import literal_table
 
@@ -56,6 +56,28 @@ def with_position(
     return with_running_total(rows, groups, order, F.lit(1), name, size, tasks)
 
 
+def with_position_in_few_groups(
+    rows: DataFrame, groups: Sequence[str], order: Order, name: str = "position"
+) -> DataFrame:
+    """``with_position`` for a handful of groups, in one shuffle and with a result cheap to reread.
+
+    The rows are written with their place in their sorted range. A small table then says, per range
+    and group, how far those places are from the positions.
+    """
+    keys, tasks = [*groups, *order], task_count(rows)
+    cuts = keys if tasks is None else [tasks, *keys]
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = rows.repartitionByRange(*cuts).sortWithinPartitions(*keys)
+    placed = materialize(ranged.withColumns(places)).withColumn("_group", F.struct(*groups))
+    parts = placed.groupBy("_range", "_group").agg(
+        F.count("*").alias("_own"), F.max("_place").alias("_last")
+    )
+    last_position = F.sum("_own").over(Window.partitionBy("_group").orderBy("_range"))
+    shifts = parts.select("_range", "_group", (last_position - F.col("_last")).alias("_shift"))
+    shifted = placed.join(F.broadcast(materialize(shifts)), ["_range", "_group"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
 def top(rows: DataFrame, count: int, keys: Order) -> DataFrame:
     """The ``count`` rows with the lowest ``keys``, and their int ``position``.
 

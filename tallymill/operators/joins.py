enrollment_stream_merge: hash each history row once per batch

Symptom: Once a batch's keys are too many to broadcast, each batch spends almost as much CPU on filtering the enrollments table as it takes to copy it.
Evidence: The Bloom probe turned the keys into text and hashed them again for every use in its join condition. On 0.06 GB its three scans took 32.2 and 17.0 raw task CPU seconds in two passes.
Fix: narrow_to computes the hash once, as a column, and goes through text only if the two sides' key types differ.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 715 -> 688 s, shuffle 0.61 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 222 -> 189 MB; at 6 GB of input CPU 3228 -> 2246 s, shuffle 7.35 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 15.23 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 657 -> 654 MB; with hot keys, at 1 GB of input CPU 749 -> 683 s, shuffle 0.60 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 222 -> 189 MB.

@@ -103,16 +103,21 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     wanted = materialize(batch.select(*keys).distinct())
     if fits_broadcast(wanted):
         return table.join(wanted, list(keys), "left_semi")
-    hashed = _key_hash(keys)
-    word = F.pmod(hashed, F.lit(min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)))
+    # Turning numbers into text costs more than hashing them, and only unlike types need it.
+    is_alike = table.select(*keys).dtypes == wanted.dtypes
+    key_hash = F.xxhash64(*keys) if is_alike else _key_hash(keys)
+    word = F.pmod("_hash", F.lit(min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)))
     # A shift takes the lowest six bits of its distance, so these are three independent bits.
     one = F.lit(1).cast("bigint")
-    places = (F.shiftright(hashed, bits).cast("int") for bits in (40, 46, 52))
+    places = (F.shiftright("_hash", bits).cast("int") for bits in (40, 46, 52))
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     mask = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    by_word = wanted.withColumn("_hash", key_hash).groupBy(word.alias("_word"))
+    bloom = by_word.agg(F.bit_or(mask).alias("_bits"))
     may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return table.join(F.broadcast(bloom), may_match, "left_semi")
+    # Each word is there once, so no row is multiplied. A semi join would hash anew for every use.
+    kept = table.withColumn("_hash", key_hash).join(F.broadcast(bloom), may_match)
+    return kept.drop("_hash", *bloom.columns)
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

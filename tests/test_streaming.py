@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, crashes and replays. All rows are made up."""
 
+import re
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import narrow_to
+from tallymill.operators.joins import absent_from, narrow_to
 from tallymill.plans.academic import schema as academic
 from tallymill.plans.census import income
 from tallymill.plans.census.schema import read_files
@@ -177,6 +178,26 @@ def test_a_batch_too_large_to_broadcast_still_narrows_the_history(spark, as_on_a
     assert kept >= set(rows_of(batch)) and len(kept) < 3000
 
 
+def test_each_row_of_the_history_is_hashed_once_and_not_as_text(spark, as_on_a_cluster):
+    history = materialize(spark.range(100_000))
+    plan = plan_of(narrow_to(history, materialize(spark.range(0, 100_000, 100, 1)), ["id"]))
+    history_key = re.search(r"id#\d+L", plan_of(history)).group()
+    assert plan.count(f"xxhash64({history_key},") == 1 and "as string" not in plan
+
+
+def test_a_narrowed_history_keeps_its_repeats_and_null_keys_match_nothing(spark, as_on_a_cluster):
+    number = F.nullif(F.col("id") % 50_000, F.lit(7))
+    text = F.when(F.col("id") % 10 > 0, (F.col("id") % 10).cast("string"))
+    keys, columns = ["number", "text"], [number.alias("number"), text.alias("text")]
+    history = materialize(spark.range(100_000).select(columns))
+    batch = spark.range(-20, 20).select(columns)
+    narrowed = narrow_to(history, batch, keys)
+    assert narrowed.columns == keys and narrowed.count() < 10_000
+    assert rows_of(narrowed.join(batch, keys)) == rows_of(history.join(batch, keys))
+    assert rows_of(absent_from(batch, history, keys)) == rows_of(batch.join(history, keys, "anti"))
+    assert narrow_to(history, batch.limit(0), keys).isEmpty()
+
+
 def test_the_streamed_load_ends_where_the_batch_load_does(spark, sample_dir):
     audit = academic_streams.replay_load(spark, sample_dir)
     assert_matches_spec(audit.drop("held_to_the_end"), "incremental_load_audit", sample_dir)

enrollment_stream_merge: drop unused insert columns before the lookups

Symptom: The stream shuffles 108 MB for 0.06 GB of input, against 5.6 MB for a tenth of the rows.
Evidence: The rows are written between the course and offering lookups, and Spark prunes nothing across a write. So all 28 insert columns went through the student and course joins, which made 50 of the 108 MB.
Fix: Screening keeps only seq, the target table's columns, the lookups' results and the keys that are still to be used.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 715 -> 688 s, shuffle 0.61 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 222 -> 189 MB; at 6 GB of input CPU 3228 -> 2246 s, shuffle 7.35 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 15.23 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 657 -> 654 MB; with hot keys, at 1 GB of input CPU 749 -> 683 s, shuffle 0.60 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 222 -> 189 MB.

@@ -172,7 +172,10 @@ def _screen(rows: DataFrame, target: Target, tables: Tables, awaited: Sequence[s
     resolved = resolve(rows.withColumns(values), direct, tables)
     if chained := target.lookups[len(direct) :]:
         # A lookup reads its rows several times, which must not repeat the joins before it.
-        resolved = resolve(measured(resolved), chained, tables)
+        # Spark prunes no columns across that write, so unused ones would ride through those joins.
+        needed = _still_needed(target, chained, awaited)
+        narrow = resolved.select([name for name in resolved.columns if name in needed])
+        resolved = resolve(measured(narrow), chained, tables)
 
     faults = {f"ambiguous({lookup.subject})": lookup.is_ambiguous for lookup in target.lookups}
     faults |= table.row_faults()
@@ -197,6 +200,16 @@ def _screen(rows: DataFrame, target: Target, tables: Tables, awaited: Sequence[s
     )
 
 
+def _still_needed(target: Target, chained: Sequence[Lookup], awaited: Sequence[str]) -> set[str]:
+    """The columns that screening reads once only the ``chained`` lookups are left."""
+    needed = {"seq", *target.table.columns}
+    for lookup in target.lookups:
+        needed |= {lookup.id_column, lookup.matches_column}
+        if lookup in chained or lookup.parent in awaited:
+            needed |= set(lookup.on)
+    return needed
+
+
 def _waits(lookups: Sequence[Lookup], awaited: Sequence[str]) -> dict[str, Column]:
     """Per id column: whether it is null only because its fully named parent has yet to arrive."""
     waits: dict[str, Column] = {}

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import cleaning, ranking
-from tallymill.plans.academic import dry_runs, listings, statistics
+from tallymill.operators import cleaning, inserts, ranking
+from tallymill.plans.academic import dry_runs, listings, schema, statistics
 from tallymill.plans.census import files, profiles
 from tallymill.plans.census.cleaning import clean
 from tallymill.plans.census.schema import RULES, read_records
 from tallymill.plans.sales import reports
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
+from tests.campus import enrollment, student, write_campus
 from tests.support import plan_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -70,6 +71,32 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, query, needed):
     assert columns_read(plan_of(query(spark, tiny_dir))) == set(needed.split())
 
 
+def test_lookups_carry_only_the_columns_that_decide_an_enrollment(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    sent = [enrollment(number) for number in ("S1", "S1", "S2", None)] + [enrollment("S1", None)]
+    students = [student(number, id=at) for at, number in enumerate(["S1", "S2", "S2", None])]
+    data_dir = write_campus(spark, tmp_path, sent, students=students)
+    tables = schema.read_tables(spark, data_dir, schema.TABLES)
+    monkeypatch.setattr(inserts, "measured", note_plan)
+    arrived = schema.read_inserts(spark, data_dir)
+    judged = inserts.judge_inserts(arrived, schema.NEW_ENROLLMENTS, tables)
+    assert rows_of(judged, "seq", "outcome", "reason") == [
+        (1, "inserted", None),
+        (2, "skipped", "unique(student_id,offering_id)"),
+        (3, "rejected", "ambiguous(student); required(student_id)"),
+        (4, "rejected", "required(student_id)"),
+        (5, "rejected", "required(offering_id)"),
+    ]
+    keys = "id student_no course_code academic_year semester section_no"
+    values = "seq target omitted received_at enrolled_at status score"
+    assert columns_read(*plans) == {*keys.split(), *values.split()}
+
+
 @pytest.mark.parametrize(
     ("query", "condition"),
     [

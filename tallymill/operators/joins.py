student_enrollment_history: shuffle enrollments twice, not four times

Symptom: The query writes and reads 296 MB of shuffle for 0.048 GB of input.
Evidence: The enrollments were shuffled to drop repeats (63 MB), for a student semi join that Spark moved to the front (66 MB), by offering (69 MB) and by student again (80 MB).
Fix: Each step now shares a neighbour's shuffle. Repeats are dropped in the tasks of the offering join, with hot offerings salted by row content, and unknown students in the tasks that build the lists. Both joins hash only a task's share of the parent, and the tasks follow the input's size. student_transcripts uses the same entries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 544 s, shuffle 3.30 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 2955 -> 2336 s, shuffle 24.24 -> 12.67 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 6.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -61,12 +61,35 @@ def join_parent(
     return join(salted, replicated, *keys, "_salt").drop("_salt")
 
 
+def join_distinct(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join one of each set of identical rows to a ``parent``, shuffling the rows once.
+
+    Identical rows share their key, so between two large sides they are collapsed by the task that
+    joins them. For that, hot keys are salted by the rows' content. A task builds a hash table of
+    its share of the parent, which stays bounded because the tasks follow the size of both sides.
+    """
+    # The rows count twice, as a task both groups and joins them.
+    tasks = task_count(rows, rows, parent) or rows.sparkSession.sparkContext.defaultParallelism
+    if is_small(rows) or is_small(parent):
+        distinct = count_by(rows, rows.columns, "_copies").drop("_copies")
+        return join_parent(distinct, parent, keys, "inner", rows, tasks)
+    salts = F.when(_key_hash(keys).isin(_hot_key_hashes(rows, keys)), tasks).otherwise(1)
+    salted = rows.withColumn("_row_salt", F.pmod(F.hash(*rows.columns), salts))
+    replicated = parent.withColumn("_row_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    on = [*keys, "_row_salt"]
+    distinct = count_by(salted, salted.columns, "_copies", dealt_by=on, tasks=tasks)
+    shares = in_tasks(replicated, tasks, *on).hint("shuffle_hash")
+    return distinct.join(shares, on).drop("_row_salt", "_copies")
+
+
 def count_by(
     rows: DataFrame,
     keys: Sequence[str],
     name: str,
     merged: Mapping[str, Callable[[str], Column]] | None = None,
     skewed_like: DataFrame | None = None,
+    dealt_by: Sequence[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per key with its number of rows as ``name``, for keys of which few repeat.
 
@@ -77,18 +100,21 @@ def count_by(
     table is therefore shuffled first, to as many tasks as its size calls for. Only the hot keys,
     found as in ``join_parent``, are collapsed beforehand, each split's share by itself and in as
     many tasks, so that no task gets all their rows.
+
+    If the rows are ``dealt_by`` only some of the keys to a given number of ``tasks``, a join on
+    those keys can follow without a shuffle. They must spread the rows evenly.
     """
     merges = {**(merged or {}), name: F.sum}
     figures = [merge(column).alias(column) for column, merge in merges.items()]
     parts = rows.withColumn(name, F.lit(1).cast("bigint")).select(*keys, *merges)
-    tasks = task_count(rows)
+    tasks = tasks or task_count(rows)
     origin = rows if skewed_like is None else skewed_like
     if tasks and (hot_hashes := _hot_key_hashes(origin, keys)):
         is_hot = _key_hash(keys).isin(hot_hashes)
         hot = parts.where(is_hot).withColumn("_salt", F.spark_partition_id())
         collapsed = in_tasks(hot, tasks, *keys, "_salt").groupBy(*keys, "_salt").agg(*figures)
         parts = parts.where(~is_hot).unionByName(collapsed.drop("_salt"))
-    return in_tasks(parts, tasks, *keys).groupBy(*keys).agg(*figures)
+    return in_tasks(parts, tasks, *(dealt_by or keys)).groupBy(*keys).agg(*figures)
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

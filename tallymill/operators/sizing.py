@@ -69,6 +69,12 @@ def task_count(*frames: DataFrame) -> int | None:
     return tasks if is_known and tasks > context.defaultParallelism else None
 
 
+def join_task_count(*frames: DataFrame) -> int | None:
+    """A ``task_count`` that a join keeps. Spark raises a lower one to its shuffle partitions."""
+    tasks = task_count(*frames)
+    return None if tasks is None else max(tasks, _settings(frames[0]).numShufflePartitions())
+
+
 def in_tasks(frame: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Deal rows by key to a ``task_count``, which a join or grouping on those keys then keeps."""
     return frame if tasks is None else frame.repartition(tasks, *keys)

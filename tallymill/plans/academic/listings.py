@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.logic import none_null
-from tallymill.operators.joins import count_by, join_parent
+from tallymill.operators.joins import count_by, join_distinct, join_parent
 from tallymill.operators.ranking import with_position
-from tallymill.operators.sizing import in_tasks, task_count
+from tallymill.operators.sizing import in_tasks, is_small, join_task_count, task_count
 from tallymill.plans.academic.views import Campus
 
 _TERM = ["academic_year", "semester"]
@@ -96,7 +96,7 @@ def student_enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     campus = Campus(spark, data_dir)
     entries = _sorted_list(F.struct(*_HISTORY_ENTRY)).alias("entries")
-    tasks = task_count(campus.enrollments(), campus.students())
+    tasks = join_task_count(campus.enrollments(), campus.students())
     by_student = in_tasks(_history_entries(campus, tasks), tasks, "student_id")
     histories = by_student.groupBy("student_id").agg(entries)
     students = in_tasks(campus.students(*_STUDENT), tasks, "student_id")
@@ -163,9 +163,14 @@ def _history_entries(campus: Campus, tasks: int | None) -> DataFrame:
     Students are joined last, so that a grouping by student can stay in the tasks of that join.
     """
     source, offerings = campus.enrollments(), campus.offerings_with_course("course_code")
-    distinct = count_by(source, source.columns, "copies").drop("copies")
-    offered = join_parent(distinct, offerings, ["offering_id"], "inner", source, tasks)
-    entries = join_parent(offered, campus.students(), ["student_id"], "left_semi", source, tasks)
+    with_student = source.where(F.isnotnull("student_id"))
+    offered = join_distinct(with_student, offerings, ["offering_id"])
+    known, how = campus.students(), "left_semi"
+    if not (is_small(known) or is_small(offered)):
+        # Spark would move a semi join to the front, where it needs a shuffle of its own.
+        ids = count_by(known, ["student_id"], "copies").drop("copies")
+        known, how = ids.hint("shuffle_hash"), "inner"
+    entries = join_parent(offered, known, ["student_id"], how, with_student, tasks)
     return entries.select("student_id", *_HISTORY_ENTRY)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import absent_from, join_parent, narrow_to
+from tallymill.operators.joins import absent_from, join_distinct, join_parent, narrow_to
 from tallymill.operators.ranking import top, with_position, with_running_total
 from tallymill.operators.sizing import fits_broadcast, is_small, spread
 from tallymill.sources.scratch import materialize
@@ -42,6 +42,12 @@ class TestLargeInputs:
         assert largest_task_share(copies.join(parent, "key")) == 1
         assert largest_task_share(join_parent(copies, parent, ["key"])) < 0.5
 
+    def test_distinct_rows_of_a_hot_key_are_spread_and_copies_still_meet(self, skewed, parent):
+        joined = join_distinct(materialize(skewed.union(skewed)), parent, ["key"])
+        assert rows_of(joined) == rows_of(skewed.join(parent, "key"))
+        hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 1))
+        assert max(count for _, count in hot_rows.collect()) < ROWS / 3
+
     @pytest.mark.parametrize("groups", [[], ["key"]])
     def test_positions_equal_those_of_a_window(self, skewed, groups):
         group, order = Window.partitionBy(*groups), [F.desc(F.col("id") % 7), "id"]

@@ -9,7 +9,8 @@ from tallymill.operators import bulk_load, constraints, joins, sizing
 from tallymill.plans.academic import audits, listings, schema
 from tallymill.sources.outputs import Output
 from tallymill.sources.scratch import materialize
-from tests.support import assert_matches_spec, plan_of, rows_of
+from tests.campus import course, offering, student, write_campus
+from tests.support import assert_matches_spec, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -49,6 +50,40 @@ def test_histories_are_built_in_sized_tasks(spark, messy_dir, tasks):
     assert_matches_spec(histories, "student_enrollment_history", messy_dir)
 
 
+@pytest.mark.parametrize(("hot_key_rows", "spare_partitions"), [(300, 0), (50_000, 3)])
+def test_histories_shuffle_the_enrollments_twice(
+    spark, tiny_dir, tasks, monkeypatch, hot_key_rows, spare_partitions
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks + spare_partitions}):
+        histories = listings.student_enrollment_history(spark, tiny_dir)
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(histories))
+        assert sum("enrolled_at" in columns for columns in shuffled) == 2
+        assert_matches_spec(histories, "student_enrollment_history", tiny_dir)
+
+
+def test_histories_of_null_keys_and_repeated_ids(spark, tmp_path, tasks):
+    pairs = [(1, 1)] * 4 + [(1, 2), (1, 2), (1, 3), (1, 9), (1, None), (9, 1), (None, 1)]
+    enrollments = [{"student_id": who, "offering_id": what} for who, what in pairs]
+    data_dir = write_campus(
+        spark,
+        tmp_path,
+        students=[student("S1", id=1), student("S1", id=1), student(None, id=2)],
+        courses=[course(None) | {"id": 1}],
+        course_offerings=[offering("C1", id=at, course_id=1) for at in (1, 2, 2)] + [{"id": 3}],
+        enrollments=[*enrollments, enrollments[0] | {"status": ""}, {}],
+    )
+    histories = listings.student_enrollment_history(spark, data_dir)
+    assert rows_of(histories, "student_id", "history.offering_id", "history.status") == [
+        *[(1, [1, 1, 2, 2], [None, "", None, None])] * 2,
+        (2, [], []),
+    ]
+
+
+def test_no_students_have_no_histories(spark, empty_dir, tasks):
+    assert listings.student_enrollment_history(spark, empty_dir).isEmpty()
+
+
 def test_transcripts_are_ranked_in_sized_ranges(spark, messy_dir, tasks):
     transcripts = listings.student_transcripts(spark, messy_dir)
     assert len(transcripts.inputFiles()) >= tasks

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import absent_from, narrow_to
+from tallymill.operators.merge import Merged
 from tallymill.plans.academic import schema as academic
 from tallymill.plans.census import income
 from tallymill.plans.census.schema import read_files
@@ -198,6 +199,21 @@ def test_a_narrowed_history_keeps_its_repeats_and_null_keys_match_nothing(spark,
     assert narrow_to(history, batch.limit(0), keys).isEmpty()
 
 
+def test_a_large_batch_is_filtered_before_the_quarantine_shuffles_it(spark, as_on_a_cluster):
+    seq = F.nullif(F.col("id") % 50_000, F.lit(100)).alias("seq")
+    inserts = materialize(spark.range(100_000).select(seq, F.col("id").alias("value")))
+    outcome = F.when(F.col("value") % 100 == 0, "rejected").otherwise("inserted")
+    verdicts = inserts.select("seq", outcome.alias("outcome"), F.lit("check").alias("reason"))
+    recorded = inserts.where("seq < 1000 OR seq IS NULL")
+    rejected = Merged({}, verdicts).with_outcome(inserts, "rejected", recorded)
+    plan = plan_of(rejected)
+    assert re.search(r"Exchange .*\n.*Project .*\n.*BroadcastHashJoin", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*value", plan)) == 1
+    expected = inserts.join(verdicts.where("outcome = 'rejected'").drop("outcome"), "seq")
+    assert_same_table(rejected.toArrow(), expected.join(recorded, "seq", "anti").toArrow())
+    assert Merged({}, verdicts).with_outcome(inserts, "held").isEmpty()
+
+
 def test_the_streamed_load_ends_where_the_batch_load_does(spark, sample_dir):
     audit = academic_streams.replay_load(spark, sample_dir)
     assert_matches_spec(audit.drop("held_to_the_end"), "incremental_load_audit", sample_dir)
